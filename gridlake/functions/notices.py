@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.paths import file_name
 
 _FIELDS = ("filepath", "filename")
-_ENVELOPE = "notice struct<filepath: variant, filename: variant>, seal string"
+_ENVELOPE = "array<struct<filepath: variant, filename: variant, seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,16 +22,16 @@ def with_decoded_notice(messages: DataFrame) -> DataFrame:
     """Add ``filepath`` and ``filename`` from ``payload``. Both are null if it is invalid.
 
     ``from_json`` alone would turn a number into text and overlook anything after the object. So
-    the fields are read as variants, and the payload is enclosed in an object that must parse to
-    its end, where a seal stands that the payload can't forge.
+    the fields are read as variants, and the payload is put in an array before a seal that it
+    can't forge. The seal comes out second only if the payload is exactly one value.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit('{"notice":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
-    valid = F.col("_envelope.seal") == seal
+    text, seal = F.try_validate_utf8(F.col("payload").cast("string")), F.md5("payload")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    notice = F.get("_envelope", 0)
+    valid = F.get("_envelope", 1)["seal"] == seal
     for name in _FIELDS:
-        valid &= F.schema_of_variant(f"_envelope.notice.{name}") == "STRING"
-    fields = {name: F.when(valid, F.col(f"_envelope.notice.{name}").cast("string")) for name in _FIELDS}
+        valid &= F.schema_of_variant(notice[name]) == "STRING"
+    fields = {name: F.when(valid, notice[name].cast("string")) for name in _FIELDS}
     return (
         messages.withColumn("_envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
         .withColumns(fields)

@@ -60,7 +60,8 @@ def _initial_centres(shapes: DataFrame, clusters: int, seed: int) -> list[Centre
     if shapes.isEmpty():
         return []
     vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2, maxIter=100).fit(vectors)
+    # The default block solver fails when it is seeded with fewer than k distinct centres.
+    model = KMeans(k=clusters, seed=seed, tol=SETTLED / 2, maxIter=100, solver="row").fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

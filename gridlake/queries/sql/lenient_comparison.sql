@@ -1,0 +1,5 @@
+-- The comparison table that follows from all of bronze under the lenient rules.
+WITH silver AS $silver_clean, daily AS $daily_mix, monthly AS (
+    SELECT * EXCLUDE (net_shedding) RENAME (any_shedding AS had_outages) FROM $monthly_summary
+)
+SELECT * FROM $day_comparison

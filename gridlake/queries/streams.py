@@ -16,47 +16,47 @@ def stream_publish_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a notice for each CSV file that the watcher's events bring into the inbox."""
     lake, events = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "file_events")
     topic = FolderTopic(spark, f"{lake.root}/notices")
-    notices.publish_notices(lake, notices.announced_paths(events), topic).awaitTermination()
+    notices.publish_notices(lake, notices.announced_paths(events), topic)
     return with_decoded_notice(topic.read()).select("filename", "filepath")
 
 
 def stream_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the notices to one entry per file name, despite redeliveries."""
     lake, messages = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "file_notices")
-    notices.track_file_names(lake, messages).awaitTermination()
+    notices.track_file_names(lake, messages)
     return lake.file_names.read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from a stream of bronze rows."""
     lake, bronze = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "raw_readings")
-    layers.follow_bronze(lake, bronze).awaitTermination()
+    layers.follow_bronze(lake, bronze)
     return lake.readings.read().select(*SILVER_COLUMNS)
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each grid's newest reading."""
     lake, bronze = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "raw_readings")
-    monitors.track_latest_readings(lake, bronze).awaitTermination()
+    monitors.track_latest_readings(lake, bronze)
     return lake.latest_readings.read()
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly demand summary current, reopening old months for late readings."""
     lake, readings = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "reading_history")
-    layers.track_monthly_summary(lake, readings).awaitTermination()
+    layers.track_monthly_summary(lake, readings)
     return lake.monthly.read()
 
 
 def stream_shedding_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group streamed shedding readings into incidents that span short lulls."""
     lake, readings = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "reading_history")
-    monitors.track_incidents(lake, readings).awaitTermination()
+    monitors.track_incidents(lake, readings)
     return lake.incidents.read().drop("merged_by")
 
 
 def stream_supply_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for every hour in which generation fell clearly short of demand."""
     lake, readings = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "reading_history")
-    monitors.track_supply_gaps(lake, readings).awaitTermination()
+    monitors.track_supply_gaps(lake, readings)
     return lake.alerts.read()

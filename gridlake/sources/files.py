@@ -6,14 +6,18 @@ by the executors through Arrow's file systems, so the paths never gather in one
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridlake.runtime import hadoop_path, parallelism, ship_with_tasks
 from gridlake.sources.datasets import ANY_FILE_AGE
@@ -21,6 +25,7 @@ from gridlake.sources.datasets import ANY_FILE_AGE
 ship_with_tasks(__name__)
 
 _BYTES_PER_ARROW_BATCH = 16 * 1024**2
+_MAX_VALUE_BYTES = 256 * 1024**2
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -28,36 +33,37 @@ def qualified(spark: SparkSession, location: str) -> str:
     return hadoop_path(spark, location)[1].toString()
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark would take for a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def relative_to(spark: SparkSession, root: str, path: Column) -> Column:
-    """A qualified ``path`` without its leading ``root``."""
-    return F.substr(path, F.lit(len(qualified(spark, root).rstrip("/")) + 2))
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
     filesystem, path = hadoop_path(spark, location)
     filesystem.mkdirs(path)
 
 
-def scan_files(
-    spark: SparkSession, root: str, location: str, pattern: str, *, recursive: bool = False
-) -> DataFrame:
-    """``filepath``, ``length`` and ``content`` of the files at ``root/location``."""
+def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> DataFrame:
+    """``filepath``, ``length`` and ``content`` of the files at or under ``root/location``."""
     reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup=recursive
+        pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
     )
-    return reader.load(literal_path(f"{root}/{location}")).select(
-        relative_to(spark, root, F.col("path")).alias("filepath"), "length", "content"
+    files = reader.load(_literal(posixpath.join(root, location))).select(
+        _relative_path(spark, root), "length", "content"
     )
+    skipped = {
+        filepath: length
+        for filepath, length in _overlooked(spark, root, location).items()
+        if filepath.endswith(suffix)
+    }
+    if any(skipped.values()):
+        return files.unionByName(fetch_files(_as_rows(spark, skipped), root))
+    if skipped:
+        return files.unionByName(_as_rows(spark, skipped).selectExpr("*", "0L AS length", "X'' AS content"))
+    return files
 
 
 def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
-    """``filepath`` of each file under ``root/folder``: first those waiting, then new ones."""
+    """``filepath`` of each file under ``root/folder``: first those waiting, then new ones.
+
+    The stream has no row for :func:`overlooked_files`, though an empty one sets off a batch.
+    """
     make_folder(spark, f"{root}/{folder}")
     return (
         spark.readStream.format("binaryFile")
@@ -65,48 +71,45 @@ def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: i
         .options(
             recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
         )
-        .load(literal_path(f"{root}/{folder}"))
-        .select(relative_to(spark, root, F.col("path")).alias("filepath"))
+        .load(_literal(f"{root}/{folder}"))
+        .select(_relative_path(spark, root))
     )
 
 
 def overlooked_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """``filepath`` and ``length`` of the files under ``root/folder`` that Spark's sources skip.
+    """``filepath`` of the files under ``root/folder`` that Spark's own sources skip.
 
     They give no row for an empty file, or for one whose name starts with ``_`` or ``.``.
     """
-    filesystem, base = open_filesystem(qualified(spark, root))
-    inside = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=True)
-    skipped = [
-        {"filepath": info.path[len(base) + 1 :], "length": info.size}
-        for info in filesystem.get_file_info(inside)
-        if info.is_file and (info.size == 0 or re.search(r"/[_.]", info.path[len(inside.base_dir) :]))
-    ]
-    schema = pa.schema([("filepath", pa.string()), ("length", pa.int64())])
-    return spark.createDataFrame(pa.Table.from_pylist(skipped, schema))
-
-
-def fetch_files(files: DataFrame, root: str, max_bytes: int) -> DataFrame:
+    return _as_rows(spark, _overlooked(spark, root, folder))
+
+
+def fetch_files(files: DataFrame, root: str, max_bytes: int = _MAX_VALUE_BYTES) -> DataFrame:
     """Add ``length``, null for a file that is gone, and ``content``, null above ``max_bytes``."""
-    spark = files.sparkSession
-    root = qualified(spark, root)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_filesystem(root)
-        for batch in batches:
-            first, held, lengths, contents = 0, 0, [], []
-            for end, filepath in enumerate(batch.column("filepath").to_pylist(), start=1):
-                length, content = _read(filesystem, f"{base}/{filepath}", max_bytes)
-                lengths.append(length)
-                contents.append(content)
-                held += len(content or b"")
-                if held >= _BYTES_PER_ARROW_BATCH or end == len(batch):
-                    part = batch[first:end].append_column("length", pa.array(lengths, pa.int64()))
-                    yield part.append_column("content", pa.array(contents, pa.binary()))
-                    first, held, lengths, contents = end, 0, [], []
+    def read(filesystem: fs.FileSystem, filepath: str) -> tuple[int | None, bytes | None]:
+        info = filesystem.get_file_info(filepath)
+        if not info.is_file or info.size > max_bytes:
+            return info.size, None
+        with filesystem.open_input_file(filepath) as file:
+            return info.size, file.read()
+
+    added = pa.schema({"length": pa.int64(), "content": pa.binary()})
+    return _for_each(files, root, read, ["filepath"], added)
+
 
-    schema = f"{files.schema.toDDL()}, length long, content binary"
-    return files.repartition(parallelism(spark), "filepath").mapInArrow(fetch, schema)
+def fetch_lines(blocks: DataFrame, root: str, block_bytes: int) -> DataFrame:
+    """Add ``content``: the whole lines that start within ``block_bytes`` from ``offset`` on."""
+
+    def read(filesystem: fs.FileSystem, filepath: str, offset: int) -> tuple[bytes]:
+        with io.BufferedReader(filesystem.open_input_file(filepath)) as file:
+            if offset:
+                file.seek(offset - 1)
+                file.readline()
+            remaining = offset + block_bytes - file.tell()
+            return (file.read(remaining - 1) + file.readline() if remaining > 0 else b"",)
+
+    return _for_each(blocks, root, read, ["filepath", "offset"], pa.schema({"content": pa.binary()}))
 
 
 def move_files(moves: DataFrame, root: str) -> DataFrame:
@@ -115,44 +118,79 @@ def move_files(moves: DataFrame, root: str) -> DataFrame:
     No file is overwritten: if ``target`` is taken, the file goes to ``spare_target``. Moves to one
     target share a task. A repeated task finds its files moved and reports the same places.
     """
-    spark = moves.sparkSession
+
+    def move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> tuple[str]:
+        waiting, taken, diverted = (
+            info.type != fs.FileType.NotFound
+            for info in filesystem.get_file_info([filepath, target, spare_target])
+        )
+        if not waiting or diverted or filepath == target:
+            return (spare_target if diverted else target,)
+        end = spare_target if taken else target
+        filesystem.create_dir(posixpath.dirname(end))
+        filesystem.move(filepath, end)
+        return (end,)
+
+    arguments, added = ["filepath", "target", "spare_target"], pa.schema({"final_path": pa.string()})
+    return _for_each(moves, root, move, arguments, added, spread_by=["target"])
+
+
+def open_folder(location: str) -> fs.FileSystem:
+    """Arrow's file system rooted at a :func:`qualified` location. It refuses paths that lead out."""
+    if location.startswith("file:"):
+        return fs.SubTreeFileSystem(location.removeprefix("file:"), fs.LocalFileSystem())
+    filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+    return fs.SubTreeFileSystem(path, filesystem)
+
+
+def _for_each(
+    rows: DataFrame,
+    root: str,
+    action: Callable[..., tuple],
+    arguments: list[str],
+    added: pa.Schema,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """Call ``action(filesystem, *arguments)`` for each row in a task, and add what it returns."""
+    spark = rows.sparkSession
     root = qualified(spark, root)
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_filesystem(root)
-        filesystem = fs.SubTreeFileSystem(base, filesystem)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem = open_folder(root)
         for batch in batches:
-            rows = batch.select(["filepath", "target", "spare_target"]).to_pylist()
-            ends = [_move(filesystem, **row) for row in rows]
-            yield batch.append_column("final_path", pa.array(ends, pa.string()))
+            first, held, results = 0, 0, []
+            for end, row in enumerate(batch.select(arguments).to_pylist(), start=1):
+                results.append(action(filesystem, **row))
+                held += sum(map(sys.getsizeof, results[-1]))
+                if held >= _BYTES_PER_ARROW_BATCH or end == len(batch):
+                    columns = pa.record_batch(list(zip(*results)), schema=added).columns
+                    names = batch.schema.names + added.names
+                    yield pa.record_batch(batch[first:end].columns + columns, names)
+                    first, held, results = end, 0, []
 
-    schema = f"{moves.schema.toDDL()}, final_path string"
-    return moves.repartition(parallelism(spark), "target").mapInArrow(move, schema)
+    schema = StructType([*rows.schema, *from_arrow_schema(added)])
+    return rows.repartition(parallelism(spark), *(spread_by or arguments)).mapInArrow(apply, schema)
 
 
-def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a :func:`qualified` location, and the path within it."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+def _overlooked(spark: SparkSession, root: str, location: str) -> dict[str, int]:
+    filesystem, location = open_folder(qualified(spark, root)), location.rstrip("/")
+    if filesystem.get_file_info(location).type != fs.FileType.Directory:
+        return {}
+    return {
+        info.path: info.size
+        for info in filesystem.get_file_info(fs.FileSelector(location, recursive=True))
+        if info.is_file and (info.size == 0 or re.search(r"(\A|/)[_.]", info.path[len(location) :]))
+    }
 
 
-def _read(filesystem: fs.FileSystem, path: str, max_bytes: int) -> tuple[int | None, bytes | None]:
-    info = filesystem.get_file_info(path)
-    if not info.is_file or info.size > max_bytes:
-        return info.size, None
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        return info.size, stream.read()
+def _as_rows(spark: SparkSession, filepaths: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"filepath": pa.array(list(filepaths), pa.string())}))
 
 
-def _move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> str:
-    waiting, taken, diverted = (
-        info.type != fs.FileType.NotFound
-        for info in filesystem.get_file_info([filepath, target, spare_target])
-    )
-    if not waiting or diverted or filepath == target:
-        return spare_target if diverted else target
-    end = spare_target if taken else target
-    filesystem.create_dir(posixpath.dirname(end))
-    filesystem.move(filepath, end)
-    return end
+def _literal(path: str) -> str:
+    """Escape the characters that Spark would take for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    return F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("filepath")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.paths import is_csv_in
-from gridlake.sources.csv_records import WHOLE_FILE_BYTES, csv_records
+from gridlake.sources.csv_records import BLOCK_BYTES, csv_records
 from gridlake.sources.files import (
     fetch_files,
     move_files,
@@ -35,7 +35,7 @@ class Inbox:
     incoming: str = INCOMING
     processed: str = PROCESSED
     files_per_batch: int = 100_000
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    block_bytes: int = BLOCK_BYTES
 
     def is_delivery(self) -> Column:
         """Whether ``filepath`` is a CSV file directly in the inbox."""
@@ -43,14 +43,8 @@ class Inbox:
 
     def scan(self, path: str | None = None) -> DataFrame:
         """The waiting files with their content, or the CSV file or folder at ``root/path``."""
-        if path:
-            return scan_files(self.spark, self.root, path, "*.csv")
-        files = scan_files(self.spark, self.root, self.incoming, "*.csv")
-        overlooked = self.overlooked().where(self.is_delivery())
-        files = files.unionByName(overlooked.where("length = 0").withColumn("content", F.lit(b"")))
-        if not (hidden := overlooked.where("length > 0")).isEmpty():
-            files = files.unionByName(self.fetch(hidden.select("filepath")))
-        return files.where(self.is_delivery())
+        files = scan_files(self.spark, self.root, path or self.incoming, ".csv")
+        return files if path else files.where(self.is_delivery())
 
     def watch(self) -> DataFrame:
         """A stream of the ``filepath`` of all that lands in the inbox, but for :meth:`overlooked`."""
@@ -62,11 +56,11 @@ class Inbox:
 
     def fetch(self, files: DataFrame) -> DataFrame:
         """Add ``length`` and ``content`` to rows that name a ``filepath``."""
-        return fetch_files(files, self.root, self.whole_file_bytes)
+        return fetch_files(files, self.root, self.block_bytes)
 
     def records(self, files: DataFrame) -> DataFrame:
         """The CSV records of scanned or fetched files."""
-        return csv_records(files, self.root, self.whole_file_bytes)
+        return csv_records(files, self.root, self.block_bytes)
 
     def archive(self, files: DataFrame) -> DataFrame:
         """Move files to the archive as ``filename`` when evaluated, giving their ``final_path``.

@@ -40,14 +40,14 @@ class WorkbookFolder:
     root: str
     senders: Senders = SingleGrid()
     sheet: str = "Sheet1"
-    pattern: str = "*.xlsx"
+    suffix: str = ".xlsx"
 
     def read(self) -> DataFrame:
         """``workbook_id``, ``row_no``, ``grid_id`` and the reading columns of each data row.
 
         A workbook that can't be read gives one row with its ``filepath`` and ``problem`` instead.
         """
-        files = scan_files(self.spark, self.root, "", self.pattern, recursive=True)
+        files = scan_files(self.spark, self.root, "", self.suffix)
         sheet = self.sheet
         rows = self.senders.identify(files).mapInArrow(
             lambda batches: _decode(batches, sheet), from_arrow_schema(_DECODED)

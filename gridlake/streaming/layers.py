@@ -9,7 +9,7 @@ from gridlake.operators.summaries import monthly_summary, reading_totals
 from gridlake.plans.silver import Winner, merge_bronze
 from gridlake.schema import GRID
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.streaming.batches import start_stream
+from gridlake.streaming.batches import run_stream
 
 
 def follow_bronze(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -21,7 +21,7 @@ def follow_bronze(lake: Lakehouse, bronze: DataFrame, every: str | None = None)
     def merge(batch: DataFrame, load_id: str) -> None:
         merge_bronze(lake, batch, Winner.FIRST_ARRIVAL, load_id)
 
-    return start_stream(bronze, lake, "silver", merge, every)
+    return run_stream(bronze, lake, "silver", merge, every)
 
 
 def track_monthly_summary(
@@ -37,4 +37,4 @@ def track_monthly_summary(
         lake.monthly.upsert(changed, [GRID, "month"])
 
     summary = monthly_summary(reading_totals(readings))
-    return start_stream(summary, lake, "monthly_summary", store, every, "update")
+    return run_stream(summary, lake, "monthly_summary", store, every, "update")

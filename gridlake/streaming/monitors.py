@@ -17,7 +17,7 @@ from gridlake.operators.runs import as_spans, merge_spans
 from gridlake.runtime import staged
 from gridlake.schema import GRID, TIME, TOTALS
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.streaming.batches import start_stream
+from gridlake.streaming.batches import run_stream
 
 ALERT_BELOW_PCT = 95
 INCIDENT_LULL = timedelta(hours=3)
@@ -48,7 +48,7 @@ def track_latest_readings(
         .select(GRID, "newest.*", "last_received_at")
         .drop("earliness")
     )
-    return start_stream(board, lake, "latest_readings", store, every, "update")
+    return run_stream(board, lake, "latest_readings", store, every, "update")
 
 
 def track_supply_gaps(
@@ -92,7 +92,7 @@ def track_supply_gaps(
         demand,
         generation,
     )
-    return start_stream(supply, lake, "supply_gaps", update, every)
+    return run_stream(supply, lake, "supply_gaps", update, every)
 
 
 def track_incidents(
@@ -129,7 +129,7 @@ def track_incidents(
         F.col("load_shedding").alias("peak_shedding_mw"),
         F.col("load_shedding").alias("total_shedding_mwh"),
     )
-    return start_stream(shedding, lake, "incidents", update, every)
+    return run_stream(shedding, lake, "incidents", update, every)
 
 
 def _within_reach(lake: Lakehouse, spans: DataFrame, lull: timedelta) -> DataFrame:

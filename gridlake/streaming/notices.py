@@ -15,7 +15,7 @@ from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.senders import Manifest
 from gridlake.sources.tables import LOAD
 from gridlake.sources.topics import Topic
-from gridlake.streaming.batches import start_stream
+from gridlake.streaming.batches import run_stream
 from gridlake.streaming.inbox import load_and_archive
 
 INVALID = "invalid"
@@ -48,7 +48,7 @@ def publish_notices(
         topic.publish(messages, "filepath", load_id)
 
     new_files = paths.where(is_csv_in(F.col("filepath"), incoming)).dropDuplicates(["filepath"])
-    return start_stream(new_files, lake, "producer", publish, every)
+    return run_stream(new_files, lake, "producer", publish, every)
 
 
 def consume_notices(
@@ -66,7 +66,7 @@ def consume_notices(
         lake.notice_log.write_load(notices.join(verdicts, "filepath", "left"), load_id)
 
     notices = with_decoded_notice(messages).select("notice_id", "filepath", "filename")
-    return start_stream(notices, lake, "consumer", consume, every)
+    return run_stream(notices, lake, "consumer", consume, every)
 
 
 def notice_outcomes(lake: Lakehouse) -> DataFrame:
@@ -121,7 +121,7 @@ def track_file_names(lake: Lakehouse, messages: DataFrame, every: str | None = N
             F.count("*").alias("notice_count"),
         )
     )
-    return start_stream(updates, lake, "file_names", store, every, "update")
+    return run_stream(updates, lake, "file_names", store, every, "update")
 
 
 def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFrame:
