@@ -71,14 +71,15 @@ def _within(values: Column, max_deviations: float) -> Column:
     """The values no further than ``max_deviations`` sample deviations from their mean."""
 
     def keep(moments: Column) -> Column:
-        limit = F.sqrt(moments["squares"] / F.greatest(moments["count"] - 1, F.lit(1))) * max_deviations
+        variance = moments["squares"] / F.greatest(moments["count"] - 1, F.lit(1))
+        limit = F.sqrt(variance) * max_deviations
         return F.filter(values, lambda value: F.abs(value - moments["mean"]) <= limit)
 
     return _moments(values, keep)
 
 
 def _moments(values: Column, finish=None) -> Column:
-    """Count, mean and summed squared distance by Welford's update, which is exact on equal values."""
+    """Count, mean and summed squared distance by Welford's update, exact on equal values."""
 
     def update(moments: Column, value: Column) -> Column:
         count, distance = moments["count"] + 1, value - moments["mean"]
@@ -88,4 +89,5 @@ def _moments(values: Column, finish=None) -> Column:
             (moments["squares"] + distance * distance * moments["count"] / count).alias("squares"),
         )
 
-    return F.aggregate(values, F.expr("struct(0 AS count, 0D AS mean, 0D AS squares)"), update, finish)
+    start = F.expr("struct(0 AS count, 0D AS mean, 0D AS squares)")
+    return F.aggregate(values, start, update, finish)

@@ -19,7 +19,8 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
     """Each day's peak demand and load factor, whether it set a record, and the marked peak."""
     demand, peak = F.col("demand_mw"), F.col("peak.value")
     marked_at = F.when(F.col(REMARKS) == EVENING_PEAK, F.col(TIME))
-    earlier_days = Window.partitionBy(GRID).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    series = Window.partitionBy(GRID).orderBy("day")
+    earlier_days = series.rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_finite(readings, "demand_mw")
         .groupBy(GRID, day_of().alias("day"))
@@ -74,7 +75,8 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
 
 def duration_curve(readings: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Per grid and year, the exact demand reached in 0%, 5%, ... 100% of the readings."""
-    values = with_finite(readings, "demand_mw").select(GRID, F.year(day_of()).alias("year"), "demand_mw")
+    year = F.year(day_of()).alias("year")
+    values = with_finite(readings, "demand_mw").select(GRID, year, "demand_mw")
     # Counted from the top, a value fills the positions above + 1 to above + copies. Step k looks
     # at position ceil(total * k / steps), or at the first.
     first_step = F.expr(f"IF(above = 0, 0, above * {CURVE_STEPS} DIV total + 1)")
@@ -95,7 +97,7 @@ def duration_curve(readings: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> D
 
 
 def estimate_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Monthly demand percentiles from mergeable summaries, off by ``1 / accuracy`` in rank at most."""
+    """Monthly demand percentiles from mergeable summaries, within ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("demand_mw", list(PERCENTILES.values()), accuracy)
     return (
         with_finite(readings, "demand_mw")
@@ -131,8 +133,10 @@ def monthly_ramps(readings: DataFrame) -> DataFrame:
 
 def system_peaks(readings: DataFrame) -> DataFrame:
     """Each month's hour of greatest demand over all grids, and what each grid drew in it."""
-    hourly = hourly_demand(readings).select(
-        GRID, hour_start("hour").alias("at"), month_of(hour_start("hour")).alias("month"), "demand_mw"
+    hourly = (
+        hourly_demand(readings)
+        .select(GRID, hour_start("hour").alias("at"), "demand_mw")
+        .withColumn("month", month_of("at"))
     )
     peaks = (
         hourly.groupBy("month", "at")

@@ -15,9 +15,10 @@ from gridlake.schema import GRID, MEASURES, TIME, TOTALS
 
 def hourly_means(readings: DataFrame) -> DataFrame:
     """The mean of every measure for each grid and clock hour that has readings."""
+    means = [F.avg(finite(name)).alias(name) for name in MEASURES]
     return (
         readings.groupBy(GRID, hour_number().alias("hour"))
-        .agg(*(F.avg(finite(name)).alias(name) for name in MEASURES), F.count("*").alias("reading_count"))
+        .agg(*means, F.count("*").alias("reading_count"))
         .select(GRID, hour_start("hour").alias("hour_start"), *MEASURES, "reading_count")
     )
 

@@ -1,12 +1,12 @@
-"""The generation mix: shares, roll-ups and lasting shifts."""
+"""The generation mix: shares, roll-ups, lasting shifts and the sources that follow load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import finite_or_zero, percent
-from gridlake.functions.wallclock import month_of
+from gridlake.functions.numeric import finite, finite_or_zero, percent
+from gridlake.functions.wallclock import hour_number, month_of
 from gridlake.operators.dedup import first_per_key
 from gridlake.operators.resample import daily_means
 from gridlake.schema import (
@@ -53,19 +53,16 @@ def energy_rollup(readings: DataFrame) -> DataFrame:
     time_scopes = F.array(
         F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), everything
     )
+    sums = [F.sum(F.expr(" + ".join(group))).alias(name) for name, group in SOURCE_GROUPS.items()]
     total = F.expr(" + ".join(SOURCE_GROUPS))
     return (
         _monthly_totals(readings)
         .withColumn("grid_scope", F.explode(grid_scopes))
         .withColumn("time_scope", F.explode(time_scopes))
         .groupBy("grid_scope", "time_scope")
-        .agg(
-            F.sum("reading_count").alias("reading_count"),
-            *(F.sum(F.expr(" + ".join(group))).alias(name) for name, group in SOURCE_GROUPS.items()),
-        )
-        .withColumns(
-            {"renewable_pct": percent("renewable_mwh", total), "import_pct": percent("import_mwh", total)}
-        )
+        .agg(F.sum("reading_count").alias("reading_count"), *sums)
+        .withColumn("renewable_pct", percent("renewable_mwh", total))
+        .withColumn("import_pct", percent("import_mwh", total))
     )
 
 
@@ -78,6 +75,7 @@ def level_shifts(readings: DataFrame, min_days: int = 3) -> DataFrame:
     series = Window.partitionBy(GRID, "source").orderBy("day")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gain = F.expr("days_before * days_after * pow(mean_after_mw - mean_before_mw, 2)")
     cuts = (
         daily_means(readings, HOME_SOURCES)
         .withColumnRenamed("measure", "source")
@@ -97,7 +95,7 @@ def level_shifts(readings: DataFrame, min_days: int = 3) -> DataFrame:
                 "mean_after_mw": F.try_divide("sum_after", "days_after"),
             }
         )
-        .withColumn("gain", F.expr("days_before * days_after * pow(mean_after_mw - mean_before_mw, 2)"))
+        .withColumn("gain", gain)
         .withColumn("is_best", F.col("gain") >= F.max("gain").over(whole) * (1 - TIE_TOLERANCE))
     )
     return first_per_key(cuts.where("is_best"), [GRID, "source"], ["day"]).select(
@@ -111,6 +109,38 @@ def level_shifts(readings: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def load_following(readings: DataFrame, min_ramps: int = 24) -> DataFrame:
+    """Per grid and source, how much of an hourly change in total generation that source carries.
+
+    ``following_share`` is the least-squares slope of the source's change against the total's:
+    near 0 for base load, and highest for the plants that operators ramp. Hourly peaks are used,
+    which unlike means don't depend on the order of summing.
+    """
+    measures = ("generation_mw", *SOURCES)
+    series = Window.partitionBy(GRID).orderBy("hour")
+    changes = [(F.col(name) - F.lag(name).over(series)).alias(name) for name in measures]
+    adjacent = F.lag("hour").over(series) == F.col("hour") - 1
+
+    def fit(source: str):
+        ramp = F.when(F.isnotnull(source), F.col("generation_mw"))
+        return F.struct(
+            F.count(ramp).alias("ramp_count"),
+            F.when(F.min(ramp) < F.max(ramp), F.regr_slope(source, ramp)).alias("following_share"),
+        ).alias(source)
+
+    return (
+        readings.groupBy(GRID, hour_number().alias("hour"))
+        .agg(*(F.max(finite(name)).alias(name) for name in measures))
+        .select(GRID, adjacent.alias("adjacent"), *changes)
+        .where("adjacent")
+        .groupBy(GRID)
+        .agg(*map(fit, SOURCES))
+        .unpivot(GRID, SOURCES, "source", "fit")
+        .select(GRID, "source", "fit.*")
+        .where(F.col("ramp_count") >= min_ramps)
+    )
+
+
 def _monthly_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy(GRID, month_of().alias("month")).agg(
         F.count("*").alias("reading_count"),

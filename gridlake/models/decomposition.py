@@ -24,12 +24,13 @@ def decompose_demand(readings: DataFrame) -> DataFrame:
     fitted = profiles.groupBy(GRID).applyInPandas(
         _fit_grid, f"{profiles.schema.toDDL()}, fitted array<double>"
     )
+    hour_start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")
     return (
         fitted.select(GRID, "day", "fitted", F.posexplode("profile").alias("hour", "demand_mw"))
         .where("NOT isnan(demand_mw) AND demand_mw IS NOT NULL")
         .select(
             GRID,
-            (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")).alias("hour_start"),
+            hour_start.alias("hour_start"),
             "demand_mw",
             F.get("fitted", "hour").alias("fitted_mw"),
         )
@@ -37,10 +38,11 @@ def decompose_demand(readings: DataFrame) -> DataFrame:
 
 
 def _fit_grid(days: pd.DataFrame) -> pd.DataFrame:
-    """A day's level is the mean of what the effects leave, so 24 equations in the effects remain."""
+    """A day's level is the mean of what the effects leave, so just 24 equations remain."""
     demand = np.stack(days["profile"].to_numpy()).astype(float)
     present = np.isfinite(demand).astype(float)
-    normal = np.diag(present.sum(axis=0)) - present.T @ (present / present.sum(axis=1, keepdims=True))
+    weight_in_day = present / present.sum(axis=1, keepdims=True)
+    normal = np.diag(present.sum(axis=0)) - present.T @ weight_in_day
     centred = np.nansum(demand - np.nanmean(demand, axis=1, keepdims=True), axis=0)
     effects = np.linalg.lstsq(normal, centred, rcond=1e-11)[0]
     levels = np.nanmean(demand - effects, axis=1, keepdims=True)

@@ -98,12 +98,13 @@ def _with_features(examples: DataFrame, weekday_levels: tuple[float, ...]) -> Da
         return sum((value > bound).cast("int") for bound in bounds)
 
     positive = F.filter("earlier", lambda day: day["demand_mw"] > 0)
-    week = F.sort_array(F.transform(positive, lambda day: as_today(day["demand_mw"], day["weekday"])))
+    week = F.transform(positive, lambda day: as_today(day["demand_mw"], day["weekday"]))
     median = F.expr("(get(week, (size(week) - 1) DIV 2) + get(week, size(week) DIV 2)) / 2")
     history_band = band(F.size("week"), HISTORY_BOUNDS)
-    situation = history_band * (len(DEPARTURE_BOUNDS) + 1) + band(F.abs("departure"), DEPARTURE_BOUNDS)
+    departure_band = band(F.abs("departure"), DEPARTURE_BOUNDS)
+    situation = history_band * (len(DEPARTURE_BOUNDS) + 1) + departure_band
     return (
-        examples.withColumn("week", week)
+        examples.withColumn("week", F.sort_array(week))
         .withColumn("start_mw", as_today(F.col("baseline_mw"), F.pmod(today - 1, DAYS_PER_WEEK)))
         .withColumn("departure", F.log(median) - F.log("start_mw"))
         .withColumn("situation", situation)

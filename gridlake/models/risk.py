@@ -56,10 +56,12 @@ def with_risk(training: DataFrame, examples: DataFrame) -> DataFrame:
     days, shedding_days = training.agg(F.count("*"), F.count_if("had_shedding")).first()
     if shedding_days in (0, days):
         return examples.withColumn("risk", F.lit((shedding_days + 1) / (days + 2)))
-    inputs = {"features": array_to_vector(F.col("features")), "label": F.expr("double(had_shedding)")}
+    features = F.col("features")
+    inputs = {"features": array_to_vector(features), "label": F.expr("double(had_shedding)")}
     # The penalty fades as examples accumulate, like a fixed prior on the weights.
     model = LogisticRegression(regParam=4 / days, tol=1e-4).fit(training.withColumns(inputs))
-    terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (features[index] * weight for index, weight in enumerate(weights))
     return examples.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 

@@ -47,8 +47,10 @@ def cluster_shapes(readings: DataFrame, clusters: int = 5, seed: int = 0) -> Sha
     """Group all daily shapes into ``clusters``, or fewer if there are fewer distinct shapes."""
     shapes = snapshot(daily_shapes(readings))
     assigning, means = _settle(shapes, _initial_centres(shapes, clusters, seed), clusters)
-    days = shapes.withColumn("cluster_id", _nearest(assigning)).select(
-        GRID, "day", "peak_hour", "cluster_id", F.get(_distances(means), "cluster_id").alias("distance")
+    days = (
+        shapes.withColumn("cluster_id", _nearest(assigning))
+        .withColumn("distance", F.get(_distances(means), "cluster_id"))
+        .drop("shape")
     )
     centres = readings.sparkSession.range(1).select(
         F.posexplode(F.expr(_literal(means))).alias("cluster_id", "shape")
@@ -65,14 +67,17 @@ def _initial_centres(shapes: DataFrame, clusters: int, seed: int) -> list[Centre
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _settle(shapes: DataFrame, centres: list[Centre], clusters: int) -> tuple[list[Centre], list[Centre]]:
+def _settle(
+    shapes: DataFrame, centres: list[Centre], clusters: int
+) -> tuple[list[Centre], list[Centre]]:
     """Centres to assign by, and the means of what they are assigned, once the two agree.
 
     MLlib may stop early or leave a cluster empty. An empty one restarts at the farthest shape.
     """
+    mean_shape = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(HOURS_PER_DAY)))
     while centres:
-        mean_shape = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(HOURS_PER_DAY)))
-        means = [mean for _, mean in sorted(shapes.groupBy(_nearest(centres)).agg(mean_shape).collect())]
+        groups = shapes.groupBy(_nearest(centres)).agg(mean_shape)
+        means = [mean for _, mean in sorted(groups.collect())]
         if len(means) < clusters and (farthest := _farthest(shapes, means)):
             centres = [*means, farthest]
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= SETTLED:
@@ -88,8 +93,10 @@ def _farthest(shapes: DataFrame, centres: list[Centre]) -> Centre | None:
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    numbered = F.transform(_distances(centres), lambda distance, index: F.struct(distance, index.alias("id")))
-    return F.array_min(numbered)["id"]
+    def numbered(distance: Column, index: Column) -> Column:
+        return F.struct(distance, index.alias("id"))
+
+    return F.array_min(F.transform(_distances(centres), numbered))["id"]
 
 
 def _distances(centres: list[Centre]) -> Column:

@@ -40,7 +40,9 @@ MIN_SHRINKAGE = 0.02
 # The standard normal quantile that 99% of normal days stay under.
 UNUSUAL_Z = 2.326
 
-_SCORED = f"{GRID} long, day date, score double, dimensions int, max_abs_z double, leading_feature string"
+_SCORED = (
+    f"{GRID} long, day date, score double, dimensions int, max_abs_z double, leading_feature string"
+)
 
 
 def daily_features(readings: DataFrame) -> DataFrame:
@@ -49,12 +51,13 @@ def daily_features(readings: DataFrame) -> DataFrame:
     def energy(sources: tuple[str, ...]):
         return F.sum(sum(map(finite_or_zero, sources)))
 
+    total = energy(SOURCES)
     return (
         readings.groupBy(GRID, day_of().alias("day"))
         .agg(
             F.expr(f"bit_count(bit_or(shiftleft(1, hour({TIME})))) AS hours"),
             *(F.avg(finite(name)).alias(name) for name in TOTALS),
-            *(F.try_divide(energy(part), energy(SOURCES)).alias(name) for name, part in SHARES.items()),
+            *(F.try_divide(energy(part), total).alias(name) for name, part in SHARES.items()),
         )
         .where(F.col("hours") >= MIN_HOURS)
         .drop("hours")
@@ -72,10 +75,11 @@ def rank_unusual_days(readings: DataFrame) -> DataFrame:
     # The Wilson-Hilferty approximation of the chi-squared quantile.
     spread = F.try_divide(F.lit(2), F.col("dimensions") * 9)
     limit = F.col("dimensions") * (1 - spread + UNUSUAL_Z * F.sqrt(spread)) ** 3
+    highest_first = Window.partitionBy(GRID).orderBy(F.desc("score"), "day")
     return scored.select(
         GRID,
         "day",
-        F.row_number().over(Window.partitionBy(GRID).orderBy(F.desc("score"), "day")).alias("day_rank"),
+        F.row_number().over(highest_first).alias("day_rank"),
         "score",
         (F.col("score") ** 2 > limit).alias("is_unusual"),
         "max_abs_z",

@@ -1,4 +1,4 @@
-"""Deterministic de-duplication."""
+"""Arrival order, and deterministic de-duplication by it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.operators.prefix import number_in_order
 from gridlake.schema import ARRIVAL_COLUMNS
 
 
@@ -26,3 +27,15 @@ def arrival_columns(rows: DataFrame) -> list[str]:
     if not present:
         raise ValueError(f"Rows need one of {ARRIVAL_COLUMNS} to tell which arrived first.")
     return present
+
+
+def with_seq(bronze: DataFrame) -> DataFrame:
+    """Give the rows that came from files a ``seq`` in arrival order, after all that have one."""
+    order = [name for name in arrival_columns(bronze) if name != "seq"]
+    if not order:
+        return bronze
+    if "seq" not in bronze.columns:
+        return number_in_order(bronze, order, "seq", after=0)
+    numbered = bronze.where("seq IS NOT NULL")
+    last = numbered.agg(F.max("seq")).first()[0] or 0
+    return numbered.unionByName(number_in_order(bronze.where("seq IS NULL"), order, "seq", last))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,14 @@ from gridlake.runtime import parallelism, snapshot
 CHUNKS_PER_TASK = 4
 
 
+class Cut(NamedTuple):
+    """The ``value`` at which a slice begins, how many rows lie ``below`` it and are ``copies``."""
+
+    value: int
+    below: int
+    copies: int
+
+
 def with_chunks(rows: DataFrame, order: str) -> DataFrame:
     """Add ``chunk``, which never decreases along the numeric column ``order``.
 
@@ -51,10 +60,42 @@ def with_max_before(
     return rows.withColumn(name, before).drop("_earlier_chunks", "_earlier_rows", "total")
 
 
-def number_in_order(rows: DataFrame, order: str, name: str, after: int) -> DataFrame:
+def even_cuts(rows: DataFrame, order: str, slices: int) -> tuple[int, list[Cut]]:
+    """The size ``n // slices`` of a slice of ``rows`` in ``order``, and where slices begin.
+
+    Rows are neither numbered nor shuffled. Counts per chunk tell which chunks hold a cut, and only
+    those are sorted. The first slice has no cut, and cuts that fall on one value are given once.
+    """
+    chunked = with_chunks(rows.select(order), order)
+    offsets, total = [], 0
+    for chunk, count in sorted(chunked.groupBy("chunk").count().collect()):
+        offsets.append((chunk, total, total + count))
+        total += count
+    size = total // slices
+    positions = [size * number for number in range(1, slices) if size]
+    wanted = {
+        chunk: start for chunk, start, end in offsets if any(start <= p < end for p in positions)
+    }
+    if not wanted:
+        return size, []
+
+    start = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[F.col("chunk")]
+    through = start + F.sum("copies").over(Window.partitionBy("chunk").orderBy(order))
+    below, copies = F.col("below"), F.col("copies")
+    cuts = (
+        chunked.where(F.col("chunk").isin(*wanted))
+        .groupBy("chunk", order)
+        .agg(F.count("*").alias("copies"))
+        .select(order, (through - copies).alias("below"), copies)
+        .where(F.exists(F.lit(positions), lambda p: (below <= p) & (p < below + copies)))
+    )
+    return size, sorted(Cut(*row) for row in cuts.collect())
+
+
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
     """Add ``name``: ids above ``after`` that rise with ``order`` but need not be consecutive."""
     ids = F.monotonically_increasing_id() + (after + 1)
-    return snapshot(rows.orderBy(order).withColumn(name, ids))
+    return snapshot(rows.orderBy(*order).withColumn(name, ids))
 
 
 def _with_earlier(

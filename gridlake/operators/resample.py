@@ -43,7 +43,7 @@ def daily_means(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def demand_profiles(readings: DataFrame) -> DataFrame:
-    """Per ``grid_id`` and ``day``, ``profile``: the 24 hourly means of positive demand, or nulls."""
+    """Per ``grid_id`` and ``day``, ``profile``: 24 hourly means of positive demand, or nulls."""
     hours = (f"avg(IF(hour = {hour}, demand_mw, NULL))" for hour in range(HOURS_PER_DAY))
     return (
         readings.where(finite("demand_mw") > 0)

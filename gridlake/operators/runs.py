@@ -28,8 +28,8 @@ def find_runs(
 ) -> DataFrame:
     """The longest runs of a grid's consecutive readings that share ``label``.
 
-    A reading with a null label, or a step longer than ``max_step``, ends a run. Returns
-    ``grid_id``, ``label``, ``start``, ``end`` and ``summaries`` for runs of at least ``min_length``.
+    A reading with a null label, or a step longer than ``max_step``, ends a run. Each run of at
+    least ``min_length`` gives ``grid_id``, ``label``, ``start``, ``end`` and ``summaries``.
     """
     if max_step > timedelta(days=1):
         raise ValueError("max_step must not exceed a day.")

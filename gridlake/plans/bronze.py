@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.parsing import has_junk
 from gridlake.operators.dedup import first_per_key
-from gridlake.runtime import cached, staged
+from gridlake.runtime import snapshot, temporary_snapshots
 from gridlake.schema import GRID, MEASURES, READING_COLUMNS, TIME
-from gridlake.sources.csv_records import by_header, by_position
+from gridlake.sources.csv_records import by_header, by_position, extra_fields
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.tables import new_load_id
 
-RECORD_IDS = ("file_id", "record_no", GRID)
-RECORD_COLUMNS = (*RECORD_IDS, *READING_COLUMNS)
+RECORD_COLUMNS = ("file_id", "record_no", GRID, *READING_COLUMNS)
 
 LOADED = "loaded"
 IGNORED = "ignored"
@@ -37,37 +34,34 @@ class CheckedFiles(NamedTuple):
     rows: DataFrame
 
 
-@contextmanager
 def check_by_header(
-    inbox: Inbox, files: DataFrame, *, reject_junk: bool = True
-) -> Iterator[CheckedFiles]:
-    """Bind each file by its own header and keep its first record for each time text.
+    files: DataFrame, records: DataFrame, *, reject_junk: bool = True
+) -> CheckedFiles:
+    """Bind the ``records`` of identified ``files`` by each file's own header.
 
-    A file fails whole if it has no time column or, with ``reject_junk``, a kept junk measure.
+    A file keeps its first record for each time text, and its unknown columns in ``extra_fields``.
+    It fails whole if it has no time column or, with ``reject_junk``, a kept junk measure.
     """
-    records = inbox.records(files.where("file_id IS NOT NULL")).select(
-        *RECORD_IDS,
+    bound = records.select(
+        "filepath",
+        "record_no",
         *by_header(),
+        extra_fields().alias("extra_fields"),
         F.expr("record_no = 0 AS is_header"),
         F.array_contains("header", TIME).alias("has_time"),
     )
-    kept = first_per_key(records, ["file_id", "is_header", TIME], ["record_no"])
+    kept = first_per_key(bound, ["filepath", "is_header", TIME], ["record_no"])
     fault = F.when(~F.col("has_time"), NO_TIME_COLUMN)
     if reject_junk:
         fault = fault.when(~F.col("is_header") & has_junk(MEASURES), JUNK_MEASURE)
-    with _check(files, kept, fault) as checked:
-        yield checked
+    return _check(files, kept.withColumn("fault", fault).drop("is_header", "has_time"))
 
 
-@contextmanager
-def check_by_position(inbox: Inbox, files: DataFrame) -> Iterator[CheckedFiles]:
+def check_by_position(files: DataFrame, records: DataFrame) -> CheckedFiles:
     """Bind fields in table order and keep every record. One of another width fails its file."""
-    records = inbox.records(files.where("file_id IS NOT NULL")).select(
-        *RECORD_IDS, *by_position(), F.size("fields").alias("width")
-    )
-    ragged = (F.col("record_no") > 0) & (F.col("width") != len(READING_COLUMNS))
-    with _check(files, records, F.when(ragged, WRONG_FIELD_COUNT)) as checked:
-        yield checked
+    ragged = (F.col("record_no") > 0) & (F.size("fields") != len(READING_COLUMNS))
+    fault = F.when(ragged, WRONG_FIELD_COUNT).alias("fault")
+    return _check(files, records.select("filepath", "record_no", *by_position(), fault))
 
 
 def append_rows(lake: Lakehouse, rows: DataFrame) -> None:
@@ -79,44 +73,49 @@ def append_files(
     lake: Lakehouse, inbox: Inbox, path: str | None = None, *, reject_junk: bool = True
 ) -> DataFrame:
     """Add the waiting files, or those at ``path``, to bronze. Returns each file's status."""
-    load_id = new_load_id()
-    files = inbox.senders.identify(inbox.scan(path), lake.file_status)
-    with check_by_header(inbox, files, reject_junk=reject_junk) as checked:
-        lake.raw_readings.write_load(checked.rows, load_id)
-        lake.file_status.write_load(checked.status, load_id)
-    return lake.file_status.read_load(load_id)
+    with temporary_snapshots(lake.spark):
+        checked = check_by_header(*inbox.read(path, lake.file_status), reject_junk=reject_junk)
+        return _store(lake, checked)
 
 
 def replace_with_files(lake: Lakehouse, inbox: Inbox, path: str | None = None) -> DataFrame:
     """Recreate bronze from files of the fixed schema. Returns each file's status."""
-    load_id = new_load_id()
-    files = inbox.senders.identify(inbox.scan(path), lake.file_status)
-    with check_by_position(inbox, files) as checked:
+    with temporary_snapshots(lake.spark):
+        checked = check_by_position(*inbox.read(path, lake.file_status))
         lake.bronze.recreate()
-        lake.raw_readings.write_load(checked.rows, load_id)
-        lake.file_status.write_load(checked.status, load_id)
+        return _store(lake, checked)
+
+
+def _store(lake: Lakehouse, checked: CheckedFiles) -> DataFrame:
+    load_id = new_load_id()
+    lake.raw_readings.write_load(checked.rows, load_id)
+    lake.file_status.write_load(checked.status, load_id)
     return lake.file_status.read_load(load_id)
 
 
-@contextmanager
-def _check(files: DataFrame, records: DataFrame, fault: Column) -> Iterator[CheckedFiles]:
-    with cached(records.select(*RECORD_COLUMNS, fault.alias("fault"))) as judged:
-        verdicts = judged.groupBy("file_id").agg(
-            F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records")
-        )
-        status = (
-            F.when(F.isnull("length"), MISSING)
-            .when(F.isnull("file_id"), UNKNOWN_SENDER)
-            .otherwise(F.coalesce("fault", F.lit(LOADED)))
-        )
-        passed = F.col("status") == LOADED
-        outcomes = (
-            files.drop("content")
-            .join(verdicts, "file_id", "left")
-            .withColumn("status", status)
-            .withColumn("rows_appended", F.when(passed, F.col("records")).otherwise(0))
-            .drop("fault", "records")
-        )
-        with staged(outcomes) as outcomes:
-            rows = judged.where("record_no > 0").join(outcomes.where(passed), "file_id", "left_semi")
-            yield CheckedFiles(outcomes, rows.drop("fault"))
+def _check(files: DataFrame, records: DataFrame) -> CheckedFiles:
+    """Parse once, judge each file by the ``fault`` of its records, and attach ids to what passed.
+
+    A file that exists has at least its header record, so one without a verdict is gone.
+    """
+    judged = snapshot(records)
+    verdicts = judged.groupBy("filepath").agg(
+        F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records")
+    )
+    status = (
+        F.when(F.isnull("records"), MISSING)
+        .when(F.isnull("file_id"), UNKNOWN_SENDER)
+        .otherwise(F.coalesce("fault", F.lit(LOADED)))
+    )
+    passed = F.col("status") == LOADED
+    outcomes = snapshot(
+        files.join(verdicts, "filepath", "left")
+        .withColumn("status", status)
+        .withColumn("rows_appended", F.when(passed, F.col("records")).otherwise(0))
+        .drop("fault", "records")
+    )
+    ids = outcomes.where(passed).selectExpr(
+        "filepath", "file_id", GRID, "file_id AS batch_id", "localtimestamp() AS received_at"
+    )
+    rows = judged.where("record_no > 0").join(ids, "filepath").drop("filepath", "fault")
+    return CheckedFiles(outcomes, rows)

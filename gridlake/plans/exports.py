@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.wallclock import wall_clock
-from gridlake.operators.prefix import with_chunks, with_sum_before
-from gridlake.runtime import cached
-from gridlake.schema import TIME
+from gridlake.operators.prefix import Cut, even_cuts
+from gridlake.runtime import cached, snapshot, temporary_snapshots
+from gridlake.schema import READING_COLUMNS, TIME
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.tables import MONTH_PARTITION
@@ -30,10 +31,17 @@ class Conversion(NamedTuple):
     unreadable: DataFrame
 
 
-def convert_workbooks(lake: Lakehouse, workbooks: WorkbookFolder, csv_folder: str) -> Conversion:
-    """Write the readings of all workbooks as CSV, and store the list of unreadable ones."""
-    with cached(workbooks.read()) as decoded:
+def convert_workbooks(
+    lake: Lakehouse, workbooks: WorkbookFolder, csv_folder: str, *, with_ids: bool = True
+) -> Conversion:
+    """Write the readings of all workbooks as CSV, and store the list of unreadable ones.
+
+    Without ids, the files hold just the reading columns, as a load by position expects.
+    """
+    with temporary_snapshots(lake.spark), cached(workbooks.read()) as decoded:
         readings = decoded.where("problem IS NULL").drop("filepath", "problem")
+        if not with_ids:
+            readings = readings.select(*READING_COLUMNS)
         write_csv(readings, csv_folder)
         problems = decoded.where("problem IS NOT NULL").select("workbook_id", "filepath", "problem")
         lake.unreadable_workbooks.overwrite(problems)
@@ -50,55 +58,56 @@ def read_time_range(lake: Lakehouse, start: datetime, end: datetime) -> DataFram
     return lake.readings.read(F.col(MONTH_PARTITION).between(first, last) & in_range)
 
 
-def export_in_parts(bronze: DataFrame, folder: str, parts: int = 3) -> DataFrame:
-    """Write ``bronze`` as consecutive parts in ``seq`` order, and return it as read back.
+def export_in_parts(
+    bronze: DataFrame, folder: str, parts: int = 3, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Write ``bronze``, or its ``columns``, as consecutive parts in ``seq`` order.
 
     Each part is a folder ``part_name=part_01`` and so on, whose files in name order hold its rows
     in order. Copies of one row are spread by the task they came from, so they can't swamp a file.
+    Returns the rows as read back.
     """
-    named = assign_parts(bronze, parts).withColumn("origin", F.spark_partition_id())
-    ordered = named.repartitionByRange("seq", "origin").sortWithinPartitions("part_name", "seq")
-    rows = ordered.drop("origin")
-    write_csv(rows, folder, null_text="", partition_by=["part_name"])
+    with temporary_snapshots(bronze.sparkSession):
+        rows = (
+            assign_parts(bronze, parts)
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange("seq", "origin")
+            .sortWithinPartitions("part_name", "seq")
+            .select(*(columns or bronze.columns), "part_name")
+        )
+        write_csv(rows, folder, null_text="", partition_by=["part_name"])
     return read_csv(bronze.sparkSession, folder, rows.schema, null_text="")
 
 
 def assign_parts(bronze: DataFrame, parts: int) -> DataFrame:
-    """Add ``part_name``: of n rows in ``seq`` order each part takes ``n // parts``, the last the rest.
+    """Add ``part_name``. Of n rows each part takes ``n // parts``, and the last takes the rest.
 
-    Rows aren't numbered. Only the ``seq`` at each cut is looked up, and all other rows are placed
-    by comparison. Rows with equal ``seq`` must be copies, as those at a cut are dealt out anew.
+    Only the ``seq`` at each cut is looked up, and all other rows are placed by comparison. Rows
+    with equal ``seq`` must be copies, as those on both sides of a cut are dealt out anew.
     """
     if parts < 1:
         raise ValueError("There must be at least one part.")
-    size = bronze.count() // parts
-    if size == 0 or parts == 1:
+    size, cuts = even_cuts(bronze, "seq", parts)
+    if not cuts:
         return bronze.withColumn("part_name", _part_name(F.lit(parts)))
 
-    def part_at(position: Column) -> Column:
-        return F.least(F.floor(position / size) + 1, F.lit(parts))
-
-    below, copies = F.col("below"), F.col("copies")
-    counts = with_chunks(bronze.select("seq"), "seq").groupBy("chunk", "seq").count()
-    cuts = (
-        with_sum_before(counts.withColumnRenamed("count", "copies"), [], "seq", "copies", "below")
-        .withColumn("part", part_at(below + copies - 1))
-        .where(F.col("part") > part_at(F.greatest(below - 1, F.lit(0))))
-        .select("seq", "below", "copies", "part")
-        .collect()
-    )
-    cuts.sort(reverse=True)
+    def part_at(position: int) -> int:
+        return min(position // size + 1, parts)
 
-    def dealt(cut: Row) -> DataFrame:
+    def dealt(cut: Cut) -> DataFrame:
+        one_copy = snapshot(bronze.where(F.col("seq") == cut.value).limit(1))
+        part = F.expr(f"int(least(id DIV {size} + 1, {parts})) AS part")
         positions = bronze.sparkSession.range(cut.below, cut.below + cut.copies)
-        one_copy = bronze.where(F.col("seq") == cut.seq).select(F.struct("*")).limit(1).scalar()
-        placed = positions.select(one_copy.alias("row"), part_at(F.col("id")).alias("part"))
-        return placed.select("row.*", "part")
-
-    branches = " ".join(f"WHEN seq > {cut.seq} THEN {cut.part}" for cut in cuts)
-    between_cuts = bronze.where(~F.col("seq").isin(*(cut.seq for cut in cuts)))
-    placed = between_cuts.withColumn("part", F.expr(f"CASE {branches} ELSE 1 END"))
-    placed = reduce(DataFrame.unionByName, map(dealt, cuts), placed)
+        row = one_copy.select(F.struct("*")).scalar().alias("row")
+        return positions.select(row, part).select("row.*", "part")
+
+    straddling = [cut for cut in cuts if part_at(cut.below) < part_at(cut.below + cut.copies - 1)]
+    branches = " ".join(
+        f"WHEN seq >= {cut.value} THEN {part_at(cut.below + cut.copies - 1)}" for cut in cuts[::-1]
+    )
+    whole = bronze.where(~F.col("seq").isin([cut.value for cut in straddling]))
+    placed = whole.withColumn("part", F.expr(f"CASE {branches} ELSE 1 END"))
+    placed = reduce(DataFrame.unionByName, map(dealt, straddling), placed)
     return placed.withColumn("part_name", _part_name(F.col("part"))).drop("part")
 
 

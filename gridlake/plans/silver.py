@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.parsing import required
-from gridlake.functions.wallclock import month_of
+from gridlake.functions.parsing import parse_time, required
+from gridlake.functions.wallclock import day_of, month_of
 from gridlake.operators.cleaning import (
     JUNK_MEASURE,
     NO_TIME,
@@ -18,16 +18,20 @@ from gridlake.operators.cleaning import (
     measures_in,
     unusable_rows,
 )
+from gridlake.operators.repair import repair_rows
 from gridlake.operators.strict import rejected_batches, strict_readings
-from gridlake.runtime import cached, staged
-from gridlake.schema import ARRIVAL_COLUMNS, GRID, READING_KEY, REQUIRED_COLUMNS
+from gridlake.runtime import concurrently, snapshot, temporary_snapshots
+from gridlake.schema import ARRIVAL_COLUMNS, GRID, READING_KEY, REQUIRED_COLUMNS, TIME
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.tables import LOAD, new_load_id
+from gridlake.sources.tables import LOAD, month_partition, new_load_id
 
 log = logging.getLogger(__name__)
 
 REBUILD = "rebuild"
 
+# A grid and a day take 12 bytes, so this many make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_DAYS = 1_000_000
+
 
 class LeftOut(NamedTuple):
     """How many bronze rows could not become readings."""
@@ -53,16 +57,26 @@ def quarantine(lake: Lakehouse, bronze: DataFrame, load_id: str) -> LeftOut:
     return left_out
 
 
-def rebuild_silver(lake: Lakehouse, bronze: DataFrame, *, fail_on_junk: bool = False) -> LeftOut:
+def rebuild_silver(lake: Lakehouse, bronze: DataFrame, *, fail_on_faults: bool = False) -> LeftOut:
     """Overwrite silver with one reading per grid and time of ``bronze``.
 
-    With ``fail_on_junk``, a junk measure raises before silver is touched.
+    Each row is validated before it is written, and those that fail go to quarantine. With
+    ``fail_on_faults``, any such row raises instead, before silver is touched.
     """
-    lake.quarantine.drop_partitions([REBUILD])
-    left_out = quarantine(lake, bronze, REBUILD)
-    if fail_on_junk and left_out.junk_rows:
-        raise ValueError(f"{left_out.junk_rows} rows have a junk measure: see {lake.quarantine.name}")
-    lake.readings.overwrite(clean_readings(bronze.drop(LOAD)))
+
+    def set_faults_aside() -> LeftOut:
+        lake.quarantine.drop_partitions([REBUILD])
+        return quarantine(lake, bronze, REBUILD)
+
+    def write() -> None:
+        lake.readings.overwrite(clean_readings(bronze.drop(LOAD)))
+        lake.merged_days.drop()
+
+    if not fail_on_faults:
+        return concurrently(lake.spark, set_faults_aside, write)[0]
+    if any(left_out := set_faults_aside()):
+        raise ValueError(f"Bronze has unusable rows, {left_out}: see {lake.quarantine.name}")
+    write()
     return left_out
 
 
@@ -84,51 +98,101 @@ def recreate_strict_silver(lake: Lakehouse, bronze: DataFrame, rejected: DataFra
     )
     lake.silver.recreate()
     lake.readings.append(readings)
+    lake.merged_days.drop()
 
 
 def merge_bronze(
     lake: Lakehouse, bronze: DataFrame, winner: Winner = Winner.STORED, load_id: str | None = None
 ) -> LeftOut:
-    """Clean new bronze rows and merge them into silver. Merging them again changes nothing."""
-    left_out = quarantine(lake, bronze, load_id or new_load_id())
-    latest_wins = winner is Winner.LATEST_ARRIVAL
-    merge_readings(lake, clean_readings(bronze.drop(LOAD), latest_wins=latest_wins), winner)
-    return left_out
+    """Clean new bronze rows and merge them into silver. Merging them again changes nothing.
+
+    Only the months that the rows fall in are read. Each row that is written tells the load that
+    it was ``merged_by`` and its ``last_action``: inserted, corrected or confirmed.
+    """
+    load_id = load_id or new_load_id()
+    return concurrently(
+        lake.spark,
+        lambda: quarantine(lake, bronze, load_id),
+        lambda: _merge(lake, bronze.drop(LOAD), winner, load_id),
+    )[0]
 
 
-def merge_readings(lake: Lakehouse, readings: DataFrame, winner: Winner) -> None:
-    """Merge typed readings with unique keys into silver, reading only the months they fall in.
+def merge_repairs(lake: Lakehouse) -> None:
+    """Insert the quarantined rows that can be mended, where silver has no such reading yet.
 
-    Each row that is written carries its ``last_action``: inserted, corrected or confirmed. Its
-    month is marked stale before silver changes, so a stop can't leave gold behind unnoticed.
+    They stay in quarantine as they were sent, and tell their ``repaired_columns`` in silver.
     """
-    unknown = [name for name in ARRIVAL_COLUMNS if name not in readings.columns]
-    readings = readings.withColumns({name: F.lit(None).cast("long") for name in unknown})
-    is_new = F.isnull("stored")
+    with temporary_snapshots(lake.spark):
+        repaired = snapshot(repair_rows(lake.quarantine.read().drop(LOAD, "fault")))
+        _merge(lake, repaired, Winner.STORED, new_load_id())
+
+
+def stale_months(lake: Lakehouse) -> DataFrame:
+    """Each ``grid_id`` and ``month`` in which merges wrote a reading since gold was last built."""
+    lake.readings.recover()
+    days = lake.merged_days.read()
+    loads = days.select(F.col(LOAD).alias("merged_by")).distinct()
+    return (
+        lake.readings.read_partitions(lake.daily.partitions_of(days))
+        .join(loads, "merged_by", "left_semi")
+        .select(GRID, month_of().alias("month"))
+        .distinct()
+    )
+
+
+def _merge(lake: Lakehouse, bronze: DataFrame, winner: Winner, load_id: str) -> None:
+    unknown = [name for name in ARRIVAL_COLUMNS if name not in bronze.columns]
+    readings = clean_readings(bronze, latest_wins=winner is Winner.LATEST_ARRIVAL).withColumns(
+        {
+            **{name: F.lit(None).cast("long") for name in unknown},
+            "merged_by": F.lit(load_id),
+            "last_action": F.lit("inserted"),
+        }
+    )
+    lake.readings.recover()
+    lake.readings.prepare_for(readings)
+
+    # The days are on record before silver changes, so a stop can't leave gold behind unnoticed.
+    days = bronze.select(GRID, day_of(parse_time(TIME)).alias("day")).distinct()
+    lake.merged_days.write_load(days, load_id)
+    stored = _stored_on(lake, lake.merged_days.read_load(load_id))
+
+    if winner is Winner.STORED or stored.isEmpty():
+        lake.readings.append(readings.join(stored, list(READING_KEY), "left_anti"))
+        return
+    with temporary_snapshots(lake.spark):
+        changes = snapshot(_changes(readings, stored, winner))
+        lake.readings.upsert(changes, READING_KEY, changes.where("last_action <> 'inserted'"))
+
+
+def _stored_on(lake: Lakehouse, days: DataFrame) -> DataFrame:
+    """The stored readings of some grids and days or, if those are many, of all their months."""
+    months, count = days.selectExpr(f"collect_set({month_partition('day')})", "count(*)").first()
+    stored = lake.readings.read_partitions(months)
+    if count > MAX_BROADCAST_DAYS:
+        return stored
+    return stored.withColumn("day", day_of()).join(F.broadcast(days), [GRID, "day"], "left_semi")
+
+
+def _changes(readings: DataFrame, stored: DataFrame, winner: Winner) -> DataFrame:
+    """The readings that are new or outrank the stored one, each with its ``last_action``."""
     measures = measures_in(readings)
+    rivals = stored.select(*READING_KEY, F.struct(*ARRIVAL_COLUMNS, *measures).alias("stored"))
+
+    def as_stored(*names: str) -> Column:
+        return F.struct(*(f"stored.{name}" for name in names))
+
+    is_new = F.isnull("stored")
+    arrival, stored_arrival = F.struct(*ARRIVAL_COLUMNS), as_stored(*ARRIVAL_COLUMNS)
+    wins = arrival < stored_arrival if winner is Winner.FIRST_ARRIVAL else arrival > stored_arrival
     action = (
         F.when(is_new, "inserted")
-        .when(F.struct(*measures) == _stored(*measures), "confirmed")
+        .when(F.struct(*measures) == as_stored(*measures), "confirmed")
         .otherwise("corrected")
     )
-    with cached(readings):
-        changes = (
-            lake.readings.lookup(readings, READING_KEY)
-            .where(is_new | _outranks_stored(winner))
-            .withColumns({"last_action": action, "replaces": ~is_new})
-            .drop("stored")
-        )
-        with staged(changes) as changes:
-            lake.stale_months.append(changes.select(GRID, month_of().alias("month")).distinct())
-            lake.readings.apply_changes(changes, READING_KEY)
-
-
-def _stored(*names: str) -> Column:
-    return F.struct(*(f"stored.{name}" for name in names))
-
-
-def _outranks_stored(winner: Winner) -> Column:
-    if winner is Winner.STORED:
-        return F.lit(False)
-    arrival, stored = F.struct(*ARRIVAL_COLUMNS), _stored(*ARRIVAL_COLUMNS)
-    return arrival < stored if winner is Winner.FIRST_ARRIVAL else arrival > stored
+    return (
+        readings.join(rivals, list(READING_KEY), "left")
+        .where(is_new | wins)
+        .withColumn("last_action", action)
+        .drop("stored")
+    )

@@ -1,4 +1,4 @@
-"""Checks on inbox files before they are loaded: headers, column types and announcements."""
+"""Checks on inbox files: their headers, column types, copies, announcements and whereabouts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.notices import with_decoded_notice
 from gridlake.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
 from gridlake.functions.paths import is_csv_in
+from gridlake.runtime import snapshot
 from gridlake.schema import GRID, READING_COLUMNS
 from gridlake.sources.csv_records import header_of, positions_in
 from gridlake.sources.inbox import INCOMING
@@ -18,6 +19,9 @@ NOT_AVAILABLE = ("", "nan", "NaN", "NULL", "null", "NA", "N/A", "n/a")
 # Column types from the narrowest to the widest. A column has the widest type among its values.
 INFERRED_TYPES = ("integer", "double", "text")
 
+# The watcher events which show that a file lies at ``src_path``.
+SIGHTINGS = ("existing", "created", "modified")
+
 
 def header_drift(files: DataFrame, content: str = "content") -> DataFrame:
     """How each file's header departs from the reading columns."""
@@ -34,8 +38,60 @@ def header_drift(files: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
-def infer_columns(records: DataFrame) -> DataFrame:
-    """The type, missing count and sum of each column of each file, from its CSV records.
+def resent_files(files: DataFrame, content: str = "content") -> DataFrame:
+    """Each file whose bytes its grid has sent before, with the first file that had them.
+
+    Contents are reduced to digests where they are read, so no content is shuffled.
+    """
+    key = [GRID, "digest"]
+    digests = snapshot(
+        files.select(
+            "file_id",
+            "filepath",
+            GRID,
+            F.sha2(content, 256).alias("digest"),
+            F.octet_length(content).cast("long").alias("byte_count"),
+        )
+    )
+    originals = digests.groupBy(*key).agg(
+        F.min("file_id").alias("original_file_id"), F.count("*").alias("copy_count")
+    )
+    return (
+        digests.join(snapshot(originals.where("copy_count > 1")), key)
+        .where("file_id > original_file_id")
+        .select("file_id", "filepath", GRID, "original_file_id", "copy_count", "byte_count")
+    )
+
+
+def leftover_files(events: DataFrame, incoming: str = INCOMING) -> DataFrame:
+    """Replay a watcher's events to find the files that still lie in the inbox.
+
+    ``is_delivery`` tells CSV files that were never archived from uploads that never finished and
+    other strays.
+    """
+    kind = F.col("event_type")
+    source = F.struct(F.col("src_path").alias("filepath"), kind.isin(*SIGHTINGS).alias("present"))
+    target = F.struct(F.col("dest_path").alias("filepath"), F.lit(True).alias("present"))
+    sightings = F.when(kind == "moved", F.array(source, target)).otherwise(F.array(source))
+    last = F.max(F.struct("event_id", "present", "occurred_at"))
+    return (
+        events.where(~F.col("is_directory") & kind.isin(*SIGHTINGS, "moved", "deleted"))
+        .select("event_id", "occurred_at", F.inline(sightings))
+        .where(F.col("filepath").startswith(f"{incoming}/"))
+        .groupBy("filepath")
+        .agg(last.alias("last"), F.count("*").alias("event_count"))
+        .where("last.present")
+        .select(
+            "filepath",
+            is_csv_in(F.col("filepath"), incoming).alias("is_delivery"),
+            F.col("last.occurred_at").alias("last_seen_at"),
+            "event_count",
+        )
+    )
+
+
+def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The type, missing count and sum of each column of identified ``files``, from their records.
 
     A missing value needs a double to hold it, so a column with one is never ``integer``.
     """
@@ -50,17 +106,20 @@ def infer_columns(records: DataFrame) -> DataFrame:
     )
     is_number = (F.col("width") < text) & ~is_missing
     widest = F.coalesce(F.max("width"), F.lit(text))
-    return (
-        records.select("file_id", "record_no", "fields", F.posexplode("header").alias("index", "name"))
+    total = F.sum(F.when(is_number, value.try_cast("double")))
+    header_fields = F.posexplode("header").alias("index", "column_name")
+    columns = (
+        records.select("filepath", "record_no", "fields", header_fields)
         .withColumn("value", F.get("fields", "index"))
         .withColumn("width", F.when(is_data, width))
-        .groupBy("file_id", (F.col("index") + 1).alias("column_no"), F.col("name").alias("column_name"))
+        .groupBy("filepath", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(
             F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
             F.count_if(is_data & is_missing).alias("missing_count"),
-            F.when(widest < text, F.sum(F.when(is_number, value.try_cast("double")))).alias("value_sum"),
+            F.when(widest < text, total).alias("value_sum"),
         )
     )
+    return files.select("filepath", "file_id").join(columns, "filepath").drop("filepath")
 
 
 def reconcile_notices(messages: DataFrame, files: DataFrame, incoming: str = INCOMING) -> DataFrame:

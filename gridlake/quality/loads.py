@@ -81,18 +81,24 @@ def conflicting_readings(bronze: DataFrame) -> DataFrame:
         differs = f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))"
         return F.expr(f"IF({differs}, '{name}', NULL)")
 
-    # Most readings come once. A narrow pass finds the others, and only they are shuffled whole.
-    readings = usable_readings(bronze).select(*READING_KEY, "seq", *MEASURES)
-    redelivered = (
+    # Most readings come once. A narrow pass finds the others, and only they are aggregated.
+    redelivered = snapshot(
         bronze.groupBy(GRID, parse_time(TIME).alias(TIME))
-        .agg((F.min("seq") < F.max("seq")).alias("again"))
-        .where("again")
+        .agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+        .where("first < last")
+        .select(*READING_KEY)
     )
     return (
-        readings.distinct()
+        usable_readings(bronze)
+        .select(*READING_KEY, "seq", *MEASURES)
         .join(redelivered, list(READING_KEY), "left_semi")
+        .dropDuplicates(["seq"])
         .groupBy(*READING_KEY, *MEASURES)
-        .agg(F.count("*").alias("deliveries"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("seq").alias("first"),
+            F.max("seq").alias("last"),
+        )
         .groupBy(*READING_KEY)
         .agg(
             F.sum("deliveries").alias("delivery_count"),
@@ -151,6 +157,35 @@ def arrival_delays(bronze: DataFrame) -> DataFrame:
     )
 
 
+def restatements(bronze: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Months that gained readings after their close, with their figures then and now.
+
+    A month closes ``grace_days`` after its end. Figures are rounded as in the monthly gold table.
+    """
+    on_time = day_of("received_at") < F.date_add(F.add_months(month_of(), 1), grace_days)
+    figures = {
+        "avg_demand_mw": (F.avg, "demand_mw"),
+        "peak_demand_mw": (F.max, "demand_mw"),
+        "total_load_shedding_mwh": (F.sum, "load_shedding"),
+    }
+    then_and_now = [
+        rounded(combine(F.when(counts, F.col(measure)))).alias(f"{stage}_{name}")
+        for name, (combine, measure) in figures.items()
+        for stage, counts in (("closing", F.col("on_time")), ("current", F.lit(True)))
+    ]
+    return (
+        clean_readings(bronze)
+        .withColumn("on_time", on_time)
+        .groupBy(GRID, month_of().alias("month"))
+        .agg(
+            F.expr("count_if(on_time) AS on_time_count"),
+            F.expr("count_if(NOT on_time) AS late_count"),
+            *then_and_now,
+        )
+        .where("late_count > 0")
+    )
+
+
 def estimate_distinct_readings(bronze: DataFrame) -> DataFrame:
     """Rows and estimated distinct time texts per grid, and over all grids as scope ``all``.
 

@@ -29,7 +29,7 @@ def cadence(readings: DataFrame) -> DataFrame:
 
     Steps within a day are measured there. The step into each day follows from one row per day.
     """
-    in_day = Window.partitionBy(GRID, "day").orderBy(TIME)
+    in_day, classes = Window.partitionBy(GRID, "day").orderBy(TIME), _step_classes().items()
     days = (
         readings.select(GRID, day_of().alias("day"), TIME)
         .withColumn("step", F.col(TIME) - F.lag(TIME).over(in_day))
@@ -39,7 +39,7 @@ def cadence(readings: DataFrame) -> DataFrame:
             F.min(TIME).alias("first"),
             F.max(TIME).alias("last"),
             F.max("step").alias("longest"),
-            *(F.count_if(test).alias(name) for name, test in _step_classes().items()),
+            *(F.count_if(test).alias(name) for name, test in classes),
         )
     )
     overnight = F.col("first") - F.lag("last").over(Window.partitionBy(GRID).orderBy("day"))
@@ -48,7 +48,7 @@ def cadence(readings: DataFrame) -> DataFrame:
         .groupBy(GRID, month_of("day").alias("month"))
         .agg(
             F.sum("readings").alias("reading_count"),
-            *((F.sum(name) + F.count_if(test)).alias(name) for name, test in _step_classes().items()),
+            *((F.sum(name) + F.count_if(test)).alias(name) for name, test in classes),
             (seconds_in(F.max(F.greatest("longest", "step"))) / 60).alias("longest_step_minutes"),
         )
     )
@@ -60,7 +60,8 @@ def uncovered_hours(readings: DataFrame) -> DataFrame:
     A day's covered hours are the bits of one integer, so only one row per day is shuffled.
     """
     midnight = F.unix_date("day") * HOURS_PER_DAY
-    last_covered = F.lag(midnight + F.col("last_hour")).over(Window.partitionBy(GRID).orderBy("day"))
+    series = Window.partitionBy(GRID).orderBy("day")
+    last_covered = F.lag(midnight + F.col("last_hour")).over(series)
     earlier_today = F.expr("nullif(covered & (shiftleft(1, hour) - 1), 0)")
     previous = F.coalesce(midnight + F.length(F.bin(earlier_today)) - 1, "last_covered")
     return (

@@ -9,7 +9,7 @@ from gridlake.functions.wallclock import month_of
 from gridlake.operators.strict import strict_readings
 from gridlake.operators.summaries import compare_days, daily_mix, day_totals, monthly_summary
 from gridlake.plans import bronze, gold, silver
-from gridlake.runtime import concurrently, snapshot, staged
+from gridlake.runtime import concurrently, snapshot, temporary_snapshots
 from gridlake.schema import GRID, SILVER_COLUMNS
 from gridlake.sources.datasets import raw_readings, reading_history
 from gridlake.sources.lakehouse import Lakehouse, run_sql
@@ -59,6 +59,15 @@ def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.readings.read().select(*SILVER_COLUMNS, action.alias("action"))
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend quarantined rows where the meaning is clear, and return the readings silver gains."""
+    lake = Lakehouse.scratch(spark)
+    silver.rebuild_silver(lake, raw_readings(spark, data_dir))
+    silver.merge_repairs(lake)
+    gained = lake.readings.read(F.isnotnull("repaired_columns"))
+    return gained.select("seq", *SILVER_COLUMNS, "repaired_columns")
+
+
 def daily_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of daily energy per source."""
     lake = Lakehouse.scratch(spark)
@@ -76,7 +85,8 @@ def monthly_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_vs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table that sets each day's generation against its month's demand."""
     lake = Lakehouse.scratch(spark)
-    with staged(day_totals(reading_history(spark, data_dir))) as totals:
+    with temporary_snapshots(spark):
+        totals = snapshot(day_totals(reading_history(spark, data_dir)))
         lake.comparison.overwrite(compare_days(daily_mix(totals), monthly_summary(totals)))
     return lake.comparison.read().orderBy(GRID, "day")
 
@@ -97,19 +107,27 @@ def gold_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver and refresh gold for the touched months, flagging their days."""
-    lake, history = Lakehouse.scratch(spark), reading_history(spark, data_dir)
-    concurrently(spark, lambda: lake.readings.append(history), lambda: gold.rebuild_gold(lake, history))
+    lake = _lakehouse_with_gold(spark, data_dir)
     silver.merge_bronze(lake, raw_readings(spark, data_dir), silver.Winner.STORED)
-    touched = snapshot(lake.stale_months.read().withColumn("refreshed", F.lit(True)))
-    gold.refresh_gold(lake)
+    touched = snapshot(silver.stale_months(lake).withColumn("refreshed", F.lit(True)))
+    gold.refresh_gold(lake, touched)
     days = lake.comparison.read().withColumn("month", month_of("day"))
     return days.join(touched, [GRID, "month"], "left").fillna(False, "refreshed").drop("month")
 
 
+def gold_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply corrections to silver, and find the months in which stored gold no longer agrees."""
+    lake = _lakehouse_with_gold(spark, data_dir)
+    silver.merge_bronze(lake, raw_readings(spark, data_dir), silver.Winner.LATEST_ARRIVAL)
+    return gold.gold_drift(lake)
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, silver and gold, and count the rows of the five tables."""
     lake, rows = Lakehouse.scratch(spark), raw_readings(spark, data_dir)
-    concurrently(spark, lambda: bronze.append_rows(lake, rows), lambda: silver.rebuild_silver(lake, rows))
+    concurrently(
+        spark, lambda: bronze.append_rows(lake, rows), lambda: silver.rebuild_silver(lake, rows)
+    )
     gold.rebuild_gold(lake, lake.readings.read())
     return lake.row_counts()
 
@@ -128,7 +146,9 @@ def layer_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.truncate()
 
 
-def sql_over_layers(spark: SparkSession, data_dir: str, text: str = MONTHLY_PEAK_READINGS) -> DataFrame:
+def sql_over_layers(
+    spark: SparkSession, data_dir: str, text: str = MONTHLY_PEAK_READINGS
+) -> DataFrame:
     """Run SQL over silver and gold, by default for the readings at each month's peak demand."""
     history = reading_history(spark, data_dir)
     totals = day_totals(history)
@@ -147,3 +167,11 @@ def lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     lake.readings.append(reading_history(spark, data_dir))
     return lake
+
+
+def _lakehouse_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake, history = Lakehouse.scratch(spark), reading_history(spark, data_dir)
+    concurrently(
+        spark, lambda: lake.readings.append(history), lambda: gold.rebuild_gold(lake, history)
+    )
+    return lake

@@ -29,12 +29,16 @@ def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.days
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS) -> DataFrame:
-    """Day-ahead forecasts of hourly demand from ``cutoff`` on, beside the same hour a day before."""
+def demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS
+) -> DataFrame:
+    """Day-ahead forecasts of hourly demand from ``cutoff`` on, beside that of a day before."""
     return backtest_forecast(reading_history(spark, data_dir), cutoff)
 
 
-def shedding_risk(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS) -> DataFrame:
+def shedding_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS
+) -> DataFrame:
     """The probability of shedding for each day from ``cutoff`` on, beside what happened."""
     return backtest_risk(reading_history(spark, data_dir), cutoff)
 

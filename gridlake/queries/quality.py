@@ -18,6 +18,16 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_drift(inbox.where(is_csv_in(F.col("filepath"), INCOMING)), "csv_text")
 
 
+def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbox files that repeat an earlier file of their grid byte for byte."""
+    return files.resent_files(read_dataset(spark, data_dir, "inbox_files"), "csv_text")
+
+
+def inbox_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that the watcher saw arrive and never saw leave, such as abandoned uploads."""
+    return files.leftover_files(read_dataset(spark, data_dir, "file_events"))
+
+
 def notice_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were never announced, and notices whose file is gone."""
     notices = read_dataset(spark, data_dir, "file_notices")
@@ -51,6 +61,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.arrival_delays(raw_readings(spark, data_dir))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings changed the figures of months that had been closed."""
+    return loads.restatements(raw_readings(spark, data_dir))
+
+
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much of bronze is replay."""
     return loads.estimate_distinct_readings(raw_readings(spark, data_dir))

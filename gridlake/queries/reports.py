@@ -38,6 +38,11 @@ def generation_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return generation.level_shifts(reading_history(spark, data_dir))
 
 
+def load_following_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources carry the hour-to-hour changes in generation, and which run as base load."""
+    return generation.load_following(reading_history(spark, data_dir))
+
+
 def demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well generation covered demand on each day."""
     return demand.supply_gaps(reading_history(spark, data_dir))

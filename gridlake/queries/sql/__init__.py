@@ -17,6 +17,12 @@ def names() -> set[str]:
 
 
 def statement(name: str) -> str:
-    """One statement, with those that it uses filled in as subqueries."""
-    template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
-    return template.safe_substitute({used: f"({statement(used)})" for used in template.get_identifiers()})
+    """One statement, ready to run."""
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with the statements that it uses filled in as subqueries."""
+    template = Template(text)
+    subqueries = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.safe_substitute(subqueries)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
+_snapshot_folder: ContextVar[str | None] = ContextVar("snapshot_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -24,6 +23,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over when its size in bytes says little about its cost."""
+    return spark.sparkContext.defaultParallelism
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which all executors share and outlive.
 
@@ -33,9 +37,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="gridlake-")
-        atexit.register(shutil.rmtree, root, ignore_errors=True)
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"file:{_local_scratch().name}"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -49,19 +51,25 @@ def hadoop_path(spark: SparkSession, location: str):
 def snapshot(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them from there.
 
-    This cuts the lineage, survives lost executors and tells the planner the true size.
+    This cuts the lineage, survives lost executors and tells the planner the true size. Unlike
+    after ``checkpoint()``, later steps can still prune columns and push filters down.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "snapshot"), rows.sparkSession)
+    spark = rows.sparkSession
+    parent = _snapshot_folder.get()
+    folder = f"{parent}/{uuid.uuid4().hex[:12]}" if parent else scratch_folder(spark, "snapshot")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """A :func:`snapshot` that is removed when the block ends, read through ``spark`` if given."""
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "staged")
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Remove each :func:`snapshot` taken inside the block when the block ends."""
+    folder = scratch_folder(spark, "snapshots")
+    outer = _snapshot_folder.set(folder)
     try:
-        yield _write_and_read(rows, folder, spark)
+        yield
     finally:
+        _snapshot_folder.reset(outer)
         filesystem, path = hadoop_path(spark, folder)
         filesystem.delete(path, True)
 
@@ -76,16 +84,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that the tail of one doesn't idle the cluster."""
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark actions together, so that the tail of one doesn't idle the cluster."""
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, in_this_job_group(job)) for job in jobs]
         return [job.result() for job in running]
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its size in bytes says little about its cost."""
-    return spark.sparkContext.defaultParallelism
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session with some settings changed. The caller's session keeps its own."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -93,6 +105,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="gridlake-", ignore_cleanup_errors=True)

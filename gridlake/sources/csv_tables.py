@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from gridlake.runtime import hadoop_path
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_EXPORT_ENTRIES = ("part-", "part_name=", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+_EXPORT_ENTRY = re.compile(r"\.?part-\d+-.*\.csv(\.crc)?|part_name=.*|\.?_SUCCESS.*|_temporary")
 
 
 def write_csv(
@@ -25,8 +26,9 @@ def write_csv(
     An earlier export in ``folder`` is replaced. A folder that holds anything else is refused.
     """
     _require_export_folder(rows.sparkSession, folder)
-    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.partitionBy(*partition_by).options(
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
+    as_text.write.partitionBy(*partition_by).options(
         **_DIALECT,
         nullValue=null_text,
         emptyValue="",
@@ -50,5 +52,5 @@ def _require_export_folder(spark: SparkSession, folder: str) -> None:
         return
     for status in filesystem.listStatus(path):
         name = status.getPath().getName()
-        if not name.startswith(_EXPORT_ENTRIES) or (name.startswith("part-") and ".csv" not in name):
+        if not _EXPORT_ENTRY.fullmatch(name):
             raise FileExistsError(f"{folder} holds {name}, which is not part of a CSV export.")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -10,12 +9,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.functions.numeric import finite
-from gridlake.runtime import cached, hadoop_path, is_local, scratch_folder
+from gridlake.runtime import cached, hadoop_path, is_local, scratch_folder, session_with
 
 SETTINGS_PREFIX = "spark.gridlake.jdbc."
 WRITE_ATTEMPTS = 3
 
 _DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database in scratch space. Only this JVM sees it, so it can't serve a cluster."""
+        """A new Derby database in scratch space, for local runs: only this JVM sees it."""
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
         filesystem, path = hadoop_path(spark, scratch_folder(spark, "database"))
@@ -58,20 +58,13 @@ class Database:
 
     def create_schemas(self, names: Iterable[str]) -> None:
         """Create each schema unless it exists, through a catalog that is set up just for this."""
-        catalog = f"jdbc_{uuid.uuid4().hex}"
+        catalog = "layers_database"
         key = f"spark.sql.catalog.{catalog}"
-        settings = {
-            key: "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog",
-            **{f"{key}.{name}": value for name, value in {"url": self.url, **self.properties}.items()},
-        }
-        try:
-            for name, value in settings.items():
-                self.spark.conf.set(name, value)
-            for name in names:
-                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.`{name}`")
-        finally:
-            for name in settings:
-                self.spark.conf.unset(name)
+        options = {"url": self.url, **self.properties}
+        settings = {f"{key}.{name}": value for name, value in options.items()}
+        session = session_with(self.spark, {key: _JDBC_CATALOG, **settings})
+        for name in names:
+            session.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.`{name}`")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows``, creating the table on first use. A retried task may add its rows twice."""

@@ -1,4 +1,4 @@
-"""The Parquet datasets of a data folder, each ``<name>.parquet``, as one file or a folder of them."""
+"""The Parquet datasets of a data folder. Each is a file or a folder named ``<name>.parquet``."""
 
 from __future__ import annotations
 

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridlake.runtime import hadoop_path, parallelism, ship_with_tasks
+from gridlake.runtime import hadoop_path, parallelism, session_with, ship_with_tasks
 from gridlake.sources.datasets import ANY_FILE_AGE
 
 ship_with_tasks(__name__)
 
 _BYTES_PER_ARROW_BATCH = 16 * 1024**2
 _MAX_VALUE_BYTES = 256 * 1024**2
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -41,21 +42,17 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> DataFrame:
     """``filepath``, ``length`` and ``content`` of the files at or under ``root/location``."""
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
+    files = (
+        spark.read.format("binaryFile")
+        .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+        .load(_literal(posixpath.join(root, location)))
+        .select(_relative_path(spark, root), "length", "content")
     )
-    files = reader.load(_literal(posixpath.join(root, location))).select(
-        _relative_path(spark, root), "length", "content"
-    )
-    skipped = {
-        filepath: length
-        for filepath, length in _overlooked(spark, root, location).items()
-        if filepath.endswith(suffix)
-    }
-    if any(skipped.values()):
-        return files.unionByName(fetch_files(_as_rows(spark, skipped), root))
-    if skipped:
-        return files.unionByName(_as_rows(spark, skipped).selectExpr("*", "0L AS length", "X'' AS content"))
+    skipped = [info for info in _overlooked(spark, root, location) if info.path.endswith(suffix)]
+    if empty := [info for info in skipped if not info.size]:
+        files = files.union(_as_rows(spark, empty).selectExpr("*", "0L", "X''"))
+    if hidden := [info for info in skipped if info.size]:
+        files = files.union(fetch_files(_as_rows(spark, hidden), root))
     return files
 
 
@@ -65,8 +62,10 @@ def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: i
     The stream has no row for :func:`overlooked_files`, though an empty one sets off a batch.
     """
     make_folder(spark, f"{root}/{folder}")
+    # By default Spark looks up the files of each batch with one task per file.
+    session = session_with(spark, {_LISTING_TASKS: str(parallelism(spark))})
     return (
-        spark.readStream.format("binaryFile")
+        session.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(
             recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
@@ -94,11 +93,12 @@ def fetch_files(files: DataFrame, root: str, max_bytes: int = _MAX_VALUE_BYTES)
         with filesystem.open_input_file(filepath) as file:
             return info.size, file.read()
 
+    spread = files.repartition(parallelism(files.sparkSession), "filepath")
     added = pa.schema({"length": pa.int64(), "content": pa.binary()})
-    return _for_each(files, root, read, ["filepath"], added)
+    return _for_each(spread, root, read, ["filepath"], added)
 
 
-def fetch_lines(blocks: DataFrame, root: str, block_bytes: int) -> DataFrame:
+def fetch_lines(blocks: DataFrame, root: str, block_bytes: int, tasks: int) -> DataFrame:
     """Add ``content``: the whole lines that start within ``block_bytes`` from ``offset`` on."""
 
     def read(filesystem: fs.FileSystem, filepath: str, offset: int) -> tuple[bytes]:
@@ -109,17 +109,18 @@ def fetch_lines(blocks: DataFrame, root: str, block_bytes: int) -> DataFrame:
             remaining = offset + block_bytes - file.tell()
             return (file.read(remaining - 1) + file.readline() if remaining > 0 else b"",)
 
-    return _for_each(blocks, root, read, ["filepath", "offset"], pa.schema({"content": pa.binary()}))
+    place, added = ["filepath", "offset"], pa.schema({"content": pa.binary()})
+    return _for_each(blocks.repartition(tasks, *place), root, read, place, added)
 
 
 def move_files(moves: DataFrame, root: str) -> DataFrame:
-    """Move each ``filepath`` to ``target`` when evaluated, and add where it ended: ``final_path``.
+    """Move each ``filepath`` to ``target`` when evaluated, and add its ``final_path``.
 
     No file is overwritten: if ``target`` is taken, the file goes to ``spare_target``. Moves to one
     target share a task. A repeated task finds its files moved and reports the same places.
     """
 
-    def move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> tuple[str]:
+    def move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> tuple:
         waiting, taken, diverted = (
             info.type != fs.FileType.NotFound
             for info in filesystem.get_file_info([filepath, target, spare_target])
@@ -131,12 +132,13 @@ def move_files(moves: DataFrame, root: str) -> DataFrame:
         filesystem.move(filepath, end)
         return (end,)
 
-    arguments, added = ["filepath", "target", "spare_target"], pa.schema({"final_path": pa.string()})
-    return _for_each(moves, root, move, arguments, added, spread_by=["target"])
+    spread = moves.repartition(parallelism(moves.sparkSession), "target")
+    arguments = ["filepath", "target", "spare_target"]
+    return _for_each(spread, root, move, arguments, pa.schema({"final_path": pa.string()}))
 
 
 def open_folder(location: str) -> fs.FileSystem:
-    """Arrow's file system rooted at a :func:`qualified` location. It refuses paths that lead out."""
+    """Arrow's file system rooted at a :func:`qualified` location. It refuses paths leading out."""
     if location.startswith("file:"):
         return fs.SubTreeFileSystem(location.removeprefix("file:"), fs.LocalFileSystem())
     filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
@@ -144,16 +146,10 @@ def open_folder(location: str) -> fs.FileSystem:
 
 
 def _for_each(
-    rows: DataFrame,
-    root: str,
-    action: Callable[..., tuple],
-    arguments: list[str],
-    added: pa.Schema,
-    spread_by: list[str] | None = None,
+    rows: DataFrame, root: str, action: Callable[..., tuple], arguments: list[str], added: pa.Schema
 ) -> DataFrame:
     """Call ``action(filesystem, *arguments)`` for each row in a task, and add what it returns."""
-    spark = rows.sparkSession
-    root = qualified(spark, root)
+    root = qualified(rows.sparkSession, root)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem = open_folder(root)
@@ -168,23 +164,23 @@ def _for_each(
                     yield pa.record_batch(batch[first:end].columns + columns, names)
                     first, held, results = end, 0, []
 
-    schema = StructType([*rows.schema, *from_arrow_schema(added)])
-    return rows.repartition(parallelism(spark), *(spread_by or arguments)).mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, StructType([*rows.schema, *from_arrow_schema(added)]))
 
 
-def _overlooked(spark: SparkSession, root: str, location: str) -> dict[str, int]:
+def _overlooked(spark: SparkSession, root: str, location: str) -> list[fs.FileInfo]:
     filesystem, location = open_folder(qualified(spark, root)), location.rstrip("/")
     if filesystem.get_file_info(location).type != fs.FileType.Directory:
-        return {}
-    return {
-        info.path: info.size
+        return []
+    return [
+        info
         for info in filesystem.get_file_info(fs.FileSelector(location, recursive=True))
-        if info.is_file and (info.size == 0 or re.search(r"(\A|/)[_.]", info.path[len(location) :]))
-    }
+        if info.is_file and (not info.size or re.search(r"(\A|/)[_.]", info.path[len(location) :]))
+    ]
 
 
-def _as_rows(spark: SparkSession, filepaths: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"filepath": pa.array(list(filepaths), pa.string())}))
+def _as_rows(spark: SparkSession, files: Iterable[fs.FileInfo]) -> DataFrame:
+    filepaths = pa.array([info.path for info in files], pa.string())
+    return spark.createDataFrame(pa.table({"filepath": filepaths}))
 
 
 def _literal(path: str) -> str:

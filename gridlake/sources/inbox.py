@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.paths import is_csv_in
+from gridlake.runtime import cached
 from gridlake.sources.csv_records import BLOCK_BYTES, csv_records
 from gridlake.sources.files import (
     fetch_files,
@@ -17,6 +20,7 @@ from gridlake.sources.files import (
     stream_files,
 )
 from gridlake.sources.senders import Senders, SingleGrid
+from gridlake.sources.tables import Table
 
 INCOMING = "data/incoming"
 PROCESSED = "data/processed"
@@ -41,37 +45,50 @@ class Inbox:
         """Whether ``filepath`` is a CSV file directly in the inbox."""
         return is_csv_in(F.col("filepath"), self.incoming)
 
-    def scan(self, path: str | None = None) -> DataFrame:
-        """The waiting files with their content, or the CSV file or folder at ``root/path``."""
+    def read(
+        self, path: str | None = None, earlier: Table | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The waiting files, or those at ``root/path``, with their senders; and their records.
+
+        The two share only ``filepath``, so that finding the senders doesn't shuffle any content.
+        """
         files = scan_files(self.spark, self.root, path or self.incoming, ".csv")
-        return files if path else files.where(self.is_delivery())
+        if not path:
+            files = files.where(self.is_delivery())
+        identified = self.senders.identify(files.select("filepath"), earlier)
+        return identified, csv_records(files, self.root, self.block_bytes)
+
+    @contextmanager
+    def fetch_records(self, files: DataFrame) -> Iterator[DataFrame]:
+        """The records of the files that ``filepath`` names. One that is gone gives none."""
+        with cached(fetch_files(files.select("filepath"), self.root, self.block_bytes)) as fetched:
+            yield csv_records(fetched, self.root, self.block_bytes)
 
     def watch(self) -> DataFrame:
-        """A stream of the ``filepath`` of all that lands in the inbox, but for :meth:`overlooked`."""
+        """A stream of each new ``filepath``. Pass its batches through :meth:`arrivals`."""
         return stream_files(self.spark, self.root, self.incoming, self.files_per_batch)
 
-    def overlooked(self) -> DataFrame:
-        """The empty and the hidden files now in the inbox, for which Spark's sources give no row."""
-        return overlooked_files(self.spark, self.root, self.incoming)
+    def arrivals(self, batch: DataFrame, handled: DataFrame | None) -> DataFrame:
+        """A batch of :meth:`watch`, with the empty and hidden files that aren't ``handled`` yet.
 
-    def fetch(self, files: DataFrame) -> DataFrame:
-        """Add ``length`` and ``content`` to rows that name a ``filepath``."""
-        return fetch_files(files, self.root, self.block_bytes)
-
-    def records(self, files: DataFrame) -> DataFrame:
-        """The CSV records of scanned or fetched files."""
-        return csv_records(files, self.root, self.block_bytes)
+        Spark's own source gives no row for those.
+        """
+        overlooked = overlooked_files(self.spark, self.root, self.incoming)
+        if handled is not None:
+            seen = handled.join(overlooked, "filepath", "left_semi")
+            overlooked = overlooked.join(seen, "filepath", "left_anti")
+        return batch.union(overlooked).distinct()
 
     def archive(self, files: DataFrame) -> DataFrame:
         """Move files to the archive as ``filename`` when evaluated, giving their ``final_path``.
 
         A file whose name is taken there goes into a subfolder named after its ``file_id``.
         """
-        folder = F.lit(self.processed)
+        folder, subfolder = F.lit(self.processed), F.expr("'file-' || file_id")
         moves = files.select(
             "file_id",
             "filepath",
             F.concat_ws("/", folder, "filename").alias("target"),
-            F.concat_ws("/", folder, F.expr("'file-' || file_id"), "filename").alias("spare_target"),
+            F.concat_ws("/", folder, subfolder, "filename").alias("spare_target"),
         )
         return move_files(moves, self.root).select("file_id", "final_path")

@@ -52,7 +52,7 @@ class Lakehouse:
         self.unreadable_workbooks = self.audit.table("unreadable_workbooks")
         self.rejected_batches = self.audit.table("rejected_batches")
         self.violations = self.audit.table("strict_violations")
-        self.stale_months = self.audit.table("stale_months")
+        self.merged_days = self.audit.table("merged_days", BY_LOAD)
 
         self.file_names = self.live.table("file_names", Layout.by_hash("filename", 16))
         self.latest_readings = self.live.table("latest_readings", Layout.by_hash(GRID, 1))
@@ -91,12 +91,12 @@ class Lakehouse:
 
     def truncate(self) -> DataFrame:
         """Empty the five data tables, and report their sizes and whether their schemas stayed."""
-        stored = {label: table for label, table in self.data_tables.items() if table.exists()}
+        stored = self._stored_tables()
         before = snapshot(self.row_counts().withColumnRenamed("n", "rows_before"))
         schemas = {label: table.read().schema for label, table in stored.items()}
         for table in stored.values():
             table.truncate()
-        self.stale_months.drop()
+        self.merged_days.drop()
         kept = [label for label, table in stored.items() if table.read().schema == schemas[label]]
         after = self.row_counts().withColumnRenamed("n", "rows_after")
         return before.join(after, "tbl").withColumn("schema_kept", F.col("tbl").isin(kept))
@@ -112,9 +112,12 @@ class Lakehouse:
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL over the stored data tables, named as :func:`run_sql` describes."""
-        stored = {label: table.read() for label, table in self.data_tables.items() if table.exists()}
+        stored = {label: table.read() for label, table in self._stored_tables().items()}
         return run_sql(self.spark, text, stored)
 
+    def _stored_tables(self) -> dict[str, Table]:
+        return {label: table for label, table in self.data_tables.items() if table.exists()}
+
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its label ``tbl`` and its row count ``n``."""

@@ -31,8 +31,10 @@ class SingleGrid:
 
     def identify(self, files: DataFrame, earlier: Table | None = None) -> DataFrame:
         """Add ``grid_id``, and a ``file_id`` above all those in the table of ``earlier`` files."""
-        last = earlier.read().agg(F.max("file_id")).first()[0] if earlier and earlier.exists() else 0
-        numbered = number_in_order(files.select("filepath"), "filepath", "file_id", last or 0)
+        last = None
+        if earlier and earlier.exists():
+            last = earlier.read().agg(F.max("file_id")).first()[0]
+        numbered = number_in_order(files.select("filepath"), ["filepath"], "file_id", last or 0)
         return Manifest(numbered.withColumn(GRID, F.lit(self.grid_id).cast("long"))).identify(files)
 
 

@@ -7,14 +7,12 @@ except :meth:`Table.append` can be repeated after a failure with the same result
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from gridlake.runtime import staged
+from pyspark.sql.types import StructField
 
 LOAD = "load_id"
 MONTH_PARTITION = "yyyymm"
@@ -25,31 +23,37 @@ def new_load_id() -> str:
     return f"batch-{uuid.uuid4().hex[:12]}"
 
 
+def month_partition(time: str) -> str:
+    """The SQL expression for the partition that a date or time column puts its row in."""
+    return f"year({time}) * 100 + month({time})"
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in folders and files.
 
-    ``derived`` maps a hidden partition column to the SQL expression that gives it. ``by_load``
-    adds a partition for each ``load_id``, so that a repeated load can replace its own rows.
+    ``partition`` names a hidden partition column, and ``expression`` derives it from a row.
+    ``by_load`` adds a partition for each ``load_id``, so a repeated load replaces its own rows.
     """
 
-    derived: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
+    expression: str | None = None
     by_load: bool = False
     sort_by: tuple[str, ...] = ()
 
     @classmethod
     def by_month(cls, time: str, *sort_by: str, by_load: bool = False) -> Layout:
         """One partition per calendar month of ``time``."""
-        return cls({MONTH_PARTITION: f"year({time}) * 100 + month({time})"}, by_load, sort_by)
+        return cls(MONTH_PARTITION, month_partition(time), by_load, sort_by)
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> Layout:
         """A fixed number of partitions, for keyed tables without a time."""
-        return cls({"bucket": f"pmod(hash({key}), {buckets})"}, sort_by=(key,))
+        return cls("bucket", f"pmod(hash({key}), {buckets})", sort_by=(key,))
 
     @property
     def partition_columns(self) -> list[str]:
-        return [*self.derived, *([LOAD] if self.by_load else [])]
+        return [name for name in (self.partition, self.by_load and LOAD) if name]
 
 
 BY_LOAD = Layout(by_load=True)
@@ -97,16 +101,21 @@ class Table:
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may name the hidden partition column, to skip partitions."""
         rows = self.spark.table(self.name)
-        return (rows if where is None else rows.where(where)).drop(*self.layout.derived)
+        if where is not None:
+            rows = rows.where(where)
+        return rows.drop(self.layout.partition) if self.layout.partition else rows
+
+    def read_if_stored(self, where: Column | None = None) -> DataFrame | None:
+        """:meth:`read`, or None before the table's first write."""
+        return self.read(where) if self.exists() else None
 
     def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
         """The rows of some months or buckets."""
-        (column,) = self.layout.derived
-        return self.read(F.col(column).isin(*partitions))
+        return self.read(F.col(self.layout.partition).isin(*partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The months or buckets that ``rows`` belong in. The layout bounds their number."""
-        return sorted(value for (value,) in rows.select(self._partition()).distinct().collect())
+        return sorted(rows.selectExpr(f"collect_set({self.layout.expression})").first()[0])
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""
@@ -118,28 +127,37 @@ class Table:
 
     def prepare_for(self, rows: DataFrame) -> None:
         """Create the table with the columns of ``rows``, or add those that it lacks."""
-        schema = self._with_partitions(rows).schema
-        if not self.exists():
-            self.layer.create()
-            columns = ", ".join(self.layout.partition_columns)
-            partitioned = f"PARTITIONED BY ({columns}) OPTIONS (partitionOverwriteMode 'dynamic')"
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet "
-                + (partitioned if columns else "")
-            )
+        columns = list(self._with_partition(rows).schema)
+        if self.exists():
+            stored = self.spark.table(self.name).columns
+            if added := [column for column in columns if column.name not in stored]:
+                self._alter(f"ADD COLUMNS ({_ddl(added)})")
             return
-        stored = self.spark.table(self.name).columns
-        if added := [column for column in schema if column.name not in stored]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(StructType(added))})")
+        self.layer.create()
+        statement = f"CREATE TABLE {self.name} ({_ddl(columns)}) USING parquet"
+        if partitions := ", ".join(self.layout.partition_columns):
+            statement += f" PARTITIONED BY ({partitions})"
+            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
+        self.spark.sql(statement)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Columns bind by name, and those that ``rows`` lacks are null."""
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace both rows and schema. ``rows`` must not be read from this table."""
+        """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole."""
+        if not self.exists():
+            self._pending.drop()
+            self.append(rows)
+            return
+        draft = Table(self.layer, f"{self.name}_draft", self.layout)
+        draft.drop()
+        draft.append(rows)
         self.drop()
-        self.append(rows)
+        draft._alter(f"RENAME TO {self.name}")
+        if self.layout.partition_columns:
+            # Not every catalog moves its record of the partitions along with their folders.
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
         """Store ``rows`` as one load, in place of what an earlier attempt at that load left."""
@@ -159,20 +177,20 @@ class Table:
         column = self.layout.partition_columns[0]
         specs = ", ".join(f"PARTITION ({column} = {value!r})" for value in partitions)
         if specs and self.exists():
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+            self._alter(f"DROP IF EXISTS {specs}")
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Make ``rows``, which may be read from this table, the whole content of ``partitions``.
 
         The rows are stored in a side table first, so :meth:`recover` can finish after a stop.
         """
-        self._pending.overwrite(rows)
-        listed = ",".join(map(str, partitions))
-        self.spark.sql(f"ALTER TABLE {self._pending.name} SET TBLPROPERTIES (replaces = '{listed}')")
+        self._pending.drop()
+        self._pending.append(rows)
+        self._pending._alter(f"SET TBLPROPERTIES (replaces = '{','.join(map(str, partitions))}')")
         self.recover()
 
     def recover(self) -> None:
-        """Finish a rewrite whose rows were completely stored, and forget one whose rows weren't."""
+        """Finish a rewrite whose rows were completely stored, or forget one whose rows weren't."""
         if not self._pending.exists():
             return
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._pending.name}").collect())
@@ -180,45 +198,41 @@ class Table:
             self.replace_partitions(self._pending.read(), [int(p) for p in listed.split(",")])
         self._pending.drop()
 
-    def lookup(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``stored``: the table's row with the same keys as a struct, or null.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
+    ) -> None:
+        """Insert ``rows``, each in place of the stored row with the same keys.
 
-        Only the partitions that ``rows`` belong in are read. The semi join lets Spark broadcast
-        the keys of a small batch, so that those partitions are filtered instead of shuffled.
+        Partitions that only gain rows are appended to; only the others are rewritten. Pass as
+        ``replacing`` those of ``rows`` whose keys are stored, if that is known already. ``rows``
+        is read several times, and must not be read from this table.
         """
         self.recover()
-        if not self.exists():
-            return rows.withColumn("stored", F.lit(None).cast(rows.schema.toNullable()))
-        self.prepare_for(rows)
-        candidates = self.read_partitions(self.partitions_of(rows))
-        matches = candidates.join(rows.select(*keys), list(keys), "left_semi")
-        return rows.join(matches.select(*keys, F.struct("*").alias("stored")), list(keys), "left")
-
-    def apply_changes(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows whose flag ``replaces`` tells whether their keys are stored already.
-
-        Partitions that only gain rows are appended to; only the others are rewritten. Since the
-        table changes in between, ``changes`` must be staged if it was derived from the table.
-        """
-        rows = changes.drop("replaces")
-        displaced = self.partitions_of(changes.where("replaces")) if self.exists() else []
-        if displaced:
-            in_displaced = self._partition().isin(*displaced)
-            replaced_keys = changes.where("replaces").select(*keys)
-            kept = self.read_partitions(displaced).join(replaced_keys, list(keys), "left_anti")
-            merged = kept.unionByName(rows.where(in_displaced), allowMissingColumns=True)
-            self.rewrite_partitions(merged, displaced)
-            rows = rows.where(~in_displaced)
+        if self.exists():
+            keys = list(keys)
+            if replacing is None:
+                stored = self.read_partitions(self.partitions_of(rows))
+                replacing = stored.join(rows, keys, "left_semi")
+            if displaced := self.partitions_of(replacing):
+                in_displaced = F.expr(self.layout.expression).isin(*displaced)
+                kept = self.read_partitions(displaced).join(replacing, keys, "left_anti")
+                merged = kept.unionByName(rows.where(in_displaced), allowMissingColumns=True)
+                self.rewrite_partitions(merged, displaced)
+                rows = rows.where(~in_displaced)
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, each in place of the stored row with the same keys."""
-        if not self.exists():
-            self.append(rows)
-            return
-        flagged = self.lookup(rows, keys).withColumn("replaces", F.isnotnull("stored"))
-        with staged(flagged.drop("stored")) as changes:
-            self.apply_changes(changes, keys)
+    def compact(self, small_bytes: int = 16 * 1024**2, max_small_files: int = 4) -> list[int]:
+        """Rewrite and return the partitions in which appends have left too many small files."""
+        self.recover()
+        files = self.spark.table(self.name).select(
+            self.layout.partition, "_metadata.file_path", "_metadata.file_size"
+        )
+        small = files.where(F.col("file_size") < small_bytes).distinct()
+        crowded = small.groupBy(self.layout.partition).count().where(f"count > {max_small_files}")
+        partitions = sorted(partition for partition, _ in crowded.collect())
+        if partitions:
+            self.rewrite_partitions(self.read_partitions(partitions), partitions)
+        return partitions
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
@@ -227,28 +241,28 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table if it exists."""
-        for name in (self._pending.name, self.name):
-            if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"DROP TABLE {name}")
+        for table in (self._pending, self):
+            if table.exists():
+                self.spark.sql(f"DROP TABLE {table.name}")
 
     @property
     def _pending(self) -> Table:
         return Table(self.layer, f"{self.name}_pending", UNPARTITIONED)
 
-    def _partition(self) -> Column:
-        (expression,) = self.layout.derived.values()
-        return F.expr(expression)
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        derived = [f"{value} AS {name}" for name, value in self.layout.derived.items()]
-        return rows.selectExpr("*", *derived)
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.layout.partition:
+            return rows
+        return rows.withColumn(self.layout.partition, F.expr(self.layout.expression))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self.prepare_for(rows)
-        rows = self._with_partitions(rows)
-        if self.layout.derived:
+        rows = self._with_partition(rows)
+        if self.layout.partition:
             # Unlike repartition, rebalance lets Spark split a large partition over many tasks.
-            rows = rows.hint("rebalance", *self.layout.derived)
+            rows = rows.hint("rebalance", self.layout.partition)
         present = set(rows.columns)
         rows = rows.selectExpr(
             *(
@@ -264,5 +278,5 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
 
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+def _ddl(columns: Sequence[StructField]) -> str:
+    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in columns)

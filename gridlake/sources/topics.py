@@ -35,7 +35,7 @@ class FolderTopic:
             return
         last = self.read().agg(F.max("notice_id")).first()[0] or 0
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        number_in_order(messages, order, "notice_id", last).select(
+        number_in_order(messages, [order], "notice_id", last).select(
             "notice_id", F.localtimestamp().alias("published_at"), "payload"
         ).write.parquet(draft)
         if not filesystem.rename(hadoop_path(self.spark, draft)[1], published):
@@ -85,7 +85,7 @@ class KafkaTopic:
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, with a ``notice_id`` that is unique and rises in each partition."""
+    """Kafka records as messages, whose ``notice_id`` is unique and rises in each partition."""
     return records.select(
         (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("notice_id"),
         F.col("timestamp").cast("timestamp_ntz").alias("published_at"),

@@ -7,13 +7,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridlake.functions.parsing import null_if_missing
-from gridlake.runtime import ship_with_tasks
+from gridlake.runtime import parallelism, ship_with_tasks
 from gridlake.schema import GRID, READING_COLUMNS, TIME
 from gridlake.sources.files import scan_files
 from gridlake.sources.senders import Senders, SingleGrid
@@ -25,6 +26,9 @@ ship_with_tasks(__name__)
 MISSING_CELLS = ("nan", "NaN", "NULL", "null")
 SERIAL_EPOCH = datetime(1899, 12, 30)
 
+# Zipped XML is slow to decode, so a task takes far fewer bytes than in a table scan.
+BYTES_PER_TASK = 16 * 1024**2
+
 _ROWS_PER_ARROW_BATCH = 10_000
 _DECODED = pa.schema(
     [(name, pa.int64()) for name in ("workbook_id", "row_no", GRID)]
@@ -47,10 +51,13 @@ class WorkbookFolder:
 
         A workbook that can't be read gives one row with its ``filepath`` and ``problem`` instead.
         """
-        files = scan_files(self.spark, self.root, "", self.suffix)
-        sheet = self.sheet
-        rows = self.senders.identify(files).mapInArrow(
-            lambda batches: _decode(batches, sheet), from_arrow_schema(_DECODED)
+        files, sheet = scan_files(self.spark, self.root, "", self.suffix), self.sheet
+        total_bytes = files.groupBy().sum("length").first()[0] or 0
+        tasks = max(parallelism(self.spark), total_bytes // BYTES_PER_TASK)
+        rows = (
+            self.senders.identify(files)
+            .repartition(tasks, "file_id")
+            .mapInArrow(lambda batches: _decode(batches, sheet), from_arrow_schema(_DECODED))
         )
         return rows.withColumns(
             {name: null_if_missing(name, MISSING_CELLS) for name in READING_COLUMNS}
@@ -59,28 +66,29 @@ class WorkbookFolder:
 
 def _decode(batches: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
         for index in range(len(batch)):
             (file,) = batch[index : index + 1].to_pylist()
-            rows += _rows_or_problem(file, sheet)
-            if rows and (len(rows) >= _ROWS_PER_ARROW_BATCH or index == len(batch) - 1):
-                yield pa.record_batch(list(zip(*rows)), schema=_DECODED)
-                rows = []
+            yield from _rows_or_problem(file, sheet)
 
 
-def _rows_or_problem(file: dict, sheet: str) -> list[tuple]:
-    """All rows or none: damage may show only at the end of a sheet, which has at most 2^20 rows."""
+def _rows_or_problem(file: dict, sheet: str) -> list[pa.RecordBatch]:
+    """All rows or none: damage may show only at the end of a sheet, which ends by row 2^20."""
     workbook_id, grid_id = file["file_id"], file[GRID]
     try:
         if workbook_id is None:
             raise LookupError("unknown sender")
-        return [
+        rows = (
             (workbook_id, row_no, grid_id, *texts, None, None)
             for row_no, texts in _reading_texts(file["content"], sheet)
-        ]
+        )
+        return [_as_arrow(some) for some in batched(rows, _ROWS_PER_ARROW_BATCH)]
     except UNREADABLE as error:
         blanks = [None] * len(READING_COLUMNS)
-        return [(workbook_id, None, grid_id, *blanks, file["filepath"], repr(error))]
+        return [_as_arrow([(workbook_id, None, grid_id, *blanks, file["filepath"], repr(error))])]
+
+
+def _as_arrow(rows) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows)), schema=_DECODED)
 
 
 def _reading_texts(workbook: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:

@@ -37,4 +37,4 @@ def track_monthly_summary(
         lake.monthly.upsert(changed, [GRID, "month"])
 
     summary = monthly_summary(reading_totals(readings))
-    return run_stream(summary, lake, "monthly_summary", store, every, "update")
+    return run_stream(summary, lake, "monthly_summary", store, every, stateful=True)

@@ -14,7 +14,7 @@ from gridlake.functions.wallclock import hour_number, hour_start, span
 from gridlake.operators.cleaning import fault
 from gridlake.operators.resample import with_finite
 from gridlake.operators.runs import as_spans, merge_spans
-from gridlake.runtime import staged
+from gridlake.runtime import snapshot
 from gridlake.schema import GRID, TIME, TOTALS
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.streaming.batches import run_stream
@@ -22,7 +22,11 @@ from gridlake.streaming.batches import run_stream
 ALERT_BELOW_PCT = 95
 INCIDENT_LULL = timedelta(hours=3)
 
-_INCIDENT_SUMMARIES = {"reading_count": F.sum, "peak_shedding_mw": F.max, "total_shedding_mwh": F.sum}
+_INCIDENT_SUMMARIES = {
+    "reading_count": F.sum,
+    "peak_shedding_mw": F.max,
+    "total_shedding_mwh": F.sum,
+}
 _AS_INCIDENT = {"start": "incident_start", "end": "incident_end"}
 _AS_SPAN = {name: bound for bound, name in _AS_INCIDENT.items()}
 
@@ -48,7 +52,7 @@ def track_latest_readings(
         .select(GRID, "newest.*", "last_received_at")
         .drop("earliness")
     )
-    return run_stream(board, lake, "latest_readings", store, every, "update")
+    return run_stream(board, lake, "latest_readings", store, every, stateful=True)
 
 
 def track_supply_gaps(
@@ -68,7 +72,7 @@ def track_supply_gaps(
 
     def update(batch: DataFrame, load_id: str) -> None:
         lake.hourly_supply.write_load(batch.groupBy(GRID, "hour_start").agg(*sums), load_id)
-        months = lake.hourly_supply.partitions_of(batch)
+        months = lake.hourly_supply.partitions_of(lake.hourly_supply.read_load(load_id))
         alerts = (
             lake.hourly_supply.read_partitions(months)
             .groupBy(GRID, "hour_start")
@@ -82,8 +86,7 @@ def track_supply_gaps(
                 percent(demand - generation, demand).alias("gap_pct"),
             )
         )
-        with staged(alerts) as alerts:
-            lake.alerts.replace_partitions(alerts, months)
+        lake.alerts.replace_partitions(snapshot(alerts), months)
 
     supply = with_finite(readings, "demand_mw", "generation_mw").select(
         GRID,
@@ -109,17 +112,21 @@ def track_incidents(
     """
 
     def update(batch: DataFrame, load_id: str) -> None:
+        def stamped(spans: DataFrame) -> DataFrame:
+            return spans.withColumnsRenamed(_AS_INCIDENT).withColumn("merged_by", F.lit(load_id))
+
+        fresh = snapshot(merge_spans(batch, lull, _INCIDENT_SUMMARIES))
         lake.incidents.recover()
-        fresh = batch.withColumnsRenamed(_AS_INCIDENT).withColumn("merged_by", F.lit(load_id))
-        lake.incidents.prepare_for(fresh)
-        months = lake.incidents.partitions_of(fresh.unionByName(_within_reach(lake, batch, lull)))
+        lake.incidents.prepare_for(stamped(fresh))
+        concerned = stamped(fresh).unionByName(_within_reach(lake, fresh, lull))
+        months = lake.incidents.partitions_of(concerned)
         stored = lake.incidents.read_partitions(months)
         # A rewrite stamps all rows of its months, so one stamp shows that this batch is in.
         if not stored.where(F.col("merged_by") == load_id).isEmpty():
             return
-        spans = stored.drop("merged_by").withColumnsRenamed(_AS_SPAN).unionByName(batch)
-        merged = merge_spans(spans, lull, _INCIDENT_SUMMARIES).withColumnsRenamed(_AS_INCIDENT)
-        lake.incidents.rewrite_partitions(merged.withColumn("merged_by", F.lit(load_id)), months)
+        spans = stored.drop("merged_by").withColumnsRenamed(_AS_SPAN).unionByName(fresh)
+        merged = merge_spans(spans, lull, _INCIDENT_SUMMARIES)
+        lake.incidents.rewrite_partitions(stamped(merged), months)
 
     shedding = as_spans(readings.where(finite("load_shedding") > 0)).select(
         GRID,

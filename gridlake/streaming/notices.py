@@ -10,6 +10,8 @@ from gridlake.functions.notices import encode_notice, with_decoded_notice
 from gridlake.functions.paths import file_name, is_csv_in, is_inside, is_plain_name
 from gridlake.operators.dedup import first_per_key
 from gridlake.plans.bronze import JUNK_MEASURE, LOADED, MISSING, NO_TIME_COLUMN
+from gridlake.runtime import snapshot
+from gridlake.sources.files import make_folder
 from gridlake.sources.inbox import INCOMING, Inbox
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.senders import Manifest
@@ -38,9 +40,9 @@ def publish_notices(
     *,
     incoming: str = INCOMING,
 ) -> StreamingQuery:
-    """Publish one notice per CSV file name in a stream of paths, each batch in name order.
+    """Publish one notice per CSV file name in a stream of :func:`announced_paths`.
 
-    ``paths`` comes from :func:`announced_paths` or from ``Inbox.watch``.
+    Names are remembered in the stream's state, and each batch goes out in name order.
     """
 
     def publish(batch: DataFrame, load_id: str) -> None:
@@ -48,7 +50,28 @@ def publish_notices(
         topic.publish(messages, "filepath", load_id)
 
     new_files = paths.where(is_csv_in(F.col("filepath"), incoming)).dropDuplicates(["filepath"])
-    return run_stream(new_files, lake, "producer", publish, every)
+    return run_stream(new_files, lake, "producer", publish, every, stateful=True)
+
+
+def announce_inbox(
+    lake: Lakehouse, inbox: Inbox, topic: Topic, every: str | None = None
+) -> StreamingQuery:
+    """Watch the inbox itself and publish one notice per CSV file name, in name order.
+
+    What was announced is recorded beside the checkpoint, so the producer needs no catalog.
+    """
+    record = lake.checkpoint("announced_files")
+    make_folder(lake.spark, record)
+
+    def publish(batch: DataFrame, load_id: str) -> None:
+        announced = lake.spark.read.schema(f"filepath string, {LOAD} string").parquet(record)
+        arrivals = inbox.arrivals(batch, announced.where(F.col(LOAD) != load_id))
+        files = snapshot(arrivals.where(inbox.is_delivery()))
+        files.withColumn(LOAD, F.lit(load_id)).write.parquet(record, mode="append")
+        messages = files.withColumn("payload", encode_notice(F.col("filepath")))
+        topic.publish(messages, "filepath", load_id)
+
+    return run_stream(inbox.watch(), lake, "announcer", publish, every)
 
 
 def consume_notices(
@@ -56,8 +79,9 @@ def consume_notices(
 ) -> StreamingQuery:
     """Load each announced file through all layers and archive it. See :func:`notice_outcomes`."""
 
-    def consume(notices: DataFrame, load_id: str) -> None:
-        load_and_archive(lake, inbox, _files_to_load(lake, inbox, notices), load_id)
+    def consume(batch: DataFrame, load_id: str) -> None:
+        notices = snapshot(batch)
+        load_and_archive(lake, inbox, snapshot(_files_to_load(lake, inbox, notices)), load_id)
         tried_now = (F.col(LOAD) == load_id) & (F.col("status") != MISSING)
         loads = lake.file_status.read(tried_now | (F.col("status") == LOADED))
         concerned = loads.join(notices, "filepath", "left_semi")
@@ -77,7 +101,12 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
     """
     was_loaded = F.col("status") == LOADED
     notices = first_per_key(lake.notice_log.read(), ["notice_id"], [was_loaded.desc(), LOAD])
-    firsts = notices.where(was_loaded).groupBy("file_id").agg(F.min("notice_id").alias("notice_id"))
+    firsts = (
+        notices.where(was_loaded)
+        .groupBy("file_id")
+        .agg(F.min("notice_id").alias("notice_id"))
+        .selectExpr("notice_id", "true AS credited")
+    )
     credited = F.isnotnull("credited")
     status = (
         F.when(F.isnull("filepath"), INVALID)
@@ -85,7 +114,7 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
         .when(F.col("status").isin(NO_TIME_COLUMN, JUNK_MEASURE), FAILED)
         .otherwise(MISSING)
     )
-    return notices.join(firsts.selectExpr("notice_id", "true AS credited"), "notice_id", "left").select(
+    return notices.join(firsts, "notice_id", "left").select(
         "notice_id",
         status.alias("status"),
         "filepath",
@@ -94,7 +123,9 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
     )
 
 
-def track_file_names(lake: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_file_names(
+    lake: Lakehouse, messages: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``file_names``: the first notice of each announced name, and how many there were.
 
     Invalid notices pass through the same aggregation, each as a group of its own, and are
@@ -121,7 +152,7 @@ def track_file_names(lake: Lakehouse, messages: DataFrame, every: str | None = N
             F.count("*").alias("notice_count"),
         )
     )
-    return run_stream(updates, lake, "file_names", store, every, "update")
+    return run_stream(updates, lake, "file_names", store, every, stateful=True)
 
 
 def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFrame:

@@ -30,10 +30,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: Path) -> None:
     """The result has the names, types and rows that DuckDB gives for the statement ``name``."""
+    assert_matches_text(actual, sql.statement(name), data_dir)
+
+
+def assert_matches_text(actual: DataFrame, text: str, data_dir: Path) -> None:
+    """The result has the names, types and rows that DuckDB gives for ``text``."""
     with duckdb.connect() as database:
         for path in data_dir.glob("*.parquet"):
-            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(path.stem)
-        expected = database.sql(sql.statement(name)).to_arrow_table()
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            database.read_parquet(files).to_view(path.stem)
+        expected = database.sql(text).to_arrow_table()
     result = actual.toArrow()
     assert _columns(result) == _columns(expected), f"{_columns(result)} != {_columns(expected)}"
     assert_same_rows(_tuples(result), _tuples(expected))

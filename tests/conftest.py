@@ -61,7 +61,7 @@ def setting(spark):
 
 @pytest.fixture
 def stop_once(monkeypatch):
-    """Make a table's method fail once, before or after doing its work, as if the job were killed."""
+    """Make a table's method fail once, before or after its work, as if the job were killed."""
 
     def arm(table: Table, method: str, *, after: bool = False) -> None:
         original, armed = getattr(Table, method), [True]

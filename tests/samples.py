@@ -1,4 +1,4 @@
-"""Builders of small inputs. All values here are made up for the tests, the corrupt ones on purpose."""
+"""Builders of small inputs. All values are made up for the tests, the corrupt ones on purpose."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -27,12 +28,17 @@ SCHEMAS = {
         | dict.fromkeys(READING_COLUMNS, _TEXT)
     ),
     "reading_history": pa.schema(
-        {"grid_id": _ID, "datetime": _TIME} | dict.fromkeys(MEASURES, pa.float64()) | {"remarks": _TEXT}
+        {"grid_id": _ID, "datetime": _TIME}
+        | dict.fromkeys(MEASURES, pa.float64())
+        | {"remarks": _TEXT}
+    ),
+    "inbox_files": pa.schema(
+        {"file_id": _ID, "grid_id": _ID, "filepath": _TEXT, "csv_text": _TEXT}
     ),
-    "inbox_files": pa.schema({"file_id": _ID, "grid_id": _ID, "filepath": _TEXT, "csv_text": _TEXT}),
     "file_notices": pa.schema({"notice_id": _ID, "published_at": _TIME, "payload": pa.binary()}),
     "file_events": pa.schema(
-        {"event_type": _TEXT, "is_directory": pa.bool_(), "src_path": _TEXT, "dest_path": _TEXT}
+        {"event_id": _ID, "occurred_at": _TIME, "event_type": _TEXT, "is_directory": pa.bool_()}
+        | {"src_path": _TEXT, "dest_path": _TEXT}
     ),
 }
 
@@ -48,7 +54,8 @@ ODD_NUMBERS = (
 )
 ODD_REMARKS = (
     *(None, "", "nan", "NULL", "Evening_Peak", "Day_Peak", "EP", " evening-PEAK ", "DayPea\u212a"),
-    *("a,b", 'say "no"', "back\\slash", "two\nlines", "two\r\nlines", "   ", "計器 🌫", '"', "x" * 9000),
+    *("a,b", 'say "no"', "back\\slash", "two\nlines", "two\r\nlines", "   ", "計器 🌫", '"'),
+    "x" * 9000,
 )
 
 
@@ -96,8 +103,8 @@ def notice(notice_id: int, filepath: str | bytes | None, filename: str | None =
 
 def csv_text(*records: dict, header: Sequence[str] = READING_COLUMNS, **dialect) -> str:
     """A CSV file of ``records``."""
-    text = io.StringIO()
-    writer = csv.DictWriter(text, header, extrasaction="ignore", **{"lineterminator": "\n", **dialect})
+    text, dialect = io.StringIO(), {"lineterminator": "\n", **dialect}
+    writer = csv.DictWriter(text, header, extrasaction="ignore", **dialect)
     writer.writeheader()
     writer.writerows(records)
     return text.getvalue()
@@ -110,7 +117,7 @@ def put_file(root: Path, filepath: str, content: str | bytes) -> None:
 
 
 def workbook(sheets: dict[str, list[list] | str], *, inline: bool = False) -> bytes:
-    """An xlsx file. A sheet is given as rows of values, None being blank, or as the XML of its rows."""
+    """An xlsx file. A sheet is rows of values, None being blank, or the XML of its rows."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     shared = []
@@ -124,7 +131,7 @@ def workbook(sheets: dict[str, list[list] | str], *, inline: bool = False) -> by
         return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 
     def row(number: int, values: list) -> str:
-        cells = (cell(f"{chr(ord('A') + index)}{number}", value) for index, value in enumerate(values))
+        cells = (cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, values))
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     entries, targets, content = [], [], io.BytesIO()
@@ -134,19 +141,20 @@ def workbook(sheets: dict[str, list[list] | str], *, inline: bool = False) -> by
             sheet = f'<worksheet xmlns="{main}"><sheetData>{data}</sheetData></worksheet>'
             archive.writestr(f"xl/worksheets/{index}.xml", sheet)
             entries.append(f'<sheet name="{name}" r:id="s{index}"/>')
-            targets.append(f'Id="s{index}" Type="{links}/worksheet" Target="worksheets/{index}.xml"')
+            target = f"worksheets/{index}.xml"
+            targets.append(f'Id="s{index}" Type="{links}/worksheet" Target="{target}"')
         if shared:
             archive.writestr("xl/strings.xml", f'<sst xmlns="{main}">{"".join(shared)}</sst>')
             targets.append(f'Id="t" Type="{links}/sharedStrings" Target="/xl/strings.xml"')
         book = f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets>{"".join(entries)}</sheets>'
         archive.writestr("xl/workbook.xml", f"{book}</workbook>")
-        relationships = "".join(f"<Relationship {target}/>" for target in targets)
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{relationships}</Relationships>")
+        listed = "".join(f"<Relationship {target}/>" for target in targets)
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{listed}</Relationships>")
     return content.getvalue()
 
 
 def awkward_history(seed: int) -> list[dict]:
-    """Short series full of ties, runs, gaps and non-finite values, across year and clock changes."""
+    """Short series of ties, runs, gaps and non-finite values, across year and clock changes."""
     rng, rows = random.Random(seed), []
     minutes = [60] * 24 + [30] * 6 + [0.01, 59.99, 60.01, 120, 180, 181, 420, 480, 1440, 3000]
     values = [95.0, 98.0, 100.0, 102.0, 110.0] * 4 + [0.0, -5.0, 1000.0, None, None]
@@ -162,7 +170,8 @@ def awkward_history(seed: int) -> list[dict]:
             rows.append(reading(time, grid_id=grid_id, remarks=rng.choice(ODD_REMARKS), **state))
             step = 60 if grid_id == 0 else rng.choice(minutes)
             time += timedelta(days=345) if (grid_id, index) == (2, 150) else timedelta(minutes=step)
-    rows += [reading("2024-03-10 02:30", grid_id=8), reading("2024-04-01 06:00", grid_id=9, demand_mw=0.0)]
+    rows.append(reading("2024-03-10 02:30", grid_id=8))
+    rows.append(reading("2024-04-01 06:00", grid_id=9, demand_mw=0.0))
     rng.shuffle(rows)
     return rows
 
@@ -198,7 +207,7 @@ def awkward_notices() -> list[dict]:
 def awkward_events() -> list[dict]:
     """Every kind of watcher event for every kind of path."""
     names = ["a.csv", "A.CSV", ".csv", "_b.csv", "held/c.csv", "d.csv ", "e.csv\n", 'é "f".csv']
-    return [
+    events = [
         {
             "event_type": kind,
             "is_directory": is_directory,
@@ -209,6 +218,12 @@ def awkward_events() -> list[dict]:
         for kind in ("existing", "created", "Created", "modified", "moved", "deleted")
         for is_directory, prefix in ((False, ""), (False, kind), (True, "folder"))
     ]
+    random.Random(0).shuffle(events)
+    start = datetime(2024, 4, 1)
+    return [
+        event | {"event_id": number, "occurred_at": start + timedelta(minutes=number % 7)}
+        for number, event in enumerate(events)
+    ]
 
 
 def _spelled(value: float | None) -> str | None:

@@ -25,14 +25,16 @@ TIMES = {
     "2024-03-10T02:30-05:00": datetime(2024, 3, 10, 2, 30),
     "2024-11-03 01:30:15.1234569Z": datetime(2024, 11, 3, 1, 30, 15, 123456),
     **dict.fromkeys(["2023-02-29", "2024-01-01 24:00", "2024-01-01 1:60", "2024-01-01 1:00:60"]),
-    **dict.fromkeys(["2024-01-01 1", "2024-01-01Z", "2024-01-01t1:00", "\t2024", "0000", "12:00", ""]),
+    **dict.fromkeys(["2024-01-01 1", "2024-01-01Z", "2024-01-01t1:00", "\t2024", "0000", "12:00"]),
+    "": None,
 }
 NUMBERS = {
     **dict.fromkeys(["12", " +12 ", "0012", "12.", "12.0", "1.2E1"], 12.0),
     **dict.fromkeys([None, "", "nan", "NULL"]),
     **{"NaN": math.nan, " -Infinity": -math.inf, "-.5": -0.5},
 }
-JUNK = ["null", "NAN", " nan", "inf", "+Infinity", "1d", "1f", "0x1p3", "1,250", "1|", " ", ".", "1\n"]
+JUNK = ["null", "NAN", " nan", "inf", "+Infinity", "1d", "1f", "0x1p3", "1,250", "1|", " ", "."]
+JUNK += ["1\n"]
 
 
 def test_times_are_read_as_wall_clock_or_dropped(spark):
@@ -60,12 +62,14 @@ def test_rebuild_keeps_the_first_usable_arrival_and_quarantines_the_rest(spark,
     bronze = frame(spark, "raw_readings", rows).drop("nepal").withColumn("frequency", F.lit("50"))
     for _ in range(2):
         assert silver.rebuild_silver(lake, bronze) == (1, 1)
-    assert rows_of(lake.readings.read().select("gas", "remarks", "frequency")) == [(2, "NULL", "50")]
-    assert "nepal" not in lake.readings.read().columns
-    assert_same_rows(lake.quarantine.read().select("seq", "fault"), [(1, "junk_measure"), (4, "no_time")])
-
-    with pytest.raises(ValueError, match="junk"):
-        silver.rebuild_silver(lake, bronze.where("seq = 1"), fail_on_junk=True)
+    stored, faults = lake.readings.read(), lake.quarantine.read().select("seq", "fault")
+    assert rows_of(stored.select("gas", "remarks", "frequency")) == [(2, "NULL", "50")]
+    assert "nepal" not in stored.columns
+    assert_same_rows(faults, [(1, "junk_measure"), (4, "no_time")])
+
+    for seq, reason in [(1, "junk_rows=1"), (4, "no_time_rows=1")]:
+        with pytest.raises(ValueError, match=reason):
+            silver.rebuild_silver(lake, bronze.where(f"seq = {seq}"), fail_on_faults=True)
     assert lake.readings.read().count() == 1
     assert silver.rebuild_silver(lake, bronze.where("seq = 2")) == (0, 0)
 
@@ -98,8 +102,9 @@ def test_strict_load_takes_a_batch_whole_or_not_at_all(spark, lake):
 
 
 def test_a_required_column_fails_on_null(spark):
+    bronze = frame(spark, "raw_readings", [raw(1, "2024")])
     with pytest.raises(Exception, match="required column gas is null"):
-        frame(spark, "raw_readings", [raw(1, "2024")]).select(required(F.col("gas"), "gas")).collect()
+        bronze.select(required(F.col("gas"), "gas")).collect()
 
 
 def test_gold_by_hand_under_both_sets_of_rules(spark):
@@ -115,8 +120,9 @@ def test_gold_by_hand_under_both_sets_of_rules(spark):
     bronze = frame(spark, "raw_readings", rows)
     totals = day_totals(clean_readings(bronze))
     daily, monthly = daily_mix(totals), monthly_summary(totals)
+    figures = ["total_gas_mwh", "total_solar_mwh", "total_generation_mwh", "record_count"]
     assert_same_rows(
-        daily.select("day", "total_gas_mwh", "total_solar_mwh", "total_generation_mwh", "record_count"),
+        daily.select("day", *figures),
         [
             (date(2024, 1, 31), 600.0, 5.5, 2200.75, 2),
             (date(2024, 2, 1), None, 0.0, 900.0, 1),
@@ -131,7 +137,8 @@ def test_gold_by_hand_under_both_sets_of_rules(spark):
             (date(2024, 3, 1), 1000.5, 1001.0, 825.0, 0.0, 0.0, 0.0, True),
         ],
     )
-    ratios = compare_days(daily, monthly).orderBy("day").select("generation_to_monthly_demand_ratio")
+    compared = compare_days(daily, monthly).orderBy("day")
+    ratios = compared.select("generation_to_monthly_demand_ratio")
     assert rows_of(ratios) == [(7.97,), (None,), (6.87,)]
 
     strict = monthly_summary(day_totals(strict_readings(bronze)), net_outages=True).orderBy("month")
@@ -143,6 +150,6 @@ def test_gold_by_hand_under_both_sets_of_rules(spark):
 
 
 def test_halves_go_away_from_zero(spark):
-    readings = frame(spark, "reading_history", [reading("2024-01-01", demand_mw=1.005, load_shedding=-2.675)])
-    summary = monthly_summary(day_totals(readings)).first()
+    rows = [reading("2024-01-01", demand_mw=1.005, load_shedding=-2.675)]
+    summary = monthly_summary(day_totals(frame(spark, "reading_history", rows))).first()
     assert (summary.avg_demand_mw, summary.total_load_shedding_mwh) == (1.01, -2.68)

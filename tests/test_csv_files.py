@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import random
 
 import pytest
@@ -46,8 +47,8 @@ FILES = {
     "key=value/inner.csv": csv_text(record("2024")),
 }
 ROWS = [
-    {"file_id": 10 * index, "grid_id": index % 3, "filepath": f"data/incoming/{name}", "csv_text": text}
-    for index, (name, text) in enumerate(FILES.items())
+    {"file_id": 10 * n, "grid_id": n % 3, "filepath": f"data/incoming/{name}", "csv_text": text}
+    for n, (name, text) in enumerate(FILES.items())
 ]
 DELIVERED = [row for row in ROWS if bruteforce.is_delivery(row["filepath"])]
 
@@ -94,7 +95,7 @@ def test_replace_binds_by_position_and_drops_the_whole_layer(spark, lake, inbox)
 
 
 def test_types_are_inferred_file_by_file(inbox):
-    inferred = infer_columns(inbox.records(inbox.senders.identify(inbox.scan())))
+    inferred = infer_columns(*inbox.read())
     expected = [
         (file["file_id"], *column)
         for file in DELIVERED
@@ -111,25 +112,36 @@ def test_header_drift(spark):
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 23])
 def test_random_text_splits_as_python_splits_it(spark, tmp_path, block_bytes):
     rng, expected = random.Random(7), []
+    pieces = ["a", "é", " ", ",", ",", '"', '"', "\n", "\r\n", "\\"]
     for index in range(40):
-        text = "".join(rng.choices(["a", "é", " ", ",", ",", '"', '"', "\n", "\r\n", "\\"], k=150)) + "z"
+        text = "".join(rng.choices(pieces, k=150)) + "z"
         put_file(tmp_path, f"data/incoming/{index}.csv", text)
         records = filter(None, csv.reader(io.StringIO(text, newline="")))
         expected += [(f"data/incoming/{index}.csv", *numbered) for numbered in enumerate(records)]
-    inbox = Inbox(spark, str(tmp_path), block_bytes=block_bytes)
-    assert_same_rows(inbox.records(inbox.scan()).select("filepath", "record_no", "fields"), expected)
+    _, records = Inbox(spark, str(tmp_path), block_bytes=block_bytes).read()
+    assert_same_rows(records.select("filepath", "record_no", "fields"), expected)
 
 
 def test_hidden_names_load_and_unlisted_files_are_reported(spark, lake, tmp_path):
     paths = ["data/incoming/_a.csv", "data/incoming/.b.csv", "data/incoming/.csv"]
     for path in [*paths, "data/incoming/stranger.csv"]:
         put_file(tmp_path, path, csv_text(record("2024")))
-    entries = [{"file_id": index, "grid_id": 1, "filepath": path} for index, path in enumerate(paths)]
+    entries = [{"file_id": n, "grid_id": 1, "filepath": path} for n, path in enumerate(paths)]
     inbox = Inbox(spark, str(tmp_path), Manifest(frame(spark, "inbox_files", entries)))
     status = bronze.append_files(lake, inbox).select("file_id", "status", "rows_appended")
     assert_same_rows(status, [(0, "loaded", 1), (1, "loaded", 1), (None, "unknown_sender", 0)])
 
 
+def test_unknown_columns_reach_bronze_as_json(spark, lake, tmp_path):
+    text = 'hz,datetime,hz,"a ""b""",gas,gas\n50,2024,60,"x,y",1,2\n,2025\n,2026,60,z\n'
+    put_file(tmp_path, "data/incoming/a.csv", text)
+    put_file(tmp_path, "data/incoming/b.csv", csv_text(record("2027")))
+    bronze.append_files(lake, Inbox(spark, str(tmp_path)))
+    stored = rows_of(lake.raw_readings.read().orderBy("datetime").select("extra_fields"))
+    expected = [{"hz": "50", 'a "b"': "x,y"}, None, {'a "b"': "z"}, None]
+    assert [text and json.loads(text) for (text,) in stored] == expected
+
+
 def test_files_without_a_manifest_arrive_in_load_and_name_order(spark, lake, tmp_path):
     inbox = Inbox(spark, str(tmp_path), SingleGrid(7))
     for path in ("data/incoming/c.csv", "data/incoming/b.csv", "later/a.csv"):

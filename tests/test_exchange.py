@@ -20,7 +20,8 @@ def test_export_quotes_only_where_needed_and_replaces_an_earlier_one(spark, tmp_
         reading("2024-03-10 02:30", gas=1.5, remarks=" a\\b "),
         reading("2024-03-10 02:30:00.000001", remarks='say "no", twice'),
     ]
-    readings = frame(spark, "reading_history", rows).select("datetime", "gas", "remarks").coalesce(1)
+    readings = frame(spark, "reading_history", rows).coalesce(1)
+    readings = readings.select("datetime", "gas", "remarks")
     for _ in range(2):
         write_csv(readings, str(tmp_path))
     (file,) = tmp_path.glob("*.csv")
@@ -46,6 +47,7 @@ def test_export_refuses_a_folder_that_holds_other_files(spark, tmp_path, name):
         (list(range(11)), 3),
         ([5, 3], 3),
         ([7] * 10, 3),
+        ([1, 1, 2, 2, 3, 3, 3, 4, 4], 4),
         ([1, 2] + [2**62] * 9 + [2**62 + 1, -4], 4),
         (list(range(25)), 12),
         ([2, 1], 1),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from gridlake.operators.summaries import compare_days, daily_mix, day_totals, monthly_summary
-from gridlake.plans.gold import rebuild_gold, refresh_gold
+from gridlake.plans import silver
+from gridlake.plans.gold import gold_drift, rebuild_gold, refresh_gold
 from gridlake.plans.medallion import append_and_refresh
-from gridlake.plans.silver import Winner, merge_bronze
+from gridlake.plans.silver import Winner, merge_bronze, merge_repairs, rebuild_silver
 from gridlake.sources.inbox import Inbox
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import csv_text, frame, put_file, raw, reading, record
 
-HISTORY = [reading(f"2024-{month}-{day}", gas=1.0) for month in ("01", "02", "03") for day in (10, 11)]
+HISTORY = [reading(f"2024-0{month}-{day}", gas=1.0) for month in (1, 2, 3) for day in (10, 11)]
 NEW_ROWS = [
     raw(1, "2024-01-10", gas="2"),
     raw(2, "2024-01-10", gas="3"),
@@ -57,13 +60,14 @@ def test_only_touched_months_are_written(lake, bronze):
 
     merge_bronze(lake, bronze, Winner.STORED)
     refresh_gold(lake)
-    assert (files_by_month(lake.readings), files_by_month(lake.comparison)) == (silver_after, gold_after)
+    assert files_by_month(lake.readings) == silver_after
+    assert files_by_month(lake.comparison) == gold_after
 
 
 @pytest.mark.parametrize(
     ("table", "method", "after"),
     [
-        ("stale_months", "append", True),
+        ("merged_days", "write_load", True),
         ("readings", "replace_partitions", False),
         ("readings", "rewrite_partitions", True),
         ("readings", "append", True),
@@ -98,10 +102,61 @@ def test_an_older_delivery_does_not_undo_a_correction(lake, bronze):
     assert gas_in_time_order(lake)[0] == 3
 
 
+@pytest.mark.parametrize("winner", [Winner.STORED, Winner.LATEST_ARRIVAL])
+def test_a_batch_too_large_to_broadcast_merges_alike(lake, bronze, monkeypatch, setting, winner):
+    monkeypatch.setattr(silver, "MAX_BROADCAST_DAYS", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    merge_bronze(lake, bronze, winner)
+    assert gas_in_time_order(lake) == [1 if winner is Winner.STORED else 3, 1, 1, 1, 4, 1, 1]
+
+
+def test_drift_shows_until_gold_is_refreshed(spark, lake, bronze):
+    merge_bronze(lake, bronze, Winner.LATEST_ARRIVAL)
+    lake.readings.drop_partitions([202403])
+    months = [(1, date(2024, 1, 1), 0, 0, 1), (1, date(2024, 2, 1), 1, 0, 0)]
+    lost = (1, date(2024, 3, 1), 0, 2, 0)
+    assert_same_rows(gold_drift(lake), [*months, lost])
+    refresh_gold(lake)
+    assert_same_rows(gold_drift(lake), [lost])
+
+
+def test_repairs_fill_only_what_silver_lacks(spark, lake):
+    # Made-up slips, as operators type them.
+    rows = [
+        raw(1, "17/03/2025 18:00", gas="1,250"),
+        raw(2, "03/04/2025 18:00", gas="1"),
+        raw(3, "31/02/2025 18:00", gas="1"),
+        raw(4, "2025-01-01", gas="412 MW", coal="null", hydro="0012"),
+        raw(5, "2025-01-01", gas="413MW"),
+        raw(6, "2025-01-02", gas="1,25"),
+        raw(7, "2025-01-03", gas="3O0", coal="--"),
+        raw(8, "2025-01-04", gas="9 MW"),
+        raw(9, "2025-01-04", gas="7"),
+    ]
+    rebuild_silver(lake, frame(spark, "raw_readings", rows))
+    rebuild_gold(lake, lake.readings.read())
+    for _ in range(2):
+        merge_repairs(lake)
+    refresh_gold(lake)
+    assert_same_rows(
+        lake.readings.read().select("seq", "datetime", "gas", "coal", "repaired_columns"),
+        [
+            (1, datetime(2025, 3, 17, 18), 1250.0, None, "datetime,gas"),
+            (4, datetime(2025, 1, 1), 412.0, None, "gas,coal"),
+            (9, datetime(2025, 1, 4), 7.0, None, None),
+        ],
+    )
+    assert_gold_is_current(lake)
+
+
 def test_loading_the_same_files_again_only_grows_bronze(spark, lake, tmp_path):
-    put_file(tmp_path, "data/incoming/a.csv", csv_text(record("2024", gas="1"), record("never")))
-    put_file(tmp_path, "data/incoming/b.csv", csv_text(record("2024", gas="2"), record("2025", gas="3")))
-    put_file(tmp_path, "data/incoming/c.csv", csv_text(record("2026"), record("2027", gas="ERR")))
+    files = {
+        "a.csv": csv_text(record("2024", gas="1"), record("never")),
+        "b.csv": csv_text(record("2024", gas="2"), record("2025", gas="3")),
+        "c.csv": csv_text(record("2026"), record("2027", gas="ERR")),
+    }
+    for name, text in files.items():
+        put_file(tmp_path, f"data/incoming/{name}", text)
     for run in (1, 2):
         report = append_and_refresh(lake, Inbox(spark, str(tmp_path)))
         assert rows_of(report.rejected_files.select("filepath")) == [("data/incoming/c.csv",)]

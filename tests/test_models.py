@@ -86,7 +86,8 @@ def test_decomposition_matches_a_full_least_squares_fit(history):
     for grid_id in {grid_id for grid_id, _ in demand}:
         hours = [hour for other, hour in demand if other == grid_id]
         factors = pd.DataFrame([(str(hour.date()), str(hour.hour)) for hour in hours])
-        design, values = pd.get_dummies(factors).to_numpy(float), [demand[grid_id, h] for h in hours]
+        design = pd.get_dummies(factors).to_numpy(float)
+        values = [demand[grid_id, hour] for hour in hours]
         fitted = design @ np.linalg.lstsq(design, values, rcond=None)[0]
         expected += [(grid_id, *row) for row in zip(hours, values, fitted.tolist())]
     assert_same_rows(decompose_demand(history), expected)
@@ -96,7 +97,7 @@ def assert_is_a_clustering(readings) -> None:
     days = defaultdict(lambda: np.full(24, np.nan))
     for (grid_id, hour), value in hourly_demand(readings, above=0).items():
         days[grid_id, hour.date()][hour.hour] = value
-    shapes = {key: values / values.max() for key, values in days.items() if np.isfinite(values).all()}
+    shapes = {key: day / day.max() for key, day in days.items() if np.isfinite(day).all()}
     clusters = cluster_shapes(readings)
     assigned = {(row.grid_id, row.day): row for row in clusters.days.collect()}
     centres = dict(rows_of(clusters.centres))
@@ -119,7 +120,8 @@ def test_each_day_belongs_to_its_nearest_shape(history):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_all_clusters_are_used_even_if_nearly_all_days_are_alike(spark, distinct):
     rows = [
-        reading(CUTOFF + timedelta(days=day, hours=hour), demand_mw=1000.0 + (0 < hour == day < distinct))
+        reading(CUTOFF + timedelta(days=day, hours=hour))
+        | {"demand_mw": 1000.0 + (0 < hour == day < distinct)}
         for day in range(60)
         for hour in range(24)
     ]
@@ -146,7 +148,8 @@ def test_forecast_beats_the_day_before_on_held_out_hours(usual):
 
 
 def test_every_example_gets_a_risk(history):
-    shed = {key: max(values) > 0 for key, values in grouped(history, "load_shedding", datetime.date).items()}
+    days = grouped(history, "load_shedding", datetime.date)
+    shed = {key: max(values) > 0 for key, values in days.items()}
     examples = [
         (grid_id, day, outcome, shed[grid_id, day - timedelta(days=1)])
         for (grid_id, day), outcome in shed.items()
@@ -167,7 +170,10 @@ def test_risk_beats_any_constant_on_held_out_days(usual):
 def test_predictions_do_not_see_the_readings_they_predict(usual):
     later = F.expr("datetime >= TIMESTAMP_NTZ '2024-01-04 00:00:00'")
     altered = usual.withColumns(
-        {name: F.when(later, 7.0).otherwise(F.col(name)) + 0 * F.col(name) for name in ("demand_mw", "load_shedding")}
+        {
+            name: F.when(later, 7.0).otherwise(F.col(name)) + 0 * F.col(name)
+            for name in ("demand_mw", "load_shedding")
+        }
     )
 
     def forecasts(readings):
@@ -175,7 +181,8 @@ def test_predictions_do_not_see_the_readings_they_predict(usual):
         return rows_of(next_day.drop("actual_mw"))
 
     def risks(readings):
-        return rows_of(backtest_risk(readings, CUTOFF).where("day <= '2024-01-04'").drop("had_shedding"))
+        next_day = backtest_risk(readings, CUTOFF).where("day <= '2024-01-04'")
+        return rows_of(next_day.drop("had_shedding"))
 
     for predictions in (forecasts, risks):
         assert (expected := predictions(usual))
@@ -187,7 +194,8 @@ def test_a_day_that_breaks_the_joint_pattern_ranks_first(spark):
     for day in range(80):
         load = rng.uniform(-1, 1)
         load, peaking = {40: (0.8, -0.8), 60: (9, 9)}.get(day, (load, load + rng.gauss(0, 0.03)))
-        values = {"demand_mw": 1000 + 100 * load, "generation_mw": 990 + 100 * load + rng.gauss(0, 3)}
+        generation = 990 + 100 * load + rng.gauss(0, 3)
+        values = {"demand_mw": 1000 + 100 * load, "generation_mw": generation}
         values |= {"load_shedding": 0.0, "gas": 800.0, "liquid_fuel": 190 + 100 * peaking}
         rows += [reading(CUTOFF + timedelta(days=day, hours=hour), **values) for hour in range(24)]
     ranked = rank_unusual_days(frame(spark, "reading_history", rows)).orderBy("day_rank").collect()
@@ -222,7 +230,8 @@ def bronze_rows(request) -> list[dict]:
         raw(seq, str(rng.randrange(50_000)), grid_id=77, remarks=str(int(rng.paretovariate(0.15))))
         for seq in range(request.param)
     ]
-    return rows and rows + awkward_bronze(seed=6) + [raw(0, None, grid_id=78), raw(0, "", grid_id=79)]
+    timeless = [raw(0, None, grid_id=78), raw(0, "", grid_id=79)]
+    return rows and rows + awkward_bronze(seed=6) + timeless
 
 
 def test_distinct_readings_are_estimated_within_five_percent(spark, bronze_rows):
@@ -237,9 +246,10 @@ def test_distinct_readings_are_estimated_within_five_percent(spark, bronze_rows)
 
 def test_common_remarks_are_found_among_many_rare_ones(spark, bronze_rows):
     controlled = {None, "", "nan", "NULL", "Evening_Peak", "Day_Peak"}
-    counts = Counter(row.get("remarks") for row in bronze_rows if row.get("remarks") not in controlled)
+    remarks = (row.get("remarks") for row in bronze_rows)
+    counts = Counter(text for text in remarks if text not in controlled)
     found = dict(rows_of(common_remarks(frame(spark, "raw_readings", bronze_rows))))
-    assert {text for text, count in counts.items() if count >= 0.02 * counts.total()} <= found.keys()
+    assert {text for text, n in counts.items() if n >= 0.02 * counts.total()} <= found.keys()
     for text, estimate in found.items():
         assert counts[text] >= 0.01 * counts.total()
         assert abs(estimate - counts[text]) <= 0.005 * counts.total()

@@ -24,13 +24,18 @@ def usual(data_root):
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
-    paths = ["data/incoming/a.csv", "data/incoming/b.csv", "data/incoming/b.txt"]
+    texts = {"a.csv": "é\n", "b.csv": "é", "b.txt": "é\n", "c.csv": "é\n"}
+    texts |= {"d.csv": "é", "e.csv": ""}
+    files = {f"data/incoming/{name}": text for name, text in texts.items()}
     datasets = {
         "reading_history": samples.awkward_history(seed=1),
         "raw_readings": samples.awkward_bronze(seed=1),
         "file_notices": samples.awkward_notices(),
         "file_events": samples.awkward_events(),
-        "inbox_files": [{"file_id": index, "filepath": path} for index, path in enumerate(paths)],
+        "inbox_files": [
+            {"file_id": index, "grid_id": index // 4, "filepath": path, "csv_text": text}
+            for index, (path, text) in enumerate(files.items())
+        ],
     }
     for name, rows in datasets.items():
         samples.add_to_dataset(folder, name, rows[::2])

@@ -13,7 +13,6 @@ from gridlake.operators.cleaning import clean_readings
 from gridlake.operators.prefix import with_chunks, with_sum_before
 from gridlake.quality.series import outliers
 from gridlake.queries import quality, reports
-from gridlake.runtime import scratch_folder
 from gridlake.sources.datasets import raw_readings, reading_history
 from tests.comparing import assert_matches_sql
 from tests.samples import add_to_dataset, awkward_history
@@ -41,7 +40,8 @@ def test_oversized_groups_give_the_same_exact_results(spark, tmp_path, name, rep
 
 
 def test_chunks_stay_even_when_the_order_column_is_sparse(spark):
-    rows = with_chunks(spark.range(20_000).selectExpr("id", "id * id * id * id AS seq", "1 AS one"), "seq")
+    sparse = spark.range(20_000).selectExpr("id", "id * id * id * id AS seq", "1 AS one")
+    rows = with_chunks(sparse, "seq")
     assert rows.groupBy("chunk").count().agg(F.max("count")).first()[0] < 20_000 / 16
     assert with_sum_before(rows, [], "seq", "one", "before").where("before <> id").isEmpty()
 
@@ -66,7 +66,3 @@ def test_reports_read_only_the_columns_they_need(spark, data_root):
     assert re.findall(r"ReadSchema: (\S+)", plan) == [
         "struct<grid_id:bigint,datetime:timestamp_ntz,load_shedding:double>"
     ]
-
-
-def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
-    assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -28,7 +28,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_equals_batch_across_restarts_and_repeated_batches(spark, lake, tmp_path, stop_once, name):
+def test_stream_equals_batch_across_restarts_and_retries(spark, lake, tmp_path, stop_once, name):
     stream, dataset, table_name = STREAMS[name]
     table, data_dir = getattr(lake, table_name), tmp_path / "data"
 
@@ -57,7 +57,8 @@ def test_a_late_reading_joins_incidents_across_a_month_end(lake, tmp_path):
     feed(monitors.track_incidents, lake, tmp_path, apart)
     assert lake.incidents.read().count() == 2
     feed(monitors.track_incidents, lake, tmp_path, [reading("2024-02-01 01:00", load_shedding=5.0)])
-    assert rows_of(lake.incidents.read().select("reading_count", "total_shedding_mwh")) == [(3, 7.0)]
+    incidents = lake.incidents.read().select("reading_count", "total_shedding_mwh")
+    assert rows_of(incidents) == [(3, 7.0)]
 
 
 def test_a_late_reading_withdraws_the_only_alert_of_a_month(lake, tmp_path):

@@ -86,6 +86,7 @@ def test_rebuild_replaces_all_history_and_rejects_invalid_workbooks(spark, lake,
         report = rebuild_from_workbooks(lake, folder, str(tmp_path / "csv"))
     assert list(report.row_counts.values()) == [5, 3, 2, 1, 2]
     assert rows_of(report.rejected_workbooks) == [(3, 1)]
-    assert rows_of(lake.monthly.read().select("grid_id", "avg_demand_mw", "had_outages")) == [(3, 20, False)]
+    monthly = lake.monthly.read().select("grid_id", "avg_demand_mw", "had_outages")
+    assert rows_of(monthly) == [(3, 20, False)]
     assert "loaded_at" in lake.readings.read().columns
     assert not leftover.exists()
