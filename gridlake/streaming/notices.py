@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,12 +47,8 @@ def publish_notices(
     Names are remembered in the stream's state, and each batch goes out in name order.
     """
 
-    def publish(batch: DataFrame, load_id: str) -> None:
-        messages = batch.withColumn("payload", encode_notice(F.col("filepath")))
-        topic.publish(messages, "filepath", load_id)
-
     new_files = paths.where(is_csv_in(F.col("filepath"), incoming)).dropDuplicates(["filepath"])
-    return run_stream(new_files, lake, "producer", publish, every, stateful=True)
+    return run_stream(new_files, lake, "producer", partial(_publish, topic), every, stateful=True)
 
 
 def announce_inbox(
@@ -65,11 +63,16 @@ def announce_inbox(
 
     def publish(batch: DataFrame, load_id: str) -> None:
         announced = lake.spark.read.schema(f"filepath string, {LOAD} string").parquet(record)
-        arrivals = inbox.arrivals(batch, announced.where(F.col(LOAD) != load_id))
+        attempted = announced.where(F.col(LOAD) == load_id).select("filepath")
+        # The topic may have this batch already, so a repeat must not take on further files.
+        if attempted.isEmpty():
+            arrivals = inbox.arrivals(batch, announced)
+        else:
+            arrivals = batch.union(attempted).distinct()
         files = snapshot(arrivals.where(inbox.is_delivery()))
-        files.withColumn(LOAD, F.lit(load_id)).write.parquet(record, mode="append")
-        messages = files.withColumn("payload", encode_notice(F.col("filepath")))
-        topic.publish(messages, "filepath", load_id)
+        if not files.isEmpty():
+            files.withColumn(LOAD, F.lit(load_id)).write.parquet(record, mode="append")
+            _publish(topic, files, load_id)
 
     return run_stream(inbox.watch(), lake, "announcer", publish, every)
 
@@ -155,6 +158,11 @@ def track_file_names(
     return run_stream(updates, lake, "file_names", store, every, stateful=True)
 
 
+def _publish(topic: Topic, files: DataFrame, load_id: str) -> None:
+    messages = files.withColumn("payload", encode_notice(F.col("filepath")))
+    topic.publish(messages, "filepath", load_id)
+
+
 def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFrame:
     """Each file that a batch announces and that wasn't loaded before, with its archive name.
 
