@@ -14,19 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.operators.prefix import number_in_order
 from gridlake.plans import bronze, exports, gold, medallion, silver
+from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.reports import REPORT_NAMES, run_report
-from gridlake.runtime import temporary_snapshots
+from gridlake.runtime import qualified, temporary_snapshots
 from gridlake.schema import READING_COLUMNS
 from gridlake.sources.csv_records import by_header
 from gridlake.sources.csv_tables import write_csv
 from gridlake.sources.database import SETTINGS_PREFIX, Database
-from gridlake.sources.files import qualified
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.senders import Manifest, Senders, SingleGrid
 from gridlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from gridlake.sources.workbooks import WorkbookFolder
-from gridlake.streaming.inbox import follow_inbox
+from gridlake.streaming.inbox import Refresh, follow_inbox, sweep_inbox
 from gridlake.streaming.notices import announce_inbox, consume_notices
 
 DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.log.level": "WARN"}
@@ -47,6 +47,23 @@ class Job:
     def lake(self) -> Lakehouse:
         return Lakehouse(self.spark, self.path("lake"), self.args.prefix)
 
+    @cached_property
+    def database(self) -> DatabaseLayers | None:
+        if not self.args.database:
+            return None
+        if not self.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+            raise SystemExit(f"--database needs the setting {SETTINGS_PREFIX}url.")
+        tables = DatabaseTables().with_prefix(self.args.prefix)
+        return DatabaseLayers(Database.from_settings(self.spark), tables)
+
+    @property
+    def layers(self) -> Lakehouse | DatabaseLayers:
+        return self.database or self.lake
+
+    @property
+    def refresh(self) -> Refresh:
+        return self.database.propagate_load if self.database else medallion.propagate_load
+
     @cached_property
     def senders(self) -> Senders:
         if self.args.manifest:
@@ -73,7 +90,7 @@ class Job:
 
 def init(job: Job) -> None:
     """Create the bronze, silver and gold layers unless they exist."""
-    job.lake.create_layers()
+    job.layers.create_layers()
 
 
 def convert(job: Job) -> DataFrame:
@@ -115,12 +132,9 @@ def build_gold(job: Job) -> None:
 
 def append(job: Job) -> DataFrame:
     """Add CSV files to bronze, rebuild silver and gold, and list the rejected files."""
-    if not job.args.database:
-        return medallion.append_and_refresh(job.lake, job.inbox, job.args.path).rejected_files
-    if not job.spark.conf.get(f"{SETTINGS_PREFIX}url", None):
-        raise SystemExit(f"--database needs the setting {SETTINGS_PREFIX}url.")
-    database = Database.from_settings(job.spark)
-    return medallion.append_to_database(job.lake, job.inbox, database, job.args.path)
+    if job.database:
+        return job.database.append_files(job.lake, job.inbox, job.args.path)
+    return medallion.append_and_refresh(job.lake, job.inbox, job.args.path).rejected_files
 
 
 def rebuild(job: Job) -> DataFrame:
@@ -131,7 +145,13 @@ def rebuild(job: Job) -> DataFrame:
 
 def watch(job: Job) -> StreamingQuery:
     """Load and archive the files that land in the inbox, keeping all layers current."""
-    return follow_inbox(job.lake, job.inbox, job.args.every)
+    return follow_inbox(job.lake, job.inbox, job.args.every, refresh=job.refresh)
+
+
+def sweep(job: Job) -> DataFrame:
+    """Load and archive what lies in the inbox, also files that failed or came before."""
+    files = sweep_inbox(job.lake, job.inbox, refresh=job.refresh)
+    return files.select("filepath", "status", "rows_appended")
 
 
 def produce(job: Job) -> StreamingQuery:
@@ -141,7 +161,8 @@ def produce(job: Job) -> StreamingQuery:
 
 def consume(job: Job) -> StreamingQuery:
     """Load and archive the files that notices announce, keeping all layers current."""
-    return consume_notices(job.lake, job.topic.subscribe(), job.inbox, job.args.every)
+    messages = job.topic.subscribe()
+    return consume_notices(job.lake, messages, job.inbox, job.args.every, refresh=job.refresh)
 
 
 def repair(job: Job) -> None:
@@ -157,12 +178,12 @@ def compact(job: Job) -> None:
 
 def counts(job: Job) -> DataFrame:
     """Count the rows of the five data tables."""
-    return job.lake.row_counts()
+    return job.layers.row_counts()
 
 
-def truncate(job: Job) -> DataFrame:
+def truncate(job: Job) -> DataFrame | None:
     """Empty the five data tables, keeping their schemas."""
-    return job.lake.truncate()
+    return job.layers.truncate()
 
 
 def sql(job: Job) -> DataFrame:
@@ -183,14 +204,14 @@ ARGUMENTS = {
     "name": {"choices": REPORT_NAMES, "metavar": "name", "help": "one of: %(choices)s"},
     "--parts": {"type": int, "default": 3},
     "--strict": {"action": "store_true", "help": "apply the strict rules"},
-    "--database": {"action": "store_true", "help": "keep the layers in a JDBC database"},
+    "--database": {"action": "store_true", "help": "the layers are in a JDBC database"},
     "--every": {"help": "keep polling at this interval, such as '30 seconds'"},
     "--kafka": {"metavar": "SERVERS", "help": "use these brokers instead of a folder as topic"},
     "--topic": {"default": "file-notices"},
     "--output": {"help": "write the whole result to this folder as CSV instead of showing it"},
 }
 COMMANDS: dict[str, tuple[Callable[[Job], object], list[str]]] = {
-    "init": (init, []),
+    "init": (init, ["--database"]),
     "convert": (convert, ["workbooks", "csv_folder"]),
     "split": (split, ["path", "csv_folder", "--parts"]),
     "ingest": (ingest, ["path", "--strict"]),
@@ -198,13 +219,14 @@ COMMANDS: dict[str, tuple[Callable[[Job], object], list[str]]] = {
     "gold": (build_gold, ["--strict"]),
     "append": (append, ["path", "--database"]),
     "rebuild": (rebuild, ["workbooks", "csv_folder"]),
-    "watch": (watch, ["--every"]),
+    "watch": (watch, ["--every", "--database"]),
+    "sweep": (sweep, ["--database"]),
     "produce": (produce, ["--every", "--kafka", "--topic"]),
-    "consume": (consume, ["--every", "--kafka", "--topic"]),
+    "consume": (consume, ["--every", "--kafka", "--topic", "--database"]),
     "repair": (repair, []),
     "compact": (compact, []),
-    "counts": (counts, []),
-    "truncate": (truncate, []),
+    "counts": (counts, ["--database"]),
+    "truncate": (truncate, ["--database"]),
     "sql": (sql, ["text", "--output"]),
     "report": (report, ["name", "--output"]),
 }
@@ -222,7 +244,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        command.set_defaults(function=function, output=None)
+        command.set_defaults(function=function, output=None, database=False)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser.parse_args(argv)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.parsing import has_junk, parse_number, parse_time
 from gridlake.operators.dedup import arrival_columns, first_per_key
-from gridlake.schema import MEASURES, READING_KEY, TIME
+from gridlake.schema import GRID, MEASURES, TIME
 
 NO_TIME = "no_time"
 JUNK_MEASURE = "junk_measure"
@@ -46,4 +46,5 @@ def clean_readings(bronze: DataFrame, *, latest_wins: bool = False) -> DataFrame
     """One typed reading per grid and time: the first usable arrival, or the last one."""
     direction = F.desc if latest_wins else F.asc
     order = [direction(name) for name in arrival_columns(bronze)]
-    return first_per_key(usable_readings(bronze), READING_KEY, order)
+    # Spark's sort is fastest when its first key has few ties, so the time leads.
+    return first_per_key(usable_readings(bronze), [TIME, GRID], order)

@@ -30,10 +30,15 @@ ZERO_WHEN_ABSENT = ("solar", "wind", "india_bheramara_hvdc")
 
 
 def day_totals(silver: DataFrame) -> DataFrame:
-    """Unrounded sums and counts per grid and day, from which all of gold follows."""
+    """Unrounded sums and counts per grid and day, from which all of gold follows.
+
+    A measure that silver has no column for counts as null.
+    """
     summed = (*DAILY_TOTALS.values(), "demand_mw", "load_shedding")
+    absent = set(summed) - set(silver.columns)
     return (
-        silver.where(F.col(TIME).isNotNull())
+        silver.withColumns({name: F.lit(None).cast("double") for name in absent})
+        .where(F.col(TIME).isNotNull())
         .groupBy(GRID, day_of().alias("day"))
         .agg(
             *(F.sum(name).alias(name) for name in summed),

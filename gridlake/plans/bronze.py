@@ -25,6 +25,8 @@ UNKNOWN_SENDER = "unknown_sender"
 NO_TIME_COLUMN = "no_time_column"
 JUNK_MEASURE = "junk_measure"
 WRONG_FIELD_COUNT = "wrong_field_count"
+UNREADABLE = "unreadable"
+INVALID_ROWS = "invalid_rows"
 
 
 class CheckedFiles(NamedTuple):

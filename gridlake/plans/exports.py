@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.wallclock import wall_clock
 from gridlake.operators.prefix import Cut, even_cuts
 from gridlake.runtime import cached, snapshot, temporary_snapshots
-from gridlake.schema import READING_COLUMNS, TIME
+from gridlake.schema import GRID, READING_COLUMNS, TIME
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.tables import MONTH_PARTITION
@@ -39,16 +39,16 @@ def convert_workbooks(
     Without ids, the files hold just the reading columns, as a load by position expects.
     """
     with temporary_snapshots(lake.spark), cached(workbooks.read()) as decoded:
-        readings = decoded.where("problem IS NULL").drop("filepath", "problem")
-        if not with_ids:
-            readings = readings.select(*READING_COLUMNS)
+        ids = ["workbook_id", "row_no", GRID] if with_ids else []
+        readings = decoded.where("row_no IS NOT NULL").select(*ids, *READING_COLUMNS)
         write_csv(readings, csv_folder)
-        problems = decoded.where("problem IS NOT NULL").select("workbook_id", "filepath", "problem")
-        lake.unreadable_workbooks.overwrite(problems)
-        row_count, skipped = decoded.agg(F.count("row_no"), F.count("problem")).first()
+        outcomes = decoded.where("row_no IS NULL").drop("row_no", *READING_COLUMNS)
+        lake.converted_workbooks.overwrite(outcomes)
+    converted = lake.converted_workbooks.read()
+    row_count, skipped = converted.selectExpr("ifnull(sum(row_count), 0)", "count(problem)").first()
     log.info("Converted %d rows; %d workbooks were unreadable.", row_count, skipped)
-    rows = read_csv(lake.spark, csv_folder, readings.schema)
-    return Conversion(rows, row_count, lake.unreadable_workbooks.read())
+    unreadable = converted.where("problem IS NOT NULL").select("workbook_id", "filepath", "problem")
+    return Conversion(read_csv(lake.spark, csv_folder, readings.schema), row_count, unreadable)
 
 
 def read_time_range(lake: Lakehouse, start: datetime, end: datetime) -> DataFrame:

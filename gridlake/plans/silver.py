@@ -134,8 +134,10 @@ def stale_months(lake: Lakehouse) -> DataFrame:
     loads = days.select(F.col(LOAD).alias("merged_by")).distinct()
     return (
         lake.readings.read_partitions(lake.daily.partitions_of(days))
+        .select(GRID, month_of().alias("month"), "merged_by")
+        .distinct()
         .join(loads, "merged_by", "left_semi")
-        .select(GRID, month_of().alias("month"))
+        .drop("merged_by")
         .distinct()
     )
 

@@ -17,12 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 _snapshot_folder: ContextVar[str | None] = ContextVar("snapshot_folder", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    master = spark.conf.get("spark.master")
-    return master == "local" or master.startswith("local[")
-
-
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over when its size in bytes says little about its cost."""
     return spark.sparkContext.defaultParallelism
@@ -31,11 +25,11 @@ def parallelism(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which all executors share and outlive.
 
-    A local session without that setting gets a temporary folder that is removed at exit.
+    Without that setting, a session on one machine gets a temporary folder that goes at exit.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not is_local(spark):
+        if not spark.conf.get("spark.master").startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file:{_local_scratch().name}"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -48,6 +42,11 @@ def hadoop_path(spark: SparkSession, location: str):
     return filesystem, filesystem.makeQualified(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and as an absolute path."""
+    return hadoop_path(spark, location)[1].toString()
+
+
 def snapshot(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them from there.
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite
-from gridlake.runtime import cached, hadoop_path, is_local, scratch_folder, session_with
+from gridlake.runtime import cached, hadoop_path, scratch_folder, session_with
 
 SETTINGS_PREFIX = "spark.gridlake.jdbc."
 WRITE_ATTEMPTS = 3
 
 _DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
-_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_CATALOG = "layers_database"
+_CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database in scratch space, for local runs: only this JVM sees it."""
-        if not is_local(spark):
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach.")
         filesystem, path = hadoop_path(spark, scratch_folder(spark, "database"))
         filesystem.mkdirs(path)
@@ -57,14 +61,25 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
     def create_schemas(self, names: Iterable[str]) -> None:
-        """Create each schema unless it exists, through a catalog that is set up just for this."""
-        catalog = "layers_database"
-        key = f"spark.sql.catalog.{catalog}"
-        options = {"url": self.url, **self.properties}
-        settings = {f"{key}.{name}": value for name, value in options.items()}
-        session = session_with(self.spark, {key: _JDBC_CATALOG, **settings})
+        """Create each schema unless it exists."""
+        session = self._catalog_session()
         for name in names:
-            session.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.`{name}`")
+            session.sql(f"CREATE NAMESPACE IF NOT EXISTS {_CATALOG}.`{name}`")
+
+    def existing(self, tables: Iterable[str]) -> list[str]:
+        """Those of ``tables`` that the database has."""
+        catalog = self._catalog_session().catalog
+        return [table for table in tables if catalog.tableExists(f"{_CATALOG}.{table}")]
+
+    def count(self, table: str) -> int:
+        """The number of rows, as counted by the database."""
+        return self._aggregate(table, "COUNT(*) AS n")[0]
+
+    def truncate(self, table: str) -> None:
+        """Remove all rows and keep the table."""
+        nothing = self._read_ranges(table, None).limit(0)
+        writer = nothing.write.option("truncate", True)
+        writer.jdbc(self.url, self._quoted(table), "overwrite", self._options())
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows``, creating the table on first use. A retried task may add its rows twice."""
@@ -80,31 +95,37 @@ class Database:
             expected = rows.count()
             for _ in range(WRITE_ATTEMPTS):
                 self._write(table, rows, "overwrite")
-                if self._aggregate(table, "COUNT(*) AS n")[0] == expected:
+                if self.count(table) == expected:
                     return
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
 
     def read(self, table: str, split_by: str) -> DataFrame:
-        """The whole table, in even ranges of the integer, date or time column ``split_by``.
+        """The whole table, in ranges of the integer, date or time column ``split_by``.
 
-        The outer ranges are open and the first takes the nulls, so every row is in exactly one.
+        That column is read first, in ranges of equal width. Its quantiles then give each
+        connection about as many rows, however they cluster.
         """
-        column = self._quoted(split_by)
+        column, steps = self._quoted(split_by), range(1, self.connections)
         low, high = self._aggregate(table, f"MIN({column}) AS lo, MAX({column}) AS hi")
-        ranges = None
-        if low != high and self.connections > 1:
-            steps = range(1, self.connections)
-            cuts = sorted({low + (high - low) * step // self.connections for step in steps})
-            bounds = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
-            ranges = [
-                f"{column} < {bounds[0]} OR {column} IS NULL",
-                *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)),
-                f"{column} >= {bounds[-1]}",
-            ]
+        if low == high or not steps:
+            return self._read_ranges(table, None)
+        evenly_spaced = [low + (high - low) * step // self.connections for step in steps]
+        quantiles = F.percentile_approx(split_by, [step / self.connections for step in steps], 1000)
+        cuts = self._read_ranges(table, _ranges(column, evenly_spaced)).agg(quantiles).first()[0]
+        return self._read_ranges(table, _ranges(column, cuts))
+
+    def _read_ranges(self, table: str, ranges: list[str] | None) -> DataFrame:
         return self.spark.read.jdbc(
             self.url, self._quoted(table), predicates=ranges, properties=self._options()
         )
 
+    def _catalog_session(self) -> SparkSession:
+        """A sibling session that has the database as a catalog, for statements other than I/O."""
+        key = f"spark.sql.catalog.{_CATALOG}"
+        options = {"url": self.url, **self.properties}
+        settings = {f"{key}.{name}": value for name, value in options.items()}
+        return session_with(self.spark, {key: _CATALOG_CLASS, **settings})
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         # Not every database has NaN and infinity.
         portable = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
@@ -121,3 +142,13 @@ class Database:
 
     def _options(self) -> dict[str, str]:
         return {**_DEFAULT_PROPERTIES, **self.properties}
+
+
+def _ranges(column: str, cuts: Iterable[int | date]) -> list[str]:
+    """Conditions of which each row meets just one: the outer are open, and the first takes nulls."""
+    bounds = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in sorted(set(cuts))]
+    return [
+        f"{column} < {bounds[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)),
+        f"{column} >= {bounds[-1]}",
+    ]

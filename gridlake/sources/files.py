@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridlake.runtime import hadoop_path, parallelism, session_with, ship_with_tasks
+from gridlake.runtime import hadoop_path, parallelism, qualified, session_with, ship_with_tasks
 from gridlake.sources.datasets import ANY_FILE_AGE
 
 ship_with_tasks(__name__)
@@ -29,11 +29,6 @@ _MAX_VALUE_BYTES = 256 * 1024**2
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The location with its scheme and as an absolute path."""
-    return hadoop_path(spark, location)[1].toString()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
     filesystem, path = hadoop_path(spark, location)
@@ -41,14 +36,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 
 def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> DataFrame:
-    """``filepath``, ``length`` and ``content`` of the files at or under ``root/location``."""
+    """``filepath``, ``length`` and ``content`` of the files at or under ``root/location``.
+
+    Hadoop fails to open a file with a colon in its name. Where there is one, Spark only lists
+    the files and Arrow reads them.
+    """
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
         .load(_literal(posixpath.join(root, location)))
         .select(_relative_path(spark, root), "length", "content")
     )
-    skipped = [info for info in _overlooked(spark, root, location) if info.path.endswith(suffix)]
+    listed = [info for info in _listing(spark, root, location) if info.path.endswith(suffix)]
+    if any(":" in info.base_name for info in listed):
+        files = fetch_files(files.select("filepath"), root)
+    skipped = [info for info in listed if _is_overlooked(info, location)]
     if empty := [info for info in skipped if not info.size]:
         files = files.union(_as_rows(spark, empty).selectExpr("*", "0L", "X''"))
     if hidden := [info for info in skipped if info.size]:
@@ -80,7 +82,8 @@ def overlooked_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     They give no row for an empty file, or for one whose name starts with ``_`` or ``.``.
     """
-    return _as_rows(spark, _overlooked(spark, root, folder))
+    listed = _listing(spark, root, folder)
+    return _as_rows(spark, (info for info in listed if _is_overlooked(info, folder)))
 
 
 def fetch_files(files: DataFrame, root: str, max_bytes: int = _MAX_VALUE_BYTES) -> DataFrame:
@@ -167,15 +170,17 @@ def _for_each(
     return rows.mapInArrow(apply, StructType([*rows.schema, *from_arrow_schema(added)]))
 
 
-def _overlooked(spark: SparkSession, root: str, location: str) -> list[fs.FileInfo]:
-    filesystem, location = open_folder(qualified(spark, root)), location.rstrip("/")
-    if filesystem.get_file_info(location).type != fs.FileType.Directory:
+def _listing(spark: SparkSession, root: str, folder: str) -> list[fs.FileInfo]:
+    filesystem, folder = open_folder(qualified(spark, root)), folder.rstrip("/")
+    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
         return []
-    return [
-        info
-        for info in filesystem.get_file_info(fs.FileSelector(location, recursive=True))
-        if info.is_file and (not info.size or re.search(r"(\A|/)[_.]", info.path[len(location) :]))
-    ]
+    entries = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
+    return [info for info in entries if info.is_file]
+
+
+def _is_overlooked(info: fs.FileInfo, folder: str) -> bool:
+    parts = info.path.removeprefix(folder).split("/")
+    return not info.size or any(part.startswith(("_", ".")) for part in parts)
 
 
 def _as_rows(spark: SparkSession, files: Iterable[fs.FileInfo]) -> DataFrame:

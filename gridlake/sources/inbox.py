@@ -14,6 +14,7 @@ from gridlake.runtime import cached
 from gridlake.sources.csv_records import BLOCK_BYTES, csv_records
 from gridlake.sources.files import (
     fetch_files,
+    make_folder,
     move_files,
     overlooked_files,
     scan_files,
@@ -45,6 +46,10 @@ class Inbox:
         """Whether ``filepath`` is a CSV file directly in the inbox."""
         return is_csv_in(F.col("filepath"), self.incoming)
 
+    def waiting(self) -> DataFrame:
+        """``filepath`` of each CSV file directly in the inbox."""
+        return self._deliveries().select("filepath")
+
     def read(
         self, path: str | None = None, earlier: Table | None = None
     ) -> tuple[DataFrame, DataFrame]:
@@ -52,9 +57,7 @@ class Inbox:
 
         The two share only ``filepath``, so that finding the senders doesn't shuffle any content.
         """
-        files = scan_files(self.spark, self.root, path or self.incoming, ".csv")
-        if not path:
-            files = files.where(self.is_delivery())
+        files = scan_files(self.spark, self.root, path, ".csv") if path else self._deliveries()
         identified = self.senders.identify(files.select("filepath"), earlier)
         return identified, csv_records(files, self.root, self.block_bytes)
 
@@ -92,3 +95,7 @@ class Inbox:
             F.concat_ws("/", folder, subfolder, "filename").alias("spare_target"),
         )
         return move_files(moves, self.root).select("file_id", "final_path")
+
+    def _deliveries(self) -> DataFrame:
+        make_folder(self.spark, f"{self.root}/{self.incoming}")
+        return scan_files(self.spark, self.root, self.incoming, ".csv").where(self.is_delivery())

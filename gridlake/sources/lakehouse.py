@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.runtime import scratch_folder, snapshot
+from gridlake.runtime import qualified, scratch_folder, snapshot
 from gridlake.schema import GRID, TIME
 from gridlake.sources.tables import BY_LOAD, Layer, Layout, Table
 
@@ -27,11 +27,14 @@ class Lakehouse:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A prefix may hold letters, digits and underscores: {prefix!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.bronze, self.silver, self.gold, self.audit, self.live = (
+        self.root = qualified(spark, root).rstrip("/")
+        layers = [
             Layer(spark, f"{prefix}{name}", f"{self.root}/{prefix}{name}.db")
             for name in ("bronze", "silver", "gold", "audit", "live")
-        )
+        ]
+        for layer in layers:
+            layer.require_own()
+        self.bronze, self.silver, self.gold, self.audit, self.live = layers
         self._checkpoints = f"{self.root}/{prefix}checkpoints"
 
         by_day = Layout.by_month("day", GRID, "day")
@@ -49,7 +52,7 @@ class Lakehouse:
         self.archived_files = self.audit.table("archived_files", BY_LOAD)
         self.notice_log = self.audit.table("notice_log", BY_LOAD)
         self.invalid_notices = self.audit.table("invalid_notices", BY_LOAD)
-        self.unreadable_workbooks = self.audit.table("unreadable_workbooks")
+        self.converted_workbooks = self.audit.table("converted_workbooks")
         self.rejected_batches = self.audit.table("rejected_batches")
         self.violations = self.audit.table("strict_violations")
         self.merged_days = self.audit.table("merged_days", BY_LOAD)

@@ -9,11 +9,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from gridlake.runtime import qualified
+
 LOAD = "load_id"
 MONTH_PARTITION = "yyyymm"
 
@@ -73,8 +76,20 @@ class Layer:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{location}'")
 
+    def require_own(self) -> None:
+        """Fail if the catalog has a database of this name in another place: it isn't this layer."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return
+        stored = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if qualified(self.spark, stored) != qualified(self.spark, self.location):
+            raise ValueError(
+                f"The database {self.name} lies in {stored}, not in {self.location}. "
+                "Give this lakehouse a prefix of its own."
+            )
+
     def recreate(self) -> None:
         """Drop the layer with all its tables and create it empty."""
+        self.require_own()
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
         self.create()
 
@@ -147,17 +162,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole."""
         if not self.exists():
-            self._pending.drop()
+            _drop(self._draft, self._pending)
             self.append(rows)
             return
-        draft = Table(self.layer, f"{self.name}_draft", self.layout)
-        draft.drop()
-        draft.append(rows)
-        self.drop()
-        draft._alter(f"RENAME TO {self.name}")
-        if self.layout.partition_columns:
-            # Not every catalog moves its record of the partitions along with their folders.
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        _drop(self._draft)
+        self._draft.append(rows)
+        _drop(self._pending, self)
+        self._adopt_draft()
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
         """Store ``rows`` as one load, in place of what an earlier attempt at that load left."""
@@ -184,19 +195,17 @@ class Table:
 
         The rows are stored in a side table first, so :meth:`recover` can finish after a stop.
         """
-        self._pending.drop()
+        _drop(self._pending)
         self._pending.append(rows)
         self._pending._alter(f"SET TBLPROPERTIES (replaces = '{','.join(map(str, partitions))}')")
-        self.recover()
+        self._apply_pending()
 
     def recover(self) -> None:
-        """Finish a rewrite whose rows were completely stored, or forget one whose rows weren't."""
-        if not self._pending.exists():
-            return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._pending.name}").collect())
-        if listed := properties.get("replaces"):
-            self.replace_partitions(self._pending.read(), [int(p) for p in listed.split(",")])
-        self._pending.drop()
+        """After a stop, finish the overwrite or rewrite whose rows were completely stored."""
+        if self._draft.exists() and not self.exists():
+            self._adopt_draft()
+        if self._pending.exists():
+            self._apply_pending()
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -236,19 +245,36 @@ class Table:
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
-        self._pending.drop()
+        _drop(self._pending)
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def drop(self) -> None:
         """Remove the table if it exists."""
-        for table in (self._pending, self):
-            if table.exists():
-                self.spark.sql(f"DROP TABLE {table.name}")
+        _drop(self._draft, self._pending, self)
+
+    @property
+    def _draft(self) -> Table:
+        """The whole next version of the table, during an overwrite."""
+        return Table(self.layer, f"{self.name}_draft", self.layout)
 
     @property
     def _pending(self) -> Table:
+        """The next rows of some partitions, during a rewrite."""
         return Table(self.layer, f"{self.name}_pending", UNPARTITIONED)
 
+    def _adopt_draft(self) -> None:
+        self._draft._alter(f"RENAME TO {self.name}")
+        if self.layout.partition_columns:
+            # Not every catalog moves its record of the partitions along with their folders.
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+    def _apply_pending(self) -> None:
+        """The side table names the partitions that it ``replaces`` only once it is complete."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._pending.name}").collect())
+        if listed := properties.get("replaces"):
+            self.replace_partitions(self._pending.read(), list(map(int, listed.split(","))))
+        _drop(self._pending)
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
@@ -278,5 +304,11 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
 
+def _drop(*tables: Table) -> None:
+    for table in tables:
+        if table.exists():
+            table.spark.sql(f"DROP TABLE {table.name}")
+
+
 def _ddl(columns: Sequence[StructField]) -> str:
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in columns)

@@ -33,6 +33,7 @@ _ROWS_PER_ARROW_BATCH = 10_000
 _DECODED = pa.schema(
     [(name, pa.int64()) for name in ("workbook_id", "row_no", GRID)]
     + [(name, pa.string()) for name in (*READING_COLUMNS, "filepath", "problem")]
+    + [("row_count", pa.int64())]
 )
 
 
@@ -49,7 +50,8 @@ class WorkbookFolder:
     def read(self) -> DataFrame:
         """``workbook_id``, ``row_no``, ``grid_id`` and the reading columns of each data row.
 
-        A workbook that can't be read gives one row with its ``filepath`` and ``problem`` instead.
+        Each workbook also gives one row without a ``row_no``, which has its ``filepath``, its
+        ``row_count`` and, if it can't be read, the ``problem``.
         """
         files, sheet = scan_files(self.spark, self.root, "", self.suffix), self.sheet
         total_bytes = files.groupBy().sum("length").first()[0] or 0
@@ -68,23 +70,26 @@ def _decode(batches: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.Record
     for batch in batches:
         for index in range(len(batch)):
             (file,) = batch[index : index + 1].to_pylist()
-            yield from _rows_or_problem(file, sheet)
+            yield from _rows_and_outcome(file, sheet)
 
 
-def _rows_or_problem(file: dict, sheet: str) -> list[pa.RecordBatch]:
+def _rows_and_outcome(file: dict, sheet: str) -> list[pa.RecordBatch]:
     """All rows or none: damage may show only at the end of a sheet, which ends by row 2^20."""
     workbook_id, grid_id = file["file_id"], file[GRID]
+    decoded, problem = [], None
     try:
         if workbook_id is None:
             raise LookupError("unknown sender")
         rows = (
-            (workbook_id, row_no, grid_id, *texts, None, None)
+            (workbook_id, row_no, grid_id, *texts, None, None, None)
             for row_no, texts in _reading_texts(file["content"], sheet)
         )
-        return [_as_arrow(some) for some in batched(rows, _ROWS_PER_ARROW_BATCH)]
+        decoded = [_as_arrow(some) for some in batched(rows, _ROWS_PER_ARROW_BATCH)]
     except UNREADABLE as error:
-        blanks = [None] * len(READING_COLUMNS)
-        return [_as_arrow([(workbook_id, None, grid_id, *blanks, file["filepath"], repr(error))])]
+        problem = repr(error)
+    blanks, row_count = [None] * len(READING_COLUMNS), sum(map(len, decoded))
+    outcome = (workbook_id, None, grid_id, *blanks, file["filepath"], problem, row_count)
+    return [*decoded, _as_arrow([outcome])]
 
 
 def _as_arrow(rows) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from gridlake.functions.notices import encode_notice, with_decoded_notice
 from gridlake.functions.paths import file_name, is_csv_in, is_inside, is_plain_name
 from gridlake.operators.dedup import first_per_key
 from gridlake.plans.bronze import JUNK_MEASURE, LOADED, MISSING, NO_TIME_COLUMN
+from gridlake.plans.medallion import propagate_load
 from gridlake.runtime import snapshot
 from gridlake.sources.files import make_folder
 from gridlake.sources.inbox import INCOMING, Inbox
@@ -19,8 +20,8 @@ from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.senders import Manifest
 from gridlake.sources.tables import LOAD
 from gridlake.sources.topics import Topic
-from gridlake.streaming.batches import run_stream
-from gridlake.streaming.inbox import load_and_archive
+from gridlake.streaming.batches import first_sightings, run_stream, without_copies
+from gridlake.streaming.inbox import Refresh, load_and_archive
 
 INVALID = "invalid"
 FAILED = "failed"
@@ -46,8 +47,7 @@ def publish_notices(
 
     Names are remembered in the stream's state, and each batch goes out in name order.
     """
-
-    new_files = paths.where(is_csv_in(F.col("filepath"), incoming)).dropDuplicates(["filepath"])
+    new_files = first_sightings(paths.where(is_csv_in(F.col("filepath"), incoming)))
     return run_stream(new_files, lake, "producer", partial(_publish, topic), every, stateful=True)
 
 
@@ -78,18 +78,21 @@ def announce_inbox(
 
 
 def consume_notices(
-    lake: Lakehouse, messages: DataFrame, inbox: Inbox, every: str | None = None
+    lake: Lakehouse,
+    messages: DataFrame,
+    inbox: Inbox,
+    every: str | None = None,
+    *,
+    refresh: Refresh | None = propagate_load,
 ) -> StreamingQuery:
     """Load each announced file through all layers and archive it. See :func:`notice_outcomes`."""
 
     def consume(batch: DataFrame, load_id: str) -> None:
         notices = snapshot(batch)
-        load_and_archive(lake, inbox, snapshot(_files_to_load(lake, inbox, notices)), load_id)
-        tried_now = (F.col(LOAD) == load_id) & (F.col("status") != MISSING)
-        loads = lake.file_status.read(tried_now | (F.col("status") == LOADED))
-        concerned = loads.join(notices, "filepath", "left_semi")
-        latest = first_per_key(concerned, ["filepath"], [F.desc("file_id")])
-        verdicts = latest.select("filepath", "file_id", "status", "rows_appended")
+        files = snapshot(_files_to_load(lake, inbox, notices))
+        load_and_archive(lake, inbox, files, load_id, refresh=refresh)
+        # With both sides stored, Spark can split a path that a great many notices name.
+        verdicts = snapshot(_verdicts(lake, notices, load_id))
         lake.notice_log.write_load(notices.join(verdicts, "filepath", "left"), load_id)
 
     notices = with_decoded_notice(messages).select("notice_id", "filepath", "filename")
@@ -148,7 +151,7 @@ def track_file_names(
         lake.file_names.upsert(names, ["filename"])
 
     updates = (
-        with_decoded_notice(messages.dropDuplicates(["notice_id"]))
+        with_decoded_notice(without_copies(messages, "notice_id"))
         .groupBy("filename", F.expr("IF(filename IS NULL, notice_id, NULL) AS invalid_id"))
         .agg(
             F.min(F.struct("notice_id", "filepath", "published_at")).alias("first"),
@@ -176,8 +179,20 @@ def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFra
     files = inbox.senders.identify(named, lake.file_status).where("file_id IS NOT NULL")
     if not lake.file_status.exists():
         return files
-    loaded = lake.file_status.read(F.col("status") == LOADED).join(notices, "filepath", "left_semi")
-    return files.join(loaded, "file_id", "left_anti")
+    return files.join(_announced(lake, notices, F.col("status") == LOADED), "file_id", "left_anti")
+
+
+def _verdicts(lake: Lakehouse, notices: DataFrame, load_id: str) -> DataFrame:
+    """For each announced path, how its file fared in this load or when it was loaded before."""
+    tried_now = (F.col(LOAD) == load_id) & (F.col("status") != MISSING)
+    attempts = _announced(lake, notices, tried_now | (F.col("status") == LOADED))
+    latest = first_per_key(attempts, ["filepath"], [F.desc("file_id")])
+    return latest.select("filepath", "file_id", "status", "rows_appended")
+
+
+def _announced(lake: Lakehouse, notices: DataFrame, where: Column) -> DataFrame:
+    paths = notices.select("filepath").distinct()
+    return lake.file_status.read(where).join(paths, "filepath", "left_semi")
 
 
 def _archive_name() -> Column:

@@ -149,6 +149,12 @@ def test_gold_by_hand_under_both_sets_of_rules(spark):
     ]
 
 
+def test_gold_takes_an_absent_measure_as_null(spark):
+    readings = frame(spark, "reading_history", [reading("2024-01-01")]).drop("gas", "solar")
+    day = daily_mix(day_totals(readings)).first()
+    assert (day.total_gas_mwh, day.total_solar_mwh) == (None, 0)
+
+
 def test_halves_go_away_from_zero(spark):
     rows = [reading("2024-01-01", demand_mw=1.005, load_shedding=-2.675)]
     summary = monthly_summary(day_totals(frame(spark, "reading_history", rows))).first()

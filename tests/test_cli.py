@@ -14,6 +14,7 @@ import pytest
 
 import gridlake
 from gridlake import cli
+from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.queries import models, quality, reports
 from gridlake.reports import ON_LAKEHOUSE, REPORT_NAMES, run_report
 from gridlake.sources.database import Database
@@ -72,17 +73,26 @@ def test_split_files_reach_gold_through_producer_and_consumer(spark, tmp_path):
     assert_same_rows((row.values() for row in rows), expected)
 
 
-def test_append_can_keep_the_layers_in_a_database(spark, tmp_path, setting):
-    run, _ = command_line(spark, tmp_path)
+def test_commands_can_keep_the_layers_in_a_database(spark, tmp_path, setting):
+    run, lake = command_line(spark, tmp_path)
     with pytest.raises(SystemExit, match="jdbc.url"):
         run("append", "--database")
-    database = Database.embedded(spark)
+    database, prefix = Database.embedded(spark), lake.gold.name.removesuffix("gold")
+    layers = DatabaseLayers(database, DatabaseTables().with_prefix(prefix))
     setting("spark.gridlake.jdbc.url", database.url)
+    assert counts(layers) == [0] * 5
     for name, gas in [("b.csv", "1"), ("a.csv", "20")]:
         put_file(tmp_path, name, csv_text(record("2024", gas=gas), record(f"20{gas:0>2}", gas=gas)))
         run("append", name, "--database")
-    daily = database.read("gold.daily_generation_mix", "day").orderBy("day")
-    assert rows_of(daily.select("total_gas_mwh")) == [(1,), (20,), (1,)]
+    put_file(tmp_path, "data/incoming/c.csv", csv_text(record("2024"), record("2025", gas="300")))
+    run("watch", "--database")
+    daily = database.read(layers.tables.daily, "day").orderBy("day")
+    assert rows_of(daily.select("total_gas_mwh")) == [(1,), (20,), (1,), (300,)]
+    assert counts(layers) == [6, 4, 4, 4, 4]
+
+    run("truncate", "--database")
+    assert counts(layers) == [0] * 5
+    assert database.read(layers.tables.daily, "day").schema == daily.schema
 
 
 @pytest.fixture(scope="module")

@@ -132,6 +132,13 @@ def test_hidden_names_load_and_unlisted_files_are_reported(spark, lake, tmp_path
     assert_same_rows(status, [(0, "loaded", 1), (1, "loaded", 1), (None, "unknown_sender", 0)])
 
 
+def test_a_name_with_a_colon_loads_like_any_other(spark, lake, tmp_path):
+    for name in ("2024-01-01T10:00.csv", "plain.csv"):
+        put_file(tmp_path, f"data/incoming/{name}", csv_text(record("2024")))
+    status = bronze.append_files(lake, Inbox(spark, str(tmp_path)))
+    assert rows_of(status.select("status", "rows_appended")) == [("loaded", 1)] * 2
+
+
 def test_unknown_columns_reach_bronze_as_json(spark, lake, tmp_path):
     text = 'hz,datetime,hz,"a ""b""",gas,gas\n50,2024,60,"x,y",1,2\n,2025\n,2026,60,z\n'
     put_file(tmp_path, "data/incoming/a.csv", text)

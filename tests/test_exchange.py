@@ -6,9 +6,10 @@ import csv
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.plans.exports import export_in_parts, read_time_range
-from gridlake.plans.medallion import DatabaseTables, run_in_database
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.database import Database
 from tests.comparing import assert_same_rows, rows_of
@@ -96,6 +97,18 @@ def test_a_parallel_read_returns_each_row_once(spark, database, split_by):
     assert_same_rows(stored, rows)
 
 
+def test_connections_get_equal_shares_of_clustered_rows(spark, database):
+    database.overwrite("clustered", spark.range(800).selectExpr("IF(id = 0, 9999999, id) AS id"))
+    shares = database.read("clustered", "id").groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(shares)) <= 105
+
+
+def test_an_embedded_database_is_refused_where_executors_cannot_reach_it(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.master": "yarn"}.get)
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.embedded(spark)
+
+
 def test_an_overwrite_that_left_rows_twice_is_repeated(spark, database, monkeypatch):
     write, modes = Database._write, []
 
@@ -114,7 +127,7 @@ def test_a_second_run_in_the_database_only_grows_bronze(spark, database):
     rows = [raw(1, "2024", gas="NaN"), raw(2, "2024", gas="5"), raw(3, "2024-01-01 1:00", gas="7")]
     tables = DatabaseTables(silver="clean.readings")
     for run in (1, 2):
-        run_in_database(database, frame(spark, "raw_readings", rows), tables)
+        DatabaseLayers(database, tables).append_rows(frame(spark, "raw_readings", rows))
         assert database.read(tables.bronze, "seq").count() == 2 * run
         daily = database.read(tables.daily, "day")
         assert rows_of(daily.select("total_gas_mwh", "record_count")) == [(7.0, 2)]

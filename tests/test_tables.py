@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake import runtime
 from gridlake.runtime import concurrently, scratch_folder, snapshot, temporary_snapshots
+from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.tables import UNPARTITIONED, Layout
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame, reading
@@ -31,6 +31,26 @@ def test_overwrite_replaces_rows_and_schema_or_nothing(spark, lake, layout):
     assert not lake.gold.table("numbers_draft").exists()
 
 
+def test_an_overwrite_that_stopped_between_two_versions_is_finished(spark, lake, stop_once):
+    table = lake.gold.table("numbers", BY_KEY)
+    table.overwrite(spark.range(2))
+    stop_once(table, "_adopt_draft")
+    with pytest.raises(RuntimeError, match="on purpose"):
+        table.overwrite(spark.range(5))
+    table.upsert(spark.range(4, 7), ["id"])
+    assert_same_rows(table.read(), spark.range(7))
+
+
+def test_layers_of_the_same_name_under_another_root_are_left_alone(spark, tmp_path):
+    mine, early = (Lakehouse(spark, str(tmp_path / root), "shared_") for root in ("a b%", "c"))
+    mine.daily_shapes.append(spark.range(3))
+    with pytest.raises(ValueError, match="prefix"):
+        Lakehouse(spark, str(tmp_path / "c"), "shared_")
+    with pytest.raises(ValueError, match="prefix"):
+        early.gold.recreate()
+    assert Lakehouse(spark, f"{tmp_path}/a b%/", "shared_").daily_shapes.read().count() == 3
+
+
 def test_upsert_replaces_stored_keys_and_adds_the_others(spark, lake):
     table = lake.live.table("numbers", BY_KEY)
     table.upsert(spark.range(6).withColumn("version", F.lit(1)), ["id"])
@@ -55,8 +75,7 @@ def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
 
 
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(spark, monkeypatch):
-    monkeypatch.setattr(runtime, "is_local", lambda spark: False)
-    monkeypatch.setattr(spark.conf, "get", lambda name, default=None: default)
+    monkeypatch.setattr(spark.conf, "get", {"spark.master": "yarn"}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")

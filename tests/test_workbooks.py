@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from gridlake.plans.exports import convert_workbooks
-from gridlake.plans.medallion import rebuild_from_workbooks
+from gridlake.plans.medallion import append_and_refresh, rebuild_from_workbooks
+from gridlake.sources.inbox import Inbox
 from gridlake.sources.senders import SingleGrid
 from gridlake.sources.workbooks import WorkbookFolder
+from gridlake.streaming.inbox import file_outcomes
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import put_file, workbook
+from tests.samples import csv_text, put_file, record, workbook
 
 SHEET = [
     ["remarks", "frequency", "datetime", "gas", "gas"],
@@ -90,3 +92,21 @@ def test_rebuild_replaces_all_history_and_rejects_invalid_workbooks(spark, lake,
     assert rows_of(monthly) == [(3, 20, False)]
     assert "loaded_at" in lake.readings.read().columns
     assert not leftover.exists()
+
+
+def test_files_that_follow_a_rebuild_arrive_after_its_workbooks(spark, lake, tmp_path):
+    header = ["datetime", "generation_mw", "demand_mw", "load_shedding"]
+    for name, demand in [("a.xlsx", 10), ("b.xlsx", 20), ("c.xlsx", 0.5)]:
+        put_file(tmp_path / "books", name, workbook({"Sheet1": [header, [45292, 9, demand, 0]]}))
+    put_file(tmp_path / "books", "d.xlsx", b"")
+    put_file(tmp_path, "data/incoming/a.csv", csv_text(record("2024", demand_mw="30")))
+    rebuild_from_workbooks(lake, WorkbookFolder(spark, f"{tmp_path}/books"), f"{tmp_path}/csv")
+    append_and_refresh(lake, Inbox(spark, str(tmp_path)))
+    assert rows_of(lake.readings.read().select("demand_mw")) == [(10,)]
+    assert rows_of(file_outcomes(lake).orderBy("file_id").select("filepath", "status")) == [
+        ("a.xlsx", "loaded"),
+        ("b.xlsx", "loaded"),
+        ("c.xlsx", "invalid_rows"),
+        ("d.xlsx", "unreadable"),
+        ("data/incoming/a.csv", "loaded"),
+    ]
