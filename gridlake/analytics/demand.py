@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.numeric import finite, percent, timed
 from gridlake.functions.wallclock import day_of, hour_start, month_of
 from gridlake.operators.ranks import MAX_TASK_ROWS, rank_values
-from gridlake.operators.resample import hourly_demand, with_finite
+from gridlake.operators.resample import hourly_demand, with_finite, with_previous_hour
 from gridlake.schema import EVENING_PEAK, GRID, REMARKS, TIME
 
 PERCENTILES = {"p05_mw": 0.05, "p50_mw": 0.5, "p95_mw": 0.95, "p99_mw": 0.99}
@@ -111,13 +111,10 @@ def estimate_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame
 
 def monthly_ramps(readings: DataFrame) -> DataFrame:
     """Each month's steepest rise and fall of peak demand from one clock hour to the next."""
-    series = Window.partitionBy(GRID).orderBy("hour")
-    change = F.col("demand_mw") - F.lag("demand_mw").over(series)
-    adjacent = F.lag("hour").over(series) == F.col("hour") - 1
     ramp, at = F.col("ramp"), F.col("at")
     return (
-        hourly_demand(readings, F.max)
-        .select(GRID, hour_start("hour").alias("at"), F.when(adjacent, change).alias("ramp"))
+        with_previous_hour(hourly_demand(readings, F.max), {"previous_mw": "demand_mw"})
+        .select(GRID, hour_start("hour").alias("at"), F.expr("demand_mw - previous_mw AS ramp"))
         .where(ramp.isNotNull())
         .groupBy(GRID, month_of(at).alias("month"))
         .agg(

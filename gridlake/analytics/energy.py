@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite
 from gridlake.functions.wallclock import day_of, hour_number, hour_start, hours_in, span
-from gridlake.operators.resample import hourly_demand
+from gridlake.operators.resample import hourly_demand, with_previous_hour
 from gridlake.schema import GRID, MEASURES, TIME, TOTALS
 
 
@@ -25,24 +25,18 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 def fill_demand_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Hourly demand, with gaps of up to ``max_gap_hours`` filled along a straight line."""
-    series = Window.partitionBy(GRID).orderBy("hour")
-    demand, step, offset = F.col("demand_mw"), F.col("step"), F.col("offset")
-    hours_to_fill = F.when(step - 1 <= max_gap_hours, step - 1).otherwise(0)
-    on_line = demand + (F.col("next_demand") - demand) * offset / step
+    previous = {"previous_hour": "hour", "previous_mw": "demand_mw"}
+    on_line = F.expr("previous_mw + (demand_mw - previous_mw) * (step - back) / step")
+    is_filled = F.col("back") > 0
     return (
-        hourly_demand(readings)
-        .withColumns(
-            {
-                "step": F.lead("hour").over(series) - F.col("hour"),
-                "next_demand": F.lead(demand).over(series),
-            }
-        )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), hours_to_fill)))
+        with_previous_hour(hourly_demand(readings), previous, reach=max_gap_hours + 1)
+        .withColumn("step", F.expr("coalesce(hour - previous_hour, 1)"))
+        .withColumn("back", F.explode(F.expr("sequence(0, step - 1)")))
         .select(
             GRID,
-            hour_start(F.col("hour") + offset).alias("hour_start"),
-            F.when(offset > 0, on_line).otherwise(demand).alias("demand_mw"),
-            (offset > 0).alias("is_filled"),
+            hour_start(F.expr("hour - back")).alias("hour_start"),
+            F.when(is_filled, on_line).otherwise(F.col("demand_mw")).alias("demand_mw"),
+            is_filled.alias("is_filled"),
         )
     )
 

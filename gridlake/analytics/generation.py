@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.numeric import finite, finite_or_zero, percent
 from gridlake.functions.wallclock import hour_number, month_of
 from gridlake.operators.dedup import first_per_key
-from gridlake.operators.resample import daily_means
+from gridlake.operators.resample import daily_means, with_previous_hour
 from gridlake.schema import (
     FOSSIL_SOURCES,
     GRID,
@@ -117,26 +117,22 @@ def load_following(readings: DataFrame, min_ramps: int = 24) -> DataFrame:
     which unlike means don't depend on the order of summing.
     """
     measures = ("generation_mw", *SOURCES)
-    series = Window.partitionBy(GRID).orderBy("hour")
-    changes = [(F.col(name) - F.lag(name).over(series)).alias(name) for name in measures]
-    adjacent = F.lag("hour").over(series) == F.col("hour") - 1
-
-    def fit(source: str):
-        ramp = F.when(F.isnotnull(source), F.col("generation_mw"))
-        return F.struct(
-            F.count(ramp).alias("ramp_count"),
-            F.when(F.min(ramp) < F.max(ramp), F.regr_slope(source, ramp)).alias("following_share"),
-        ).alias(source)
-
+    peaks = readings.groupBy(GRID, hour_number().alias("hour")).agg(
+        *(F.max(finite(name)).alias(name) for name in measures)
+    )
+    total_varies = F.min("generation_mw") < F.max("generation_mw")
     return (
-        readings.groupBy(GRID, hour_number().alias("hour"))
-        .agg(*(F.max(finite(name)).alias(name) for name in measures))
-        .select(GRID, adjacent.alias("adjacent"), *changes)
-        .where("adjacent")
-        .groupBy(GRID)
-        .agg(*map(fit, SOURCES))
-        .unpivot(GRID, SOURCES, "source", "fit")
-        .select(GRID, "source", "fit.*")
+        with_previous_hour(peaks, {f"previous_{name}": name for name in measures})
+        .selectExpr(GRID, *(f"{name} - previous_{name} AS {name}" for name in measures))
+        .unpivot([GRID, "generation_mw"], SOURCES, "source", "change_mw")
+        .where("generation_mw IS NOT NULL AND change_mw IS NOT NULL")
+        .groupBy(GRID, "source")
+        .agg(
+            F.count("*").alias("ramp_count"),
+            F.when(total_varies, F.regr_slope("change_mw", "generation_mw")).alias(
+                "following_share"
+            ),
+        )
         .where(F.col("ramp_count") >= min_ramps)
     )
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +17,7 @@ from gridlake.operators.prefix import number_in_order
 from gridlake.plans import bronze, exports, gold, medallion, silver
 from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.reports import REPORT_NAMES, run_report
-from gridlake.runtime import qualified, temporary_snapshots
+from gridlake.runtime import RECOMMENDED_SETTINGS, qualified, temporary_snapshots
 from gridlake.schema import READING_COLUMNS
 from gridlake.sources.csv_records import by_header
 from gridlake.sources.csv_tables import write_csv
@@ -29,7 +30,7 @@ from gridlake.sources.workbooks import WorkbookFolder
 from gridlake.streaming.inbox import Refresh, follow_inbox, sweep_inbox
 from gridlake.streaming.notices import announce_inbox, consume_notices
 
-DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.log.level": "WARN"}
+DEFAULT_SETTINGS = RECOMMENDED_SETTINGS | {"spark.ui.enabled": "false", "spark.log.level": "WARN"}
 
 
 @dataclass
@@ -274,4 +275,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.function is not produce:
         builder = builder.enableHiveSupport()
     with builder.getOrCreate() as spark:
-        run(spark, args)
+        try:
+            run(spark, args)
+        except (AnalysisException, FileExistsError) as error:
+            raise SystemExit(f"gridlake: {str(error).strip().splitlines()[0]}") from error

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.functions.wallclock import HOURS_PER_DAY, hour_start, wall_clock
@@ -22,6 +22,7 @@ from gridlake.runtime import snapshot
 from gridlake.schema import GRID
 
 DAYS_PER_WEEK = 7
+LOOKBACK_DAYS = 1 + DAYS_PER_WEEK
 
 # Bounds on the absolute log ratio of yesterday to its week, and on the days of that week on record.
 DEPARTURE_BOUNDS = (0.2, 1.0)
@@ -37,77 +38,88 @@ class DemandModel:
     pulls: dict[int, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> DemandModel:
-        """Learn from :func:`forecast_examples` in two aggregations."""
-        usable = examples.where("actual_mw > 0 AND baseline_mw > 0")
+    def fit(cls, hours: DataFrame) -> DemandModel:
+        """Learn from :func:`demand_hours` in two aggregations."""
         change = F.log("actual_mw") - F.log("baseline_mw")
-        medians = _medians(usable, F.col("weekday"), change)
+        medians = _medians(_with_baseline(hours), F.col("weekday"), change)
         steps = [medians.get(weekday, 0.0) for weekday in range(DAYS_PER_WEEK)]
         drift = sum(steps) / DAYS_PER_WEEK
         levels = tuple(map(math.exp, accumulate(step - drift for step in steps)))
 
         needed = F.try_divide(F.log("actual_mw") - F.log("start_mw"), "departure")
-        pulls = _medians(_with_features(usable, levels), F.col("situation"), needed)
+        pulls = _medians(_examples(hours, levels), F.col("situation"), needed)
         return cls(levels, {key: min(max(pull, 0.0), 1.0) for key, pull in pulls.items()})
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_mw`` to :func:`forecast_examples`. It never looks at ``actual_mw``."""
+    def predict(self, hours: DataFrame) -> DataFrame:
+        """Forecast each of :func:`demand_hours` that has a baseline, from earlier days alone."""
         pulls = F.lit([self.pulls.get(key, 0.0) for key in range(max(self.pulls, default=0) + 1)])
         correction = F.coalesce(F.get(pulls, "situation") * F.col("departure"), F.lit(0.0))
         predicted = F.greatest(F.col("start_mw") * F.exp(correction), F.lit(0.0))
-        features = _with_features(examples, self.weekday_levels)
-        return features.select(*examples.columns, predicted.alias("predicted_mw"))
+        return _examples(hours, self.weekday_levels).select(
+            GRID, "hour_start", "actual_mw", "baseline_mw", predicted.alias("predicted_mw")
+        )
 
 
-def forecast_examples(readings: DataFrame) -> DataFrame:
-    """Each hour with a demand that also has one a day before, with that hour's ``earlier`` week."""
-    same_hour = Window.partitionBy(GRID, "hour_of_day").orderBy("hour")
-    day_before = same_hour.rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY)
-    week_before = same_hour.rangeBetween(-(DAYS_PER_WEEK + 1) * HOURS_PER_DAY, -2 * HOURS_PER_DAY)
-    return (
-        hourly_demand(readings)
-        .withColumn("hour_start", hour_start("hour"))
-        .withColumns({"hour_of_day": F.hour("hour_start"), "weekday": F.weekday("hour_start")})
-        .select(
-            GRID,
-            "hour_start",
-            "weekday",
-            F.col("demand_mw").alias("actual_mw"),
-            F.max("demand_mw").over(day_before).alias("baseline_mw"),
-            F.collect_list(F.struct("weekday", "demand_mw")).over(week_before).alias("earlier"),
-        )
-        .where("baseline_mw IS NOT NULL")
-    )
+def demand_hours(readings: DataFrame) -> DataFrame:
+    """The mean demand of each grid and clock hour, with its place in the calendar."""
+    return _with_calendar(hourly_demand(readings).withColumnRenamed("demand_mw", "actual_mw"))
 
 
 def backtest_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the hours before ``cutoff`` and forecast those from then on."""
-    examples = snapshot(forecast_examples(readings))
-    is_past = F.col("hour_start") < wall_clock(cutoff)
-    forecasts = DemandModel.fit(examples.where(is_past)).predict(examples.where(~is_past))
-    return forecasts.select(GRID, "hour_start", "actual_mw", "baseline_mw", "predicted_mw")
+    hours, start = snapshot(demand_hours(readings)), F.col("hour_start")
+    model = DemandModel.fit(hours.where(start < wall_clock(cutoff)))
+    recent = hours.where(start >= wall_clock(cutoff - timedelta(days=LOOKBACK_DAYS)))
+    return model.predict(recent).where(start >= wall_clock(cutoff))
+
+
+def forecast_next_day(readings: DataFrame) -> DataFrame:
+    """Learn from all readings, and carry each of a grid's last 24 hours one day ahead."""
+    hours = snapshot(demand_hours(readings))
+    latest = hours.groupBy(GRID).agg(F.max("hour").alias("latest"))
+    recent = hours.join(latest, GRID).where(f"hour > latest - {LOOKBACK_DAYS * HOURS_PER_DAY}")
+    coming = recent.selectExpr(GRID, f"hour + {HOURS_PER_DAY} AS hour", "latest")
+    unknown = _with_calendar(coming.where("hour > latest"))
+    extended = recent.unionByName(unknown, allowMissingColumns=True)
+    return DemandModel.fit(hours).predict(extended).where("actual_mw IS NULL").drop("actual_mw")
+
+
+def _with_calendar(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("hour_start", hour_start("hour")).withColumns(
+        {"hour_of_day": F.hour("hour_start"), "weekday": F.weekday("hour_start")}
+    )
+
+
+def _same_hour() -> WindowSpec:
+    return Window.partitionBy(GRID, "hour_of_day").orderBy("hour")
 
 
-def _with_features(examples: DataFrame, weekday_levels: tuple[float, ...]) -> DataFrame:
-    levels, today = F.lit(list(weekday_levels)), F.col("weekday")
+def _with_baseline(hours: DataFrame) -> DataFrame:
+    a_day_apart = F.col("hour") - F.lag("hour").over(_same_hour()) == HOURS_PER_DAY
+    baseline = F.when(a_day_apart, F.lag("actual_mw").over(_same_hour()))
+    return hours.withColumn("baseline_mw", baseline)
 
-    def as_today(demand: Column, weekday: Column) -> Column:
-        return demand / F.get(levels, weekday) * F.get(levels, today)
+
+def _examples(hours: DataFrame, weekday_levels: tuple[float, ...]) -> DataFrame:
+    """Each hour that has a baseline: where its forecast starts, and how far its week departs."""
+    levels, weekday = F.lit(list(weekday_levels)), F.col("weekday")
+    today, yesterday = F.get(levels, weekday), F.get(levels, F.pmod(weekday - 1, DAYS_PER_WEEK))
 
     def band(value: Column, bounds: tuple[float, ...]) -> Column:
         return sum((value > bound).cast("int") for bound in bounds)
 
-    positive = F.filter("earlier", lambda day: day["demand_mw"] > 0)
-    week = F.transform(positive, lambda day: as_today(day["demand_mw"], day["weekday"]))
+    week_before = _same_hour().rangeBetween(-LOOKBACK_DAYS * HOURS_PER_DAY, -2 * HOURS_PER_DAY)
+    levelled = F.when(F.col("actual_mw") > 0, F.col("actual_mw") / today)
     median = F.expr("(get(week, (size(week) - 1) DIV 2) + get(week, size(week) DIV 2)) / 2")
     history_band = band(F.size("week"), HISTORY_BOUNDS)
     departure_band = band(F.abs("departure"), DEPARTURE_BOUNDS)
-    situation = history_band * (len(DEPARTURE_BOUNDS) + 1) + departure_band
     return (
-        examples.withColumn("week", F.sort_array(week))
-        .withColumn("start_mw", as_today(F.col("baseline_mw"), F.pmod(today - 1, DAYS_PER_WEEK)))
-        .withColumn("departure", F.log(median) - F.log("start_mw"))
-        .withColumn("situation", situation)
+        _with_baseline(hours)
+        .withColumn("week", F.sort_array(F.collect_list(levelled).over(week_before)))
+        .where("baseline_mw IS NOT NULL")
+        .withColumn("start_mw", F.col("baseline_mw") / yesterday * today)
+        .withColumn("departure", F.log(median * today) - F.log("start_mw"))
+        .withColumn("situation", history_band * (len(DEPARTURE_BOUNDS) + 1) + departure_band)
     )
 
 

@@ -90,25 +90,35 @@ def rank_unusual_days(readings: DataFrame) -> DataFrame:
 def _score_grid(days: pd.DataFrame) -> pd.DataFrame:
     """Learn from one row per day, leaving out extreme days so that they can't widen the pattern."""
     days = days.sort_values("day")
-    z = _standardized(days)
-    while not (ordinary := (z.abs() <= EXTREME_Z).all(axis=1)).all():
-        days = days[ordinary]
-        z = _standardized(days)
+    values, kept = days[list(FEATURES)].to_numpy(), np.arange(len(days))
+    while True:
+        if len(kept) < MIN_DAYS:
+            return pd.DataFrame()
+        z, varying = _standardized(values[kept])
+        ordinary = (np.abs(z) <= EXTREME_Z).all(axis=1)
+        if ordinary.all():
+            break
+        kept = kept[ordinary]
     count, dimensions = z.shape
-    if count < MIN_DAYS or not dimensions:
+    if not dimensions:
         return pd.DataFrame()
     shrinkage = max(MIN_SHRINKAGE, dimensions / (4 * count + dimensions))
-    correlation = (1 - shrinkage) * z.corr().to_numpy() + shrinkage * np.eye(dimensions)
+    correlation = (1 - shrinkage) * (z.T @ z) / (count - 1) + shrinkage * np.eye(dimensions)
     contributions = z * np.linalg.solve(correlation, z.T).T
-    return days[[GRID, "day"]].assign(
-        score=np.sqrt(contributions.sum(axis=1)),
-        dimensions=dimensions,
-        max_abs_z=z.abs().max(axis=1),
-        leading_feature=contributions.idxmax(axis=1),
+    return pd.DataFrame(
+        {
+            GRID: days[GRID].iloc[0],
+            "day": days["day"].to_numpy()[kept],
+            "score": np.sqrt(contributions.sum(axis=1)),
+            "dimensions": dimensions,
+            "max_abs_z": np.abs(z).max(axis=1),
+            "leading_feature": varying[contributions.argmax(axis=1)],
+        }
     )
 
 
-def _standardized(days: pd.DataFrame) -> pd.DataFrame:
-    values = days[list(FEATURES)]
-    values = values.loc[:, values.std() > 1e-9 * values.abs().max()]
-    return (values - values.mean()) / values.std()
+def _standardized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The z-scores and the names of the features that vary."""
+    spread = values.std(axis=0, ddof=1)
+    varies = spread > 1e-9 * np.abs(values).max(axis=0)
+    return (values - values.mean(axis=0))[:, varies] / spread[varies], np.array(FEATURES)[varies]

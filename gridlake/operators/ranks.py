@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.prefix import with_chunks, with_sum_before
-from gridlake.runtime import snapshot
+from gridlake.runtime import broadcast_if_small, snapshot
 
 MAX_TASK_ROWS = 1_000_000
 
@@ -25,6 +25,7 @@ def by_group_size(
     oversized = snapshot(sizes.where(F.col("count") > max_task_rows).select(*keys))
     if oversized.isEmpty():
         return small(rows)
+    oversized = broadcast_if_small(oversized)
     fitting = rows.join(oversized, list(keys), "left_anti")
     return small(fitting).unionByName(large(rows.join(oversized, list(keys), "left_semi")))
 
@@ -66,7 +67,8 @@ def with_median_and_mad(
         for suffix, of in (("median", F.col), ("mad", distance)):
             names = [f"{name}_{suffix}" for name in values]
             wide = part.select(*keys, *(of(v).alias(n) for v, n in zip(values, names)))
-            part = part.join(snapshot(_medians_in_chunks(wide, keys, names)), list(keys), "left")
+            medians = broadcast_if_small(snapshot(_medians_in_chunks(wide, keys, names)))
+            part = part.join(medians, list(keys), "left")
         return part
 
     return by_group_size(rows, keys, in_one_task, in_chunks, max_task_rows)

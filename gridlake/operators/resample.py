@@ -1,20 +1,22 @@
 """Reduce readings to one value per clock hour or calendar day.
 
-After this step the calendar bounds the length of a grid's series, however often the grid reports,
-so a window over a whole grid is safe.
+After this step the calendar bounds the length of a grid's series, however often the grid reports.
+A window may then hold all days of a grid, 366 a year; its hours are taken a stretch at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite, steady_mean
 from gridlake.functions.wallclock import HOURS_PER_DAY, day_of, hour_number
 from gridlake.schema import GRID, TIME
 
+STRETCH_HOURS = 30 * HOURS_PER_DAY
+
 
 def with_finite(readings: DataFrame, *measures: str) -> DataFrame:
     """The readings in which all of ``measures`` are finite."""
@@ -32,6 +34,26 @@ def hourly_demand(readings: DataFrame, combine: Callable[[str], Column] = F.avg)
     )
 
 
+def with_previous_hour(hourly: DataFrame, values: Mapping[str, str], reach: int = 1) -> DataFrame:
+    """Add what the grid's previous row holds, if its ``hour`` lies at most ``reach`` back.
+
+    ``values`` maps each new column to the one that it is taken from. The last hours of a stretch
+    are lent to the next, so that each stretch can go to another task.
+    """
+    if reach > STRETCH_HOURS:
+        raise ValueError(f"reach must not exceed {STRETCH_HOURS} hours.")
+    hour, series = F.col("hour"), Window.partitionBy(GRID, "stretch").orderBy("hour")
+    own, furthest = F.floor(hour / STRETCH_HOURS), F.floor((hour + reach) / STRETCH_HOURS)
+    in_reach = hour - F.lag(hour).over(series) <= reach
+    previous = {name: F.when(in_reach, F.lag(value).over(series)) for name, value in values.items()}
+    return (
+        hourly.withColumn("stretch", F.explode(F.sequence(own, furthest)))
+        .withColumns(previous)
+        .where(F.col("stretch") == own)
+        .drop("stretch")
+    )
+
+
 def daily_means(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``mean_mw`` of the finite values per ``grid_id``, ``day`` and ``measure`` that has any."""
     return (

@@ -14,7 +14,7 @@ from gridlake.schema import GRID, MEASURES, READING_COLUMNS, TIME
 from gridlake.sources.csv_records import by_header, by_position, extra_fields
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.tables import new_load_id
+from gridlake.sources.layouts import new_load_id
 
 RECORD_COLUMNS = ("file_id", "record_no", GRID, *READING_COLUMNS)
 

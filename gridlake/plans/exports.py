@@ -17,7 +17,7 @@ from gridlake.runtime import cached, snapshot, temporary_snapshots
 from gridlake.schema import GRID, READING_COLUMNS, TIME
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.tables import MONTH_PARTITION
+from gridlake.sources.layouts import Days
 from gridlake.sources.workbooks import WorkbookFolder
 
 log = logging.getLogger(__name__)
@@ -52,10 +52,10 @@ def convert_workbooks(
 
 
 def read_time_range(lake: Lakehouse, start: datetime, end: datetime) -> DataFrame:
-    """The silver readings from ``start`` up to but excluding ``end``. Other months stay unread."""
-    first, last = (time.year * 100 + time.month for time in (start, end - datetime.resolution))
+    """The silver readings from ``start`` up to but excluding ``end``. Other days stay unread."""
+    days = Days.between(start.date(), (end - datetime.resolution).date())
     in_range = (F.col(TIME) >= wall_clock(start)) & (F.col(TIME) < wall_clock(end))
-    return lake.readings.read(F.col(MONTH_PARTITION).between(first, last) & in_range)
+    return lake.readings.read_days(days).where(in_range)
 
 
 def export_in_parts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.parsing import parse_time, required
-from gridlake.functions.wallclock import day_of, month_of
+from gridlake.functions.wallclock import day_of
 from gridlake.operators.cleaning import (
     JUNK_MEASURE,
     NO_TIME,
@@ -20,18 +20,15 @@ from gridlake.operators.cleaning import (
 )
 from gridlake.operators.repair import repair_rows
 from gridlake.operators.strict import rejected_batches, strict_readings
-from gridlake.runtime import concurrently, snapshot, temporary_snapshots
+from gridlake.runtime import concurrently, is_small, snapshot, temporary_snapshots
 from gridlake.schema import ARRIVAL_COLUMNS, GRID, READING_KEY, REQUIRED_COLUMNS, TIME
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.tables import LOAD, month_partition, new_load_id
+from gridlake.sources.layouts import LOAD, Days, new_load_id
 
 log = logging.getLogger(__name__)
 
 REBUILD = "rebuild"
 
-# A grid and a day take 12 bytes, so this many make a broadcast of a few dozen megabytes.
-MAX_BROADCAST_DAYS = 1_000_000
-
 
 class LeftOut(NamedTuple):
     """How many bronze rows could not become readings."""
@@ -70,7 +67,7 @@ def rebuild_silver(lake: Lakehouse, bronze: DataFrame, *, fail_on_faults: bool =
 
     def write() -> None:
         lake.readings.overwrite(clean_readings(bronze.drop(LOAD)))
-        lake.merged_days.drop()
+        lake.forget_merges()
 
     if not fail_on_faults:
         return concurrently(lake.spark, set_faults_aside, write)[0]
@@ -96,9 +93,9 @@ def recreate_strict_silver(lake: Lakehouse, bronze: DataFrame, rejected: DataFra
             "loaded_at": F.localtimestamp(),
         }
     )
+    lake.forget_merges()
     lake.silver.recreate()
     lake.readings.append(readings)
-    lake.merged_days.drop()
 
 
 def merge_bronze(
@@ -106,7 +103,7 @@ def merge_bronze(
 ) -> LeftOut:
     """Clean new bronze rows and merge them into silver. Merging them again changes nothing.
 
-    Only the months that the rows fall in are read. Each row that is written tells the load that
+    Only the days that the rows fall on are read. Each row that is written tells the load that
     it was ``merged_by`` and its ``last_action``: inserted, corrected or confirmed.
     """
     load_id = load_id or new_load_id()
@@ -127,18 +124,16 @@ def merge_repairs(lake: Lakehouse) -> None:
         _merge(lake, repaired, Winner.STORED, new_load_id())
 
 
-def stale_months(lake: Lakehouse) -> DataFrame:
-    """Each ``grid_id`` and ``month`` in which merges wrote a reading since gold was last built."""
+def stale_days(lake: Lakehouse) -> DataFrame:
+    """Each ``grid_id`` and ``day`` on which merges wrote a reading since gold was last built."""
     lake.readings.recover()
-    days = lake.merged_days.read()
-    loads = days.select(F.col(LOAD).alias("merged_by")).distinct()
+    merged = lake.merged_days.read()
     return (
-        lake.readings.read_partitions(lake.daily.partitions_of(days))
-        .select(GRID, month_of().alias("month"), "merged_by")
-        .distinct()
-        .join(loads, "merged_by", "left_semi")
-        .drop("merged_by")
+        lake.readings.read_days(Days.around(merged))
+        .select(GRID, day_of().alias("day"), F.col("merged_by").alias(LOAD))
         .distinct()
+        .join(merged, [GRID, "day", LOAD], "left_semi")
+        .select(GRID, "day")
     )
 
 
@@ -152,13 +147,17 @@ def _merge(lake: Lakehouse, bronze: DataFrame, winner: Winner, load_id: str) ->
         }
     )
     lake.readings.recover()
+    is_first_load = not lake.readings.exists()
     lake.readings.prepare_for(readings)
 
     # The days are on record before silver changes, so a stop can't leave gold behind unnoticed.
-    days = bronze.select(GRID, day_of(parse_time(TIME)).alias("day")).distinct()
-    lake.merged_days.write_load(days, load_id)
-    stored = _stored_on(lake, lake.merged_days.read_load(load_id))
+    grid_days = bronze.select(GRID, day_of(parse_time(TIME)).alias("day")).distinct()
+    lake.merged_days.write_load(grid_days, load_id)
+    if is_first_load:
+        lake.readings.append(readings)
+        return
 
+    stored = _stored_on(lake, lake.merged_days.read_load(load_id))
     if winner is Winner.STORED or stored.isEmpty():
         lake.readings.append(readings.join(stored, list(READING_KEY), "left_anti"))
         return
@@ -167,13 +166,13 @@ def _merge(lake: Lakehouse, bronze: DataFrame, winner: Winner, load_id: str) ->
         lake.readings.upsert(changes, READING_KEY, changes.where("last_action <> 'inserted'"))
 
 
-def _stored_on(lake: Lakehouse, days: DataFrame) -> DataFrame:
-    """The stored readings of some grids and days or, if those are many, of all their months."""
-    months, count = days.selectExpr(f"collect_set({month_partition('day')})", "count(*)").first()
-    stored = lake.readings.read_partitions(months)
-    if count > MAX_BROADCAST_DAYS:
+def _stored_on(lake: Lakehouse, grid_days: DataFrame) -> DataFrame:
+    """The stored readings of some grids and days or, if those are many, of all grids then."""
+    stored = lake.readings.read_days(Days.around(grid_days))
+    if not is_small(grid_days):
         return stored
-    return stored.withColumn("day", day_of()).join(F.broadcast(days), [GRID, "day"], "left_semi")
+    dated = stored.withColumn("day", day_of())
+    return dated.join(F.broadcast(grid_days), [GRID, "day"], "left_semi")
 
 
 def _changes(readings: DataFrame, stored: DataFrame, winner: Winner) -> DataFrame:

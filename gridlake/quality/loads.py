@@ -11,7 +11,7 @@ from gridlake.functions.wallclock import day_of, hours_in, month_of
 from gridlake.operators.cleaning import clean_readings, measures_in, usable_readings
 from gridlake.operators.prefix import with_chunks, with_max_before
 from gridlake.operators.strict import broken_rule, is_invalid, strict_readings
-from gridlake.runtime import snapshot
+from gridlake.runtime import broadcast_if_small, snapshot
 from gridlake.schema import GRID, MEASURES, READING_KEY, TIME
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB per grid.
@@ -91,7 +91,7 @@ def conflicting_readings(bronze: DataFrame) -> DataFrame:
     return (
         usable_readings(bronze)
         .select(*READING_KEY, "seq", *MEASURES)
-        .join(redelivered, list(READING_KEY), "left_semi")
+        .join(broadcast_if_small(redelivered), list(READING_KEY), "left_semi")
         .dropDuplicates(["seq"])
         .groupBy(*READING_KEY, *MEASURES)
         .agg(

@@ -107,21 +107,15 @@ def gold_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into silver and refresh gold for the touched months, flagging their days."""
-    lake = _lakehouse_with_gold(spark, data_dir)
+    lake = lakehouse_with_gold(spark, data_dir)
     silver.merge_bronze(lake, raw_readings(spark, data_dir), silver.Winner.STORED)
-    touched = snapshot(silver.stale_months(lake).withColumn("refreshed", F.lit(True)))
-    gold.refresh_gold(lake, touched)
+    stale = snapshot(silver.stale_days(lake))
+    gold.refresh_gold(lake, stale)
+    touched = stale.groupBy(GRID, month_of("day").alias("month")).agg(F.expr("true AS refreshed"))
     days = lake.comparison.read().withColumn("month", month_of("day"))
     return days.join(touched, [GRID, "month"], "left").fillna(False, "refreshed").drop("month")
 
 
-def gold_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply corrections to silver, and find the months in which stored gold no longer agrees."""
-    lake = _lakehouse_with_gold(spark, data_dir)
-    silver.merge_bronze(lake, raw_readings(spark, data_dir), silver.Winner.LATEST_ARRIVAL)
-    return gold.gold_drift(lake)
-
-
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, silver and gold, and count the rows of the five tables."""
     lake, rows = Lakehouse.scratch(spark), raw_readings(spark, data_dir)
@@ -169,7 +163,8 @@ def lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _lakehouse_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
+def lakehouse_with_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse whose silver table holds the reading history, with gold built from it."""
     lake, history = Lakehouse.scratch(spark), reading_history(spark, data_dir)
     concurrently(
         spark, lambda: lake.readings.append(history), lambda: gold.rebuild_gold(lake, history)

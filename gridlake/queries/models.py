@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.models.decomposition import decompose_demand
-from gridlake.models.forecast import backtest_forecast
+from gridlake.models.forecast import backtest_forecast, forecast_next_day
 from gridlake.models.risk import backtest_risk
 from gridlake.models.shapes import cluster_shapes
 from gridlake.models.unusual_days import rank_unusual_days
@@ -36,6 +36,11 @@ def demand_forecast(
     return backtest_forecast(reading_history(spark, data_dir), cutoff)
 
 
+def next_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand to expect in the 24 hours after each grid's last reading."""
+    return forecast_next_day(reading_history(spark, data_dir))
+
+
 def shedding_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:

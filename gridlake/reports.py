@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridlake.analytics import anomalies, demand, energy, generation, shedding, trends
 from gridlake.models.decomposition import decompose_demand
+from gridlake.models.forecast import forecast_next_day
 from gridlake.models.unusual_days import rank_unusual_days
 from gridlake.operators.dedup import with_seq
 from gridlake.plans.gold import gold_drift, gold_overview
@@ -36,6 +37,7 @@ ON_SILVER = {
     "load_duration_curve": demand.duration_curve,
     "load_following_sources": generation.load_following,
     "monthly_generation_shares": generation.source_shares,
+    "next_day_demand": forecast_next_day,
     "reading_outliers": series.outliers,
     "rolling_demand_trend": trends.rolling_demand,
     "shedding_episodes": shedding.episodes,

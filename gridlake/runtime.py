@@ -14,6 +14,16 @@ from functools import cache
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# One load runs more generated classes than Spark keeps by default, so a stream would compile them
+# all again for each batch. Recording the call site of each column slows the building of plans.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# This many rows of a few numbers make a broadcast of a few dozen megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _snapshot_folder: ContextVar[str | None] = ContextVar("snapshot_folder", default=None)
 
 
@@ -83,6 +93,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether stored rows of a few numbers each are few enough to be broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have joins broadcast what :func:`is_small`. Otherwise they shuffle and split skewed keys."""
+    return stored.hint("broadcast") if is_small(stored) else stored
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark actions together, so that the tail of one doesn't idle the cluster."""
     in_this_job_group = inheritable_thread_target(spark)

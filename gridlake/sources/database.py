@@ -145,7 +145,7 @@ class Database:
 
 
 def _ranges(column: str, cuts: Iterable[int | date]) -> list[str]:
-    """Conditions of which each row meets just one: the outer are open, and the first takes nulls."""
+    """Conditions of which each row meets just one: the outer are open, and the first has nulls."""
     bounds = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in sorted(set(cuts))]
     return [
         f"{column} < {bounds[0]} OR {column} IS NULL",

@@ -26,7 +26,6 @@ ship_with_tasks(__name__)
 
 _BYTES_PER_ARROW_BATCH = 16 * 1024**2
 _MAX_VALUE_BYTES = 256 * 1024**2
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -42,7 +41,8 @@ def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> Da
     the files and Arrow reads them.
     """
     files = (
-        spark.read.format("binaryFile")
+        _session_for_small_files(spark)
+        .read.format("binaryFile")
         .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
         .load(_literal(posixpath.join(root, location)))
         .select(_relative_path(spark, root), "length", "content")
@@ -51,11 +51,11 @@ def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> Da
     if any(":" in info.base_name for info in listed):
         files = fetch_files(files.select("filepath"), root)
     skipped = [info for info in listed if _is_overlooked(info, location)]
-    if empty := [info for info in skipped if not info.size]:
-        files = files.union(_as_rows(spark, empty).selectExpr("*", "0L", "X''"))
     if hidden := [info for info in skipped if info.size]:
         files = files.union(fetch_files(_as_rows(spark, hidden), root))
-    return files
+    empty = _as_rows(spark, (info for info in skipped if not info.size))
+    # A union runs in the session of its first side, which is to be the caller's.
+    return empty.selectExpr("filepath", "0L AS length", "X'' AS content").union(files)
 
 
 def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -64,10 +64,9 @@ def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: i
     The stream has no row for :func:`overlooked_files`, though an empty one sets off a batch.
     """
     make_folder(spark, f"{root}/{folder}")
-    # By default Spark looks up the files of each batch with one task per file.
-    session = session_with(spark, {_LISTING_TASKS: str(parallelism(spark))})
     return (
-        session.readStream.format("binaryFile")
+        _session_for_small_files(spark)
+        .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(
             recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
@@ -170,6 +169,15 @@ def _for_each(
     return rows.mapInArrow(apply, StructType([*rows.schema, *from_arrow_schema(added)]))
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """By default Spark looks up each file in a task of its own, and reads at most 32 in one."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        "spark.sql.files.openCostInBytes": "16k",
+    }
+    return session_with(spark, settings)
+
+
 def _listing(spark: SparkSession, root: str, folder: str) -> list[fs.FileInfo]:
     filesystem, folder = open_folder(qualified(spark, root)), folder.rstrip("/")
     if filesystem.get_file_info(folder).type != fs.FileType.Directory:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gridlake.runtime import qualified, scratch_folder, snapshot
 from gridlake.schema import GRID, TIME
-from gridlake.sources.tables import BY_LOAD, Layer, Layout, Table
+from gridlake.sources.layouts import BY_LOAD, Layout
+from gridlake.sources.tables import Layer, Table
 
 
 class Lakehouse:
@@ -41,7 +42,7 @@ class Lakehouse:
         self.raw_readings = self.bronze.table("raw_readings", BY_LOAD)
         self.landed_records = self.bronze.table("landed_records", BY_LOAD)
         self.landed_files = self.bronze.table("landed_files", BY_LOAD)
-        self.readings = self.silver.table("readings", Layout.by_month(TIME, TIME, GRID))
+        self.readings = self.silver.table("readings", Layout.by_month_and_day(TIME, GRID, TIME))
         self.daily = self.gold.table("daily_generation_mix", by_day)
         self.monthly = self.gold.table("monthly_demand_summary", Layout.by_month("month", GRID))
         self.comparison = self.gold.table("daily_vs_monthly", by_day)
@@ -56,6 +57,7 @@ class Lakehouse:
         self.rejected_batches = self.audit.table("rejected_batches")
         self.violations = self.audit.table("strict_violations")
         self.merged_days = self.audit.table("merged_days", BY_LOAD)
+        self.day_totals = self.audit.table("day_totals", by_day)
 
         self.file_names = self.live.table("file_names", Layout.by_hash("filename", 16))
         self.latest_readings = self.live.table("latest_readings", Layout.by_hash(GRID, 1))
@@ -63,7 +65,7 @@ class Lakehouse:
             "shedding_incidents", Layout.by_month("incident_start", GRID, "incident_start")
         )
         self.hourly_supply = self.live.table(
-            "hourly_supply", Layout.by_month("hour_start", "hour_start", by_load=True)
+            "hourly_supply", Layout.by_month_and_day("hour_start", by_load=True)
         )
         self.alerts = self.live.table("supply_gap_alerts", Layout.by_month("hour_start", GRID))
 
@@ -92,6 +94,11 @@ class Lakehouse:
         for layer in (self.bronze, self.silver, self.gold):
             layer.create()
 
+    def forget_merges(self) -> None:
+        """Clear what refreshes of gold build on, once silver or gold is replaced as a whole."""
+        self.day_totals.drop()
+        self.merged_days.drop()
+
     def truncate(self) -> DataFrame:
         """Empty the five data tables, and report their sizes and whether their schemas stayed."""
         stored = self._stored_tables()
@@ -99,7 +106,7 @@ class Lakehouse:
         schemas = {label: table.read().schema for label, table in stored.items()}
         for table in stored.values():
             table.truncate()
-        self.merged_days.drop()
+        self.forget_merges()
         kept = [label for label, table in stored.items() if table.read().schema == schemas[label]]
         after = self.row_counts().withColumnRenamed("n", "rows_after")
         return before.join(after, "tbl").withColumn("schema_kept", F.col("tbl").isin(kept))

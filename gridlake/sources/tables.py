@@ -6,7 +6,7 @@ except :meth:`Table.append` can be repeated after a failure with the same result
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -16,51 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from gridlake.runtime import qualified
-
-LOAD = "load_id"
-MONTH_PARTITION = "yyyymm"
-
-
-def new_load_id() -> str:
-    """A name for a load that won't be repeated."""
-    return f"batch-{uuid.uuid4().hex[:12]}"
-
-
-def month_partition(time: str) -> str:
-    """The SQL expression for the partition that a date or time column puts its row in."""
-    return f"year({time}) * 100 + month({time})"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in folders and files.
-
-    ``partition`` names a hidden partition column, and ``expression`` derives it from a row.
-    ``by_load`` adds a partition for each ``load_id``, so a repeated load replaces its own rows.
-    """
-
-    partition: str | None = None
-    expression: str | None = None
-    by_load: bool = False
-    sort_by: tuple[str, ...] = ()
-
-    @classmethod
-    def by_month(cls, time: str, *sort_by: str, by_load: bool = False) -> Layout:
-        """One partition per calendar month of ``time``."""
-        return cls(MONTH_PARTITION, month_partition(time), by_load, sort_by)
-
-    @classmethod
-    def by_hash(cls, key: str, buckets: int) -> Layout:
-        """A fixed number of partitions, for keyed tables without a time."""
-        return cls("bucket", f"pmod(hash({key}), {buckets})", sort_by=(key,))
-
-    @property
-    def partition_columns(self) -> list[str]:
-        return [name for name in (self.partition, self.by_load and LOAD) if name]
-
-
-BY_LOAD = Layout(by_load=True)
-UNPARTITIONED = Layout()
+from gridlake.sources.layouts import DAY_INDEX, LOAD, MONTH_PARTITION, UNPARTITIONED, Days, Layout
 
 
 @dataclass(frozen=True)
@@ -114,11 +70,11 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. ``where`` may name the hidden partition column, to skip partitions."""
+        """The stored rows. ``where`` may name the hidden columns, to leave data unread."""
         rows = self.spark.table(self.name)
         if where is not None:
             rows = rows.where(where)
-        return rows.drop(self.layout.partition) if self.layout.partition else rows
+        return rows.drop(*self.layout.hidden_columns)
 
     def read_if_stored(self, where: Column | None = None) -> DataFrame | None:
         """:meth:`read`, or None before the table's first write."""
@@ -128,6 +84,15 @@ class Table:
         """The rows of some months or buckets."""
         return self.read(F.col(self.layout.partition).isin(*partitions))
 
+    def read_days(self, days: Days) -> DataFrame:
+        """The rows of some days, from a table arranged :meth:`~Layout.by_month_and_day`."""
+        return self.read(F.col(MONTH_PARTITION).isin(*days.months) & days.include(DAY_INDEX))
+
+    def partitions(self) -> set[int]:
+        """The months or buckets that are stored."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
+        return {int(re.search(r"=(\d+)", spec)[1]) for (spec,) in listed}
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The months or buckets that ``rows`` belong in. The layout bounds their number."""
         return sorted(rows.selectExpr(f"collect_set({self.layout.expression})").first()[0])
@@ -142,7 +107,7 @@ class Table:
 
     def prepare_for(self, rows: DataFrame) -> None:
         """Create the table with the columns of ``rows``, or add those that it lacks."""
-        columns = list(self._with_partition(rows).schema)
+        columns = list(self._with_hidden_columns(rows).schema)
         if self.exists():
             stored = self.spark.table(self.name).columns
             if added := [column for column in columns if column.name not in stored]:
@@ -157,16 +122,16 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Columns bind by name, and those that ``rows`` lacks are null."""
-        self._insert(rows, overwrite=False)
+        self._insert(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole."""
         if not self.exists():
             _drop(self._draft, self._pending)
-            self.append(rows)
+            self._insert(rows, is_whole_table=True)
             return
         _drop(self._draft)
-        self._draft.append(rows)
+        self._draft._insert(rows, is_whole_table=True)
         _drop(self._pending, self)
         self._adopt_draft()
 
@@ -278,15 +243,19 @@ class Table:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if not self.layout.partition:
-            return rows
-        return rows.withColumn(self.layout.partition, F.expr(self.layout.expression))
+    def _with_hidden_columns(self, rows: DataFrame) -> DataFrame:
+        hidden = self.layout.hidden_columns
+        return rows.withColumns({name: F.expr(expression) for name, expression in hidden.items()})
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(
+        self, rows: DataFrame, *, overwrite: bool = False, is_whole_table: bool = False
+    ) -> None:
         self.prepare_for(rows)
-        rows = self._with_partition(rows)
-        if self.layout.partition:
+        rows = self._with_hidden_columns(rows)
+        if is_whole_table and self.layout.indexed_time:
+            # Sorting across files keeps a day's rows together, so readers can sum them in place.
+            rows = rows.repartitionByRange(*self.layout.sort_by)
+        elif self.layout.partition:
             # Unlike repartition, rebalance lets Spark split a large partition over many tasks.
             rows = rows.hint("rebalance", self.layout.partition)
         present = set(rows.columns)

@@ -17,6 +17,7 @@ from gridlake.operators.runs import as_spans, merge_spans
 from gridlake.runtime import snapshot
 from gridlake.schema import GRID, TIME, TOTALS
 from gridlake.sources.lakehouse import Lakehouse
+from gridlake.sources.layouts import Days
 from gridlake.streaming.batches import run_stream
 
 ALERT_BELOW_PCT = 95
@@ -65,16 +66,16 @@ def track_supply_gaps(
     """Keep ``supply_gap_alerts``: the hours in which generation is under ``below_pct`` of demand.
 
     There are about as many grid hours as readings, too many for a state store. So each batch
-    stores its own sums per hour, and the alerts of the months it touched are derived anew.
+    stores its own sums per hour, and the alerts of the days it touched are derived anew.
     """
     demand, generation = F.col("demand_mw"), F.col("generation_mw")
     sums = [F.sum(name).alias(name) for name in ("reading_count", "demand_mw", "generation_mw")]
 
     def update(batch: DataFrame, load_id: str) -> None:
         lake.hourly_supply.write_load(batch.groupBy(GRID, "hour_start").agg(*sums), load_id)
-        months = lake.hourly_supply.partitions_of(lake.hourly_supply.read_load(load_id))
+        days = Days.around(lake.hourly_supply.read_load(load_id), "hour_start")
         alerts = (
-            lake.hourly_supply.read_partitions(months)
+            lake.hourly_supply.read_days(days)
             .groupBy(GRID, "hour_start")
             .agg(*sums)
             .where((demand > 0) & (generation * 100 < demand * below_pct))
@@ -86,7 +87,10 @@ def track_supply_gaps(
                 percent(demand - generation, demand).alias("gap_pct"),
             )
         )
-        lake.alerts.replace_partitions(snapshot(alerts), months)
+        lake.alerts.recover()
+        lake.alerts.prepare_for(alerts)
+        kept = lake.alerts.read_partitions(days.months).where(~days.include("date(hour_start)"))
+        lake.alerts.rewrite_partitions(alerts.unionByName(kept), days.months)
 
     supply = with_finite(readings, "demand_mw", "generation_mw").select(
         GRID,

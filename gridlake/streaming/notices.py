@@ -17,8 +17,8 @@ from gridlake.runtime import snapshot
 from gridlake.sources.files import make_folder
 from gridlake.sources.inbox import INCOMING, Inbox
 from gridlake.sources.lakehouse import Lakehouse
+from gridlake.sources.layouts import LOAD
 from gridlake.sources.senders import Manifest
-from gridlake.sources.tables import LOAD
 from gridlake.sources.topics import Topic
 from gridlake.streaming.batches import first_sightings, run_stream, without_copies
 from gridlake.streaming.inbox import Refresh, load_and_archive

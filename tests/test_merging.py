@@ -6,8 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
+from gridlake import runtime
 from gridlake.operators.summaries import compare_days, daily_mix, day_totals, monthly_summary
-from gridlake.plans import silver
 from gridlake.plans.gold import gold_drift, rebuild_gold, refresh_gold
 from gridlake.plans.medallion import append_and_refresh
 from gridlake.plans.silver import Winner, merge_bronze, merge_repairs, rebuild_silver
@@ -71,6 +71,7 @@ def test_only_touched_months_are_written(lake, bronze):
         ("readings", "replace_partitions", False),
         ("readings", "rewrite_partitions", True),
         ("readings", "append", True),
+        ("day_totals", "replace_partitions", False),
         ("comparison", "replace_partitions", False),
     ],
 )
@@ -87,6 +88,21 @@ def test_corrections_survive_a_stop_at_any_step(lake, bronze, stop_once, table,
     assert_gold_is_current(lake)
 
 
+def test_a_month_is_summed_whole_only_the_first_time_that_it_changes(spark, lake, bronze):
+    def load(*rows: dict) -> None:
+        merge_bronze(lake, frame(spark, "raw_readings", rows), Winner.LATEST_ARRIVAL)
+        refresh_gold(lake)
+
+    load(raw(1, "2024-01-31 23:30", gas="2"))
+    load(raw(2, "2024-01-10", gas="3"), raw(3, "2024-01-12"), raw(4, "2024-02-29"))
+    assert_gold_is_current(lake)
+
+    # A reading that no merge announced goes unseen, which shows that its day isn't read again.
+    lake.readings.append(frame(spark, "reading_history", [reading("2024-01-20")]))
+    load(raw(5, "2024-01-21"))
+    assert_same_rows(gold_drift(lake), [(1, date(2024, 1, 1), 1, 0, 0)])
+
+
 def test_a_month_lost_in_the_middle_of_a_rewrite_is_restored(lake, bronze, stop_once):
     stop_once(lake.readings, "replace_partitions")
     with pytest.raises(RuntimeError, match="on purpose"):
@@ -104,7 +120,7 @@ def test_an_older_delivery_does_not_undo_a_correction(lake, bronze):
 
 @pytest.mark.parametrize("winner", [Winner.STORED, Winner.LATEST_ARRIVAL])
 def test_a_batch_too_large_to_broadcast_merges_alike(lake, bronze, monkeypatch, setting, winner):
-    monkeypatch.setattr(silver, "MAX_BROADCAST_DAYS", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     merge_bronze(lake, bronze, winner)
     assert gas_in_time_order(lake) == [1 if winner is Winner.STORED else 3, 1, 1, 1, 4, 1, 1]

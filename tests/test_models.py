@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlake.analytics.anomalies import clip_days
 from gridlake.analytics.demand import PERCENTILES, estimate_percentiles
 from gridlake.models.decomposition import decompose_demand
-from gridlake.models.forecast import backtest_forecast
+from gridlake.models.forecast import backtest_forecast, forecast_next_day
 from gridlake.models.risk import backtest_risk
 from gridlake.models.shapes import cluster_shapes
 from gridlake.models.unusual_days import EXTREME_Z, rank_unusual_days
@@ -147,6 +147,26 @@ def test_forecast_beats_the_day_before_on_held_out_hours(usual):
     assert errors.first()[0] < 0.8
 
 
+def test_the_next_day_continues_the_last_24_hours_of_each_grid(history):
+    demand, day = hourly_demand(history), timedelta(days=1)
+    latest = dict(sorted(demand))
+    coming = [
+        (grid_id, hour + day, value)
+        for (grid_id, hour), value in demand.items()
+        if hour + day > latest[grid_id]
+    ]
+    forecasts = rows_of(forecast_next_day(history))
+    assert_same_rows([row[:-1] for row in forecasts], coming)
+    assert all(0 <= row[-1] < math.inf for row in forecasts)
+
+
+def test_the_next_day_gets_the_forecast_that_the_backtest_judges(usual):
+    ahead = forecast_next_day(usual.where(f"datetime < TIMESTAMP_NTZ '{CUTOFF}'"))
+    judged, key = backtest_forecast(usual, CUTOFF).drop("actual_mw"), ["grid_id", "hour_start"]
+    assert (expected := rows_of(judged.join(ahead, key, "left_semi")))
+    assert_same_rows(ahead.join(judged, key, "left_semi"), expected)
+
+
 def test_every_example_gets_a_risk(history):
     days = grouped(history, "load_shedding", datetime.date)
     shed = {key: max(values) > 0 for key, values in days.items()}

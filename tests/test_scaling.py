@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake import runtime
 from gridlake.analytics.demand import duration_curve
 from gridlake.operators.cleaning import clean_readings
 from gridlake.operators.prefix import with_chunks, with_sum_before
+from gridlake.operators.resample import STRETCH_HOURS, with_previous_hour
 from gridlake.quality.series import outliers
 from gridlake.queries import quality, reports
 from gridlake.sources.datasets import raw_readings, reading_history
-from tests.comparing import assert_matches_sql
+from gridlake.sources.layouts import Days
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import add_to_dataset, awkward_history
 
 REPORTS = [
@@ -46,6 +50,27 @@ def test_chunks_stay_even_when_the_order_column_is_sparse(spark):
     assert with_sum_before(rows, [], "seq", "one", "before").where("before <> id").isEmpty()
 
 
+@pytest.mark.parametrize("reach", [1, 7])
+def test_previous_hours_are_found_across_stretches(spark, reach):
+    edges = range(-STRETCH_HOURS, 3 * STRETCH_HOURS, STRETCH_HOURS)
+    hours = [edge + step for edge, back in zip(edges, (1, 2, 7, 8)) for step in (-back, 0, 1, 8)]
+    hourly = spark.createDataFrame([(1, hour) for hour in hours], "grid_id long, hour int")
+    expected = [
+        (1, hour, max((other for other in hours if 0 < hour - other <= reach), default=None))
+        for hour in hours
+    ]
+    assert_same_rows(with_previous_hour(hourly, {"previous": "hour"}, reach), expected)
+
+
+def test_reading_one_day_skips_most_of_its_month(spark, lake):
+    time = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id DIV 10) AS datetime"
+    lake.readings.overwrite(spark.range(400_000).selectExpr("id % 10 AS grid_id", time))
+    one_day = lake.readings.read_days(Days.between(date(2024, 1, 9), date(2024, 1, 9)))
+    assert len(one_day.collect()) == 10 * 24 * 60
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 8
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, data_root):
     plan = plan_of(clean_readings(raw_readings(spark, str(data_root / "sf0.001"))))
     assert plan.count("Exchange") == 1
@@ -53,8 +78,10 @@ def test_copies_are_dropped_before_the_shuffle(spark, data_root):
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_reports_stay_in_the_jvm_and_join_on_keys(spark, data_root, setting, report):
+def test_reports_stay_in_the_jvm_and_join_on_keys(spark, data_root, setting, monkeypatch, report):
+    """The plans as they are where every side of a join is too large to broadcast."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
     plan = plan_of(report(spark, str(data_root / "sf0.001")))
     assert not re.search(r"Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
     assert ("Broadcast" in plan) == (report is reports.coincident_peak)

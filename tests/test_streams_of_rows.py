@@ -68,6 +68,13 @@ def test_a_late_reading_withdraws_the_only_alert_of_a_month(lake, tmp_path):
         assert lake.alerts.read().count() == alerts
 
 
+def test_alerts_of_other_days_stay(lake, tmp_path):
+    for time in ("2024-01-10 23:00", "2024-01-12 00:00", "2024-01-11 12:00"):
+        rows = [reading(time, demand_mw=100.0, generation_mw=90.0)]
+        feed(monitors.track_supply_gaps, lake, tmp_path, rows)
+    assert lake.alerts.read().count() == 3
+
+
 def test_a_polling_stream_picks_up_rows_while_it_runs(spark, lake, tmp_path):
     add_to_dataset(tmp_path, "reading_history", [reading("2024-01-01", demand_mw=1.0)])
     readings = stream_dataset(spark, str(tmp_path), "reading_history")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.runtime import concurrently, scratch_folder, snapshot, temporary_snapshots
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.tables import UNPARTITIONED, Layout
+from gridlake.sources.layouts import UNPARTITIONED, Layout
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame, reading
 
