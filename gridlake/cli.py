@@ -17,7 +17,12 @@ from gridlake.operators.prefix import number_in_order
 from gridlake.plans import bronze, exports, gold, medallion, silver
 from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.reports import REPORT_NAMES, run_report
-from gridlake.runtime import RECOMMENDED_SETTINGS, qualified, temporary_snapshots
+from gridlake.runtime import (
+    RECOMMENDED_SETTINGS,
+    default_jvm_property,
+    qualified,
+    temporary_snapshots,
+)
 from gridlake.schema import READING_COLUMNS
 from gridlake.sources.csv_records import by_header
 from gridlake.sources.csv_tables import write_csv
@@ -275,6 +280,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.function is not produce:
         builder = builder.enableHiveSupport()
     with builder.getOrCreate() as spark:
+        if (root := qualified(spark, args.root)).startswith("file:"):
+            # An embedded metastore belongs with the tables, wherever the command is started.
+            default_jvm_property(spark, "derby.system.home", root.removeprefix("file:"))
         try:
             run(spark, args)
         except (AnalysisException, FileExistsError) as error:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.wallclock import wall_clock
 from gridlake.operators.prefix import Cut, even_cuts
-from gridlake.runtime import cached, snapshot, temporary_snapshots
+from gridlake.runtime import broadcast_if_small, cached, snapshot, temporary_snapshots
 from gridlake.schema import GRID, READING_COLUMNS, TIME
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.lakehouse import Lakehouse
@@ -36,18 +36,28 @@ def convert_workbooks(
 ) -> Conversion:
     """Write the readings of all workbooks as CSV, and store the list of unreadable ones.
 
-    Without ids, the files hold just the reading columns, as a load by position expects.
+    Without ids, the files hold just the reading columns, as a load by position expects, and in
+    name order they hold the rows in the order of the sheets.
     """
     with temporary_snapshots(lake.spark), cached(workbooks.read()) as decoded:
-        ids = ["workbook_id", "row_no", GRID] if with_ids else []
-        readings = decoded.where("row_no IS NOT NULL").select(*ids, *READING_COLUMNS)
+        shares = decoded.where("row_no IS NULL").groupBy("workbook_id", GRID, "filepath")
+        lake.converted_workbooks.overwrite(
+            shares.agg(
+                F.min("problem").alias("problem"),
+                F.expr("IF(count(problem) = 0, sum(row_count), 0) AS row_count"),
+            )
+        )
+        converted = lake.converted_workbooks.read()
+        unreadable = converted.where("problem IS NOT NULL").drop(GRID, "row_count")
+        void = broadcast_if_small(unreadable.select("workbook_id"))
+        rows = decoded.where("row_no IS NOT NULL").join(void, "workbook_id", "left_anti")
+        if with_ids:
+            readings = rows.select("workbook_id", "row_no", GRID, *READING_COLUMNS)
+        else:
+            readings = rows.orderBy("workbook_id", "row_no").select(*READING_COLUMNS)
         write_csv(readings, csv_folder)
-        outcomes = decoded.where("row_no IS NULL").drop("row_no", *READING_COLUMNS)
-        lake.converted_workbooks.overwrite(outcomes)
-    converted = lake.converted_workbooks.read()
     row_count, skipped = converted.selectExpr("ifnull(sum(row_count), 0)", "count(problem)").first()
     log.info("Converted %d rows; %d workbooks were unreadable.", row_count, skipped)
-    unreadable = converted.where("problem IS NOT NULL").select("workbook_id", "filepath", "problem")
     return Conversion(read_csv(lake.spark, csv_folder, readings.schema), row_count, unreadable)
 
 

@@ -7,11 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # One load runs more generated classes than Spark keeps by default, so a stream would compile them
@@ -57,6 +58,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return hadoop_path(spark, location)[1].toString()
 
 
+def default_jvm_property(spark: SparkSession, name: str, value: str) -> None:
+    """Set a system property of this application's JVM, unless it has a value."""
+    spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
+
+
 def snapshot(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them from there.
 
@@ -114,7 +120,11 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of the session with some settings changed. The caller's session keeps its own."""
     sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # A builder may have left settings in the session that are fixed for the application.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    for name, value in settings.items():
         sibling.conf.set(name, value)
     return sibling
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from gridlake.runtime import hadoop_path
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_EXPORT_ENTRY = re.compile(r"\.?part-\d+-.*\.csv(\.crc)?|part_name=.*|\.?_SUCCESS.*|_temporary")
+_EXPORT_FILE = re.compile(r"\.?part-\d+-.*\.csv(\.crc)?|\.?_SUCCESS(\.crc)?")
 
 
 def write_csv(
@@ -36,6 +36,8 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(folder, mode="overwrite")
+    if partition_by:
+        _make_names_distinct(rows.sparkSession, folder)
 
 
 def read_csv(
@@ -48,9 +50,26 @@ def read_csv(
 
 def _require_export_folder(spark: SparkSession, folder: str) -> None:
     filesystem, path = hadoop_path(spark, folder)
-    if not filesystem.exists(path):
-        return
-    for status in filesystem.listStatus(path):
-        name = status.getPath().getName()
-        if not _EXPORT_ENTRY.fullmatch(name):
+    for file in _files_under(filesystem, path) if filesystem.exists(path) else ():
+        if not _EXPORT_FILE.fullmatch(name := file.getName()):
             raise FileExistsError(f"{folder} holds {name}, which is not part of a CSV export.")
+
+
+def _make_names_distinct(spark: SparkSession, folder: str) -> None:
+    """A task names its file alike in each partition, but an inbox takes a name only once."""
+    filesystem, path = hadoop_path(spark, folder)
+    taken = set()
+    for file in sorted(_files_under(filesystem, path), key=str):
+        if (name := file.getName()) in taken:
+            partition = file.getParent().getName().partition("=")[2]
+            renamed = f"{file.toString().removesuffix('.csv')}.{partition}.csv"
+            filesystem.rename(file, hadoop_path(spark, renamed)[1])
+        taken.add(name)
+
+
+def _files_under(filesystem, path) -> Iterator:
+    for status in filesystem.listStatus(path):
+        if status.isDirectory():
+            yield from _files_under(filesystem, status.getPath())
+        else:
+            yield status.getPath()

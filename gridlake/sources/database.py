@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite
-from gridlake.runtime import cached, hadoop_path, scratch_folder, session_with
+from gridlake.runtime import cached, default_jvm_property, hadoop_path, scratch_folder, session_with
 
 SETTINGS_PREFIX = "spark.gridlake.jdbc."
 WRITE_ATTEMPTS = 3
@@ -56,8 +56,7 @@ class Database:
         filesystem, path = hadoop_path(spark, scratch_folder(spark, "database"))
         filesystem.mkdirs(path)
         folder = path.toUri().getPath()
-        system_properties = spark._jvm.java.lang.System.getProperties()
-        system_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        default_jvm_property(spark, "derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
     def create_schemas(self, names: Iterable[str]) -> None:

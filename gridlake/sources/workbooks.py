@@ -1,9 +1,10 @@
-"""Read a folder of xlsx workbooks as bronze text rows, in parallel across workbooks."""
+"""Read a folder of xlsx workbooks as bronze text rows, in parallel also within large ones."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -11,6 +12,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridlake.functions.parsing import null_if_missing
@@ -29,6 +31,11 @@ SERIAL_EPOCH = datetime(1899, 12, 30)
 # Zipped XML is slow to decode, so a task takes far fewer bytes than in a table scan.
 BYTES_PER_TASK = 16 * 1024**2
 
+# A large workbook is decoded in shares by several tasks, each of which gets a copy of it. A sheet
+# ends by row 2^20, so this many shares stay small.
+BYTES_PER_SHARE = 256 * 1024
+MAX_SHARES = 16
+
 _ROWS_PER_ARROW_BATCH = 10_000
 _DECODED = pa.schema(
     [(name, pa.int64()) for name in ("workbook_id", "row_no", GRID)]
@@ -46,19 +53,23 @@ class WorkbookFolder:
     senders: Senders = SingleGrid()
     sheet: str = "Sheet1"
     suffix: str = ".xlsx"
+    bytes_per_share: int = BYTES_PER_SHARE
 
     def read(self) -> DataFrame:
         """``workbook_id``, ``row_no``, ``grid_id`` and the reading columns of each data row.
 
-        Each workbook also gives one row without a ``row_no``, which has its ``filepath``, its
-        ``row_count`` and, if it can't be read, the ``problem``.
+        Each share of a workbook ends with a row that has no ``row_no`` but the ``filepath``, a
+        ``row_count`` and any ``problem``. A problem in one share makes the whole workbook void.
         """
         files, sheet = scan_files(self.spark, self.root, "", self.suffix), self.sheet
         total_bytes = files.groupBy().sum("length").first()[0] or 0
         tasks = max(parallelism(self.spark), total_bytes // BYTES_PER_TASK)
+        shares = F.expr(f"least(length DIV {self.bytes_per_share} + 1, {MAX_SHARES})")
         rows = (
             self.senders.identify(files)
-            .repartition(tasks, "file_id")
+            .withColumn("shares", shares)
+            .withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
+            .repartitionById(tasks, F.expr(f"int(pmod(hash(filepath) + share, {tasks}))"))
             .mapInArrow(lambda batches: _decode(batches, sheet), from_arrow_schema(_DECODED))
         )
         return rows.withColumns(
@@ -67,38 +78,32 @@ class WorkbookFolder:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index in range(len(batch)):
-            (file,) = batch[index : index + 1].to_pylist()
-            yield from _rows_and_outcome(file, sheet)
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = (row for file in files for row in _rows_and_outcome(file, sheet))
+    for some in batched(rows, _ROWS_PER_ARROW_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_DECODED)
 
 
-def _rows_and_outcome(file: dict, sheet: str) -> list[pa.RecordBatch]:
-    """All rows or none: damage may show only at the end of a sheet, which ends by row 2^20."""
+def _rows_and_outcome(file: dict, sheet: str) -> Iterator[tuple]:
     workbook_id, grid_id = file["file_id"], file[GRID]
-    decoded, problem = [], None
+    row_count, problem = 0, None
     try:
         if workbook_id is None:
             raise LookupError("unknown sender")
-        rows = (
-            (workbook_id, row_no, grid_id, *texts, None, None, None)
-            for row_no, texts in _reading_texts(file["content"], sheet)
-        )
-        decoded = [_as_arrow(some) for some in batched(rows, _ROWS_PER_ARROW_BATCH)]
+        for row_no, texts in _reading_texts(file["content"], sheet, file["share"], file["shares"]):
+            row_count += 1
+            yield workbook_id, row_no, grid_id, *texts, None, None, None
     except UNREADABLE as error:
         problem = repr(error)
-    blanks, row_count = [None] * len(READING_COLUMNS), sum(map(len, decoded))
-    outcome = (workbook_id, None, grid_id, *blanks, file["filepath"], problem, row_count)
-    return [*decoded, _as_arrow([outcome])]
-
-
-def _as_arrow(rows) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*rows)), schema=_DECODED)
+    blanks = [None] * len(READING_COLUMNS)
+    yield workbook_id, None, grid_id, *blanks, file["filepath"], problem, row_count
 
 
-def _reading_texts(workbook: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+def _reading_texts(
+    workbook: bytes, sheet: str, share: int, shares: int
+) -> Iterator[tuple[int, list[str | None]]]:
     columns = {}
-    for row_no, cells in sheet_rows(workbook, sheet):
+    for row_no, cells in sheet_rows(workbook, sheet, share, shares):
         if row_no == 1:
             columns = {name: column for column, name in reversed(cells.items())}
         else:
@@ -109,8 +114,9 @@ def _as_text(name: str, value: str | float | None) -> str | None:
     if not isinstance(value, float):
         return value
     if name == TIME:
-        try:
+        with suppress(OverflowError, ValueError):
             return str(SERIAL_EPOCH + timedelta(seconds=math.floor(value * 86_400 + 0.5)))
-        except (OverflowError, ValueError):
-            pass
-    return format(Decimal(repr(value + 0.0)), "f").removesuffix(".0")
+    # Adding 0 turns a negative zero into the usual one.
+    shortest = repr(value + 0.0)
+    is_plain = "." in shortest and "e" not in shortest
+    return (shortest if is_plain else format(Decimal(shortest), "f")).removesuffix(".0")

@@ -7,7 +7,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from gridlake.runtime import ship_with_tasks
@@ -26,22 +28,55 @@ UNREADABLE = (
     ValueError,
 )
 
+PIECE_BYTES = 64 * 1024
+
+_LATER_ROW = re.compile(rb'<row r="(?!1")')
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def sheet_rows(workbook: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str | float]]]:
-    """The number and the non-blank cells, by column number, of each row that has any."""
+def sheet_rows(
+    workbook: bytes, sheet: str, share: int = 0, shares: int = 1
+) -> Iterator[tuple[int, dict[int, str | float]]]:
+    """The number and the non-blank cells, by column number, of each row that has any.
+
+    Unzipping costs little beside parsing. So several tasks can unzip the same sheet, and each
+    parses only its ``share`` of the pieces. All give row 1, and together each later row once.
+    """
     with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet)
-        items = ElementTree.fromstring(archive.read(strings_part)) if strings_part else None
-        shared = [] if items is None else [_text(item) for item in items.iterfind("{*}si")]
-        row_no = 0
-        for _, element in ElementTree.iterparse(archive.open(sheet_part)):
+        items = ElementTree.fromstring(archive.read(strings_part)) if strings_part else []
+        shared_text = cache(lambda index: _text(items[int(index)]))
+        for row_no, row in _own_rows(archive.open(sheet_part), share, shares):
+            if cells := _cells(row, shared_text):
+                yield row_no, cells
+
+
+def _own_rows(xml: BinaryIO, share: int, shares: int) -> Iterator[tuple[int, ElementTree.Element]]:
+    parser, row_no, is_own = ElementTree.XMLPullParser(), 0, True
+    for piece, text in _pieces(xml):
+        is_own = piece % shares == share
+        # The first piece opens the document and holds row 1, so every task needs it.
+        if is_own or piece == 0:
+            parser.feed(text)
+            parser.flush()
+        for _, element in parser.read_events():
             if element.tag.endswith("}row"):
                 row_no = int(element.get("r", row_no + 1))
-                if cells := _cells(element, shared):
-                    yield row_no, cells
+                if is_own or row_no == 1:
+                    yield row_no, element
                 element.clear()
+    if is_own:
+        parser.close()
+
+
+def _pieces(xml: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """The text in order, with its piece. All pieces but the first begin with a numbered row."""
+    piece = 0
+    while block := xml.read(PIECE_BYTES):
+        if cut := _LATER_ROW.search(block):
+            yield piece, block[: cut.start()]
+            piece, block = piece + 1, block[cut.start() :]
+        yield piece, block
 
 
 def _locate_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None]:
@@ -56,8 +91,8 @@ def _locate_parts(archive: zipfile.ZipFile, sheet: str) -> tuple[str, str | None
     raise LookupError(f"no sheet named {sheet}")
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | float]:
-    value_tag = row.tag.removesuffix("row") + "v"
+def _cells(row: ElementTree.Element, shared_text: Callable[[str], str]) -> dict[int, str | float]:
+    value_tag = _namespace(row) + "v"
     cells, column = {}, 0
     for cell in row:
         column = _column_number(cell.get("r", "")) or column + 1
@@ -66,7 +101,7 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | float
         if value and kind == "n":
             value = float(value)
         elif value and kind == "s":
-            value = shared[int(value)]
+            value = shared_text(value)
         elif value and kind == "b":
             value = str(value == "1")
         if value not in (None, ""):
@@ -83,5 +118,10 @@ def _column_number(address: str) -> int:
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without its phonetic guide."""
-    text = "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    text_tag, run_tag = _namespace(item) + "t", _namespace(item) + "r"
+    text = "".join(part.findtext(text_tag, "") for part in (item, *item.findall(run_tag)))
     return _ESCAPED_CONTROL.sub(lambda escape: chr(int(escape[1], 16)), text)
+
+
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]

@@ -59,8 +59,8 @@ def test_split_files_reach_gold_through_producer_and_consumer(spark, tmp_path):
     put_file(tmp_path, "books/source.xlsx", workbook({"Sheet1": SHEET}))
     run("convert", "books", "csv")
     run("split", "csv", "parts", "--parts", "2")
-    for number, file in enumerate(sorted(tmp_path.glob("parts/*/*.csv"))):
-        put_file(tmp_path, f"data/incoming/{number:02d}.csv", file.read_bytes())
+    for file in tmp_path.glob("parts/*/*.csv"):
+        put_file(tmp_path, f"data/incoming/{file.name}", file.read_bytes())
     run("produce")
     run("consume")
     assert counts(lake) == [73, 73, 4, 2, 4]
@@ -125,17 +125,17 @@ def test_rows_from_files_are_audited_in_arrival_order(loaded):
 
 
 def test_a_later_process_carries_on_with_the_stored_layers(tmp_path):
-    def run(*command: str) -> None:
+    def run(*command: str, cwd: Path = tmp_path) -> None:
         environment = os.environ | {"PYTHONPATH": str(Path(gridlake.__file__).parent.parent)}
         process = [sys.executable, "-m", "gridlake", "--conf=spark.sql.shuffle.partitions=2"]
         done = subprocess.run(
-            [*process, *command], cwd=tmp_path, env=environment, capture_output=True, text=True
+            [*process, *command], cwd=cwd, env=environment, capture_output=True, text=True
         )
         assert done.returncode == 0, done.stderr
 
     put_file(tmp_path, "data/incoming/a.csv", csv_text(record("2024-01", gas="1")))
     run("watch")
     put_file(tmp_path, "b.csv", csv_text(record("2024-01", gas="20"), record("2024-02", gas="300")))
-    run("append", "b.csv")
+    run("--root", str(tmp_path), "append", "b.csv", cwd=tmp_path / "data")
     daily = pq.read_table(tmp_path / "lake/gold.db/daily_generation_mix")
     assert sorted(daily["total_gas_mwh"].to_pylist()) == [1, 300]

@@ -13,7 +13,7 @@ from gridlake.plans.exports import export_in_parts, read_time_range
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.database import Database
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import awkward_history, frame, raw, reading
+from tests.samples import awkward_history, frame, put_file, raw, reading
 
 
 def test_export_quotes_only_where_needed_and_replaces_an_earlier_one(spark, tmp_path):
@@ -34,9 +34,9 @@ def test_export_quotes_only_where_needed_and_replaces_an_earlier_one(spark, tmp_
     assert_same_rows(read_csv(spark, str(tmp_path), readings.schema), readings)
 
 
-@pytest.mark.parametrize("name", ["notes.txt", "mine.csv", "part-0.parquet"])
+@pytest.mark.parametrize("name", ["notes.txt", "mine.csv", "part-0.parquet", "part_name=a/b.csv"])
 def test_export_refuses_a_folder_that_holds_other_files(spark, tmp_path, name):
-    (tmp_path / name).write_text("keep")
+    put_file(tmp_path, name, "keep")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / name).read_text() == "keep"
@@ -64,6 +64,8 @@ def test_parts_are_consecutive_and_the_last_takes_the_rest(spark, tmp_path, seqs
         end = part * size if part < parts else None
         assert [int(row["seq"]) for row in records] == sorted(seqs)[(part - 1) * size : end]
         assert all(row["gas"] == "" and row["demand_mw"] == "110" for row in records)
+    names = [file.name for file in tmp_path.glob("*/*.csv")]
+    assert len(set(names)) == len(names)
 
 
 def test_adjacent_time_ranges_share_no_row_and_leave_other_months_unread(spark, lake, tmp_path):

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.runtime import concurrently, scratch_folder, snapshot, temporary_snapshots
+from gridlake.runtime import (
+    concurrently,
+    scratch_folder,
+    session_with,
+    snapshot,
+    temporary_snapshots,
+)
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.layouts import UNPARTITIONED, Layout
 from tests.comparing import assert_same_rows, rows_of
@@ -81,6 +88,14 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one(spark, monkeypa
         scratch_folder(spark, "test")
 
 
+def test_a_sibling_session_takes_over_the_settings_that_can_change(spark, setting):
+    SparkSession.builder.config("spark.task.maxFailures", "7").getOrCreate()
+    setting("spark.sql.shuffle.partitions", "3")
+    sibling = session_with(spark, {"spark.gridlake.example": "1"})
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [s.conf.get("spark.gridlake.example", None) for s in (sibling, spark)] == ["1", None]
+
+
 def test_only_the_snapshots_of_a_block_go_when_it_ends(spark):
     def files(rows) -> list[Path]:
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]

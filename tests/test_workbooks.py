@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gridlake.plans.exports import convert_workbooks
 from gridlake.plans.medallion import append_and_refresh, rebuild_from_workbooks
+from gridlake.sources import xlsx
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.senders import SingleGrid
 from gridlake.sources.workbooks import WorkbookFolder
@@ -30,10 +33,10 @@ SHEET_AS_TEXT = [
 ]
 
 
-def convert(lake, tmp_path, files: dict[str, bytes]):
+def convert(lake, tmp_path, files: dict[str, bytes], **options):
     for name, content in files.items():
         put_file(tmp_path / "books", name, content)
-    folder = WorkbookFolder(lake.spark, str(tmp_path / "books"))
+    folder = WorkbookFolder(lake.spark, str(tmp_path / "books"), **options)
     return convert_workbooks(lake, folder, str(tmp_path / "csv"))
 
 
@@ -58,6 +61,36 @@ def test_cells_become_text_and_unreadable_workbooks_are_reported(lake, tmp_path)
     assert {row.filepath for row in conversion.unreadable.collect()} == set(unreadable)
 
 
+LONG_SHEET = [["gas", "remarks"], *([n, f'<row r="{n}">'] if n % 7 else [] for n in range(2, 3000))]
+
+
+@pytest.mark.parametrize("piece_bytes", [13, 500, xlsx.PIECE_BYTES])
+@pytest.mark.parametrize("shares", [2, 5])
+def test_the_shares_of_a_sheet_hold_each_row_once(monkeypatch, piece_bytes, shares):
+    monkeypatch.setattr(xlsx, "PIECE_BYTES", piece_bytes)
+    cell = "<c><v>1</v></c></row>"
+    partly_numbered = "".join(f'<row>{cell}<row>{cell}<row r="{n}">{cell}' for n in range(9, 99, 9))
+    for sheet in (LONG_SHEET, partly_numbered):
+        book = workbook({"Sheet1": sheet}, inline=True)
+        header, *rows = xlsx.sheet_rows(book, "Sheet1")
+        parts = [list(xlsx.sheet_rows(book, "Sheet1", share, shares)) for share in range(shares)]
+        assert [part[0] for part in parts] == [header] * shares
+        assert sorted(row for part in parts for row in part[1:]) == rows
+
+
+def test_a_large_workbook_is_decoded_by_several_tasks_or_not_at_all(lake, tmp_path):
+    # Made-up damage in the last row, which only one of the tasks sees.
+    cells = [*(["<v>1</v>"] * 5000), "<v>one</v>"]
+    damaged = "".join(f'<row r="{n}"><c>{cell}</c></row>' for n, cell in enumerate(cells, 2))
+    books = {"a.xlsx": workbook({"Sheet1": LONG_SHEET}), "b.xlsx": workbook({"Sheet1": damaged})}
+    conversion = convert(lake, tmp_path, books, bytes_per_share=4000)
+    expected = [(row[0], str(row[0]), row[1]) for row in LONG_SHEET[1:] if row]
+    assert_same_rows(conversion.rows.select("row_no", "gas", "remarks"), expected)
+    assert conversion.row_count == len(expected)
+    assert conversion.rows.select("_metadata.file_name").distinct().count() > 1
+    assert rows_of(conversion.unreadable.select("filepath")) == [("b.xlsx",)]
+
+
 def test_rich_text_formulas_and_cells_without_addresses(lake, tmp_path):
     def inline(xml: str) -> str:
         return f'<c t="inlineStr"><is>{xml}</is></c>'
