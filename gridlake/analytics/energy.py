@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite
@@ -47,7 +47,7 @@ def weighted_energy(readings: DataFrame, max_hold: timedelta = timedelta(hours=1
     following = F.lead(TIME).over(Window.partitionBy(GRID, "day").orderBy(TIME))
     held = F.least(F.coalesce(following, midnight) - F.col(TIME), span(max_hold))
 
-    def energy(measure: str):
+    def energy(measure: str) -> Column:
         return F.sum(finite(measure) * F.col("hours"))
 
     return (

@@ -28,14 +28,20 @@ _MEASURE = "|".join(
 )
 
 
+def sql_list(texts: Sequence[str]) -> str:
+    """Texts without quotes or backslashes as a SQL list, such as ``('', 'nan')``."""
+    literals = (f"'{text}'" for text in texts)
+    return f"({', '.join(literals)})"
+
+
 def is_missing(name: str) -> Column:
     """Whether the text is null or one of the missing-value tokens. Never null."""
-    return F.expr(f"`{name}` IS NULL OR `{name}` IN {MISSING_TEXTS}")
+    return F.expr(f"`{name}` IS NULL OR `{name}` IN {sql_list(MISSING_TEXTS)}")
 
 
 def null_if_missing(name: str, tokens: Sequence[str] = MISSING_TEXTS) -> Column:
     """The text, or null where it is exactly one of ``tokens``."""
-    return F.expr(f"IF(`{name}` IN ({', '.join(map(repr, tokens))}), NULL, `{name}`)")
+    return F.expr(f"IF(`{name}` IN {sql_list(tokens)}, NULL, `{name}`)")
 
 
 def parse_time(name: str) -> Column:
@@ -50,7 +56,9 @@ def has_padded_date(name: str) -> Column:
 
 def parse_number(name: str, data_type: str = "double") -> Column:
     """The number that the text spells, or null if it is missing or doesn't fit ``data_type``."""
-    return F.expr(f"IF(`{name}` IN {MISSING_TEXTS}, NULL, try_cast(`{name}` AS {data_type}))")
+    # A cast that fails costs an exception, so the common missing-value tokens don't get that far.
+    number = f"try_cast(`{name}` AS {data_type})"
+    return F.expr(f"IF(`{name}` IN {sql_list(MISSING_TEXTS)}, NULL, {number})")
 
 
 def has_junk(names: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite, finite_or_zero
@@ -48,7 +48,7 @@ _SCORED = (
 def daily_features(readings: DataFrame) -> DataFrame:
     """Mean totals and source shares of each day that covers enough hours to be comparable."""
 
-    def energy(sources: tuple[str, ...]):
+    def energy(sources: tuple[str, ...]) -> Column:
         return F.sum(sum(map(finite_or_zero, sources)))
 
     total = energy(SOURCES)

@@ -20,12 +20,17 @@ CHUNKS_PER_TASK = 4
 
 
 class Cut(NamedTuple):
-    """The ``value`` at which a slice begins, how many rows lie ``below`` it and are ``copies``."""
+    """The ``value`` at which a slice begins, with the number of rows ``below`` it and having it."""
 
     value: int
     below: int
     copies: int
 
+    @property
+    def last(self) -> int:
+        """The position of the last row with this value, counting from 0."""
+        return self.below + self.copies - 1
+
 
 def with_chunks(rows: DataFrame, order: str) -> DataFrame:
     """Add ``chunk``, which never decreases along the numeric column ``order``.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.prefix import with_chunks, with_sum_before
@@ -54,7 +54,7 @@ def with_median_and_mad(
     Both are exact and skip nulls. Ordinary groups take one shuffle for all of ``values``.
     """
 
-    def distance(name: str):
+    def distance(name: str) -> Column:
         return F.abs(F.col(name) - F.col(f"{name}_median"))
 
     def in_one_task(part: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ plain sum of MW. And NaN is a value: it spreads through sums and is greater than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import percent, rounded
@@ -55,8 +55,8 @@ def day_totals(silver: DataFrame) -> DataFrame:
 def daily_mix(totals: DataFrame) -> DataFrame:
     """Energy per source for each grid and day of :func:`day_totals`."""
 
-    def total(measure: str):
-        return F.coalesce(measure, F.lit(0.0)) if measure in ZERO_WHEN_ABSENT else measure
+    def total(measure: str) -> Column:
+        return F.coalesce(measure, F.lit(0.0)) if measure in ZERO_WHEN_ABSENT else F.col(measure)
 
     published = [rounded(total(measure)).alias(name) for name, measure in DAILY_TOTALS.items()]
     return totals.select(GRID, "day", *published, "record_count")
@@ -71,7 +71,7 @@ def monthly_summary(totals: DataFrame, *, net_outages: bool = False) -> DataFram
     demand, shedding = F.sum("demand_mw"), F.sum("load_shedding")
     outage = shedding if net_outages else F.max("peak_shedding")
 
-    def mean(total, count: str):
+    def mean(total: Column, count: str) -> Column:
         return rounded(F.try_divide(total, F.sum(count)))
 
     return totals.groupBy(GRID, month_of("day").alias("month")).agg(

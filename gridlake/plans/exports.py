@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -104,22 +103,24 @@ def assign_parts(bronze: DataFrame, parts: int) -> DataFrame:
     def part_at(position: int) -> int:
         return min(position // size + 1, parts)
 
-    def dealt(cut: Cut) -> DataFrame:
-        one_copy = snapshot(bronze.where(F.col("seq") == cut.value).limit(1))
-        part = F.expr(f"int(least(id DIV {size} + 1, {parts})) AS part")
-        positions = bronze.sparkSession.range(cut.below, cut.below + cut.copies)
-        row = one_copy.select(F.struct("*")).scalar().alias("row")
-        return positions.select(row, part).select("row.*", "part")
-
-    straddling = [cut for cut in cuts if part_at(cut.below) < part_at(cut.below + cut.copies - 1)]
-    branches = " ".join(
-        f"WHEN seq >= {cut.value} THEN {part_at(cut.below + cut.copies - 1)}" for cut in cuts[::-1]
+    straddling = [cut for cut in cuts if part_at(cut.below) < part_at(cut.last)]
+    branches = (f"WHEN seq >= {cut.value} THEN {part_at(cut.last)}" for cut in reversed(cuts))
+    placed = bronze.where(~F.col("seq").isin([cut.value for cut in straddling])).withColumn(
+        "part", F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
     )
-    whole = bronze.where(~F.col("seq").isin([cut.value for cut in straddling]))
-    placed = whole.withColumn("part", F.expr(f"CASE {branches} ELSE 1 END"))
-    placed = reduce(DataFrame.unionByName, map(dealt, straddling), placed)
+    for cut in straddling:
+        part = F.expr(f"int(least(position DIV {size} + 1, {parts}))")
+        placed = placed.unionByName(_copies(bronze, cut).withColumn("part", part).drop("position"))
     return placed.withColumn("part_name", _part_name(F.col("part"))).drop("part")
 
 
+def _copies(bronze: DataFrame, cut: Cut) -> DataFrame:
+    """The copies of the row at a cut, remade from one of them so that each has a ``position``."""
+    one_copy = snapshot(bronze.where(F.col("seq") == cut.value).limit(1))
+    row = one_copy.select(F.struct("*")).scalar().alias("row")
+    positions = bronze.sparkSession.range(cut.below, cut.last + 1).toDF("position")
+    return positions.select(row, "position").select("row.*", "position")
+
+
 def _part_name(part: Column) -> Column:
     return F.concat(F.when(part < 10, "part_0").otherwise("part_"), part.cast("string"))

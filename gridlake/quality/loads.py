@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import rounded
@@ -77,7 +77,7 @@ def batch_accounts(bronze: DataFrame) -> DataFrame:
 def conflicting_readings(bronze: DataFrame) -> DataFrame:
     """Readings that were delivered in more than one version, and the measures that differ."""
 
-    def if_differing(name: str):
+    def if_differing(name: str) -> Column:
         differs = f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))"
         return F.expr(f"IF({differs}, '{name}', NULL)")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import percent
@@ -24,12 +24,13 @@ LABEL_SPELLINGS = {EVENING_PEAK: ("eveningpeak", "ep"), DAY_PEAK: ("daypeak", "d
 
 # With this many counters, the sketch's counts are off by less than 0.1% of all remarks.
 TRACKED_REMARKS = 4000
+MERGE_GROUPS = 256
 
 
 def missing_values(bronze: DataFrame) -> DataFrame:
     """Per grid and reading column, how often each spelling of "no value" occurs."""
 
-    def counts(name: str):
+    def counts(name: str) -> Column:
         fields = (f"count_if({name} {test}) AS {kind}" for kind, test in MISSING_SPELLINGS.items())
         return F.expr(f"struct({', '.join(fields)}) AS {name}")
 
@@ -65,15 +66,21 @@ def labelled_remarks(bronze: DataFrame) -> DataFrame:
 def common_remarks(bronze: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The uncontrolled remarks that make up about ``min_share`` or more of all such remarks.
 
-    Each task sends one fixed-size sketch, however many distinct texts it saw.
+    Each task sends one fixed-size sketch, however many distinct texts it saw. The sketches are
+    merged in groups first, so that no task has to merge them all.
     """
     candidates = int(1 / min_share) + 1
+    sketch = F.expr(f"approx_top_k_accumulate({REMARKS}, {TRACKED_REMARKS}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_REMARKS}) AS sketch")
     return (
         bronze.where(~is_missing(REMARKS) & ~F.col(REMARKS).isin(*LABEL_SPELLINGS))
-        .selectExpr(
-            f"approx_top_k({REMARKS}, {candidates}, {TRACKED_REMARKS}) AS top", "count(*) AS total"
-        )
-        .select(F.inline("top"), "total")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(sketch, F.count("*").alias("total"))
+        # With a key, even a constant one, no remarks give no row instead of an untyped sketch.
+        .groupBy(F.lit("all"))
+        .agg(merged, F.sum("total").alias("total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total")
         .where(F.col("count") >= F.col("total") * min_share)
         .select(F.col("item").alias(REMARKS), F.col("count").alias("estimated_count"))
     )
