@@ -22,7 +22,8 @@ _DATE_OR_PART = r"\d{4}(?:-\d\d?){0,2}"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _WALL_CLOCK = rf"\A *+(?!0000)({_DATE_AND_CLOCK}(?={_OFFSET}? *+\z)|{_DATE_OR_PART}(?= *+\z))"
 
-# Plain digits are tried first because nearly every value is written that way.
+# Plain times and plain digits are tried first, because nearly every value is written that way.
+_PLAIN_TIME = r"\A[12]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 _MEASURE = "|".join(
     [r"\d++\.?+\d*+", *MISSING_TEXTS, rf" *+(?:{DECIMAL_PATTERN}|NaN|-?Infinity) *+"]
 )
@@ -46,7 +47,9 @@ def null_if_missing(name: str, tokens: Sequence[str] = MISSING_TEXTS) -> Column:
 
 def parse_time(name: str) -> Column:
     """The wall-clock time that the text spells, or null. A UTC offset is ignored."""
-    return F.regexp_extract(name, _WALL_CLOCK, 1).try_cast("timestamp_ntz")
+    text = F.col(name)
+    bare = F.when(text.rlike(_PLAIN_TIME), text).otherwise(F.regexp_extract(text, _WALL_CLOCK, 1))
+    return bare.try_cast("timestamp_ntz")
 
 
 def has_padded_date(name: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.operators.cleaning import fault, measures_in
+from gridlake.operators.cleaning import measures_in
 from gridlake.schema import TIME
 
 # What spreadsheets and operators write for "no value", beyond the tokens that silver knows.
@@ -19,14 +19,13 @@ _DAY_FIRST_DATE = r"\A(1[3-9]|2\d|3[01])/(\d\d?)/(\d{4})"
 
 
 def repair_rows(unusable: DataFrame) -> DataFrame:
-    """The rows that mending makes usable, still as text, with their ``repaired_columns``."""
+    """The rows as mended text, with their ``repaired_columns``. Some may still be unusable."""
     mended = {
         TIME: F.regexp_replace(TIME, _DAY_FIRST_DATE, "$3-$2-$1"),
         **{name: _mended_number(name) for name in measures_in(unusable)},
     }
     changed = (F.when(~text.eqNullSafe(F.col(name)), name) for name, text in mended.items())
-    rows = unusable.withColumns({**mended, "repaired_columns": F.concat_ws(",", *changed)})
-    return rows.where(fault(rows).isNull())
+    return unusable.withColumns({**mended, "repaired_columns": F.concat_ws(",", *changed)})
 
 
 def _mended_number(name: str) -> Column:
