@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import calendar
+import heapq
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 LOAD = "load_id"
 MONTH_PARTITION = "yyyymm"
 DAY_INDEX = "calendar_day"
+MAX_GAPS = 12
 
 
 def new_load_id() -> str:
@@ -111,11 +114,19 @@ class Days:
         )
 
     def include(self, day: str) -> Column:
-        """Whether a date column, or a SQL expression for one, is among the days."""
-        tests = (
-            f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'" for first, last in self.stretches
-        )
-        return F.expr(" OR ".join(tests) or "false")
+        """Whether a date column, or a SQL expression for one, is among the days.
+
+        Only the longest gaps between stretches are left out, and days in the others count as
+        included. A condition with many more ranges makes a scan too large for the JVM to compile.
+        """
+        if not self.stretches:
+            return F.lit(False)
+        start, *inner, end = chain.from_iterable(self.stretches)
+        gaps = [(last, first) for last, first in batched(inner, 2) if (first - last).days > 1]
+        longest = heapq.nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+        ranges = batched([start, *chain.from_iterable(sorted(longest)), end], 2)
+        tests = (f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'" for first, last in ranges)
+        return F.expr(" OR ".join(tests))
 
 
 def _month_end(day: date) -> date:

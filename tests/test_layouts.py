@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlake.sources.layouts import Days
+from gridlake.sources.layouts import MAX_GAPS, Days
 from tests.comparing import rows_of
 
 
@@ -38,3 +39,13 @@ def test_days_around_rows_can_be_widened_to_months(spark):
     february = listed((date(2024, 2, 1), date(2024, 2, 29)))
     assert included(days.with_whole_months(but=[202312])) == [dates[1], *february]
     assert included(Days(())) == []
+
+
+def test_many_stretches_lose_no_day_and_keep_their_longest_gaps(spark):
+    dates = [date(year, month, 15) for year in (2020, 2021, 2024) for month in range(1, 13)]
+    days = Days(tuple((day, day) for day in dates))
+    calendar = spark.range(2000).selectExpr("date_add('2020-01-01', int(id)) AS day")
+    included = [day for (day,) in rows_of(calendar.where(days.include("day")))]
+    assert set(dates) <= set(included)
+    assert {day.year for day in included} == {2020, 2021, 2024}
+    assert sum((later - day).days > 1 for day, later in pairwise(included)) == MAX_GAPS

@@ -103,6 +103,15 @@ def test_a_month_is_summed_whole_only_the_first_time_that_it_changes(spark, lake
     assert_same_rows(gold_drift(lake), [(1, date(2024, 1, 1), 1, 0, 0)])
 
 
+def test_late_readings_in_many_months_refresh_alike(spark, lake, bronze):
+    months = [f"{year}-{month}" for year in (2023, 2024) for month in range(1, 13)]
+    for day in (5, 20):
+        rows = [raw(day * 100 + n, f"{month}-{day}", gas="2") for n, month in enumerate(months)]
+        merge_bronze(lake, frame(spark, "raw_readings", rows))
+        refresh_gold(lake)
+    assert_gold_is_current(lake)
+
+
 def test_a_month_lost_in_the_middle_of_a_rewrite_is_restored(lake, bronze, stop_once):
     stop_once(lake.readings, "replace_partitions")
     with pytest.raises(RuntimeError, match="on purpose"):
