@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ UNSPACED_RUN = r"[^\x20\x09-\x0D]+"
 LETTERS_OR_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
 
+def unused_name(purpose: str) -> str:
+    """A name for a working column that can't clash with a caller's columns."""
+    return f"{purpose}_{uuid.uuid4().int}"
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """The text, empty for null, with U+FFFD for bytes that are not UTF-8."""
     column = F.col(text) if isinstance(text, str) else text

@@ -11,13 +11,12 @@ id, null included, share one draw.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.columns import word_count
+from gridlake.llm.columns import unused_name, word_count
 from gridlake.llm.ordering import with_total_before
 from gridlake.runtime import snapshot
 
@@ -80,7 +79,7 @@ def plan_copies(docs: DataFrame, rates: DataFrame, size: Column, *, seed: int =
 
 def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`plan_copies` says."""
-    source, rate, copy = (f"{name}_{uuid.uuid4().hex}" for name in ("source", "rate", "copy"))
+    source, rate, copy = map(unused_name, ("source", "rate", "copy"))
     lookup = _sized_hint(rates).select(F.col("source").alias(source), F.col("rate").alias(rate))
     joined = docs.join(lookup, F.col("source").eqNullSafe(F.col(source)))
     repeats = F.array_repeat(F.lit(True), _copies(F.col(rate), seed).cast("int"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlake.llm import mixing, pii, toxicity
 from gridlake.llm.columns import word_count
+from gridlake.llm.decontamination import find_leaks
+from gridlake.llm.near_duplicates import Similarity, find_near_duplicates
 from gridlake.llm.token_counts import count_tokens
 from gridlake.llm.token_store import write_tokens
 from gridlake.llm.vocabularies import Vocabulary
@@ -62,6 +64,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is kept."""
+    documents = read_dataset(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=4))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it contains."""
+    documents = read_dataset(spark, data_dir, "documents")
+    return find_leaks(documents, read_dataset(spark, data_dir, "benchmark"))
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token shards, and report what the files hold for each."""
     return stored_token_report(read_dataset(spark, data_dir, "documents"))
