@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a logistic regression on word counts, with counterfactual logit pairing (Garg et al., 2019):
-labelled sentences that name a group are paired with twins that name another, and the loss grows
-with any difference between the two logits.
+It is a logistic regression on counts of words and stems, with counterfactual logit pairing (Garg et
+al., 2019): labelled sentences that name a group are paired with twins that name another, and the
+loss grows with any difference between the two logits.
 
 A text without known words, such as a null or empty one, gets the score of the intercept. Labels
 that are null or have no document teach nothing, and of conflicting labels for one id the toxic one
@@ -50,6 +50,8 @@ UNTRAINED_LOGIT = -10.0
 # The chi-squared value that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
+# A word also counts as its beginnings of these lengths, so inflections learn from each other.
+STEM_LENGTHS = (4, 6)
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 SENTENCE = re.compile(r"[^.!?\n]+")
 EXAMPLE_SCHEMA = "target double, columns array<int>, values array<float>"
@@ -87,13 +89,13 @@ def train_toxicity(
     """Fit a model to the texts of ``docs`` that have ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit sees at most ``max_examples`` labelled ids, chosen by hash, and as many sentence pairs,
-    each as counts of the identity terms and of the ``max_terms`` most telling words. All pairs
+    each as counts of the identity terms and of the ``max_terms`` most telling ones. All pairs
     together weigh ``pairing_strength`` times as much as all labels; 0 gives a plain classifier.
     """
     with temporary_snapshots(docs.sparkSession):
         sample = snapshot(_labelled_sample(docs, labels, max_examples))
         identities = {term for group in identity_terms for term in group}
-        terms = sorted(identities.union(_telling_words(sample, max_terms)))
+        terms = sorted(identities.union(_telling_terms(sample, max_terms)))
         texts = sample.mapInArrow(lambda rows: _text_examples(rows, terms), EXAMPLE_SCHEMA)
         pairs = sample.mapInArrow(
             lambda rows: _pair_examples(rows, terms, identity_terms), EXAMPLE_SCHEMA
@@ -148,8 +150,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
-def _telling_words(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words whose presence goes with the toxic label most clearly, by a chi-squared test."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+    """The terms whose presence goes with the toxic label most clearly, by a chi-squared test."""
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic_texts in (0, texts):
         return []
@@ -158,28 +160,38 @@ def _telling_words(sample: DataFrame, max_terms: int) -> list[str]:
     excess = toxic_having - having * share
     variance = having * (1 - having / texts) * share * (1 - share)
     ranked = (
-        sample.mapInArrow(_word_presence, "word string, texts long, toxic_texts long")
-        .groupBy("word")
+        sample.mapInArrow(_term_presence, "term string, texts long, toxic_texts long")
+        .groupBy("term")
         .agg(F.try_divide(excess * F.abs(excess), variance).alias("evidence"))
-        .where(F.col("evidence") >= min(MIN_EVIDENCE, texts / 4))
-        .orderBy(F.desc("evidence"), "word")
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
     )
-    return [row.word for row in ranked.limit(max_terms).collect()]
+    return [row.term for row in ranked.limit(max_terms).collect()]
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return flat_words(pc.split_pattern_regex(pc.utf8_lower(texts), NOT_A_WORD))
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and stems, and for each use of one its place among them and its row."""
+    words, rows = flat_words(pc.split_pattern_regex(pc.utf8_lower(texts), NOT_A_WORD))
+    coded = words.cast(pa.string()).dictionary_encode()
+    forms = [distinct := coded.dictionary]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), "", "-")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(distinct), length), stems, None))
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    codes_by_form = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
+    codes = codes_by_form[:, coded.indices.to_numpy()]
+    return terms.dictionary, codes[codes >= 0], np.broadcast_to(rows, codes.shape)[codes >= 0]
 
 
-def _word_presence(batches: Batches) -> Batches:
+def _term_presence(batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        words, rows = _words(batch["text"])
-        coded = words.dictionary_encode()
-        width = len(coded.dictionary)
-        rows, codes = np.divmod(np.unique(rows * width + coded.indices.to_numpy()), max(width, 1))
+        distinct, codes, rows = _terms(batch["text"])
+        width = len(distinct)
+        uses, _ = np.unique(rows * width + codes, return_counts=True)
+        rows, codes = np.divmod(uses, max(width, 1))
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
         counts = [np.bincount(having, minlength=width) for having in (codes, codes[toxic])]
-        yield pa.record_batch([coded.dictionary, *counts], ["word", "texts", "toxic_texts"])
+        yield pa.record_batch([distinct, *counts], ["term", "texts", "toxic_texts"])
 
 
 def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
@@ -187,9 +199,9 @@ def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
 
     Under that scale, words that turn up by chance sway short and long texts alike.
     """
-    words, rows = _words(texts)
+    distinct, codes, rows = _terms(texts)
     lengths = np.bincount(rows, minlength=len(texts))
-    columns = pc.index_in(words, pa.array(terms, words.type)).fill_null(-1).to_numpy()
+    columns = pc.index_in(distinct, pa.array(terms, pa.string())).fill_null(-1).to_numpy()[codes]
     width, known = len(terms) + 1, columns >= 0
     intercepts = np.arange(len(texts)) * width + len(terms)
     cells = np.concatenate([rows[known] * width + columns[known], intercepts])
