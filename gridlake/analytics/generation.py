@@ -109,12 +109,13 @@ def level_shifts(readings: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def load_following(readings: DataFrame, min_ramps: int = 24) -> DataFrame:
+def load_following(readings: DataFrame) -> DataFrame:
     """Per grid and source, how much of an hourly change in total generation that source carries.
 
     ``following_share`` is the least-squares slope of the source's change against the total's:
     near 0 for base load, and highest for the plants that operators ramp. Hourly peaks are used,
-    which unlike means don't depend on the order of summing.
+    which unlike means don't depend on the order of summing. ``ramp_count`` tells how much evidence
+    there is; the share is null where the total's change never varies.
     """
     measures = ("generation_mw", *SOURCES)
     peaks = readings.groupBy(GRID, hour_number().alias("hour")).agg(
@@ -133,7 +134,6 @@ def load_following(readings: DataFrame, min_ramps: int = 24) -> DataFrame:
                 "following_share"
             ),
         )
-        .where(F.col("ramp_count") >= min_ramps)
     )
 
 

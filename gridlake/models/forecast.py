@@ -27,7 +27,8 @@ LOOKBACK_DAYS = 1 + DAYS_PER_WEEK
 # Bounds on the absolute log ratio of yesterday to its week, and on the days of that week on record.
 DEPARTURE_BOUNDS = (0.2, 1.0)
 HISTORY_BOUNDS = (1, 2, 4)
-MIN_EXAMPLES = 10
+# Each median is shrunk towards no effect, as if this many more examples had shown none.
+PRIOR_EXAMPLES = 10
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,15 @@ class DemandModel:
         return cls(levels, {key: min(max(pull, 0.0), 1.0) for key, pull in pulls.items()})
 
     def predict(self, hours: DataFrame) -> DataFrame:
-        """Forecast each of :func:`demand_hours` that has a baseline, from earlier days alone."""
+        """Forecast each of :func:`demand_hours` from earlier days alone.
+
+        Without a baseline that is the week's median for the hour, and null if there is none.
+        """
         pulls = F.lit([self.pulls.get(key, 0.0) for key in range(max(self.pulls, default=0) + 1)])
         correction = F.coalesce(F.get(pulls, "situation") * F.col("departure"), F.lit(0.0))
-        predicted = F.greatest(F.col("start_mw") * F.exp(correction), F.lit(0.0))
-        return _examples(hours, self.weekday_levels).select(
-            GRID, "hour_start", "actual_mw", "baseline_mw", predicted.alias("predicted_mw")
+        predicted = F.coalesce(F.col("start_mw") * F.exp(correction), "usual_mw")
+        return _examples(hours, self.weekday_levels).withColumn(
+            "predicted_mw", F.when(predicted < 0, 0.0).otherwise(predicted)
         )
 
 
@@ -66,22 +70,37 @@ def demand_hours(readings: DataFrame) -> DataFrame:
 
 
 def backtest_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the hours before ``cutoff`` and forecast those from then on."""
+    """Learn from the hours before ``cutoff`` and forecast those from then on that have a baseline."""
     hours, start = snapshot(demand_hours(readings)), F.col("hour_start")
     model = DemandModel.fit(hours.where(start < wall_clock(cutoff)))
     recent = hours.where(start >= wall_clock(cutoff - timedelta(days=LOOKBACK_DAYS)))
-    return model.predict(recent).where(start >= wall_clock(cutoff))
+    judged = model.predict(recent).where((start >= wall_clock(cutoff)) & F.isnotnull("baseline_mw"))
+    return judged.select(GRID, "hour_start", "actual_mw", "baseline_mw", "predicted_mw")
 
 
 def forecast_next_day(readings: DataFrame) -> DataFrame:
-    """Learn from all readings, and carry each of a grid's last 24 hours one day ahead."""
+    """Learn from all readings, and forecast all 24 hours after each grid's last finite demand.
+
+    ``basis`` tells what a forecast starts from: the same hour of the ``day_before``, else that of
+    the ``week_before``, else the grid's ``last_level``.
+    """
     hours = snapshot(demand_hours(readings))
-    latest = hours.groupBy(GRID).agg(F.max("hour").alias("latest"))
+    latest = hours.groupBy(GRID).agg(
+        F.max("hour").alias("latest"), F.max_by("actual_mw", "hour").alias("last_mw")
+    )
     recent = hours.join(latest, GRID).where(f"hour > latest - {LOOKBACK_DAYS * HOURS_PER_DAY}")
-    coming = recent.selectExpr(GRID, f"hour + {HOURS_PER_DAY} AS hour", "latest")
-    unknown = _with_calendar(coming.where("hour > latest"))
-    extended = recent.unionByName(unknown, allowMissingColumns=True)
-    return DemandModel.fit(hours).predict(extended).where("actual_mw IS NULL").drop("actual_mw")
+    next_hours = F.explode(F.expr(f"sequence(latest + 1, latest + {HOURS_PER_DAY})"))
+    coming = _with_calendar(latest.withColumn("hour", next_hours))
+    forecasts = DemandModel.fit(hours).predict(recent.unionByName(coming, allowMissingColumns=True))
+    basis = (
+        F.when(F.isnotnull("baseline_mw"), "day_before")
+        .when(F.isnotnull("predicted_mw"), "week_before")
+        .otherwise("last_level")
+    )
+    predicted = F.coalesce("predicted_mw", F.greatest("last_mw", F.lit(0.0)))
+    return forecasts.where("hour > latest").select(
+        GRID, "hour_start", "baseline_mw", predicted.alias("predicted_mw"), basis.alias("basis")
+    )
 
 
 def _with_calendar(hours: DataFrame) -> DataFrame:
@@ -101,7 +120,7 @@ def _with_baseline(hours: DataFrame) -> DataFrame:
 
 
 def _examples(hours: DataFrame, weekday_levels: tuple[float, ...]) -> DataFrame:
-    """Each hour that has a baseline: where its forecast starts, and how far its week departs."""
+    """For each hour: where its forecast starts, and how far its week departs."""
     levels, weekday = F.lit(list(weekday_levels)), F.col("weekday")
     today, yesterday = F.get(levels, weekday), F.get(levels, F.pmod(weekday - 1, DAYS_PER_WEEK))
 
@@ -116,13 +135,13 @@ def _examples(hours: DataFrame, weekday_levels: tuple[float, ...]) -> DataFrame:
     return (
         _with_baseline(hours)
         .withColumn("week", F.sort_array(F.collect_list(levelled).over(week_before)))
-        .where("baseline_mw IS NOT NULL")
+        .withColumn("usual_mw", median * today)
         .withColumn("start_mw", F.col("baseline_mw") / yesterday * today)
-        .withColumn("departure", F.log(median * today) - F.log("start_mw"))
+        .withColumn("departure", F.log("usual_mw") - F.log("start_mw"))
         .withColumn("situation", history_band * (len(DEPARTURE_BOUNDS) + 1) + departure_band)
     )
 
 
 def _medians(examples: DataFrame, key: Column, value: Column) -> dict[int, float]:
     groups = examples.groupBy(key).agg(F.percentile_approx(value, 0.5, 1000), F.count(value))
-    return {key: median for key, median, count in groups.collect() if count >= MIN_EXAMPLES}
+    return {key: median * n / (n + PRIOR_EXAMPLES) for key, median, n in groups.collect() if n}

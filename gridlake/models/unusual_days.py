@@ -2,6 +2,9 @@
 
 High demand is normal, and so is a low share of peaking fuel, but not both on one day. Such days
 pass every check on a single measure; their Mahalanobis distance gives them away.
+
+Shedding is 0 on most days, so as a plain measure any shedding would look extreme. It enters as two
+features instead: whether a day shed at all, and how deeply compared with other such days.
 """
 
 from __future__ import annotations
@@ -14,15 +17,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.numeric import finite, finite_or_zero
 from gridlake.functions.wallclock import day_of
 from gridlake.runtime import ship_with_tasks
-from gridlake.schema import (
-    FOSSIL_SOURCES,
-    GRID,
-    IMPORT_LINKS,
-    RENEWABLE_SOURCES,
-    SOURCES,
-    TIME,
-    TOTALS,
-)
+from gridlake.schema import FOSSIL_SOURCES, GRID, IMPORT_LINKS, RENEWABLE_SOURCES, SOURCES, TIME
 
 ship_with_tasks(__name__)
 
@@ -31,94 +26,107 @@ SHARES = {
     "renewable_share": RENEWABLE_SOURCES,
     "import_share": IMPORT_LINKS,
 }
-FEATURES = (*TOTALS, *SHARES)
+FEATURES = ("has_shedding", "shedding_depth", "generation_mw", "demand_mw", *SHARES)
+HAS_SHEDDING = 0
 
-MIN_HOURS = 18
-MIN_DAYS = 3
+THIN_BELOW_HOURS = 18
 EXTREME_Z = 3.0
+WINSORIZED_SHARE = 0.025
 MIN_SHRINKAGE = 0.02
 # The standard normal quantile that 99% of normal days stay under.
 UNUSUAL_Z = 2.326
 
-_SCORED = (
-    f"{GRID} long, day date, score double, dimensions int, max_abs_z double, leading_feature string"
-)
+_SCORED = f"""
+    {GRID} long, day date, score double, is_unusual boolean, is_extreme boolean, is_thin boolean,
+    max_abs_z double, leading_feature string
+"""
 
 
 def daily_features(readings: DataFrame) -> DataFrame:
-    """Mean totals and source shares of each day that covers enough hours to be comparable."""
+    """The ``hours`` that each day covers, and its features. One that is unknown is null."""
 
     def energy(sources: tuple[str, ...]) -> Column:
         return F.sum(sum(map(finite_or_zero, sources)))
 
-    total = energy(SOURCES)
-    return (
-        readings.groupBy(GRID, day_of().alias("day"))
-        .agg(
-            F.expr(f"bit_count(bit_or(shiftleft(1, hour({TIME})))) AS hours"),
-            *(F.avg(finite(name)).alias(name) for name in TOTALS),
-            *(F.try_divide(energy(part), total).alias(name) for name, part in SHARES.items()),
-        )
-        .where(F.col("hours") >= MIN_HOURS)
-        .drop("hours")
-        .dropna()
+    total, shedding = energy(SOURCES), finite("load_shedding")
+    shed = F.avg(F.when(shedding < 0, 0.0).otherwise(shedding))
+    return readings.groupBy(GRID, day_of().alias("day")).agg(
+        F.expr(f"bit_count(bit_or(shiftleft(1, hour({TIME})))) AS hours"),
+        F.signum(shed).alias("has_shedding"),
+        F.log(shed).alias("shedding_depth"),
+        *(F.avg(finite(name)).alias(name) for name in ("generation_mw", "demand_mw")),
+        *(F.try_divide(energy(part), total).alias(name) for name, part in SHARES.items()),
     )
 
 
 def rank_unusual_days(readings: DataFrame) -> DataFrame:
-    """Rank each grid's days on which no feature is extreme, the most unusual combination first.
+    """Score every day of every grid, and rank each grid's most unusual combinations first.
 
-    ``score`` is the distance from the grid's normal day, and ``leading_feature`` adds most to it.
-    ``is_unusual`` marks scores that fewer than 1% of normal days would reach.
+    ``score`` is the distance from the grid's normal day in the features that the day has, and
+    ``leading_feature`` adds most to it. A day that ``is_extreme`` in a single feature, or ``is_thin``
+    in hours, is no such find and ranks after all others. ``is_unusual`` marks a distance that fewer
+    than 1% of normal days would reach.
     """
     scored = daily_features(readings).groupBy(GRID).applyInPandas(_score_grid, _SCORED)
-    # The Wilson-Hilferty approximation of the chi-squared quantile.
-    spread = F.try_divide(F.lit(2), F.col("dimensions") * 9)
-    limit = F.col("dimensions") * (1 - spread + UNUSUAL_Z * F.sqrt(spread)) ** 3
-    highest_first = Window.partitionBy(GRID).orderBy(F.desc("score"), "day")
-    return scored.select(
-        GRID,
-        "day",
-        F.row_number().over(highest_first).alias("day_rank"),
-        "score",
-        (F.col("score") ** 2 > limit).alias("is_unusual"),
-        "max_abs_z",
-        "leading_feature",
+    finds_first = Window.partitionBy(GRID).orderBy(
+        F.col("is_extreme") | F.col("is_thin"), F.desc("is_unusual"), F.desc("score"), "day"
     )
+    rank = F.row_number().over(finds_first).alias("day_rank")
+    return scored.select(GRID, "day", rank, *scored.columns[2:])
 
 
 def _score_grid(days: pd.DataFrame) -> pd.DataFrame:
-    """Learn from one row per day, leaving out extreme days so that they can't widen the pattern."""
+    """Learn from one row per day. Extreme and thin days get a score but don't shape the pattern."""
     days = days.sort_values("day")
-    values, kept = days[list(FEATURES)].to_numpy(), np.arange(len(days))
-    while True:
-        if len(kept) < MIN_DAYS:
-            return pd.DataFrame()
-        z, varying = _standardized(values[kept])
-        ordinary = (np.abs(z) <= EXTREME_Z).all(axis=1)
-        if ordinary.all():
-            break
-        kept = kept[ordinary]
-    count, dimensions = z.shape
-    if not dimensions:
-        return pd.DataFrame()
-    shrinkage = max(MIN_SHRINKAGE, dimensions / (4 * count + dimensions))
-    correlation = (1 - shrinkage) * (z.T @ z) / (count - 1) + shrinkage * np.eye(dimensions)
-    contributions = z * np.linalg.solve(correlation, z.T).T
-    return pd.DataFrame(
-        {
-            GRID: days[GRID].iloc[0],
-            "day": days["day"].to_numpy()[kept],
-            "score": np.sqrt(contributions.sum(axis=1)),
-            "dimensions": dimensions,
-            "max_abs_z": np.abs(z).max(axis=1),
-            "leading_feature": varying[contributions.argmax(axis=1)],
-        }
+    z = np.column_stack([_standardized(days[name].to_numpy(float)) for name in FEATURES])
+    is_known, z = ~np.isnan(z), np.nan_to_num(z)
+    max_abs_z = np.abs(np.delete(z, HAS_SHEDDING, axis=1)).max(axis=1)
+    is_extreme, is_thin = max_abs_z > EXTREME_Z, days["hours"].to_numpy() < THIN_BELOW_HOURS
+    is_ordinary = ~is_extreme & ~is_thin
+    pattern = _correlation(z[is_ordinary])
+
+    contributions = np.zeros_like(z)
+    for known in np.unique(is_known, axis=0):
+        cells = np.ix_((is_known == known).all(axis=1), known)
+        contributions[cells] = z[cells] * np.linalg.solve(pattern[np.ix_(known, known)], z[cells].T).T
+    squared = np.maximum(contributions.sum(axis=1), 0)
+    # That a day sheds at all may be rare, but is no break of the pattern.
+    given_shedding = squared - z[:, HAS_SHEDDING] ** 2
+    limit = _chi_squared_limit(np.delete(is_known, HAS_SHEDDING, axis=1).sum(axis=1))
+    return days[[GRID, "day"]].assign(
+        score=np.sqrt(squared),
+        is_unusual=is_ordinary & (given_shedding > limit),
+        is_extreme=is_extreme,
+        is_thin=is_thin,
+        max_abs_z=max_abs_z,
+        leading_feature=np.where(squared > 0, np.array(FEATURES)[contributions.argmax(axis=1)], None),
     )
 
 
-def _standardized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The z-scores and the names of the features that vary."""
-    spread = values.std(axis=0, ddof=1)
-    varies = spread > 1e-9 * np.abs(values).max(axis=0)
-    return (values - values.mean(axis=0))[:, varies] / spread[varies], np.array(FEATURES)[varies]
+def _standardized(values: np.ndarray) -> np.ndarray:
+    """Z-scores by the winsorized mean and spread, NaN where a value is unknown or never varies."""
+    values = np.where(np.isfinite(values), values, np.nan)
+    if len(known := values[~np.isnan(values)]) > 1:
+        bounds = np.quantile(known, [WINSORIZED_SHARE, 1 - WINSORIZED_SHARE], method="nearest")
+        for sample in (np.clip(known, *bounds), known):
+            if (spread := sample.std(ddof=1)) > 1e-9 * np.abs(sample).max():
+                return (values - sample.mean()) / spread
+    return np.full(len(values), np.nan)
+
+
+def _correlation(z: np.ndarray) -> np.ndarray:
+    """How the features go together, shrunk towards independence the fewer days there are."""
+    products = z.T @ z
+    scale = np.sqrt(np.maximum(np.diag(products), 1e-12))
+    dimensions = max(np.count_nonzero(np.diag(products)), 1)
+    shrinkage = max(MIN_SHRINKAGE, dimensions / (4 * len(z) + dimensions))
+    correlation = (1 - shrinkage) * products / np.outer(scale, scale)
+    np.fill_diagonal(correlation, 1)
+    return correlation
+
+
+def _chi_squared_limit(dimensions: np.ndarray) -> np.ndarray:
+    """The Wilson-Hilferty approximation of the quantile at ``UNUSUAL_Z``."""
+    dimensions = np.maximum(dimensions, 1)
+    spread = 2 / (9 * dimensions)
+    return dimensions * (1 - spread + UNUSUAL_Z * np.sqrt(spread)) ** 3

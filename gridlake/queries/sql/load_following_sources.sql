@@ -16,4 +16,3 @@ JOIN ramps t USING (grid_id, hour)
 WHERE t.measure = 'generation_mw'
   AND s.measure NOT IN ('generation_mw', 'demand_mw', 'load_shedding')
 GROUP BY 1, 2
-HAVING ramp_count >= 24

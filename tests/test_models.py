@@ -147,24 +147,38 @@ def test_forecast_beats_the_day_before_on_held_out_hours(usual):
     assert errors.first()[0] < 0.8
 
 
-def test_the_next_day_continues_the_last_24_hours_of_each_grid(history):
+def test_the_next_day_has_all_24_hours_of_each_grid(history):
     demand, day = hourly_demand(history), timedelta(days=1)
-    latest = dict(sorted(demand))
     coming = [
-        (grid_id, hour + day, value)
-        for (grid_id, hour), value in demand.items()
-        if hour + day > latest[grid_id]
+        (grid_id, hour := latest + timedelta(hours=ahead), demand.get((grid_id, hour - day)))
+        for grid_id, latest in dict(sorted(demand)).items()
+        for ahead in range(1, 25)
     ]
     forecasts = rows_of(forecast_next_day(history))
-    assert_same_rows([row[:-1] for row in forecasts], coming)
-    assert all(0 <= row[-1] < math.inf for row in forecasts)
+    assert_same_rows([row[:3] for row in forecasts], coming)
+    assert all(0 <= predicted < math.inf for *_, predicted, _ in forecasts)
+
+
+def test_hours_without_a_day_before_fall_back_on_the_week_and_then_the_last_level(spark):
+    known = {"2024-01-01 10:00": 70.0, "2024-01-03 10:00": 90.0, "2024-01-06 08:00": 50.0}
+    rows = [reading(time, demand_mw=value) for time, value in known.items()]
+    ahead = forecast_next_day(frame(spark, "reading_history", rows)).orderBy("hour_start")
+    forecasts = rows_of(ahead.select("predicted_mw", "basis"))
+    assert forecasts[:2] == [(50, "last_level"), (80, "week_before")]
+    assert forecasts[-1] == (50, "day_before")
+
+
+def test_a_few_examples_still_teach_something(spark):
+    rows = [reading(f"2024-01-0{day}", demand_mw=100.0 + 100 * (day == 2)) for day in range(1, 9)]
+    ahead = forecast_next_day(frame(spark, "reading_history", rows))
+    assert 100 < ahead.where("basis = 'day_before'").first().predicted_mw < 200
 
 
 def test_the_next_day_gets_the_forecast_that_the_backtest_judges(usual):
     ahead = forecast_next_day(usual.where(f"datetime < TIMESTAMP_NTZ '{CUTOFF}'"))
     judged, key = backtest_forecast(usual, CUTOFF).drop("actual_mw"), ["grid_id", "hour_start"]
     assert (expected := rows_of(judged.join(ahead, key, "left_semi")))
-    assert_same_rows(ahead.join(judged, key, "left_semi"), expected)
+    assert_same_rows(ahead.join(judged, key, "left_semi").drop("basis"), expected)
 
 
 def test_every_example_gets_a_risk(history):
@@ -221,13 +235,33 @@ def test_a_day_that_breaks_the_joint_pattern_ranks_first(spark):
     ranked = rank_unusual_days(frame(spark, "reading_history", rows)).orderBy("day_rank").collect()
     planted, extreme = ((CUTOFF + timedelta(days=day)).date() for day in (40, 60))
     assert [row.day for row in ranked if row.is_unusual] == [ranked[0].day] == [planted]
-    assert extreme not in {row.day for row in ranked}
+    assert [row.day for row in ranked if row.is_extreme] == [ranked[-1].day] == [extreme]
+
+
+@pytest.mark.parametrize("shedding_above", [0.7, 0.93])
+def test_ordinary_shedding_at_low_demand_ranks_first_where_shedding_is_rare(spark, shedding_above):
+    rng, rows = random.Random(7), []
+    for day in range(150):
+        load = -0.8 if day == 90 else rng.uniform(-1, 1)
+        shed = 40.0 if day == 90 else rng.uniform(20, 60) * (load > shedding_above)
+        values = {"demand_mw": 1000 + 100 * load, "load_shedding": shed}
+        values |= {"generation_mw": 990 + 100 * load + rng.gauss(0, 5)}
+        values |= {"gas": rng.gauss(700, 9), "coal": rng.gauss(200, 9), "hydro": rng.gauss(90, 9)}
+        rows += [reading(CUTOFF + timedelta(days=day, hours=hour), **values) for hour in range(24)]
+    ranked = rank_unusual_days(frame(spark, "reading_history", rows)).orderBy("day_rank").collect()
+    assert len(ranked) == 150
+    assert (ranked[0].day, ranked[0].leading_feature) == (date(2024, 3, 31), "has_shedding")
 
 
-def test_ranked_days_have_finite_scores_and_no_extreme_measure(history):
-    ranked = rank_unusual_days(history).collect()
-    assert all(math.isfinite(row.score) and row.max_abs_z <= EXTREME_Z for row in ranked)
+def test_every_day_is_ranked_and_extreme_or_thin_ones_come_last(history):
+    days = {(grid, time.date()) for grid, time in rows_of(history.select("grid_id", "datetime"))}
+    ranked = rank_unusual_days(history).orderBy("grid_id", "day_rank").collect()
+    assert_same_rows([row[:2] for row in ranked], days)
+    assert all(math.isfinite(row.score) for row in ranked)
+    assert all(row.is_extreme == (row.max_abs_z > EXTREME_Z) for row in ranked)
     assert len({(row.grid_id, row.day_rank) for row in ranked}) == len(ranked)
+    set_aside = [(row.grid_id, row.is_extreme or row.is_thin) for row in ranked]
+    assert set_aside == sorted(set_aside)
 
 
 def test_percentiles_keep_their_rank_error(history):
