@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.operators.prefix import number_in_order
-from gridlake.plans import bronze, exports, gold, medallion, silver
+from gridlake.plans import bronze, exports, gold, medallion, silver, upkeep
 from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.reports import REPORT_NAMES, run_report
 from gridlake.runtime import (
@@ -149,6 +149,15 @@ def rebuild(job: Job) -> DataFrame:
     return job.lake.row_counts()
 
 
+def replace(job: Job) -> DataFrame:
+    """Replace all layers from CSV files under the strict rules, and count their rows."""
+    if job.database:
+        job.database.replace_with_files(job.lake, job.inbox, job.args.path)
+    else:
+        medallion.rebuild_from_files(job.lake, job.inbox, job.args.path)
+    return job.layers.row_counts()
+
+
 def watch(job: Job) -> StreamingQuery:
     """Load and archive the files that land in the inbox, keeping all layers current."""
     return follow_inbox(job.lake, job.inbox, job.args.every, refresh=job.refresh)
@@ -177,9 +186,18 @@ def repair(job: Job) -> None:
     gold.refresh_gold(job.lake)
 
 
-def compact(job: Job) -> None:
-    """Rewrite the months of silver in which merges have left many small files."""
-    job.lake.readings.compact()
+def compact(job: Job) -> DataFrame:
+    """Merge silver's small files, and the finished loads of bronze and the audit tables."""
+    target_bytes = job.args.file_mb * 1024**2
+    if job.lake.readings.exists():
+        upkeep.compact_silver(job.lake, target_bytes, job.args.months)
+    return upkeep.compact_loads(job.lake, target_bytes)
+
+
+def withdraw(job: Job) -> DataFrame:
+    """Take loads out of bronze, and undo what they did to silver and gold."""
+    batches = job.spark.createDataFrame([(n,) for n in job.args.batch_ids], "batch_id long")
+    return upkeep.withdraw_batches(job.lake, batches).groupBy("is_replaced").count()
 
 
 def counts(job: Job) -> DataFrame:
@@ -208,6 +226,9 @@ ARGUMENTS = {
     "path": {"nargs": "?", "help": "a CSV file or a folder of them (default: the inbox)"},
     "text": {"help": "a Spark SQL query"},
     "name": {"choices": REPORT_NAMES, "metavar": "name", "help": "one of: %(choices)s"},
+    "batch_ids": {"type": int, "nargs": "+", "help": "the loads; a file's is its file_id"},
+    "--file-mb": {"type": int, "default": 128, "help": "the size that files are to have"},
+    "--months": {"type": int, "nargs": "+", "metavar": "YYYYMM", "help": "of silver (default: all)"},
     "--parts": {"type": int, "default": 3},
     "--strict": {"action": "store_true", "help": "apply the strict rules"},
     "--database": {"action": "store_true", "help": "the layers are in a JDBC database"},
@@ -225,12 +246,14 @@ COMMANDS: dict[str, tuple[Callable[[Job], object], list[str]]] = {
     "gold": (build_gold, ["--strict"]),
     "append": (append, ["path", "--database"]),
     "rebuild": (rebuild, ["workbooks", "csv_folder"]),
+    "replace": (replace, ["path", "--database"]),
     "watch": (watch, ["--every", "--database"]),
     "sweep": (sweep, ["--database"]),
     "produce": (produce, ["--every", "--kafka", "--topic"]),
     "consume": (consume, ["--every", "--kafka", "--topic", "--database"]),
     "repair": (repair, []),
-    "compact": (compact, []),
+    "compact": (compact, ["--file-mb", "--months"]),
+    "withdraw": (withdraw, ["batch_ids"]),
     "counts": (counts, ["--database"]),
     "truncate": (truncate, ["--database"]),
     "sql": (sql, ["text", "--output"]),
@@ -285,5 +308,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             default_jvm_property(spark, "derby.system.home", root.removeprefix("file:"))
         try:
             run(spark, args)
-        except (AnalysisException, FileExistsError) as error:
+        except (AnalysisException, FileExistsError, FileNotFoundError) as error:
             raise SystemExit(f"gridlake: {str(error).strip().splitlines()[0]}") from error

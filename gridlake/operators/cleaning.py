@@ -46,5 +46,8 @@ def clean_readings(bronze: DataFrame, *, latest_wins: bool = False) -> DataFrame
     """One typed reading per grid and time: the first usable arrival, or the last one."""
     direction = F.desc if latest_wins else F.asc
     order = [direction(name) for name in arrival_columns(bronze)]
+    if "received_at" in bronze.columns:
+        # A replayed row differs from the original in nothing else.
+        order.append(F.asc("received_at"))
     # Spark's sort is fastest when its first key has few ties, so the time leads.
     return first_per_key(usable_readings(bronze), [TIME, GRID], order)

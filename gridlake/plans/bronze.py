@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.parsing import has_junk
 from gridlake.operators.dedup import first_per_key
-from gridlake.runtime import snapshot, temporary_snapshots
-from gridlake.schema import GRID, MEASURES, READING_COLUMNS, TIME
+from gridlake.runtime import broadcast_if_small, snapshot, temporary_snapshots
+from gridlake.schema import DELIVERY, EXTRA_FIELDS, GRID, MEASURES, READING_COLUMNS, TIME
 from gridlake.sources.csv_records import by_header, by_position, extra_fields
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.lakehouse import Lakehouse
@@ -28,6 +29,8 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 UNREADABLE = "unreadable"
 INVALID_ROWS = "invalid_rows"
 
+_RECORD_IDS = (DELIVERY, "file_id", "record_no", GRID)
+
 
 class CheckedFiles(NamedTuple):
     """Each file with its ``status`` and ``rows_appended``, and the rows of those that passed."""
@@ -36,34 +39,37 @@ class CheckedFiles(NamedTuple):
     rows: DataFrame
 
 
-def check_by_header(
-    files: DataFrame, records: DataFrame, *, reject_junk: bool = True
-) -> CheckedFiles:
-    """Bind the ``records`` of identified ``files`` by each file's own header.
+def identify_files(
+    lake: Lakehouse, inbox: Inbox, listed: DataFrame, *, is_new_delivery: bool = False
+) -> DataFrame:
+    """Give listed files their sender, their id, and the current ``delivery`` or the next one."""
+    delivery = F.lit(lake.ledger.last_delivery + is_new_delivery).cast("long")
+    return inbox.senders.identify(listed, lake.last_file_id()).withColumn(DELIVERY, delivery)
+
+
+def check_by_header(inbox: Inbox, files: DataFrame, *, reject_junk: bool = True) -> CheckedFiles:
+    """Bind the records of identified ``files`` by each file's own header.
 
     A file keeps its first record for each time text, and its unknown columns in ``extra_fields``.
     It fails whole if it has no time column or, with ``reject_junk``, a kept junk measure.
     """
-    bound = records.select(
-        "filepath",
-        "record_no",
-        *by_header(),
-        extra_fields().alias("extra_fields"),
-        F.expr("record_no = 0 AS is_header"),
-        F.array_contains("header", TIME).alias("has_time"),
-    )
-    kept = first_per_key(bound, ["filepath", "is_header", TIME], ["record_no"])
-    fault = F.when(~F.col("has_time"), NO_TIME_COLUMN)
+    fault = F.when(~F.array_contains("header", TIME), NO_TIME_COLUMN)
     if reject_junk:
-        fault = fault.when(~F.col("is_header") & has_junk(MEASURES), JUNK_MEASURE)
-    return _check(files, kept.withColumn("fault", fault).drop("is_header", "has_time"))
+        fault = fault.when((F.col("record_no") > 0) & has_junk(MEASURES), JUNK_MEASURE)
+
+    def without_repeats(records: DataFrame) -> DataFrame:
+        marked = records.withColumn("is_header", F.col("record_no") == 0)
+        kept = first_per_key(marked, ["file_id", "is_header", TIME], ["record_no"])
+        return kept.drop("is_header")
+
+    columns = [*by_header(), extra_fields().alias(EXTRA_FIELDS)]
+    return _check(inbox, files, columns, fault, without_repeats)
 
 
-def check_by_position(files: DataFrame, records: DataFrame) -> CheckedFiles:
+def check_by_position(inbox: Inbox, files: DataFrame) -> CheckedFiles:
     """Bind fields in table order and keep every record. One of another width fails its file."""
     ragged = (F.col("record_no") > 0) & (F.size("fields") != len(READING_COLUMNS))
-    fault = F.when(ragged, WRONG_FIELD_COUNT).alias("fault")
-    return _check(files, records.select("filepath", "record_no", *by_position(), fault))
+    return _check(inbox, files, by_position(), F.when(ragged, WRONG_FIELD_COUNT), lambda rows: rows)
 
 
 def append_rows(lake: Lakehouse, rows: DataFrame) -> None:
@@ -74,50 +80,69 @@ def append_rows(lake: Lakehouse, rows: DataFrame) -> None:
 def append_files(
     lake: Lakehouse, inbox: Inbox, path: str | None = None, *, reject_junk: bool = True
 ) -> DataFrame:
-    """Add the waiting files, or those at ``path``, to bronze. Returns each file's status."""
+    """Add the waiting files, or those at ``path``, as one delivery. Returns each file's status."""
     with temporary_snapshots(lake.spark):
-        checked = check_by_header(*inbox.read(path, lake.file_status), reject_junk=reject_junk)
-        return _store(lake, checked)
+        files = identify_files(lake, inbox, inbox.waiting(path), is_new_delivery=True)
+        return _store(lake, check_by_header(inbox, files, reject_junk=reject_junk))
 
 
 def replace_with_files(lake: Lakehouse, inbox: Inbox, path: str | None = None) -> DataFrame:
     """Recreate bronze from files of the fixed schema. Returns each file's status."""
     with temporary_snapshots(lake.spark):
-        checked = check_by_position(*inbox.read(path, lake.file_status))
+        files = identify_files(lake, inbox, inbox.waiting(path), is_new_delivery=True)
+        checked = check_by_position(inbox, files)
         lake.bronze.recreate()
         return _store(lake, checked)
 
 
+def record_files(lake: Lakehouse, status: DataFrame, load_id: str) -> DataFrame:
+    """Store and return the status of a load's files, whose ids later files will stay above."""
+    file_id, delivery = status.agg(F.max("file_id"), F.max(DELIVERY)).first()
+    lake.ledger.note_files(max(file_id or 0, lake.last_file_id()), delivery or 0)
+    lake.file_status.write_load(status, load_id)
+    return lake.file_status.read_load(load_id)
+
+
 def _store(lake: Lakehouse, checked: CheckedFiles) -> DataFrame:
     load_id = new_load_id()
     lake.raw_readings.write_load(checked.rows, load_id)
-    lake.file_status.write_load(checked.status, load_id)
-    return lake.file_status.read_load(load_id)
+    return record_files(lake, checked.status, load_id)
 
 
-def _check(files: DataFrame, records: DataFrame) -> CheckedFiles:
-    """Parse once, judge each file by the ``fault`` of its records, and attach ids to what passed.
+def _check(
+    inbox: Inbox,
+    files: DataFrame,
+    columns: list[Column],
+    fault: Column,
+    keep: Callable[[DataFrame], DataFrame],
+) -> CheckedFiles:
+    """Judge each file by the ``fault`` of the records to ``keep``, then read those that passed.
 
-    A file that exists has at least its header record, so one without a verdict is gone.
+    Judging carries only a few columns and stores one row per file, so records are written once, to
+    their table. A file that exists has at least its header record; one without a verdict is gone.
     """
-    judged = snapshot(records)
-    verdicts = judged.groupBy("filepath").agg(
-        F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records")
+    records = inbox.records(files.where("file_id IS NOT NULL"))
+    bound = records.select(*_RECORD_IDS, "header", "fields", *columns)
+    fault = F.when(F.isnull("header"), UNREADABLE).otherwise(fault)
+    verdicts = (
+        keep(bound.withColumn("fault", fault))
+        .groupBy("file_id")
+        .agg(F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records"))
     )
     status = (
-        F.when(F.isnull("records"), MISSING)
-        .when(F.isnull("file_id"), UNKNOWN_SENDER)
+        F.when(F.isnull("file_id"), UNKNOWN_SENDER)
+        .when(F.isnull("records"), MISSING)
         .otherwise(F.coalesce("fault", F.lit(LOADED)))
     )
     passed = F.col("status") == LOADED
     outcomes = snapshot(
-        files.join(verdicts, "filepath", "left")
+        files.join(verdicts, "file_id", "left")
         .withColumn("status", status)
         .withColumn("rows_appended", F.when(passed, F.col("records")).otherwise(0))
         .drop("fault", "records")
     )
-    ids = outcomes.where(passed).selectExpr(
-        "filepath", "file_id", GRID, "file_id AS batch_id", "localtimestamp() AS received_at"
-    )
-    rows = judged.where("record_no > 0").join(ids, "filepath").drop("filepath", "fault")
-    return CheckedFiles(outcomes, rows)
+    rejected = broadcast_if_small(outcomes.where(~passed).select("file_id"))
+    data = bound.where("record_no > 0").drop("header", "fields")
+    rows = keep(data.join(rejected, "file_id", "left_anti"))
+    stamps = {"batch_id": F.col("file_id"), "received_at": F.localtimestamp()}
+    return CheckedFiles(outcomes, rows.withColumns(stamps))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from enum import Enum
 from typing import NamedTuple
 
@@ -20,8 +21,16 @@ from gridlake.operators.cleaning import (
 )
 from gridlake.operators.repair import repair_rows
 from gridlake.operators.strict import rejected_batches, strict_readings
-from gridlake.runtime import concurrently, is_small, snapshot, temporary_snapshots
-from gridlake.schema import ARRIVAL_COLUMNS, GRID, READING_KEY, REQUIRED_COLUMNS, TIME
+from gridlake.operators.unknown_columns import silver_names, with_unknown_columns
+from gridlake.runtime import is_small, snapshot, temporary_snapshots
+from gridlake.schema import (
+    ARRIVAL_COLUMNS,
+    EXTRA_FIELDS,
+    GRID,
+    READING_KEY,
+    REQUIRED_COLUMNS,
+    TIME,
+)
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.layouts import LOAD, Days, new_load_id
 
@@ -45,35 +54,28 @@ class Winner(Enum):
     LATEST_ARRIVAL = "latest"
 
 
-def quarantine(lake: Lakehouse, bronze: DataFrame, load_id: str) -> LeftOut:
-    """Store the rows that silver can't use, with the reason, and count them."""
-    lake.quarantine.write_load(unusable_rows(bronze), load_id)
-    counts = (F.count_if(F.col("fault") == name) for name in (NO_TIME, JUNK_MEASURE))
-    left_out = LeftOut(*lake.quarantine.read_load(load_id).agg(*counts).first())
-    log.info("Load %s: %d rows lack a readable time, %d have a junk measure.", load_id, *left_out)
-    return left_out
+def silver_rows(
+    bronze: DataFrame, stored_columns: Collection[str] = (), *, latest_wins: bool = False
+) -> DataFrame:
+    """Clean readings with a text column for each unknown CSV column, named as silver has it."""
+    readings = clean_readings(bronze, latest_wins=latest_wins)
+    if EXTRA_FIELDS not in bronze.columns:
+        return readings
+    return with_unknown_columns(readings, silver_names(bronze, stored_columns))
 
 
 def rebuild_silver(lake: Lakehouse, bronze: DataFrame, *, fail_on_faults: bool = False) -> LeftOut:
     """Overwrite silver with one reading per grid and time of ``bronze``.
 
-    Each row is validated before it is written, and those that fail go to quarantine. With
-    ``fail_on_faults``, any such row raises instead, before silver is touched.
+    All rows are validated first, and those that fail become the new quarantine. Silver is touched
+    only once that is stored; with ``fail_on_faults``, only if it is empty.
     """
-
-    def set_faults_aside() -> LeftOut:
-        lake.quarantine.drop_partitions([REBUILD])
-        return quarantine(lake, bronze, REBUILD)
-
-    def write() -> None:
-        lake.readings.overwrite(clean_readings(bronze.drop(LOAD)))
-        lake.forget_merges()
-
-    if not fail_on_faults:
-        return concurrently(lake.spark, set_faults_aside, write)[0]
-    if any(left_out := set_faults_aside()):
+    bronze = bronze.drop(LOAD)
+    lake.quarantine.overwrite(unusable_rows(bronze).withColumn(LOAD, F.lit(REBUILD)))
+    if any(left_out := _count_faults(lake, REBUILD)) and fail_on_faults:
         raise ValueError(f"Bronze has unusable rows, {left_out}: see {lake.quarantine.name}")
-    write()
+    lake.readings.overwrite(silver_rows(bronze))
+    lake.forget_merges()
     return left_out
 
 
@@ -85,14 +87,15 @@ def validate_batches(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     return rejected
 
 
+def strict_silver_rows(bronze: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The typed rows of all batches but ``rejected``, stamped with one ``loaded_at``."""
+    checked = {name: required(F.col(name), name) for name in REQUIRED_COLUMNS}
+    return strict_readings(bronze, rejected).withColumns({**checked, "loaded_at": F.localtimestamp()})
+
+
 def recreate_strict_silver(lake: Lakehouse, bronze: DataFrame, rejected: DataFrame) -> None:
-    """Recreate the silver layer from all batches but ``rejected``, stamped with one load time."""
-    readings = strict_readings(bronze.drop(LOAD), rejected).withColumns(
-        {
-            **{name: required(F.col(name), name) for name in REQUIRED_COLUMNS},
-            "loaded_at": F.localtimestamp(),
-        }
-    )
+    """Recreate the silver layer from all batches but ``rejected``."""
+    readings = strict_silver_rows(bronze.drop(LOAD), rejected)
     lake.forget_merges()
     lake.silver.recreate()
     lake.readings.append(readings)
@@ -107,11 +110,10 @@ def merge_bronze(
     it was ``merged_by`` and its ``last_action``: inserted, corrected or confirmed.
     """
     load_id = load_id or new_load_id()
-    return concurrently(
-        lake.spark,
-        lambda: quarantine(lake, bronze, load_id),
-        lambda: _merge(lake, bronze.drop(LOAD), winner, load_id),
-    )[0]
+    lake.quarantine.write_load(unusable_rows(bronze), load_id)
+    left_out = _count_faults(lake, load_id)
+    _merge(lake, bronze.drop(LOAD), winner, load_id)
+    return left_out
 
 
 def merge_repairs(lake: Lakehouse) -> None:
@@ -137,17 +139,26 @@ def stale_days(lake: Lakehouse) -> DataFrame:
     )
 
 
+def _count_faults(lake: Lakehouse, load_id: str) -> LeftOut:
+    counts = (F.count_if(F.col("fault") == name) for name in (NO_TIME, JUNK_MEASURE))
+    left_out = LeftOut(*lake.quarantine.read_load(load_id).agg(*counts).first())
+    log.info("Load %s: %d rows lack a readable time, %d have a junk measure.", load_id, *left_out)
+    return left_out
+
+
 def _merge(lake: Lakehouse, bronze: DataFrame, winner: Winner, load_id: str) -> None:
+    lake.readings.recover()
+    is_first_load = not lake.readings.exists()
+    stored_columns = [] if is_first_load else lake.readings.read().columns
     unknown = [name for name in ARRIVAL_COLUMNS if name not in bronze.columns]
-    readings = clean_readings(bronze, latest_wins=winner is Winner.LATEST_ARRIVAL).withColumns(
+    readings = silver_rows(bronze, stored_columns, latest_wins=winner is Winner.LATEST_ARRIVAL)
+    readings = readings.withColumns(
         {
             **{name: F.lit(None).cast("long") for name in unknown},
             "merged_by": F.lit(load_id),
             "last_action": F.lit("inserted"),
         }
     )
-    lake.readings.recover()
-    is_first_load = not lake.readings.exists()
     lake.readings.prepare_for(readings)
 
     # The days are on record before silver changes, so a stop can't leave gold behind unnoticed.

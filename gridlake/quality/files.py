@@ -90,8 +90,8 @@ def leftover_files(events: DataFrame, incoming: str = INCOMING) -> DataFrame:
     )
 
 
-def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The type, missing count and sum of each column of identified ``files``, from their records.
+def infer_columns(records: DataFrame) -> DataFrame:
+    """The type, missing count and sum of each column, from the records of identified files.
 
     A missing value needs a double to hold it, so a column with one is never ``integer``.
     """
@@ -108,18 +108,18 @@ def infer_columns(files: DataFrame, records: DataFrame) -> DataFrame:
     widest = F.coalesce(F.max("width"), F.lit(text))
     total = F.sum(F.when(is_number, value.try_cast("double")))
     header_fields = F.posexplode("header").alias("index", "column_name")
-    columns = (
-        records.select("filepath", "record_no", "fields", header_fields)
+    return (
+        records.select("file_id", "filepath", "record_no", "fields", header_fields)
         .withColumn("value", F.get("fields", "index"))
         .withColumn("width", F.when(is_data, width))
-        .groupBy("filepath", (F.col("index") + 1).alias("column_no"), "column_name")
+        .groupBy("file_id", "filepath", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(
             F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
             F.count_if(is_data & is_missing).alias("missing_count"),
             F.when(widest < text, total).alias("value_sum"),
         )
+        .drop("filepath")
     )
-    return files.select("filepath", "file_id").join(columns, "filepath").drop("filepath")
 
 
 def reconcile_notices(messages: DataFrame, files: DataFrame, incoming: str = INCOMING) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.wallclock import month_of
+from gridlake.functions.parsing import has_junk
+from gridlake.functions.wallclock import day_of, month_of
 from gridlake.operators.strict import strict_readings
 from gridlake.operators.summaries import compare_days, daily_mix, day_totals, monthly_summary
-from gridlake.plans import bronze, gold, silver
+from gridlake.plans import bronze, gold, silver, upkeep
 from gridlake.runtime import concurrently, snapshot, temporary_snapshots
-from gridlake.schema import GRID, SILVER_COLUMNS
+from gridlake.schema import GRID, MEASURES, READING_KEY, SILVER_COLUMNS
 from gridlake.sources.datasets import raw_readings, reading_history
 from gridlake.sources.lakehouse import Lakehouse, run_sql
+from gridlake.sources.layouts import MONTH_PARTITION
 
 MONTHLY_PEAK_READINGS = """
 SELECT r.grid_id, r.datetime, r.demand_mw, r.load_shedding, r.remarks,
@@ -68,6 +70,31 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return gained.select("seq", *SILVER_COLUMNS, "repaired_columns")
 
 
+def silver_compaction(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """Fill silver in several appends, merge each month's files, and tell how many there were."""
+    lake, history = Lakehouse.scratch(spark), reading_history(spark, data_dir)
+    for number in range(appends):
+        lake.readings.append(history.where(F.pmod(F.xxhash64(*READING_KEY), appends) == number))
+    months = upkeep.compact_silver(lake)
+    readings = lake.readings.stored().join(F.broadcast(months), MONTH_PARTITION)
+    return readings.select(*SILVER_COLUMNS, "files_before", "files_after")
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw every load that has a junk measure, and tell what that did to each day."""
+    lake = lakehouse_from_bronze(spark, data_dir)
+    lost = upkeep.withdraw_batches(lake, lake.raw_readings.read().where(has_junk(MEASURES)))
+    replaced, day = F.col("is_replaced"), [GRID, "day"]
+    changes = lost.groupBy(GRID, day_of().alias("day")).agg(
+        F.count_if(replaced).alias("replaced_readings"),
+        F.count_if(~replaced).alias("removed_readings"),
+    )
+    days = lake.daily.read().select(*day, "record_count").join(changes, day, "full").fillna(0)
+    kept = (F.col("record_count") - F.col("replaced_readings")).alias("kept_readings")
+    counts = days.select(*day, kept, "replaced_readings", "removed_readings")
+    return counts.join(lake.comparison.read(), day, "left")
+
+
 def daily_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table of daily energy per source."""
     lake = Lakehouse.scratch(spark)
@@ -118,12 +145,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, silver and gold, and count the rows of the five tables."""
-    lake, rows = Lakehouse.scratch(spark), raw_readings(spark, data_dir)
-    concurrently(
-        spark, lambda: bronze.append_rows(lake, rows), lambda: silver.rebuild_silver(lake, rows)
-    )
-    gold.rebuild_gold(lake, lake.readings.read())
-    return lake.row_counts()
+    return lakehouse_from_bronze(spark, data_dir).row_counts()
 
 
 def layer_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +167,7 @@ def sql_over_layers(
 ) -> DataFrame:
     """Run SQL over silver and gold, by default for the readings at each month's peak demand."""
     history = reading_history(spark, data_dir)
-    totals = day_totals(history)
+    totals = snapshot(day_totals(history))
     daily, monthly = daily_mix(totals), monthly_summary(totals)
     tables = {
         "silver.readings": history,
@@ -156,6 +178,16 @@ def sql_over_layers(
     return run_sql(spark, text, tables)
 
 
+def lakehouse_from_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse whose bronze table holds the raw readings, with silver and gold built."""
+    lake, rows = Lakehouse.scratch(spark), raw_readings(spark, data_dir)
+    concurrently(
+        spark, lambda: bronze.append_rows(lake, rows), lambda: silver.rebuild_silver(lake, rows)
+    )
+    gold.rebuild_gold(lake, lake.readings.read())
+    return lake
+
+
 def lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse whose silver table holds the reading history."""
     lake = Lakehouse.scratch(spark)

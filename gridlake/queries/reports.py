@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.analytics import anomalies, demand, energy, generation, shedding, trends
+from gridlake.analytics import anomalies, causes, demand, energy, generation, shedding, trends
 from gridlake.sources.datasets import reading_history
 
 
@@ -83,6 +83,11 @@ def shedding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shedding.episodes(reading_history(spark, data_dir))
 
 
+def shedding_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How demand and each source stood in each episode, against recent hours without shedding."""
+    return causes.against_calm_hours(reading_history(spark, data_dir))
+
+
 def shedding_frequency_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, how long and how deeply load was shed in each month."""
     return shedding.monthly_severity(reading_history(spark, data_dir))

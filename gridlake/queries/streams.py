@@ -24,7 +24,7 @@ def stream_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the notices to one entry per file name, despite redeliveries."""
     lake, messages = Lakehouse.scratch(spark), stream_dataset(spark, data_dir, "file_notices")
     notices.track_file_names(lake, messages)
-    return lake.file_names.read()
+    return lake.file_names.read().drop("merged_by")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

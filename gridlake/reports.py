@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridlake.analytics import anomalies, demand, energy, generation, shedding, trends
+from gridlake.analytics import anomalies, causes, demand, energy, generation, shedding, trends
 from gridlake.models.decomposition import decompose_demand
 from gridlake.models.forecast import forecast_next_day
 from gridlake.models.unusual_days import rank_unusual_days
 from gridlake.operators.dedup import with_seq
 from gridlake.plans.gold import gold_drift, gold_overview
 from gridlake.quality import loads, series, values
+from gridlake.schema import SILVER_COLUMNS
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.streaming.inbox import file_outcomes
 from gridlake.streaming.notices import notice_outcomes
@@ -40,6 +41,7 @@ ON_SILVER = {
     "next_day_demand": forecast_next_day,
     "reading_outliers": series.outliers,
     "rolling_demand_trend": trends.rolling_demand,
+    "shedding_drivers": causes.against_calm_hours,
     "shedding_episodes": shedding.episodes,
     "shedding_frequency_severity": shedding.monthly_severity,
     "source_balance_check": series.unbalanced_readings,
@@ -73,7 +75,7 @@ REPORT_NAMES = sorted({*ON_SILVER, *ON_BRONZE, *ON_NUMBERED_BRONZE, *ON_LAKEHOUS
 def run_report(lake: Lakehouse, name: str) -> DataFrame:
     """One of :data:`REPORT_NAMES`, with its default parameters."""
     if name in ON_SILVER:
-        return ON_SILVER[name](lake.readings.read())
+        return ON_SILVER[name](lake.readings.read().select(*SILVER_COLUMNS))
     if name in ON_BRONZE:
         return ON_BRONZE[name](lake.raw_readings.read())
     if name in ON_NUMBERED_BRONZE:

@@ -39,6 +39,12 @@ MISSING_TEXTS = ("", "nan", "NULL")
 EVENING_PEAK = "Evening_Peak"
 DAY_PEAK = "Day_Peak"
 
+# The fields of a record whose header names are no reading columns.
+EXTRA_FIELDS = "extra_fields"
+
+# Files that are loaded together are one delivery. A later one never outranks it, whatever its ids.
+DELIVERY = "delivery"
+
 # Ascending with nulls first, these order rows by arrival: rows of unknown origin, then rows
 # appended with a sequence number, then the records of inbox files.
-ARRIVAL_COLUMNS = ("file_id", "record_no", "seq")
+ARRIVAL_COLUMNS = (DELIVERY, "file_id", "record_no", "seq")

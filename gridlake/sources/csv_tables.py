@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridlake.functions.paths import file_name
 from gridlake.runtime import hadoop_path
+from gridlake.sources.files import list_files
 
 # A file that may hold quoted line breaks is read by a single task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_EXPORT_FILE = re.compile(r"\.?part-\d+-.*\.csv(\.crc)?|\.?_SUCCESS(\.crc)?")
+_EXPORT_FILE = r"\A\.?(part-\d+-.*\.csv|_SUCCESS)(\.crc)?\z"
 
 
 def write_csv(
@@ -50,26 +51,21 @@ def read_csv(
 
 def _require_export_folder(spark: SparkSession, folder: str) -> None:
     filesystem, path = hadoop_path(spark, folder)
-    for file in _files_under(filesystem, path) if filesystem.exists(path) else ():
-        if not _EXPORT_FILE.fullmatch(name := file.getName()):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of a CSV export.")
+    if filesystem.exists(path):
+        files = list_files(spark, path.getParent().toString(), path.getName())
+        if foreign := files.where(~file_name("filepath").rlike(_EXPORT_FILE)).first():
+            raise FileExistsError(f"{foreign.filepath} is in the way and not part of a CSV export.")
 
 
 def _make_names_distinct(spark: SparkSession, folder: str) -> None:
-    """A task names its file alike in each partition, but an inbox takes a name only once."""
-    filesystem, path = hadoop_path(spark, folder)
-    taken = set()
-    for file in sorted(_files_under(filesystem, path), key=str):
-        if (name := file.getName()) in taken:
-            partition = file.getParent().getName().partition("=")[2]
-            renamed = f"{file.toString().removesuffix('.csv')}.{partition}.csv"
-            filesystem.rename(file, hadoop_path(spark, renamed)[1])
-        taken.add(name)
-
-
-def _files_under(filesystem, path) -> Iterator:
-    for status in filesystem.listStatus(path):
-        if status.isDirectory():
-            yield from _files_under(filesystem, status.getPath())
-        else:
-            yield status.getPath()
+    """A task names its files alike in each partition, but an inbox has room for a name only once.
+
+    Ordered rows put few tasks into two partitions, and only the files of those are renamed.
+    """
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    rank = F.row_number().over(Window.partitionBy(file_name("path")).orderBy("path"))
+    for row in files.select("path", rank.alias("rank")).where("rank > 1").collect():
+        filesystem, file = hadoop_path(spark, row.path)
+        partition = file.getParent().getName().partition("=")[2]
+        renamed = f"{row.path.removesuffix('.csv')}.{partition}.csv"
+        filesystem.rename(file, hadoop_path(spark, renamed)[1])

@@ -1,25 +1,51 @@
-"""Tables in a relational database, read and written over JDBC in parallel."""
+"""Tables in a relational database, read and written over JDBC in parallel.
+
+A task that is lost between its commit and its report is run again, and then its rows are there twice.
+So tasks write only to a staging table, which is checked and mended, and then published in a single
+transaction. That needs a database that can roll back a ``DROP TABLE``, such as PostgreSQL.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import finite
-from gridlake.runtime import cached, default_jvm_property, hadoop_path, scratch_folder, session_with
+from gridlake.runtime import (
+    concurrently,
+    default_jvm_property,
+    hadoop_path,
+    scratch_folder,
+    session_with,
+    snapshot,
+    temporary_snapshots,
+)
 
 SETTINGS_PREFIX = "spark.gridlake.jdbc."
-WRITE_ATTEMPTS = 3
+WRITE_ATTEMPTS = 10
 
 _DEFAULT_PROPERTIES = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 _CATALOG = "layers_database"
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_PART = "staged_part"
+
+
+class _Staged(NamedTuple):
+    """A checked staging table, its columns as SQL text, and its number of rows."""
+
+    table: str
+    columns: str
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -72,7 +98,7 @@ class Database:
 
     def count(self, table: str) -> int:
         """The number of rows, as counted by the database."""
-        return self._aggregate(table, "COUNT(*) AS n")[0]
+        return self._query(f"SELECT COUNT(*) AS n FROM {self._quoted(table)}")[0][0]
 
     def truncate(self, table: str) -> None:
         """Remove all rows and keep the table."""
@@ -80,23 +106,33 @@ class Database:
         writer = nothing.write.option("truncate", True)
         writer.jdbc(self.url, self._quoted(table), "overwrite", self._options())
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table on first use. A retried task may add its rows twice."""
-        self._write(table, rows, "append")
-
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's rows and schema.
+    def append(self, table: str, rows: DataFrame, replacing: tuple[str, int] | None = None) -> None:
+        """Add all of ``rows`` or none, creating the table on first use.
 
-        An executor lost between its commit and its report leaves rows twice, so the count is
-        checked and the write repeated if it is off.
+        ``replacing`` is a column and the value that marks what an earlier attempt may have added.
         """
-        with cached(rows):
-            expected = rows.count()
-            for _ in range(WRITE_ATTEMPTS):
-                self._write(table, rows, "overwrite")
-                if self.count(table) == expected:
-                    return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
+        is_new = not self.existing([table])
+        with self._staging({table: rows}) as staged, self._transaction() as execute:
+            if is_new:
+                self._create(execute, table, staged[table])
+            elif replacing:
+                column, value = replacing
+                execute(f"DELETE FROM {self._quoted(table)} WHERE {self._quoted(column)} = {value:d}")
+            self._publish(execute, table, staged[table])
+
+    def overwrite(self, table: str, rows: DataFrame, required: Sequence[str] = ()) -> None:
+        """Replace rows and schema, with ``required`` columns NOT NULL. A failure changes nothing."""
+        self.overwrite_all({table: rows}, required)
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame], required: Sequence[str] = ()) -> None:
+        """:meth:`overwrite` several tables, so that readers see them change together."""
+        stored = self.existing(tables)
+        with self._staging(tables) as staged, self._transaction() as execute:
+            for table in tables:
+                if table in stored:
+                    execute(f"DROP TABLE {self._quoted(table)}")
+                self._create(execute, table, staged[table], required)
+                self._publish(execute, table, staged[table])
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """The whole table, in ranges of the integer, date or time column ``split_by``.
@@ -105,7 +141,8 @@ class Database:
         connection about as many rows, however they cluster.
         """
         column, steps = self._quoted(split_by), range(1, self.connections)
-        low, high = self._aggregate(table, f"MIN({column}) AS lo, MAX({column}) AS hi")
+        bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self._quoted(table)}"
+        ((low, high),) = self._query(bounds)
         if low == high or not steps:
             return self._read_ranges(table, None)
         evenly_spaced = [low + (high - low) * step // self.connections for step in steps]
@@ -125,15 +162,72 @@ class Database:
         settings = {f"{key}.{name}": value for name, value in options.items()}
         return session_with(self.spark, {key: _CATALOG_CLASS, **settings})
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+    @contextmanager
+    def _staging(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, _Staged]]:
+        """For each table a new one beside it that holds exactly its rows, until the block ends."""
+        names = [f"{table}_{uuid.uuid4().hex[:12]}" for table in tables]
+        try:
+            with temporary_snapshots(self.spark):
+                jobs = (partial(self._stage, *job) for job in zip(names, tables.values()))
+                staged = concurrently(self.spark, *jobs)
+            yield dict(zip(tables, staged))
+        finally:
+            for name in self.existing(names):
+                with self._transaction() as execute:
+                    execute(f"DROP TABLE {self._quoted(name)}")
+
+    def _stage(self, table: str, rows: DataFrame) -> _Staged:
+        """Compute ``rows`` on the whole cluster, then write again each part whose count is off."""
         # Not every database has NaN and infinity.
         portable = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
-        writer = rows.withColumns(portable).write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, self._quoted(table), mode, self._options())
-
-    def _aggregate(self, table: str, expressions: str) -> tuple:
-        query = f"(SELECT {expressions} FROM {self._quoted(table)}) AS summary"
-        return tuple(self.spark.read.jdbc(self.url, query, properties=self._options()).first())
+        stored = parts = snapshot(rows.withColumns({**portable, _PART: F.spark_partition_id()}))
+        due = dict(stored.groupBy(_PART).count().collect())
+        name, part = self._quoted(table), self._quoted(_PART)
+        for _ in range(WRITE_ATTEMPTS):
+            self._write(table, parts)
+            found = dict(self._query(f"SELECT {part}, COUNT(*) AS n FROM {name} GROUP BY {part}"))
+            if not (off := [number for number in due if found.get(number) != due[number]]):
+                return _Staged(table, ", ".join(map(self._quoted, rows.columns)), sum(due.values()))
+            with self._transaction() as execute:
+                execute(f"DELETE FROM {name} WHERE {part} IN ({', '.join(map(str, off))})")
+            parts = stored.where(F.col(_PART).isin(off))
+        raise RuntimeError(f"{table} keeps getting other rows than those that were written to it.")
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, self._quoted(table), "append", self._options())
+
+    def _create(
+        self, execute: Callable[[str], int], table: str, like: _Staged, required: Sequence[str] = ()
+    ) -> None:
+        name, source = self._quoted(table), self._quoted(like.table)
+        execute(f"CREATE TABLE {name} AS SELECT {like.columns} FROM {source} WITH NO DATA")
+        for column in required:
+            execute(f"ALTER TABLE {name} ALTER COLUMN {self._quoted(column)} SET NOT NULL")
+
+    def _publish(self, execute: Callable[[str], int], table: str, staged: _Staged) -> None:
+        rows = f"SELECT {staged.columns} FROM {self._quoted(staged.table)}"
+        if execute(f"INSERT INTO {self._quoted(table)} ({staged.columns}) {rows}") != staged.rows:
+            raise RuntimeError(f"A lost task wrote to {staged.table} after it was checked.")
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and counts its rows. A failure undoes all of them."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement().executeLargeUpdate
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _query(self, text: str) -> list[Row]:
+        rows = self.spark.read.jdbc(self.url, f"({text}) AS summary", properties=self._options())
+        return rows.collect()
 
     def _quoted(self, name: str) -> str:
         parts = (part.replace(self.quote, self.quote * 2) for part in name.split("."))

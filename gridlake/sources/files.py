@@ -1,7 +1,8 @@
 """List, read and move files as rows. Every ``filepath`` is relative to a root folder.
 
-Spark's own sources list and scan folders. Files whose paths stand in a column are read and moved
-by the executors through Arrow's file systems, so the paths never gather in one process.
+Executors do all of it, through Arrow's file systems. Spark's own file sources won't do for an inbox:
+they list it where the application starts, pass over empty files and names like ``_a.csv``, ``.a.csv``
+or ``a._COPYING_``, and fail on a name with a colon.
 """
 
 from __future__ import annotations
@@ -10,22 +11,23 @@ import io
 import posixpath
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridlake.runtime import hadoop_path, parallelism, qualified, session_with, ship_with_tasks
-from gridlake.sources.datasets import ANY_FILE_AGE
+from gridlake.runtime import hadoop_path, parallelism, qualified, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _BYTES_PER_ARROW_BATCH = 16 * 1024**2
-_MAX_VALUE_BYTES = 256 * 1024**2
+_ENTRIES_PER_ARROW_BATCH = 10_000
+_ENTRY = pa.schema({"filepath": pa.string(), "length": pa.int64()})
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -34,82 +36,85 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def scan_files(spark: SparkSession, root: str, location: str, suffix: str) -> DataFrame:
-    """``filepath``, ``length`` and ``content`` of the files at or under ``root/location``.
+def list_files(spark: SparkSession, root: str, location: str, *, deep: bool = True) -> DataFrame:
+    """``filepath`` and ``length`` of the file at ``root/location``, or of those in that folder.
 
-    Hadoop fails to open a file with a colon in its name. Where there is one, Spark only lists
-    the files and Arrow reads them.
+    One task lists the folder. If the listing is ``deep``, all tasks share its subfolders. Each
+    evaluation lists anew, so store the result where it is read more than once.
     """
-    files = (
-        _session_for_small_files(spark)
-        .read.format("binaryFile")
-        .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        .load(_literal(posixpath.join(root, location)))
-        .select(_relative_path(spark, root), "length", "content")
+    root = qualified(spark, root)
+
+    def entries_at(filesystem: fs.FileSystem, path: str, recursive: bool) -> Iterator[tuple]:
+        found = [filesystem.get_file_info(path)]
+        if not found[0].is_file:
+            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+            found = filesystem.get_file_info(selector)
+        return ((info.path, info.size) for info in found if info.is_file or not recursive)
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        """Put its content in the place of each folder, which is an entry without a length."""
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem = open_folder(root)
+            for batch in batches:
+                yield batch.drop_null().cast(_ENTRY)
+                folders = batch["filepath"].filter(batch["length"].is_null()).to_pylist()
+                found = (e for path in folders for e in entries_at(filesystem, path, recursive))
+                for some in batched(found, _ENTRIES_PER_ARROW_BATCH):
+                    yield pa.record_batch(list(zip(*some)), schema=_ENTRY)
+
+        return entries.mapInArrow(expand, from_arrow_schema(_ENTRY))
+
+    start = spark.range(1, numPartitions=1).select(
+        F.lit(location.strip("/")).alias("filepath"), F.lit(None).cast("long").alias("length")
     )
-    listed = [info for info in _listing(spark, root, location) if info.path.endswith(suffix)]
-    if any(":" in info.base_name for info in listed):
-        files = fetch_files(files.select("filepath"), root)
-    skipped = [info for info in listed if _is_overlooked(info, location)]
-    if hidden := [info for info in skipped if info.size]:
-        files = files.union(fetch_files(_as_rows(spark, hidden), root))
-    empty = _as_rows(spark, (info for info in skipped if not info.size))
-    # A union runs in the session of its first side, which is to be the caller's.
-    return empty.selectExpr("filepath", "0L AS length", "X'' AS content").union(files)
+    entries = opened(start, recursive=False)
+    if deep:
+        entries = opened(entries.repartition(parallelism(spark), "filepath"), recursive=True)
+    return entries.where("length IS NOT NULL")
 
 
-def stream_files(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
-    """``filepath`` of each file under ``root/folder``: first those waiting, then new ones.
+def with_lengths(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``length`` of each ``filepath``, null where there is no such file."""
 
-    The stream has no row for :func:`overlooked_files`, though an empty one sets off a batch.
-    """
-    make_folder(spark, f"{root}/{folder}")
-    return (
-        _session_for_small_files(spark)
-        .readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(
-            recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch
-        )
-        .load(_literal(f"{root}/{folder}"))
-        .select(_relative_path(spark, root))
-    )
+    def measure(filesystem: fs.FileSystem, filepath: str) -> tuple[int | None]:
+        return (filesystem.get_file_info(filepath).size,)
 
+    spread = files.repartition(parallelism(files.sparkSession), "filepath")
+    return _for_each(spread, root, measure, ["filepath"], pa.schema({"length": pa.int64()}))
 
-def overlooked_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """``filepath`` of the files under ``root/folder`` that Spark's own sources skip.
-
-    They give no row for an empty file, or for one whose name starts with ``_`` or ``.``.
-    """
-    listed = _listing(spark, root, folder)
-    return _as_rows(spark, (info for info in listed if _is_overlooked(info, folder)))
 
+def fetch_files(files: DataFrame, root: str, tasks: int) -> DataFrame:
+    """Add the whole ``content`` of each ``filepath``, and leave out files that are gone."""
 
-def fetch_files(files: DataFrame, root: str, max_bytes: int = _MAX_VALUE_BYTES) -> DataFrame:
-    """Add ``length``, null for a file that is gone, and ``content``, null above ``max_bytes``."""
+    def read(filesystem: fs.FileSystem, filepath: str) -> tuple[bytes | None]:
+        try:
+            with filesystem.open_input_file(filepath) as file:
+                return (file.read(),)
+        except FileNotFoundError:
+            return (None,)
 
-    def read(filesystem: fs.FileSystem, filepath: str) -> tuple[int | None, bytes | None]:
-        info = filesystem.get_file_info(filepath)
-        if not info.is_file or info.size > max_bytes:
-            return info.size, None
-        with filesystem.open_input_file(filepath) as file:
-            return info.size, file.read()
+    spread, added = files.repartition(tasks, "filepath"), pa.schema({"content": pa.binary()})
+    return _for_each(spread, root, read, ["filepath"], added).where("content IS NOT NULL")
 
-    spread = files.repartition(parallelism(files.sparkSession), "filepath")
-    added = pa.schema({"length": pa.int64(), "content": pa.binary()})
-    return _for_each(spread, root, read, ["filepath"], added)
 
+def fetch_lines(
+    blocks: DataFrame, root: str, block_bytes: int, max_line_bytes: int, tasks: int
+) -> DataFrame:
+    """Add ``content``: the whole lines that start within ``block_bytes`` from ``offset`` on.
 
-def fetch_lines(blocks: DataFrame, root: str, block_bytes: int, tasks: int) -> DataFrame:
-    """Add ``content``: the whole lines that start within ``block_bytes`` from ``offset`` on."""
+    It is null if the last of them runs on for more than ``max_line_bytes``.
+    """
 
-    def read(filesystem: fs.FileSystem, filepath: str, offset: int) -> tuple[bytes]:
+    def read(filesystem: fs.FileSystem, filepath: str, offset: int) -> tuple[bytes | None]:
         with io.BufferedReader(filesystem.open_input_file(filepath)) as file:
             if offset:
                 file.seek(offset - 1)
-                file.readline()
-            remaining = offset + block_bytes - file.tell()
-            return (file.read(remaining - 1) + file.readline() if remaining > 0 else b"",)
+                file.readline(block_bytes + 1)
+            if (remaining := offset + block_bytes - file.tell()) <= 0:
+                return (b"",)
+            start, rest = file.read(remaining - 1), file.readline(max_line_bytes + 1)
+            return (start + rest if len(rest) <= max_line_bytes else None,)
 
     place, added = ["filepath", "offset"], pa.schema({"content": pa.binary()})
     return _for_each(blocks.repartition(tasks, *place), root, read, place, added)
@@ -118,8 +123,8 @@ def fetch_lines(blocks: DataFrame, root: str, block_bytes: int, tasks: int) -> D
 def move_files(moves: DataFrame, root: str) -> DataFrame:
     """Move each ``filepath`` to ``target`` when evaluated, and add its ``final_path``.
 
-    No file is overwritten: if ``target`` is taken, the file goes to ``spare_target``. Moves to one
-    target share a task. A repeated task finds its files moved and reports the same places.
+    If ``target`` is taken, the file goes to ``spare_target`` and replaces what lies there. No two
+    rows may have the same target. A repeated task finds its files moved and reports the same places.
     """
 
     def move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> tuple:
@@ -127,14 +132,14 @@ def move_files(moves: DataFrame, root: str) -> DataFrame:
             info.type != fs.FileType.NotFound
             for info in filesystem.get_file_info([filepath, target, spare_target])
         )
-        if not waiting or diverted or filepath == target:
+        if not waiting or filepath == target:
             return (spare_target if diverted else target,)
         end = spare_target if taken else target
         filesystem.create_dir(posixpath.dirname(end))
         filesystem.move(filepath, end)
         return (end,)
 
-    spread = moves.repartition(parallelism(moves.sparkSession), "target")
+    spread = moves.repartition(parallelism(moves.sparkSession), "filepath")
     arguments = ["filepath", "target", "spare_target"]
     return _for_each(spread, root, move, arguments, pa.schema({"final_path": pa.string()}))
 
@@ -147,6 +152,16 @@ def open_folder(location: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, filesystem)
 
 
+def split_location(spark: SparkSession, location: str) -> tuple[str, str]:
+    """An existing folder and no name, or the folder and the name of an existing file."""
+    filesystem, path = hadoop_path(spark, location)
+    if not filesystem.exists(path):
+        raise FileNotFoundError(f"{location} does not exist.")
+    if filesystem.getFileStatus(path).isDirectory():
+        return path.toString(), ""
+    return path.getParent().toString(), path.getName()
+
+
 def _for_each(
     rows: DataFrame, root: str, action: Callable[..., tuple], arguments: list[str], added: pa.Schema
 ) -> DataFrame:
@@ -167,39 +182,3 @@ def _for_each(
                     first, held, results = end, 0, []
 
     return rows.mapInArrow(apply, StructType([*rows.schema, *from_arrow_schema(added)]))
-
-
-def _session_for_small_files(spark: SparkSession) -> SparkSession:
-    """By default Spark looks up each file in a task of its own, and reads at most 32 in one."""
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-        "spark.sql.files.openCostInBytes": "16k",
-    }
-    return session_with(spark, settings)
-
-
-def _listing(spark: SparkSession, root: str, folder: str) -> list[fs.FileInfo]:
-    filesystem, folder = open_folder(qualified(spark, root)), folder.rstrip("/")
-    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
-        return []
-    entries = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-    return [info for info in entries if info.is_file]
-
-
-def _is_overlooked(info: fs.FileInfo, folder: str) -> bool:
-    parts = info.path.removeprefix(folder).split("/")
-    return not info.size or any(part.startswith(("_", ".")) for part in parts)
-
-
-def _as_rows(spark: SparkSession, files: Iterable[fs.FileInfo]) -> DataFrame:
-    filepaths = pa.array([info.path for info in files], pa.string())
-    return spark.createDataFrame(pa.table({"filepath": filepaths}))
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would take for a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    return F.substr("path", F.lit(len(qualified(spark, root).rstrip("/")) + 2)).alias("filepath")

@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.paths import is_csv_in
-from gridlake.runtime import cached
-from gridlake.sources.csv_records import BLOCK_BYTES, csv_records
-from gridlake.sources.files import (
-    fetch_files,
-    make_folder,
-    move_files,
-    overlooked_files,
-    scan_files,
-    stream_files,
-)
+from gridlake.runtime import qualified
+from gridlake.sources.csv_records import BLOCK_BYTES, MAX_RECORD_BYTES, csv_records
+from gridlake.sources.files import list_files, move_files, split_location
 from gridlake.sources.senders import Senders, SingleGrid
-from gridlake.sources.tables import Table
 
 INCOMING = "data/incoming"
 PROCESSED = "data/processed"
@@ -39,63 +30,53 @@ class Inbox:
     senders: Senders = SingleGrid()
     incoming: str = INCOMING
     processed: str = PROCESSED
-    files_per_batch: int = 100_000
     block_bytes: int = BLOCK_BYTES
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     def is_delivery(self) -> Column:
         """Whether ``filepath`` is a CSV file directly in the inbox."""
         return is_csv_in(F.col("filepath"), self.incoming)
 
-    def waiting(self) -> DataFrame:
-        """``filepath`` of each CSV file directly in the inbox."""
-        return self._deliveries().select("filepath")
-
-    def read(
-        self, path: str | None = None, earlier: Table | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The waiting files, or those at ``root/path``, with their senders; and their records.
-
-        The two share only ``filepath``, so that finding the senders doesn't shuffle any content.
-        """
-        files = scan_files(self.spark, self.root, path, ".csv") if path else self._deliveries()
-        identified = self.senders.identify(files.select("filepath"), earlier)
-        return identified, csv_records(files, self.root, self.block_bytes)
-
-    @contextmanager
-    def fetch_records(self, files: DataFrame) -> Iterator[DataFrame]:
-        """The records of the files that ``filepath`` names. One that is gone gives none."""
-        with cached(fetch_files(files.select("filepath"), self.root, self.block_bytes)) as fetched:
-            yield csv_records(fetched, self.root, self.block_bytes)
-
-    def watch(self) -> DataFrame:
-        """A stream of each new ``filepath``. Pass its batches through :meth:`arrivals`."""
-        return stream_files(self.spark, self.root, self.incoming, self.files_per_batch)
-
-    def arrivals(self, batch: DataFrame, handled: DataFrame | None) -> DataFrame:
-        """A batch of :meth:`watch`, with the empty and hidden files that aren't ``handled`` yet.
-
-        Spark's own source gives no row for those.
-        """
-        overlooked = overlooked_files(self.spark, self.root, self.incoming)
-        if handled is not None:
-            seen = handled.join(overlooked, "filepath", "left_semi")
-            overlooked = overlooked.join(seen, "filepath", "left_anti")
-        return batch.union(overlooked).distinct()
-
-    def archive(self, files: DataFrame) -> DataFrame:
+    def contents(self) -> DataFrame:
+        """``filepath`` and ``length`` of every file in the inbox and its subfolders."""
+        return list_files(self.spark, self.root, self.incoming)
+
+    def waiting(self, path: str | None = None) -> DataFrame:
+        """The CSV files directly in the inbox, or all those at or under ``root/path``."""
+        if not path:
+            files = list_files(self.spark, self.root, self.incoming, deep=False)
+            return files.where(self.is_delivery())
+        root = qualified(self.spark, self.root).rstrip("/") + "/"
+        location = posixpath.join(*split_location(self.spark, posixpath.join(root, path)))
+        if not location.startswith(root):
+            raise FileNotFoundError(f"{path} does not lie under {root}")
+        files = list_files(self.spark, root, location.removeprefix(root))
+        return files.where(F.col("filepath").endswith(".csv"))
+
+    def read(self, path: str | None = None, after: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`waiting` files with their senders, any new ids above ``after``; and records."""
+        files = self.senders.identify(self.waiting(path), after)
+        return files, self.records(files)
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of listed and stored ``files``, each with the columns of its file."""
+        return csv_records(files, self.root, self.block_bytes, self.max_record_bytes)
+
+    def archive(self, files: DataFrame, *, replace: bool = False) -> DataFrame:
         """Move files to the archive as ``filename`` when evaluated, giving their ``final_path``.
 
-        A file whose name is taken there goes into a subfolder named after its ``file_id``.
+        Of files with one name, the lowest ``file_id`` gets it, if it is free or may be replaced.
+        Any other file goes into a subfolder named after its id.
         """
         folder, subfolder = F.lit(self.processed), F.expr("'file-' || file_id")
-        moves = files.select(
+        own_place = F.concat_ws("/", folder, subfolder, "filename")
+        has_claim = F.col("file_id") == F.col("claimant")
+        target = F.when(has_claim, F.concat_ws("/", folder, "filename")).otherwise(own_place)
+        claims = files.groupBy("filename").agg(F.min("file_id").alias("claimant"))
+        moves = files.join(claims, "filename").select(
             "file_id",
             "filepath",
-            F.concat_ws("/", folder, "filename").alias("target"),
-            F.concat_ws("/", folder, subfolder, "filename").alias("spare_target"),
+            target.alias("target"),
+            (target if replace else own_place).alias("spare_target"),
         )
         return move_files(moves, self.root).select("file_id", "final_path")
-
-    def _deliveries(self) -> DataFrame:
-        make_folder(self.spark, f"{self.root}/{self.incoming}")
-        return scan_files(self.spark, self.root, self.incoming, ".csv").where(self.is_delivery())

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from gridlake.runtime import qualified, scratch_folder, snapshot
 from gridlake.schema import GRID, TIME
 from gridlake.sources.layouts import BY_LOAD, Layout
+from gridlake.sources.ledger import Ledger
+from gridlake.sources.marks import Marks
 from gridlake.sources.tables import Layer, Table
 
 
@@ -22,9 +24,14 @@ class Lakehouse:
     Beside the three data layers, ``audit`` holds what loads turned away and what is left to do,
     and ``live`` holds the tables of the streaming monitors. ``prefix`` goes before each layer's
     name, so that several lakehouses can share a catalog.
+
+    A repeated notice rewrites one of the ``name_buckets`` parts of ``file_names``. Choose about one
+    for each million names, before that table is first written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", *, name_buckets: int = 16
+    ) -> None:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A prefix may hold letters, digits and underscores: {prefix!r}")
         self.spark = spark
@@ -37,6 +44,7 @@ class Lakehouse:
             layer.require_own()
         self.bronze, self.silver, self.gold, self.audit, self.live = layers
         self._checkpoints = f"{self.root}/{prefix}checkpoints"
+        self.ledger = Ledger(Marks(spark, f"{self.root}/{prefix}ledger"))
 
         by_day = Layout.by_month("day", GRID, "day")
         self.raw_readings = self.bronze.table("raw_readings", BY_LOAD)
@@ -51,15 +59,21 @@ class Lakehouse:
         self.quarantine = self.audit.table("quarantined_readings", BY_LOAD)
         self.file_status = self.audit.table("file_status", BY_LOAD)
         self.archived_files = self.audit.table("archived_files", BY_LOAD)
+        self.left_files = self.audit.table("left_files", BY_LOAD)
+        self.withdrawn_readings = self.audit.table("withdrawn_readings", BY_LOAD)
         self.notice_log = self.audit.table("notice_log", BY_LOAD)
         self.invalid_notices = self.audit.table("invalid_notices", BY_LOAD)
         self.converted_workbooks = self.audit.table("converted_workbooks")
         self.rejected_batches = self.audit.table("rejected_batches")
         self.violations = self.audit.table("strict_violations")
         self.merged_days = self.audit.table("merged_days", BY_LOAD)
+        self.thinned_days = self.audit.table("thinned_days", BY_LOAD)
         self.day_totals = self.audit.table("day_totals", by_day)
 
-        self.file_names = self.live.table("file_names", Layout.by_hash("filename", 16))
+        self.file_names = self.live.table("file_names", Layout.by_hash("filename", name_buckets))
+        self.seen_notices = self.live.table(
+            "seen_notices", Layout.by_month_and_day("published_at", by_load=True)
+        )
         self.latest_readings = self.live.table("latest_readings", Layout.by_hash(GRID, 1))
         self.incidents = self.live.table(
             "shedding_incidents", Layout.by_month("incident_start", GRID, "incident_start")
@@ -85,6 +99,22 @@ class Lakehouse:
             "gold.daily_vs_monthly": self.comparison,
         }
 
+    @property
+    def load_tables(self) -> list[Table]:
+        """The tables of bronze and audit to which each load adds a partition for good."""
+        return [
+            *(self.raw_readings, self.landed_records, self.quarantine, self.withdrawn_readings),
+            *(self.file_status, self.archived_files, self.left_files, self.landed_files),
+            *(self.notice_log, self.invalid_notices),
+        ]
+
+    def last_file_id(self) -> int:
+        """The highest id of a recorded file. Only if the ledger is lost are the records searched."""
+        last = self.ledger.last_file_id
+        if last is None and self.file_status.exists():
+            last = self.file_status.read().agg(F.max("file_id")).first()[0]
+        return last or 0
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It lies with the tables that it describes."""
         return f"{self._checkpoints}/{stream}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import heapq
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -14,14 +15,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOAD = "load_id"
+# Rows of merged loads keep the load that brought them, and the partition that they last lay in.
+FIRST_LOAD, MERGED_FROM = "first_load_id", "merged_from"
 MONTH_PARTITION = "yyyymm"
 DAY_INDEX = "calendar_day"
 MAX_GAPS = 12
 
 
-def new_load_id() -> str:
+def new_load_id(kind: str = "batch") -> str:
     """A name for a load that won't be repeated."""
-    return f"batch-{uuid.uuid4().hex[:12]}"
+    return f"{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def numbered_load_id(series: str, number: int) -> str:
+    """The name of a load in a series, such as a stream's, which a retry gets again."""
+    return f"{series}-{number:010d}"
+
+
+def series_and_number(load_id: str) -> tuple[str, int] | None:
+    """What a :func:`numbered_load_id` was made of, or None for any other name."""
+    parts = re.fullmatch(r"(.+)-(\d{10})", load_id)
+    return parts and (parts[1], int(parts[2]))
 
 
 @dataclass(frozen=True)
@@ -31,6 +45,7 @@ class Layout:
     ``partition`` names a hidden partition column, and ``expression`` derives it from a row.
     ``by_load`` adds a partition for each ``load_id``, so a repeated load replaces its own rows.
     ``indexed_time`` names a time column whose date is stored in a second hidden column.
+    ``spread_by`` names a column whose equal values share a file where a partition has many.
     """
 
     partition: str | None = None
@@ -38,6 +53,7 @@ class Layout:
     by_load: bool = False
     sort_by: tuple[str, ...] = ()
     indexed_time: str | None = None
+    spread_by: str | None = None
 
     @classmethod
     def by_month(cls, time: str, *sort_by: str) -> Layout:
@@ -51,7 +67,8 @@ class Layout:
         Spark skips Parquet pages by a date but not by a time without a zone, hence the index.
         """
         monthly = cls.by_month(time, DAY_INDEX, *sort_by)
-        return replace(monthly, by_load=by_load, indexed_time=time)
+        spread_by = sort_by[0] if sort_by else None
+        return replace(monthly, by_load=by_load, indexed_time=time, spread_by=spread_by)
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> Layout:

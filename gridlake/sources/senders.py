@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.prefix import number_in_order
+from gridlake.runtime import snapshot
 from gridlake.schema import GRID
-from gridlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -18,9 +18,10 @@ class Manifest:
 
     entries: DataFrame
 
-    def identify(self, files: DataFrame, earlier: Table | None = None) -> DataFrame:
-        """Add ``file_id`` and ``grid_id``, both null for a file that the manifest doesn't list."""
-        return files.join(self.entries.select("filepath", "file_id", GRID), "filepath", "left")
+    def identify(self, files: DataFrame, after: int = 0) -> DataFrame:
+        """Store ``files`` with ``file_id`` and ``grid_id``, both null where they aren't listed."""
+        listed = self.entries.select("filepath", "file_id", GRID)
+        return snapshot(files.join(listed, "filepath", "left"))
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,11 @@ class SingleGrid:
 
     grid_id: int = 0
 
-    def identify(self, files: DataFrame, earlier: Table | None = None) -> DataFrame:
-        """Add ``grid_id``, and a ``file_id`` above all those in the table of ``earlier`` files."""
-        last = None
-        if earlier and earlier.exists():
-            last = earlier.read().agg(F.max("file_id")).first()[0]
-        numbered = number_in_order(files.select("filepath"), ["filepath"], "file_id", last or 0)
-        return Manifest(numbered.withColumn(GRID, F.lit(self.grid_id).cast("long"))).identify(files)
+    def identify(self, files: DataFrame, after: int = 0) -> DataFrame:
+        """Store ``files`` with ``grid_id`` and a ``file_id`` above ``after``."""
+        # Sorting reads its input twice, and a listing may change in between.
+        sent = snapshot(files.withColumn(GRID, F.lit(self.grid_id).cast("long")))
+        return number_in_order(sent, ["filepath"], "file_id", after)
 
 
 Senders = Manifest | SingleGrid

@@ -6,17 +6,30 @@ except :meth:`Table.append` can be repeated after a failure with the same result
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from gridlake.runtime import qualified
-from gridlake.sources.layouts import DAY_INDEX, LOAD, MONTH_PARTITION, UNPARTITIONED, Days, Layout
+from gridlake.runtime import parallelism, qualified
+from gridlake.sources.layouts import (
+    DAY_INDEX,
+    FIRST_LOAD,
+    LOAD,
+    MERGED_FROM,
+    MONTH_PARTITION,
+    UNPARTITIONED,
+    Days,
+    Layout,
+)
+
+# A write cuts each month into one slice of grids for this many cores of the cluster.
+CORES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -70,15 +83,20 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. ``where`` may name the hidden columns, to leave data unread."""
-        rows = self.spark.table(self.name)
+        """The stored rows. ``where`` sees them as :meth:`stored` does, to leave data unread."""
+        rows = self.stored()
         if where is not None:
             rows = rows.where(where)
+        if self.layout.by_load and FIRST_LOAD in rows.columns:
+            rows = rows.withColumn(LOAD, F.coalesce(FIRST_LOAD, LOAD)).drop(FIRST_LOAD, MERGED_FROM)
         return rows.drop(*self.layout.hidden_columns)
 
-    def read_if_stored(self, where: Column | None = None) -> DataFrame | None:
-        """:meth:`read`, or None before the table's first write."""
-        return self.read(where) if self.exists() else None
+    def stored(self) -> DataFrame:
+        """The rows with their hidden columns. For merged loads, ``load_id`` names the partition."""
+        rows = self.spark.table(self.name)
+        if self.layout.by_load and MERGED_FROM in rows.columns and (unseen := self._unseen_loads()):
+            return rows.where(~F.col(LOAD).isin(unseen))
+        return rows
 
     def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
         """The rows of some months or buckets."""
@@ -88,17 +106,18 @@ class Table:
         """The rows of some days, from a table arranged :meth:`~Layout.by_month_and_day`."""
         return self.read(F.col(MONTH_PARTITION).isin(*days.months) & days.include(DAY_INDEX))
 
-    def partitions(self) -> set[int]:
-        """The months or buckets that are stored."""
+    def partitions(self) -> set:
+        """The months, buckets or loads that are stored."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
-        return {int(re.search(r"=(\d+)", spec)[1]) for (spec,) in listed}
+        values = {spec.split("/")[0].partition("=")[2] for (spec,) in listed}
+        return set(map(int, values)) if self.layout.partition else values
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The months or buckets that ``rows`` belong in. The layout bounds their number."""
-        return sorted(rows.selectExpr(f"collect_set({self.layout.expression})").first()[0])
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The months, buckets or loads that ``rows`` belong in."""
+        return sorted(rows.selectExpr(f"collect_set({self.layout.expression or LOAD})").first()[0])
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load."""
+        """The rows of one load, until it is merged with others."""
         return self.read(F.col(LOAD) == load_id).drop(LOAD)
 
     def has_load(self, load_id: str) -> bool:
@@ -128,10 +147,10 @@ class Table:
         """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole."""
         if not self.exists():
             _drop(self._draft, self._pending)
-            self._insert(rows, is_whole_table=True)
+            self._insert(rows)
             return
         _drop(self._draft)
-        self._draft._insert(rows, is_whole_table=True)
+        self._draft._insert(rows)
         _drop(self._pending, self)
         self._adopt_draft()
 
@@ -139,12 +158,15 @@ class Table:
         """Store ``rows`` as one load, in place of what an earlier attempt at that load left."""
         self._insert(rows.withColumn(LOAD, F.lit(load_id)), overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[int] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence = (), files: Mapping[int, int] | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` belong in, and empty the rest of ``partitions``.
 
         A stop half way may leave some of them empty, so ``rows`` must come from other tables.
+        ``files`` sets the number of files of each partition.
         """
-        self._insert(rows, overwrite=True)
+        self._insert(rows, overwrite=True, files=files)
         if partitions:
             self.drop_partitions(sorted(set(partitions) - set(self.partitions_of(rows))))
 
@@ -155,22 +177,49 @@ class Table:
         if specs and self.exists():
             self._alter(f"DROP IF EXISTS {specs}")
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Sequence, files: Mapping[int, int] | None = None
+    ) -> None:
         """Make ``rows``, which may be read from this table, the whole content of ``partitions``.
 
-        The rows are stored in a side table first, so :meth:`recover` can finish after a stop.
+        The rows are stored in a side table first, so :meth:`recover` can finish after a stop. A
+        rewrite that only sets the number of ``files`` also checks that copy before it goes on.
         """
         _drop(self._pending)
         self._pending.append(rows)
-        self._pending._alter(f"SET TBLPROPERTIES (replaces = '{','.join(map(str, partitions))}')")
+        if files:
+            require_same_rows(self._pending.read(), rows)
+        plan = [list(partitions), list((files or {}).items())]
+        self._pending._set_property("replaces", json.dumps(plan))
         self._apply_pending()
 
+    def delete(self, unwanted: DataFrame, key: str) -> None:
+        """Remove the rows whose ``key`` is in ``unwanted``, rewriting only their partitions."""
+        self.recover()
+        rows = self.stored().drop(*self.layout.hidden_columns)
+        if partitions := self.partitions_of(rows.join(unwanted, key, "left_semi")):
+            concerned = rows.where(F.col(self.layout.partition_columns[0]).isin(partitions))
+            self.rewrite_partitions(concerned.join(unwanted, key, "left_anti"), partitions)
+
+    def begin_merge(self, merged_id: str) -> None:
+        """Hide a new partition from readers while the rows of several loads are copied into it."""
+        self.prepare_for(self.stored().withColumns({FIRST_LOAD: F.lit(""), MERGED_FROM: F.lit("")}))
+        self._set_property("merging", f"begun:{merged_id}")
+
+    def commit_merge(self, merged_id: str) -> None:
+        """Switch readers over to that partition in one step, then drop those it was copied from."""
+        self._set_property("merging", f"committed:{merged_id}")
+        self.recover()
+
     def recover(self) -> None:
-        """After a stop, finish the overwrite or rewrite whose rows were completely stored."""
+        """After a stop, finish the overwrite, rewrite or merge whose rows were completely stored."""
         if self._draft.exists() and not self.exists():
             self._adopt_draft()
         if self._pending.exists():
             self._apply_pending()
+        if self.layout.by_load and self.exists() and (unseen := self._unseen_loads()):
+            self.drop_partitions(unseen)
+            self._set_property("merging", "")
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -195,19 +244,6 @@ class Table:
                 rows = rows.where(~in_displaced)
         self.append(rows)
 
-    def compact(self, small_bytes: int = 16 * 1024**2, max_small_files: int = 4) -> list[int]:
-        """Rewrite and return the partitions in which appends have left too many small files."""
-        self.recover()
-        files = self.spark.table(self.name).select(
-            self.layout.partition, "_metadata.file_path", "_metadata.file_size"
-        )
-        small = files.where(F.col("file_size") < small_bytes).distinct()
-        crowded = small.groupBy(self.layout.partition).count().where(f"count > {max_small_files}")
-        partitions = sorted(partition for partition, _ in crowded.collect())
-        if partitions:
-            self.rewrite_partitions(self.read_partitions(partitions), partitions)
-        return partitions
-
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         _drop(self._pending)
@@ -235,11 +271,25 @@ class Table:
 
     def _apply_pending(self) -> None:
         """The side table names the partitions that it ``replaces`` only once it is complete."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._pending.name}").collect())
-        if listed := properties.get("replaces"):
-            self.replace_partitions(self._pending.read(), list(map(int, listed.split(","))))
+        if plan := self._pending._property("replaces"):
+            partitions, files = json.loads(plan)
+            self.replace_partitions(self._pending.read(), partitions, dict(files))
         _drop(self._pending)
 
+    def _unseen_loads(self) -> list[str]:
+        """During a merge, the partitions that hold second copies of rows."""
+        state, _, merged_id = self._property("merging").partition(":")
+        if state != "committed":
+            return [merged_id] if merged_id else []
+        merged = self.spark.table(self.name).where(F.col(LOAD) == merged_id)
+        return merged.select(F.collect_set(MERGED_FROM)).first()[0]
+
+    def _property(self, name: str) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(name, "")
+
+    def _set_property(self, name: str, value: str) -> None:
+        self._alter(f"SET TBLPROPERTIES ({name} = '{value}')")
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
@@ -248,16 +298,10 @@ class Table:
         return rows.withColumns({name: F.expr(expression) for name, expression in hidden.items()})
 
     def _insert(
-        self, rows: DataFrame, *, overwrite: bool = False, is_whole_table: bool = False
+        self, rows: DataFrame, *, overwrite: bool = False, files: Mapping[int, int] | None = None
     ) -> None:
         self.prepare_for(rows)
-        rows = self._with_hidden_columns(rows)
-        if is_whole_table and self.layout.indexed_time:
-            # Sorting across files keeps a day's rows together, so readers can sum them in place.
-            rows = rows.repartitionByRange(*self.layout.sort_by)
-        elif self.layout.partition:
-            # Unlike repartition, rebalance lets Spark split a large partition over many tasks.
-            rows = rows.hint("rebalance", self.layout.partition)
+        rows = self._dealt_out(self._with_hidden_columns(rows), files)
         present = set(rows.columns)
         rows = rows.selectExpr(
             *(
@@ -272,6 +316,31 @@ class Table:
         rows.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
+    def _dealt_out(self, rows: DataFrame, files: Mapping[int, int] | None) -> DataFrame:
+        """Bring the rows of each file together. This takes one shuffle and no sample of the rows."""
+        layout = self.layout
+        if files:
+            numbers = (list(accumulate(files.values())), list(files.values()))
+            end, count = (
+                F.map_from_arrays(F.lit(list(files)), F.lit(values))[F.col(layout.partition)]
+                for values in numbers
+            )
+            file = end - 1 - F.pmod(F.hash(*layout.sort_by), count)
+            return rows.repartitionById(sum(files.values()), file)
+        # Unlike repartition, rebalance lets Spark split a large partition over many tasks.
+        if layout.spread_by and (slices := parallelism(self.spark) // CORES_PER_SLICE) > 1:
+            sliced = rows.withColumn("_slice", F.pmod(F.hash(layout.spread_by), slices))
+            return sliced.hint("rebalance", layout.partition, "_slice")
+        return rows.hint("rebalance", layout.partition) if layout.partition else rows
+
+
+def require_same_rows(copy: DataFrame, original: DataFrame) -> None:
+    """Fail unless both have as many rows, with the same sum of row hashes."""
+    row_hash = F.xxhash64(*(f"`{name}`" for name in original.columns)).cast("decimal(38)")
+    found, due = (rows.agg(F.count("*"), F.sum(row_hash)).first() for rows in (copy, original))
+    if found != due:
+        raise RuntimeError(f"A copy of {due[0]} rows differs from them; it has {found[0]} rows.")
+
 
 def _drop(*tables: Table) -> None:
     for table in tables:

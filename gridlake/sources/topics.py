@@ -13,6 +13,7 @@ from gridlake.operators.prefix import number_in_order
 from gridlake.runtime import hadoop_path
 from gridlake.sources.datasets import ANY_FILE_AGE
 from gridlake.sources.files import make_folder
+from gridlake.sources.marks import Marks
 
 MESSAGE_SCHEMA = "notice_id bigint, published_at timestamp_ntz, payload binary"
 MAX_KAFKA_PARTITIONS = 2**16
@@ -29,15 +30,18 @@ class FolderTopic:
         """Publish each ``payload`` in ``order``, unless this ``batch`` was published before.
 
         The batch is written under a hidden name and renamed, so consumers see all of it or none.
+        A mark holds the last id that was given, so earlier batches stay unread.
         """
         filesystem, published = hadoop_path(self.spark, f"{self.folder}/{batch}")
         if filesystem.exists(published):
             return
-        last = self.read().agg(F.max("notice_id")).first()[0] or 0
+        marks = Marks(self.spark, f"{self.folder}/_marks")
+        last = marks.read().get("notice_id") or _last_id(self.read())
+        numbered = number_in_order(messages, [order], "notice_id", last)
+        marks.raise_to({"notice_id": max(last, _last_id(numbered))})
         draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        number_in_order(messages, [order], "notice_id", last).select(
-            "notice_id", F.localtimestamp().alias("published_at"), "payload"
-        ).write.parquet(draft)
+        stamped = numbered.select("notice_id", F.localtimestamp().alias("published_at"), "payload")
+        stamped.write.parquet(draft)
         if not filesystem.rename(hadoop_path(self.spark, draft)[1], published):
             raise OSError(f"Could not publish {draft} as {batch}.")
 
@@ -93,4 +97,8 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _last_id(messages: DataFrame) -> int:
+    return messages.agg(F.max("notice_id")).first()[0] or 0
+
+
 Topic = FolderTopic | KafkaTopic

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from contextlib import suppress
@@ -9,8 +10,10 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridlake.functions.parsing import null_if_missing
 from gridlake.runtime import parallelism, ship_with_tasks
 from gridlake.schema import GRID, READING_COLUMNS, TIME
-from gridlake.sources.files import scan_files
+from gridlake.sources.files import list_files, open_folder, split_location
 from gridlake.sources.senders import Senders, SingleGrid
 from gridlake.sources.xlsx import UNREADABLE, sheet_rows
 
@@ -31,7 +34,7 @@ SERIAL_EPOCH = datetime(1899, 12, 30)
 # Zipped XML is slow to decode, so a task takes far fewer bytes than in a table scan.
 BYTES_PER_TASK = 16 * 1024**2
 
-# A large workbook is decoded in shares by several tasks, each of which gets a copy of it. A sheet
+# A large workbook is decoded in shares by several tasks, each of which opens the file. A sheet
 # ends by row 2^20, so this many shares stay small.
 BYTES_PER_SHARE = 256 * 1024
 MAX_SHARES = 16
@@ -61,38 +64,41 @@ class WorkbookFolder:
         Each share of a workbook ends with a row that has no ``row_no`` but the ``filepath``, a
         ``row_count`` and any ``problem``. A problem in one share makes the whole workbook void.
         """
-        files, sheet = scan_files(self.spark, self.root, "", self.suffix), self.sheet
+        (folder, name), sheet = split_location(self.spark, self.root), self.sheet
+        listed = list_files(self.spark, folder, name).where(F.col("filepath").endswith(self.suffix))
+        files = self.senders.identify(listed)
         total_bytes = files.groupBy().sum("length").first()[0] or 0
         tasks = max(parallelism(self.spark), total_bytes // BYTES_PER_TASK)
         shares = F.expr(f"least(length DIV {self.bytes_per_share} + 1, {MAX_SHARES})")
         rows = (
-            self.senders.identify(files)
-            .withColumn("shares", shares)
+            files.withColumn("shares", shares)
             .withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
             .repartitionById(tasks, F.expr(f"int(pmod(hash(filepath) + share, {tasks}))"))
-            .mapInArrow(lambda batches: _decode(batches, sheet), from_arrow_schema(_DECODED))
+            .mapInArrow(lambda shares: _decode(shares, folder, sheet), from_arrow_schema(_DECODED))
         )
         return rows.withColumns(
             {name: null_if_missing(name, MISSING_CELLS) for name in READING_COLUMNS}
         )
 
 
-def _decode(batches: Iterator[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], folder: str, sheet: str) -> Iterator[pa.RecordBatch]:
+    filesystem = open_folder(folder)
     files = (file for batch in batches for file in batch.to_pylist())
-    rows = (row for file in files for row in _rows_and_outcome(file, sheet))
+    rows = (row for file in files for row in _rows_and_outcome(filesystem, file, sheet))
     for some in batched(rows, _ROWS_PER_ARROW_BATCH):
         yield pa.record_batch(list(zip(*some)), schema=_DECODED)
 
 
-def _rows_and_outcome(file: dict, sheet: str) -> Iterator[tuple]:
+def _rows_and_outcome(filesystem: fs.FileSystem, file: dict, sheet: str) -> Iterator[tuple]:
     workbook_id, grid_id = file["file_id"], file[GRID]
     row_count, problem = 0, None
     try:
         if workbook_id is None:
             raise LookupError("unknown sender")
-        for row_no, texts in _reading_texts(file["content"], sheet, file["share"], file["shares"]):
-            row_count += 1
-            yield workbook_id, row_no, grid_id, *texts, None, None, None
+        with io.BufferedReader(filesystem.open_input_file(file["filepath"])) as workbook:
+            for row_no, texts in _reading_texts(workbook, sheet, file["share"], file["shares"]):
+                row_count += 1
+                yield workbook_id, row_no, grid_id, *texts, None, None, None
     except UNREADABLE as error:
         problem = repr(error)
     blanks = [None] * len(READING_COLUMNS)
@@ -100,7 +106,7 @@ def _rows_and_outcome(file: dict, sheet: str) -> Iterator[tuple]:
 
 
 def _reading_texts(
-    workbook: bytes, sheet: str, share: int, shares: int
+    workbook: BinaryIO, sheet: str, share: int, shares: int
 ) -> Iterator[tuple[int, list[str | None]]]:
     columns = {}
     for row_no, cells in sheet_rows(workbook, sheet, share, shares):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import zipfile
@@ -35,14 +34,14 @@ _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
 def sheet_rows(
-    workbook: bytes, sheet: str, share: int = 0, shares: int = 1
+    workbook: BinaryIO, sheet: str, share: int = 0, shares: int = 1
 ) -> Iterator[tuple[int, dict[int, str | float]]]:
     """The number and the non-blank cells, by column number, of each row that has any.
 
     Unzipping costs little beside parsing. So several tasks can unzip the same sheet, and each
     parses only its ``share`` of the pieces. All give row 1, and together each later row once.
     """
-    with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
+    with zipfile.ZipFile(workbook) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet)
         items = ElementTree.fromstring(archive.read(strings_part)) if strings_part else []
         shared_text = cache(lambda index: _text(items[int(index)]))

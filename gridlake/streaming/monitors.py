@@ -18,6 +18,7 @@ from gridlake.runtime import snapshot
 from gridlake.schema import GRID, TIME, TOTALS
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.layouts import Days
+from gridlake.sources.marks import Marks
 from gridlake.streaming.batches import run_stream
 
 ALERT_BELOW_PCT = 95
@@ -112,8 +113,10 @@ def track_incidents(
     """Keep ``shedding_incidents``: a grid's shedding readings that lie at most ``lull`` apart.
 
     Incidents can be merged without their readings, so the table is the only state: a batch is
-    reduced to incidents of its own, which are merged with the stored ones they reach.
+    reduced to incidents of its own, which are merged with the stored ones they reach. A mark
+    for each month tells in which month its last incident ends, so that other months stay unread.
     """
+    last_months = Marks(lake.spark, lake.checkpoint("incident_ends"))
 
     def update(batch: DataFrame, load_id: str) -> None:
         def stamped(spans: DataFrame) -> DataFrame:
@@ -122,14 +125,15 @@ def track_incidents(
         fresh = snapshot(merge_spans(batch, lull, _INCIDENT_SUMMARIES))
         lake.incidents.recover()
         lake.incidents.prepare_for(stamped(fresh))
-        concerned = stamped(fresh).unionByName(_within_reach(lake, fresh, lull))
+        concerned = stamped(fresh).unionByName(_within_reach(lake, fresh, lull, last_months))
         months = lake.incidents.partitions_of(concerned)
         stored = lake.incidents.read_partitions(months)
         # A rewrite stamps all rows of its months, so one stamp shows that this batch is in.
         if not stored.where(F.col("merged_by") == load_id).isEmpty():
             return
         spans = stored.drop("merged_by").withColumnsRenamed(_AS_SPAN).unionByName(fresh)
-        merged = merge_spans(spans, lull, _INCIDENT_SUMMARIES)
+        merged = snapshot(merge_spans(spans, lull, _INCIDENT_SUMMARIES))
+        last_months.raise_to({str(first): last for first, last in _month_ranges(merged).items()})
         lake.incidents.rewrite_partitions(stamped(merged), months)
 
     shedding = as_spans(readings.where(finite("load_shedding") > 0)).select(
@@ -143,10 +147,28 @@ def track_incidents(
     return run_stream(shedding, lake, "incidents", update, every)
 
 
-def _within_reach(lake: Lakehouse, spans: DataFrame, lull: timedelta) -> DataFrame:
+def _month_ranges(spans: DataFrame, margin: timedelta = timedelta()) -> dict[int, int]:
+    """For each month in which widened spans start, the last month in which one of them ends."""
+    first, last = (
+        F.year(time) * 100 + F.month(time)
+        for time in (F.col("start") - span(margin), F.col("end") + span(margin))
+    )
+    return dict(spans.groupBy(first).agg(F.max(last)).collect())
+
+
+def _within_reach(
+    lake: Lakehouse, spans: DataFrame, lull: timedelta, last_months: Marks
+) -> DataFrame:
     """Stored incidents that may join ``spans``, judged by the time range of each grid in them."""
+    touched, ends = _month_ranges(spans, lull).items(), last_months.read()
+    months = [
+        month
+        for month in lake.incidents.partitions()
+        if any(month <= last and ends.get(str(month), first) >= first for first, last in touched)
+    ]
     ranges = spans.groupBy(GRID).agg(
         (F.min("start") - span(lull)).alias("earliest"), (F.max("end") + span(lull)).alias("latest")
     )
     near = F.expr("incident_end >= earliest AND incident_start <= latest")
-    return lake.incidents.read().join(ranges, GRID).where(near).drop("earliest", "latest")
+    stored = lake.incidents.read_partitions(months)
+    return stored.join(ranges, GRID).where(near).drop("earliest", "latest")

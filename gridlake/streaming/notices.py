@@ -11,21 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.functions.notices import encode_notice, with_decoded_notice
 from gridlake.functions.paths import file_name, is_csv_in, is_inside, is_plain_name
 from gridlake.operators.dedup import first_per_key
-from gridlake.plans.bronze import JUNK_MEASURE, LOADED, MISSING, NO_TIME_COLUMN
+from gridlake.plans.bronze import LOADED, MISSING, identify_files, record_files
 from gridlake.plans.medallion import propagate_load
 from gridlake.runtime import snapshot
-from gridlake.sources.files import make_folder
+from gridlake.sources.files import make_folder, with_lengths
 from gridlake.sources.inbox import INCOMING, Inbox
 from gridlake.sources.lakehouse import Lakehouse
-from gridlake.sources.layouts import LOAD
+from gridlake.sources.layouts import LOAD, Days
 from gridlake.sources.senders import Manifest
 from gridlake.sources.topics import Topic
-from gridlake.streaming.batches import first_sightings, run_stream, without_copies
-from gridlake.streaming.inbox import Refresh, load_and_archive
+from gridlake.streaming.batches import first_sightings, poll, run_stream
+from gridlake.streaming.inbox import Refresh, archive_load, load_files
 
 INVALID = "invalid"
 FAILED = "failed"
 
+_VERDICT = ("file_id", "status", "rows_appended")
+
 
 def announced_paths(events: DataFrame) -> DataFrame:
     """The ``filepath`` of each file that a watcher saw at its start, being created or moved in."""
@@ -61,20 +63,19 @@ def announce_inbox(
     record = lake.checkpoint("announced_files")
     make_folder(lake.spark, record)
 
-    def publish(batch: DataFrame, load_id: str) -> None:
+    def publish(load_id: str) -> None:
         announced = lake.spark.read.schema(f"filepath string, {LOAD} string").parquet(record)
-        attempted = announced.where(F.col(LOAD) == load_id).select("filepath")
+        files = announced.where(F.col(LOAD) == load_id).select("filepath")
         # The topic may have this batch already, so a repeat must not take on further files.
-        if attempted.isEmpty():
-            arrivals = inbox.arrivals(batch, announced)
-        else:
-            arrivals = batch.union(attempted).distinct()
-        files = snapshot(arrivals.where(inbox.is_delivery()))
-        if not files.isEmpty():
+        if files.isEmpty():
+            waiting = inbox.waiting().select("filepath")
+            files = snapshot(waiting.join(announced, "filepath", "left_anti"))
+            if files.isEmpty():
+                return
             files.withColumn(LOAD, F.lit(load_id)).write.parquet(record, mode="append")
-            _publish(topic, files, load_id)
+        _publish(topic, files, load_id)
 
-    return run_stream(inbox.watch(), lake, "announcer", publish, every)
+    return poll(lake, "announcer", publish, every)
 
 
 def consume_notices(
@@ -85,14 +86,20 @@ def consume_notices(
     *,
     refresh: Refresh | None = propagate_load,
 ) -> StreamingQuery:
-    """Load each announced file through all layers and archive it. See :func:`notice_outcomes`."""
+    """Load each announced file through all layers and archive it. See :func:`notice_outcomes`.
+
+    A file that was loaded has left the inbox, so a batch needs no look at the earlier ones.
+    """
 
     def consume(batch: DataFrame, load_id: str) -> None:
         notices = snapshot(batch)
-        files = snapshot(_files_to_load(lake, inbox, notices))
-        load_and_archive(lake, inbox, files, load_id, refresh=refresh)
+        if not lake.file_status.has_load(load_id):
+            files = _files_to_load(lake, inbox, notices)
+            record_files(lake, load_files(lake, inbox, files, load_id, refresh), load_id)
+        archive_load(lake, inbox, load_id)
         # With both sides stored, Spark can split a path that a great many notices name.
-        verdicts = snapshot(_verdicts(lake, notices, load_id))
+        found = lake.file_status.read_load(load_id).where(F.col("status") != MISSING)
+        verdicts = found.select("filepath", *_VERDICT)
         lake.notice_log.write_load(notices.join(verdicts, "filepath", "left"), load_id)
 
     notices = with_decoded_notice(messages).select("notice_id", "filepath", "filename")
@@ -106,7 +113,17 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
     That is settled here, so neither batching nor the order of delivery matters.
     """
     was_loaded = F.col("status") == LOADED
-    notices = first_per_key(lake.notice_log.read(), ["notice_id"], [was_loaded.desc(), LOAD])
+    logged = lake.notice_log.read()
+    loads = logged.where(was_loaded).groupBy("filepath")
+    came_late = F.isnull("status") & (F.col("loading")[LOAD] < F.col(LOAD))
+    settled = logged.join(
+        loads.agg(F.max(F.struct(LOAD, *_VERDICT)).alias("loading")).hint("rebalance"),
+        "filepath",
+        "left",
+    ).withColumns(
+        {name: F.when(came_late, F.col("loading")[name]).otherwise(F.col(name)) for name in _VERDICT}
+    )
+    notices = first_per_key(settled, ["notice_id"], [was_loaded.desc(), LOAD])
     firsts = (
         notices.where(was_loaded)
         .groupBy("file_id")
@@ -117,7 +134,7 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
     status = (
         F.when(F.isnull("filepath"), INVALID)
         .when(credited, LOADED)
-        .when(F.col("status").isin(NO_TIME_COLUMN, JUNK_MEASURE), FAILED)
+        .when(~was_loaded, FAILED)
         .otherwise(MISSING)
     )
     return notices.join(firsts, "notice_id", "left").select(
@@ -134,31 +151,51 @@ def track_file_names(
 ) -> StreamingQuery:
     """Keep ``file_names``: the first notice of each announced name, and how many there were.
 
-    Invalid notices pass through the same aggregation, each as a group of its own, and are
-    recorded in ``invalid_notices``.
+    Invalid notices are recorded in ``invalid_notices``. The stream holds no state: a redelivery has
+    the time of its original, so a batch looks up only its own days in ``seen_notices``.
     """
 
-    def store(updates: DataFrame, load_id: str) -> None:
-        invalid = updates.where("filename IS NULL").select("first.notice_id", "first.published_at")
-        lake.invalid_notices.write_load(invalid, load_id)
-        names = updates.where("filename IS NOT NULL").select(
-            "filename",
-            "first.filepath",
-            F.col("first.notice_id").alias("first_notice_id"),
-            "first.published_at",
-            "notice_count",
-        )
-        lake.file_names.upsert(names, ["filename"])
+    def store(batch: DataFrame, load_id: str) -> None:
+        notices = snapshot(with_decoded_notice(first_per_key(batch, ["notice_id"], ["published_at"])))
+        if lake.seen_notices.exists():
+            seen = lake.seen_notices.read_days(Days.around(notices, "published_at"))
+            earlier = seen.where(F.col(LOAD) != load_id)
+            notices = snapshot(notices.join(earlier, "notice_id", "left_anti"))
+        ids = ["notice_id", "published_at"]
+        lake.seen_notices.write_load(notices.select(ids), load_id)
+        lake.invalid_notices.write_load(notices.where("filename IS NULL").select(ids), load_id)
+        _count_names(lake, notices.where("filename IS NOT NULL"), load_id)
+
+    return run_stream(messages, lake, "file_names", store, every)
+
 
-    updates = (
-        with_decoded_notice(without_copies(messages, "notice_id"))
-        .groupBy("filename", F.expr("IF(filename IS NULL, notice_id, NULL) AS invalid_id"))
+def _count_names(lake: Lakehouse, notices: DataFrame, load_id: str) -> None:
+    """Add new notices to ``file_names``, except where a stopped attempt at this load has done so."""
+    fresh = notices.selectExpr(
+        "filename",
+        "filepath",
+        "notice_id AS first_notice_id",
+        "published_at",
+        "1L AS notice_count",
+        "'' AS merged_by",
+    )
+    names, is_counted = lake.file_names, F.col("merged_by") == load_id
+    names.recover()
+    names.prepare_for(fresh)
+    stored = names.read_partitions(names.partitions_of(fresh))
+    stored = snapshot(stored.join(fresh.select("filename").distinct(), "filename", "left_semi"))
+    totals = (
+        fresh.unionByName(stored)
+        .groupBy("filename")
         .agg(
-            F.min(F.struct("notice_id", "filepath", "published_at")).alias("first"),
-            F.count("*").alias("notice_count"),
+            F.min(F.struct("first_notice_id", "filepath", "published_at")).alias("first"),
+            F.sum("notice_count").alias("notice_count"),
+            F.bool_or(is_counted).alias("is_counted"),
         )
+        .where("NOT is_counted")
+        .select("filename", "first.*", "notice_count", F.lit(load_id).alias("merged_by"))
     )
-    return run_stream(updates, lake, "file_names", store, every, stateful=True)
+    names.upsert(totals, ["filename"], replacing=stored.where(~is_counted))
 
 
 def _publish(topic: Topic, files: DataFrame, load_id: str) -> None:
@@ -167,32 +204,22 @@ def _publish(topic: Topic, files: DataFrame, load_id: str) -> None:
 
 
 def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFrame:
-    """Each file that a batch announces and that wasn't loaded before, with its archive name.
+    """Each file that a batch announces, identified and with its name in the archive.
 
     A notice is untrusted text. Its path counts only if the manifest lists it or it lies within
     the inbox, and its name only if it can't lead out of the archive.
     """
-    listed = isinstance(inbox.senders, Manifest)
-    allowed = F.isnotnull("filepath") if listed else is_inside(F.col("filepath"), inbox.incoming)
-    first = first_per_key(notices.where(allowed), ["filepath"], ["notice_id"])
+    path = F.col("filepath")
+    first = first_per_key(notices.where(path.isNotNull()), ["filepath"], ["notice_id"])
     named = first.select("filepath", _archive_name().alias("filename"))
-    files = inbox.senders.identify(named, lake.file_status).where("file_id IS NOT NULL")
-    if not lake.file_status.exists():
-        return files
-    return files.join(_announced(lake, notices, F.col("status") == LOADED), "file_id", "left_anti")
-
-
-def _verdicts(lake: Lakehouse, notices: DataFrame, load_id: str) -> DataFrame:
-    """For each announced path, how its file fared in this load or when it was loaded before."""
-    tried_now = (F.col(LOAD) == load_id) & (F.col("status") != MISSING)
-    attempts = _announced(lake, notices, tried_now | (F.col("status") == LOADED))
-    latest = first_per_key(attempts, ["filepath"], [F.desc("file_id")])
-    return latest.select("filepath", "file_id", "status", "rows_appended")
-
-
-def _announced(lake: Lakehouse, notices: DataFrame, where: Column) -> DataFrame:
-    paths = notices.select("filepath").distinct()
-    return lake.file_status.read(where).join(paths, "filepath", "left_semi")
+    if isinstance(inbox.senders, Manifest):
+        named = named.join(inbox.senders.entries, "filepath", "left_semi")
+    else:
+        named = named.where(is_inside(path, inbox.incoming))
+    files = identify_files(lake, inbox, with_lengths(named, inbox.root))
+    if lake.archived_files.exists() and not files.where(is_inside(path, inbox.processed)).isEmpty():
+        return files.join(lake.archived_files.read(), path == F.col("final_path"), "left_anti")
+    return files
 
 
 def _archive_name() -> Column:

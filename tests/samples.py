@@ -116,6 +116,13 @@ def put_file(root: Path, filepath: str, content: str | bytes) -> None:
     (root / filepath).write_bytes(content.encode() if isinstance(content, str) else content)
 
 
+def damage(files: Iterable[Path]) -> None:
+    """Overwrite stored files with made-up bytes, so that any job that reads them fails."""
+    assert (files := list(files))
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 def workbook(sheets: dict[str, list[list] | str], *, inline: bool = False) -> bytes:
     """An xlsx file. A sheet is rows of values, None being blank, or the XML of its rows."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import csv
 import io
-import json
 import random
 
 import pytest
 
+from gridlake.operators.unknown_columns import trace_unknown_fields
 from gridlake.plans import bronze
+from gridlake.plans.silver import merge_bronze, rebuild_silver
 from gridlake.quality.files import header_drift, infer_columns
 from gridlake.schema import READING_COLUMNS
 from gridlake.sources.csv_records import BLOCK_BYTES
+from gridlake.sources.files import list_files
 from gridlake.sources.inbox import Inbox
 from gridlake.sources.senders import Manifest, SingleGrid
 from tests import bruteforce
@@ -95,7 +97,8 @@ def test_replace_binds_by_position_and_drops_the_whole_layer(spark, lake, inbox)
 
 
 def test_types_are_inferred_file_by_file(inbox):
-    inferred = infer_columns(*inbox.read())
+    _, records = inbox.read()
+    inferred = infer_columns(records)
     expected = [
         (file["file_id"], *column)
         for file in DELIVERED
@@ -139,14 +142,57 @@ def test_a_name_with_a_colon_loads_like_any_other(spark, lake, tmp_path):
     assert rows_of(status.select("status", "rows_appended")) == [("loaded", 1)] * 2
 
 
-def test_unknown_columns_reach_bronze_as_json(spark, lake, tmp_path):
-    text = 'hz,datetime,hz,"a ""b""",gas,gas\n50,2024,60,"x,y",1,2\n,2025\n,2026,60,z\n'
-    put_file(tmp_path, "data/incoming/a.csv", text)
-    put_file(tmp_path, "data/incoming/b.csv", csv_text(record("2027")))
-    bronze.append_files(lake, Inbox(spark, str(tmp_path)))
-    stored = rows_of(lake.raw_readings.read().orderBy("datetime").select("extra_fields"))
-    expected = [{"hz": "50", 'a "b"': "x,y"}, None, {'a "b"': "z"}, None]
-    assert [text and json.loads(text) for (text,) in stored] == expected
+def test_unknown_columns_reach_silver_as_columns_of_their_own(spark, lake, tmp_path):
+    names = ["hz", "hz", "", "a.b é", "x,y", "grid_id", "Gas", " hz", "day"]
+    header = ",".join(f'"{name}"' for name in ["datetime", "gas", "gas", *names])
+    put_file(tmp_path, "a.csv", f"{header}\n2024,1,2,{','.join('ABCDEFGHI')},surplus\n2025,,,,nan")
+    put_file(tmp_path, "b.csv", "HZ,datetime,hz\nJ,2026,K\nL,2024,M\n")
+    inbox = Inbox(spark, str(tmp_path))
+    bronze.append_files(lake, inbox, "a.csv")
+    rebuild_silver(lake, lake.raw_readings.read())
+    bronze.append_files(lake, inbox, "b.csv")
+    merge_bronze(lake, lake.raw_readings.read().where("delivery = 2"))
+
+    silver = lake.readings.read()
+    named = rows_of(silver.orderBy("datetime").select("hz", "`a.b é`", "gas", "grid_id"))
+    assert named == [("A", "D", 1, 0), (None, None, None, 0), ("K", None, None, 0)]
+    expected = [
+        (1, record_no, column_no, name, value, value)
+        for record_no, values in [(1, "ABCDEFGHI"), (2, [None, "nan", *[None] * 7])]
+        for column_no, (name, value) in enumerate(zip(names, values), 4)
+    ]
+    expected += [(2, 1, 1, "HZ", "J", "J"), (2, 1, 3, "hz", "K", "K")]
+    expected += [(2, 2, 1, "HZ", "L", None), (2, 2, 3, "hz", "M", None)]
+    traced = trace_unknown_fields(lake.raw_readings.read(), silver)
+    assert_same_rows(traced.drop("file_id", "grid_id", "silver_datetime"), expected)
+
+
+def test_a_runaway_record_fails_only_its_own_file(spark, lake, tmp_path):
+    # Made-up damage: a quote that never closes, one that closes far too late, and no line feeds.
+    lines = "".join(f"{year},fine\n" for year in range(1000, 2000))
+    texts = {
+        "open.csv": f'datetime,remarks\n2024,"oops\n{lines}',
+        "late.csv": f'datetime,remarks\n2024,"oops\n{lines}2025,"quoted"\n{lines}',
+        "returns.csv": f"datetime,remarks\n{lines}".replace("\n", "\r"),
+        "sound.csv": f'datetime,remarks\n{lines}2024,"{lines[:1500]}"\n',
+    }
+    for name, text in texts.items():
+        put_file(tmp_path, f"data/incoming/{name}", text)
+    inbox = Inbox(spark, str(tmp_path), block_bytes=500, max_record_bytes=2000)
+    status = bronze.append_files(lake, inbox).orderBy("filepath").select("status", "rows_appended")
+    assert rows_of(status) == [("unreadable", 0)] * 3 + [("loaded", 1001)]
+    assert lake.raw_readings.read().count() == 1001
+
+
+def test_a_listing_runs_in_tasks_and_skips_no_name(spark, tmp_path):
+    listing = list_files(spark, str(tmp_path), "in")
+    sizes = {"in/_a": 1, "in/.b": 0, "in/c:d._COPYING_": 2, "in/_deep/.er/e": 3}
+    for path, size in sizes.items():
+        put_file(tmp_path, path, "x" * size)
+    assert_same_rows(listing, sizes.items())
+    assert list_files(spark, str(tmp_path), "absent").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        Inbox(spark, str(tmp_path)).waiting("absent")
 
 
 def test_files_without_a_manifest_arrive_in_load_and_name_order(spark, lake, tmp_path):

@@ -12,8 +12,9 @@ from gridlake.plans.database import DatabaseLayers, DatabaseTables
 from gridlake.plans.exports import export_in_parts, read_time_range
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.database import Database
+from gridlake.sources.inbox import Inbox
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import awkward_history, frame, put_file, raw, reading
+from tests.samples import awkward_history, csv_text, frame, put_file, raw, reading, record
 
 
 def test_export_quotes_only_where_needed_and_replaces_an_earlier_one(spark, tmp_path):
@@ -111,18 +112,61 @@ def test_an_embedded_database_is_refused_where_executors_cannot_reach_it(spark,
         Database.embedded(spark)
 
 
-def test_an_overwrite_that_left_rows_twice_is_repeated(spark, database, monkeypatch):
-    write, modes = Database._write, []
+@pytest.mark.parametrize("method", ["overwrite", "append"])
+def test_a_task_that_commits_twice_leaves_no_extra_row(spark, database, monkeypatch, method):
+    write, sizes = Database._write, []
 
-    def write_with_a_retried_task(self, table, rows, mode):
-        write(self, table, rows, mode)
-        if not modes:
-            write(self, table, rows.limit(1), "append")
-        modes.append(mode)
+    def write_with_a_retried_task(self, table, rows):
+        write(self, table, rows)
+        if len(sizes) < 4:
+            write(self, table, rows.where("id < 10"))
+        sizes.append(rows.count())
 
     monkeypatch.setattr(Database, "_write", write_with_a_retried_task)
-    database.overwrite("retried", spark.range(5))
-    assert_same_rows(database.read("retried", "id"), spark.range(5))
+    getattr(database, method)(f"retried_{method}", spark.range(40, numPartitions=4))
+    assert_same_rows(database.read(f"retried_{method}", "id"), spark.range(40))
+    assert sizes == [40, 10, 10, 10, 10]
+
+
+def test_a_failed_overwrite_keeps_all_old_tables(spark, database):
+    database.overwrite_all({"kept_a": spark.range(2), "kept_b": spark.range(3)})
+    for value, error in [("nullif(id, 3)", "NULL"), ("IF(id = 3, raise_error('bad'), id)", "bad")]:
+        new = {"kept_a": spark.range(9), "kept_b": spark.range(9).selectExpr(f"{value} AS id")}
+        with pytest.raises(Exception, match=error):
+            database.overwrite_all(new, required=["id"])
+    assert (database.count("kept_a"), database.count("kept_b")) == (2, 3)
+    assert len(database._query("SELECT 1 AS n FROM sys.systables WHERE tablename LIKE 'kept%'")) == 2
+
+
+def test_rows_and_files_share_bronze_and_a_repeated_load_adds_nothing(spark, lake, database, tmp_path):
+    layers = DatabaseLayers(database, DatabaseTables().with_prefix("shared_"))
+    for _ in range(2):
+        layers.append_rows(frame(spark, "raw_readings", [raw(1, "2024", gas="1")]), "one load")
+    put_file(tmp_path, "a.csv", csv_text(record("2024", gas="20"), record("2025", gas="300")))
+    layers.append_files(lake, Inbox(spark, str(tmp_path)), "a.csv")
+    assert database.count(layers.tables.bronze) == 3
+    assert_same_rows(database.read(layers.tables.silver, "datetime").select("gas"), [(1.0,), (300.0,)])
+
+
+def test_the_strict_path_replaces_all_layers_in_the_database(spark, lake, database, tmp_path):
+    layers = DatabaseLayers(database, DatabaseTables().with_prefix("strict_"))
+    layers.append_rows(frame(spark, "raw_readings", [raw(1, "2020")]))
+    swings = [record("2024-01-01", load_shedding=mw, solar="NaN") for mw in ("4", "-4")]
+    texts = {
+        "good.csv": csv_text(*swings),
+        "nan.csv": csv_text(record("2024-01-02"), record("2024-01-03", generation_mw="NaN")),
+        "ragged.csv": csv_text(record("2024-01-04")) + "2024-01-05,1\n",
+    }
+    for name, text in texts.items():
+        put_file(tmp_path, f"data/incoming/{name}", text)
+    rejected = layers.replace_with_files(lake, Inbox(spark, str(tmp_path)))
+    assert_same_rows(rejected.select("status"), [("invalid_rows",), ("wrong_field_count",)])
+    assert [n for _, n in rows_of(layers.row_counts())] == [4, 2, 1, 1, 1]
+    silver = database.read(layers.tables.silver, "datetime")
+    assert [row.solar for row in silver.select("solar", "loaded_at").distinct().collect()] == [None]
+    assert database.read(layers.tables.comparison, "day").first().month_had_outages is False
+    with pytest.raises(Exception, match="NULL"):
+        database.append(layers.tables.silver, silver.drop("demand_mw"))
 
 
 def test_a_second_run_in_the_database_only_grows_bronze(spark, database):

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlake import runtime
 from gridlake.operators.summaries import compare_days, daily_mix, day_totals, monthly_summary
+from gridlake.plans import silver
 from gridlake.plans.gold import gold_drift, rebuild_gold, refresh_gold
 from gridlake.plans.medallion import append_and_refresh
 from gridlake.plans.silver import Winner, merge_bronze, merge_repairs, rebuild_silver
 from gridlake.sources.inbox import Inbox
+from gridlake.sources.senders import Manifest
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import csv_text, frame, put_file, raw, reading, record
 
@@ -189,3 +192,34 @@ def test_loading_the_same_files_again_only_grows_bronze(spark, lake, tmp_path):
         assert gas_in_time_order(lake) == [1, 3]
     assert_gold_is_current(lake)
     assert lake.sql("SELECT sum(total_gas_mwh) FROM gold_daily_generation_mix").first()[0] == 4
+
+
+def test_replays_of_listed_files_change_no_column_of_silver(spark, lake, tmp_path):
+    path = "data/incoming/a.csv"
+    put_file(tmp_path, path, csv_text(*(record(f"2024-01-{day}") for day in range(1, 29))))
+    listed = frame(spark, "inbox_files", [{"file_id": 5, "grid_id": 1, "filepath": path}])
+    versions = []
+    for _ in range(3):
+        append_and_refresh(lake, Inbox(spark, str(tmp_path), Manifest(listed)))
+        versions.append(sorted(rows_of(lake.readings.read())))
+    assert versions[0] == versions[1] == versions[2]
+
+
+def test_of_rows_that_differ_only_in_their_receipt_the_first_is_kept(spark):
+    rows = [raw(1, "2024", received_at=datetime(2024, month, 1)) for month in (5, 3, 4)]
+    kept = silver.silver_rows(frame(spark, "raw_readings", rows).coalesce(1))
+    assert rows_of(kept.select("received_at")) == [(datetime(2024, 3, 1),)]
+
+
+@pytest.mark.parametrize("job", [rebuild_silver, merge_bronze])
+def test_a_failed_quarantine_leaves_silver_and_the_old_quarantine_whole(
+    spark, lake, monkeypatch, job
+):
+    rebuild_silver(lake, frame(spark, "raw_readings", NEW_ROWS))
+    before = [rows_of(table.read()) for table in (lake.readings, lake.quarantine)]
+    failing = F.raise_error("stopped on purpose").cast("string")
+    monkeypatch.setattr(silver, "unusable_rows", lambda rows: rows.withColumn("fault", failing))
+    with pytest.raises(Exception, match="on purpose"):
+        job(lake, frame(spark, "raw_readings", [raw(9, "2025", gas="x"), raw(10, "2026")]))
+    for table, rows in zip((lake.readings, lake.quarantine), before):
+        assert_same_rows(table.read(), rows)

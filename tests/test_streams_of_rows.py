@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,7 @@ from gridlake.sources.datasets import stream_dataset
 from gridlake.streaming import layers, monitors, notices
 from tests import samples
 from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import add_to_dataset, reading
+from tests.samples import add_to_dataset, damage, notice, reading
 
 INPUTS = {
     "raw_readings": samples.awkward_bronze(seed=3),
@@ -61,6 +63,29 @@ def test_a_late_reading_joins_incidents_across_a_month_end(lake, tmp_path):
     assert rows_of(incidents) == [(3, 7.0)]
 
 
+def test_a_batch_reads_only_the_months_whose_incidents_can_reach_it(lake, tmp_path):
+    january_to_march = (datetime(2024, 1, 30) + timedelta(hours=3 * step) for step in range(265))
+    times = ["2023-12-05", *january_to_march]
+    feed(monitors.track_incidents, lake, tmp_path, [reading(t, load_shedding=1.0) for t in times])
+    damage(tmp_path.glob("lake/*/shedding_incidents/yyyymm=202312/*.parquet"))
+    feed(monitors.track_incidents, lake, tmp_path, [reading("2024-03-03 01:00", load_shedding=1.0)])
+    later = lake.incidents.read_partitions([202401, 202402, 202403])
+    assert rows_of(later.select("reading_count")) == [(266,)]
+
+
+def test_a_batch_of_notices_leaves_the_ids_of_other_months_unread(spark, lake, tmp_path):
+    def deliver(notice_id: int, month: int) -> None:
+        message = notice(notice_id, "a.csv") | {"published_at": datetime(2024, month, 1)}
+        add_to_dataset(tmp_path, "file_notices", [message])
+        notices.track_file_names(lake, stream_dataset(spark, str(tmp_path), "file_notices"))
+
+    deliver(1, month=1)
+    damage(tmp_path.glob("lake/*/seen_notices/*/*/*.parquet"))
+    for _ in range(2):
+        deliver(2, month=2)
+    assert rows_of(lake.file_names.read().select("first_notice_id", "notice_count")) == [(1, 2)]
+
+
 def test_a_late_reading_withdraws_the_only_alert_of_a_month(lake, tmp_path):
     for time, generation, alerts in [("2024-01-01 10:30", 90.0, 1), ("2024-01-01 10:00", 100.0, 0)]:
         rows = [reading(time, demand_mw=100.0, generation_mw=generation)]

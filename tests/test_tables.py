@@ -15,9 +15,11 @@ from gridlake.runtime import (
     snapshot,
     temporary_snapshots,
 )
+from gridlake.sources import tables
 from gridlake.sources.lakehouse import Lakehouse
 from gridlake.sources.layouts import UNPARTITIONED, Layout
-from tests.comparing import assert_same_rows, rows_of
+from gridlake.sources.marks import Marks
+from tests.comparing import assert_same_rows
 from tests.samples import frame, reading
 
 BY_KEY = Layout.by_hash("id", 3)
@@ -66,15 +68,21 @@ def test_upsert_replaces_stored_keys_and_adds_the_others(spark, lake):
     assert_same_rows(table.read(), [(number, 1 + (number >= 5)) for number in range(9)])
 
 
-def test_compaction_rewrites_only_crowded_months_and_keeps_every_row(spark, lake):
-    rows = [reading(f"2024-01-0{day}", gas=float(day)) for day in (1, 2, 3)]
-    for row in [*rows, reading("2024-02-01")]:
-        lake.readings.append(frame(spark, "reading_history", [row]))
-    before = rows_of(lake.readings.read())
-    assert lake.readings.compact(max_small_files=2) == [202401]
-    assert len(lake.readings.read().inputFiles()) == 2
-    assert_same_rows(lake.readings.read(), before)
-    assert lake.readings.compact(max_small_files=2) == []
+def test_a_large_cluster_keeps_the_month_of_a_grid_in_one_file(spark, lake, monkeypatch, setting):
+    monkeypatch.setattr(tables, "parallelism", lambda _: 4 * tables.CORES_PER_SLICE)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [reading(f"2024-01-0{day}", grid_id=grid) for day in (1, 2, 3) for grid in range(20)]
+    lake.readings.overwrite(frame(spark, "reading_history", rows))
+    places = lake.readings.stored().select("grid_id", "_metadata.file_name").distinct()
+    assert places.count() == 20 and len(lake.readings.read().inputFiles()) > 1
+
+
+def test_marks_only_rise(spark, tmp_path):
+    marks = Marks(spark, str(tmp_path / "marks"))
+    assert marks.read() == {}
+    for values in ({"a": 9, "b": -3}, {"a": 10, "b": -4}, {"a": 2}):
+        marks.raise_to(values)
+    assert marks.read() == {"a": 10, "b": -3}
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import os
+
 import pytest
 
 from gridlake.plans.exports import convert_workbooks
@@ -71,7 +74,7 @@ def test_the_shares_of_a_sheet_hold_each_row_once(monkeypatch, piece_bytes, shar
     cell = "<c><v>1</v></c></row>"
     partly_numbered = "".join(f'<row>{cell}<row>{cell}<row r="{n}">{cell}' for n in range(9, 99, 9))
     for sheet in (LONG_SHEET, partly_numbered):
-        book = workbook({"Sheet1": sheet}, inline=True)
+        book = io.BytesIO(workbook({"Sheet1": sheet}, inline=True))
         header, *rows = xlsx.sheet_rows(book, "Sheet1")
         parts = [list(xlsx.sheet_rows(book, "Sheet1", share, shares)) for share in range(shares)]
         assert [part[0] for part in parts] == [header] * shares
@@ -91,6 +94,16 @@ def test_a_large_workbook_is_decoded_by_several_tasks_or_not_at_all(lake, tmp_pa
     assert rows_of(conversion.unreadable.select("filepath")) == [("b.xlsx",)]
 
 
+def test_a_workbook_of_any_size_and_name_converts(lake, tmp_path):
+    # An archive may follow other bytes, so a hole in front makes it huge without filling the disk.
+    put_file(tmp_path / "books", "_huge.xlsx", b"")
+    os.truncate(tmp_path / "books/_huge.xlsx", 3 * 1024**3)
+    with (tmp_path / "books/_huge.xlsx").open("ab") as file:
+        file.write(workbook({"Sheet1": SHEET}))
+    conversion = convert(lake, tmp_path, {"s 10:30.xlsx": workbook({"Sheet1": SHEET})})
+    assert conversion.row_count == 2 * len(SHEET_AS_TEXT) and conversion.unreadable.isEmpty()
+
+
 def test_rich_text_formulas_and_cells_without_addresses(lake, tmp_path):
     def inline(xml: str) -> str:
         return f'<c t="inlineStr"><is>{xml}</is></c>'
