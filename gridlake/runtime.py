@@ -109,6 +109,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if is_small(stored) else stored
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for a join with data that may be skewed.
+
+    Few are broadcast. Many are shuffled anew, which lets Spark split a hot key of the other side;
+    it can't when the join reuses the partitions of an aggregation.
+    """
+    return broadcast_if_small(snapshot(rows))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark actions together, so that the tail of one doesn't idle the cluster."""
     in_this_job_group = inheritable_thread_target(spark)

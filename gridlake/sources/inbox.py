@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.paths import is_csv_in
-from gridlake.runtime import qualified
+from gridlake.runtime import qualified, snapshot
 from gridlake.sources.csv_records import BLOCK_BYTES, MAX_RECORD_BYTES, csv_records
 from gridlake.sources.files import list_files, move_files, split_location
 from gridlake.sources.senders import Senders, SingleGrid
@@ -73,7 +73,7 @@ class Inbox:
         has_claim = F.col("file_id") == F.col("claimant")
         target = F.when(has_claim, F.concat_ws("/", folder, "filename")).otherwise(own_place)
         claims = files.groupBy("filename").agg(F.min("file_id").alias("claimant"))
-        moves = files.join(claims, "filename").select(
+        moves = files.join(snapshot(claims), "filename").select(
             "file_id",
             "filepath",
             target.alias("target"),
