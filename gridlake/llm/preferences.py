@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.columns import whole_text
+from gridlake.runtime import snapshot
 
 SIDES = ("chosen", "rejected")
 LAST_TURN = 2**63 - 1
@@ -65,7 +66,7 @@ def format_preferences(
         *SIDES,
     )
     parts = (
-        messages.join(forks, "pair_id")
+        messages.join(snapshot(forks), "pair_id")
         .groupBy("pair_id", F.expr(f"turn DIV {turns_per_part}").alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
