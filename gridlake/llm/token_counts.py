@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gridlake.llm.batches import Batches, map_texts
-from gridlake.llm.vocabularies import Vocabulary, remembering
+from gridlake.llm.vocabularies import Vocabulary
 from gridlake.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,33 +40,43 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     whole_tokens = _proof(vocabulary)
 
     def count(batches: Batches) -> Batches:
-        count_piece = piece_counter(vocabulary.tokenizer(), whole_tokens)
-        counts_of = remembering(lambda pieces: map(count_piece, pieces))
-        for batch in batches:
-            pieces, firsts = vocabulary.cut(batch["text"])
-            counts = np.array(counts_of(pieces.dictionary.to_pylist()), np.int64)
-            before = np.concatenate([[0], np.cumsum(counts[pieces.indices.to_numpy()])])
+        counter = piece_counter(vocabulary, whole_tokens)
+        for batch, counts, bounds in vocabulary.map_pieces(batches, counter):
+            before = np.append(0, np.cumsum(counts.to_numpy()))
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            columns = [batch["doc_id"], n_bytes, np.diff(before[firsts])]
+            columns = [batch["doc_id"], n_bytes, np.diff(before[bounds])]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     return map_texts(docs, count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def piece_counter(tokenizer: Tokenizer, whole_tokens: frozenset[str]) -> Callable[[str], int]:
-    """A function that counts the tokens of a piece of text, merging no proven pre-token."""
-    normalizer, splitter, merge = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+def piece_counter(
+    vocabulary: Vocabulary, whole_tokens: frozenset[str]
+) -> Callable[[pa.Array], pa.Array]:
+    """A function that counts the tokens of pieces of text, merging no proven pre-token."""
+    tokenizer = vocabulary.tokenizer()
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
     normalize = normalizer.normalize_str if normalizer is not None else str
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     spellings = [(content, normalize(content)) for content in added]
 
-    def count(piece: str) -> int:
+    def of_pre_token(text: str) -> int:
+        return 1 if text in whole_tokens else len(model.tokenize(text))
+
+    def of_piece(piece: str) -> int:
         normal = normalize(piece)
         for plain, normalized in spellings:
             if plain in piece or normalized in normal:
                 return len(tokenizer.encode(piece, add_special_tokens=False))
         found = splitter.pre_tokenize_str(normal) if splitter is not None else [(normal, None)]
-        return sum(1 if text in whole_tokens else len(merge.tokenize(text)) for text, _ in found)
+        return sum(of_pre_token(text) for text, _ in found)
+
+    def count(pieces: pa.Array) -> pa.Array:
+        is_plain, words = vocabulary.plain_words(pieces)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[is_plain] = list(map(of_pre_token, words))
+        counts[~is_plain] = list(map(of_piece, pieces.filter(~is_plain).to_pylist()))
+        return pa.array(counts)
 
     return count
 

@@ -11,7 +11,6 @@ the end id. Special tokens that are spelled out in a text get their own ids, as
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.batches import Batches, list_array, map_texts
+from gridlake.llm.encoding import PieceEncoder
 from gridlake.llm.ordering import with_total_before
-from gridlake.llm.vocabularies import Vocabulary, remembering
+from gridlake.llm.vocabularies import Pieces, Vocabulary
 from gridlake.llm.wavelet import BitPlane, WaveletMatrix
 from gridlake.runtime import broadcast_if_small, ship_with_tasks, snapshot
 
@@ -73,11 +73,12 @@ def write_tokens(
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
+    encoder = PieceEncoder(vocabulary, end_id)
 
     def pack(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
-        shards = _regrouped(_encoded(batches, vocabulary, end_id), shard_tokens)
-        for number, documents in enumerate(shards, first):
+        parts = (_ended(pieces, end_id) for pieces in vocabulary.map_pieces(batches, encoder))
+        for number, documents in enumerate(_regrouped(parts, shard_tokens), first):
             yield _shard_row(number, documents)
 
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -161,26 +162,10 @@ class TokenStore:
         return shards.join(starts, "shard").mapInArrow(run, schema)
 
 
-def _encoded(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator[Documents]:
-    # A task owns one core, so the library is not to start a pool of threads.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = vocabulary.tokenizer()
-    id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
-
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(pieces), 4096):
-            some = pieces[first : first + 4096]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, id_type).tobytes()
-
-    ids_of = remembering(encode)
-    for batch in batches:
-        pieces, firsts = vocabulary.cut(batch["text"])
-        distinct = pa.array(ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, content = distinct.take(pieces.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[firsts] // id_type.itemsize
-        tokens = np.insert(np.frombuffer(content, id_type, bounds[-1]), bounds[1:], end_id)
-        yield Documents(batch["doc_id"], np.diff(bounds) + 1, tokens)
+def _ended(pieces: Pieces, end_id: int) -> Documents:
+    starts = pieces.values.offsets.to_numpy()[pieces.bounds]
+    tokens = np.insert(pieces.values.flatten().to_numpy(), starts[1:], end_id)
+    return Documents(pieces.batch["doc_id"], np.diff(starts).astype(np.int64) + 1, tokens)
 
 
 def _regrouped(parts: Iterable[Documents], shard_tokens: int) -> Iterator[Documents]:

@@ -1,48 +1,70 @@
 """Tokenizer files, and cutting texts where a tokenizer is sure to cut them too.
 
-Most of a corpus is the same words over and over. Texts are therefore cut into pieces, each a word
-with the white space before it, and the tokenizer sees only the pieces that a task hasn't met yet.
+Most of a corpus is the same words over and over. Texts are therefore cut into pieces, such as a word
+with the space before it, and the tokenizer sees each distinct piece of a window of text only once.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from gridlake.llm.batches import Batches
 from gridlake.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_REMEMBERED_BYTES = 96 * 1024**2
-ENTRY_BYTES = 160
+WINDOW_BYTES = 32 * 1024**2
+SENTENCE_MARKS = ".,;:!?"
+# Latin and Cyrillic letters that every version of Unicode counts as such, and that NFC leaves alone.
+SMALL_LETTERS, CAPITALS = "a-zß-öø-ÿа-я", "A-ZÀ-ÖØ-ÞА-Я"
 
 # The split pattern of vocabularies with word ends, which drops all white space.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Settings under which no pre-token runs from a word into the white space after it.
-SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+# Pre-tokenizers that end a word before white space or a mark, and spell it in byte symbols.
+SPACE_KEEPING = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+SPACE_DROPPING = [
     {"type": "Split", "pattern": {"Regex": WORD_SPLIT}, "behavior": "Removed", "invert": True},
-)
-# Normalizers that don't look across such a place.
-LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# Normalizers that don't look across the end of a word.
+LOWERCASE = {"type": "Lowercase"}
+SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+LOCAL_NORMALIZERS = ({"type": "NFC"}, SINGLE_SPACES, LOWERCASE)
+
+# A byte's symbol is the byte itself if that is visible in Latin-1, else the next one from U+0100.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+
+
+class Pieces(NamedTuple):
+    """A batch, a value per piece of its texts, and where each text's pieces begin, plus the end."""
+
+    batch: pa.RecordBatch
+    values: pa.Array
+    bounds: np.ndarray
 
 
 class Vocabulary(NamedTuple):
-    """The content of a ``tokenizers`` file. It travels with tasks, so executors need no copy."""
+    """The content of a ``tokenizers`` file. It travels with tasks, so executors need no copy.
+
+    Any such file gives exact results. One whose settings aren't known to cut after words is just
+    slower, as each text is then a single piece.
+    """
 
     definition: str
     cuts_after_words: bool
+    keeps_spaces: bool
+    keeps_case: bool
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -51,7 +73,17 @@ class Vocabulary(NamedTuple):
         if not path.is_absolute():
             path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         definition = path.read_text(encoding="utf-8")
-        return cls(definition, _cuts_after_words(json.loads(definition)))
+        parts = json.loads(definition)
+        splitters = _steps(parts["pre_tokenizer"], "pretokenizers")
+        normalizers = _steps(parts["normalizer"], "normalizers")
+        keeps_spaces, keeps_case = splitters != SPACE_DROPPING, LOWERCASE not in normalizers
+        cuts_after_words = (
+            splitters in (SPACE_KEEPING, SPACE_DROPPING)
+            and all(step in LOCAL_NORMALIZERS for step in normalizers)
+            and not (keeps_spaces and SINGLE_SPACES in normalizers)
+            and all(map(_stays_in_one_piece, parts["added_tokens"]))
+        )
+        return cls(definition, cuts_after_words, keeps_spaces, keeps_case)
 
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -59,57 +91,75 @@ class Vocabulary(NamedTuple):
         tokenizer.no_padding()
         return tokenizer
 
-    def cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pieces of all texts in order, and where each text's begin, plus their number.
-
-        With a tokenizer that might join words, each text is one piece.
-        """
-        texts = texts.cast(pa.large_string())
+    def map_pieces(
+        self, batches: Batches, compute: Callable[[pa.Array], pa.Array]
+    ) -> Iterator[Pieces]:
+        """Give each piece of each batch its value. ``compute`` sees a window's distinct pieces."""
+        for window in _windows(batches):
+            pieces, bounds = zip(*(self._cut(batch["text"]) for batch in window))
+            shared = pa.chunked_array(pieces).unify_dictionaries().chunks
+            values = compute(shared[0].dictionary)
+            for batch, coded, own_bounds in zip(window, shared, bounds, strict=True):
+                yield Pieces(batch, values.take(coded.indices), own_bounds)
+
+    def plain_words(self, pieces: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """Which pieces are one pre-token as they stand, and those pre-tokens in byte symbols."""
+        word = rf"\A ?[{SMALL_LETTERS}{CAPITALS * self.keeps_case}]+\z"
+        matches = pc.match_substring_regex(pieces, word).to_numpy(zero_copy_only=False)
+        is_plain = matches & self.cuts_after_words
+        words = pc.ascii_ltrim(pieces.filter(is_plain), "" if self.keeps_spaces else " ")
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\0")
+        symbols, _ = codecs.charmap_decode(joined.as_buffer(), "strict", BYTE_SYMBOLS)
+        return is_plain, symbols.split(BYTE_SYMBOLS[0]) if symbols else []
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        texts = texts.cast(pa.string())
         _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
         data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_after_words:
-            space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-            is_cut[1:-1] = space[1:] & (data[:-1] > 0x20)
-            # All white space beyond ASCII has these lead bytes, so never cut after such characters.
-            is_cut[2:] &= data[:-1] != 0xC2
-            is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        is_cut = _safe_cuts(data) if self.cuts_after_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pieces.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def remembering(compute: Callable[[list[str]], Iterable]) -> Callable[[list[str]], list]:
-    """``compute`` with a memory of earlier pieces, which starts afresh whenever it is full."""
-    known, used = {}, 0
-
-    def recall(pieces: list[str]) -> list:
-        nonlocal used
-        if used > MAX_REMEMBERED_BYTES:
-            known.clear()
-            used = 0
-        new = [piece for piece in pieces if piece not in known]
-        known.update(zip(new, compute(new)))
-        used += ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return [known[piece] for piece in pieces]
-
-    return recall
-
-
-def _cuts_after_words(definition: dict) -> bool:
-    def steps(part: str, sequence: str) -> list[dict]:
-        return definition[part].get(sequence, [definition[part]]) if definition[part] else []
-
-    first = [*steps("pre_tokenizer", "pretokenizers"), {}][0]
-    return (
-        any(splitter.items() <= first.items() for splitter in SPLITTERS)
-        and all(step["type"] != "Metaspace" for step in steps("pre_tokenizer", "pretokenizers"))
-        and all(step in LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition["added_tokens"]
-        )
-    )
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes of UTF-8 a pre-token surely ends, whatever follows."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_cut[1:-1] = is_space[1:] & (data[:-1] > 0x20)
+    # All white space beyond ASCII has these lead bytes, so never cut after such characters.
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_mark = np.logical_or.reduce([data == mark for mark in SENTENCE_MARKS.encode()])
+    is_lone_break = is_cut[:-1] & (data == ord("\n"))
+    is_cut[1:-1] |= (is_letter[:-1] & is_mark[1:]) | (is_lone_break[:-1] & is_letter[1:])
+    return is_cut
+
+
+def _windows(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    window, held = [], 0
+    for batch in batches:
+        window.append(batch)
+        if (held := held + batch.nbytes) >= WINDOW_BYTES:
+            yield window
+            window, held = [], 0
+    if window:
+        yield window
+
+
+def _steps(part: dict | None, sequence: str) -> list[dict]:
+    steps = part.get(sequence, [part]) if part else []
+    return [{key: step[key] for key in step if key != "trim_offsets"} for step in steps]
+
+
+def _stays_in_one_piece(added_token: dict) -> bool:
+    """Whether an added token, such as ``<|end|>``, is neither cut nor taken for a plain word."""
+    content = added_token["content"]
+    has_cut = any(character.isspace() or character in SENTENCE_MARKS for character in content)
+    reaches_out = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not (has_cut or reaches_out or content.isalpha())

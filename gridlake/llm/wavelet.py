@@ -7,6 +7,7 @@ down the planes, and finding the n-th one or zero (select) follows it up again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ ship_with_tasks(__name__)
 # One 32-bit count per block of 512 bits adds a sixteenth to a plane.
 BLOCK_WORDS = 8
 BLOCK_BITS = 64 * BLOCK_WORDS
+# Sorting a stretch of this many ids at a time keeps its index arrays in the processor's cache.
+STRETCH = 32_768
 
 
 class BitPlane(NamedTuple):
@@ -84,16 +87,17 @@ class WaveletMatrix(NamedTuple):
         for shift in reversed(range(highest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = np.concatenate([ids[at:].take(places) for at, places in _sorted_places(bits)])
         return cls(len(ids), planes)
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the sorts from the last plane to the first."""
         ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros, earlier = plane.unpacked(self.length), self._zeros(plane), ids.copy()
-            ids[np.flatnonzero(~bits)] = earlier[:zeros]
-            ids[np.flatnonzero(bits)] = earlier[zeros:] | (1 << shift)
+            ids[self._zeros(plane) :] |= 1 << shift
+            rest, ids = ids, np.empty_like(ids)
+            for at, places in _sorted_places(plane.unpacked(self.length)):
+                ids[at:][places], rest = rest[: len(places)], rest[len(places) :]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -131,6 +135,13 @@ class WaveletMatrix(NamedTuple):
         return self.length - int(plane.rank(np.array([self.length]))[0])
 
 
+def _sorted_places(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of all zeros and then of all ones, counted from the start of their stretch."""
+    for wanted in (~bits, bits):
+        for start in range(0, max(len(bits), 1), STRETCH):
+            yield start, wanted[start : start + STRETCH].nonzero()[0]
+
+
 def _nth(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ``counts``: the cell that holds the item of that rank, and its rank in there."""
     passed = np.cumsum(counts, axis=1, dtype=np.int16) <= ranks[:, None]

@@ -5,15 +5,17 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
 from gridlake.llm import queries, vocabularies
+from gridlake.llm.encoding import PieceEncoder
 from gridlake.llm.token_counts import count_tokens, piece_counter, prove_whole_tokens
 from gridlake.llm.token_store import TokenStore, write_tokens
 from gridlake.llm.vocabularies import Vocabulary
@@ -63,20 +65,32 @@ def test_an_entry_that_merges_do_not_reach_is_not_proven(spark, tmp_path):
     merges = [("a", "b"), ("b", "c"), ("a", "bc"), ("c", " ")]
     tokenizer = Tokenizer(models.BPE({entry: n for n, entry in enumerate(entries)}, merges))
     assert prove_whole_tokens(tokenizer) == set(entries) - {"abc"}
-    assert piece_counter(tokenizer, frozenset(["abc"]))("abc") == 1
 
     tokenizer.save(str(tmp_path / "joining.json"))
     vocabulary = Vocabulary.read("joining.json", str(tmp_path))
     counted = count_tokens(documents(spark, [(1, "abc"), (2, "c c c "), (3, "")]), vocabulary)
     assert_same_rows(counted, [(1, 3, 2), (2, 6, 3), (3, 0, 0)])
+    # A false proof shows in the count, so proven pre-tokens really skip the merges.
+    assert piece_counter(vocabulary, frozenset(["abc"]))(pa.array(["abc"])).to_pylist() == [1]
 
 
-def test_a_full_memory_starts_afresh(monkeypatch):
-    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_BYTES", 2 * vocabularies.ENTRY_BYTES)
-    asked = []
-    lengths = vocabularies.remembering(lambda new: asked.extend(new) or map(len, new))
-    assert [lengths(["a"]), lengths(["bb", "a"]), lengths(["a"])] == [[1], [2, 1], [1]]
-    assert asked == ["a", "bb", "a"]
+def test_pieces_make_up_their_texts_across_windows(monkeypatch):
+    monkeypatch.setattr(vocabularies, "WINDOW_BYTES", 60)
+    texts = [[""], ["a b, c", "", " b\n\nd. "], [""], [prose(1, 20), "é, b"], [""]]
+    batches = (pa.record_batch({"text": some}) for some in texts)
+    cut = Vocabulary.read(FILES[1]).map_pieces(batches, lambda distinct: distinct)
+    rejoined = [
+        ["".join(pieces[start:end].to_pylist()) for start, end in pairwise(bounds)]
+        for _, pieces, bounds in cut
+    ]
+    assert rejoined == texts
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_words_of_any_letters_are_encoded_as_the_library_does(name):
+    pieces = [f"{space}{chr(code)}a{chr(code)}" for code in range(0x500) for space in ("", " ")]
+    encoded = PieceEncoder(Vocabulary.read(name), end_id=0)(pa.array(pieces))
+    assert encoded.to_pylist() == library_ids(name, pieces)
 
 
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 5000])
