@@ -33,7 +33,7 @@ def _downward(links: DataFrame) -> DataFrame:
 def _lowest(edges: DataFrame, count: int) -> DataFrame:
     """Each node's smallest neighbour below it. A step never adds edges, so ``count`` bounds it."""
     lowest = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest"))
-    return lowest.hint("broadcast") if count <= MAX_BROADCAST_ROWS else lowest
+    return lowest.hint("broadcast") if count <= MAX_BROADCAST_ROWS else snapshot(lowest)
 
 
 def _large_star(edges: DataFrame, count: int) -> DataFrame:

@@ -35,7 +35,7 @@ from gridlake.llm.columns import (
     shingle_texts,
     unused_name,
 )
-from gridlake.runtime import broadcast_if_small, snapshot
+from gridlake.runtime import as_lookup, broadcast_if_small, snapshot
 
 SIZE_CLASSES = 32
 # One shared stock phrase is not to make a document a candidate.
@@ -93,7 +93,7 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, for which :func:`find_leaks` finds nothing."""
     leaked = unused_name("leaked")
     ids = find_leaks(docs, benchmark, containment).select(F.col("doc_id").alias(leaked)).distinct()
-    return docs.join(broadcast_if_small(snapshot(ids)), F.col("doc_id") == F.col(leaked), "left_anti")
+    return docs.join(as_lookup(ids), F.col("doc_id") == F.col(leaked), "left_anti")
 
 
 def _item_shingles(benchmark: DataFrame, containment: Containment) -> DataFrame:

@@ -33,7 +33,7 @@ from gridlake.llm.columns import unused_name
 from gridlake.llm.components import connected_components
 from gridlake.llm.hyperminhash import band_keys, banding_for, shingle_sets, sketch
 from gridlake.llm.tiles import BLOCK_WEIGHT, MEMBER_WEIGHT, TILE_KEY, Tile, deal_into_tiles
-from gridlake.runtime import broadcast_if_small, ship_with_tasks, snapshot
+from gridlake.runtime import as_lookup, broadcast_if_small, ship_with_tasks, snapshot
 
 ship_with_tasks(__name__)
 
@@ -67,7 +67,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = snapshot(_equal_sets(linkable))
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "set_digest"], "left_anti")
     buckets = snapshot(_shared_buckets(originals))
-    suspects = broadcast_if_small(snapshot(buckets.select("doc_id").distinct()))
+    suspects = as_lookup(buckets.select("doc_id").distinct())
     suspect_texts = docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi")
     details = snapshot(_sketched(suspect_texts, similarity, DETAIL_SCHEMA))
 
@@ -136,19 +136,21 @@ def _equal_sets(summaries: DataFrame) -> DataFrame:
         sets.groupBy("set_digest")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("latest"))
         .where("latest > original")
+        .drop("latest")
     )
-    return sets.join(repeated.drop("latest"), "set_digest").where("doc_id > original")
+    return sets.join(as_lookup(repeated), "set_digest").where("doc_id > original")
 
 
 def _shared_buckets(summaries: DataFrame) -> DataFrame:
-    """A row per member of each ``bucket`` of several, with its ``band``, ``size`` and ``first``."""
-    entries = summaries.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        .where("size > 1")
+    """A row per member of each ``bucket`` of several, with its ``band`` and three of its facts."""
+    buckets = F.posexplode("bands").alias("band", "bucket")
+    entries = summaries.select("doc_id", "n_shingles", buckets)
+    facts = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.min("doc_id").alias("first"),
+        F.min("n_shingles").alias("smallest_set"),
     )
-    return entries.join(broadcast_if_small(snapshot(shared)), "bucket")
+    return entries.join(as_lookup(facts.where("size > 1")), "bucket")
 
 
 def _around_firsts(buckets: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def _across_labels(labelled: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "label")).label.alias("largest"), F.count("*").alias("labels"))
         .where("labels > 1")
     )
-    return labelled.join(broadcast_if_small(snapshot(mixed)), "bucket").select(
+    return labelled.join(as_lookup(mixed), "bucket").select(
         F.col("bucket").alias("group"),
         "doc_id",
         "n_shingles",
@@ -183,9 +185,9 @@ def _across_labels(labelled: DataFrame) -> DataFrame:
 
 
 def _without_loners(buckets: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take documents out of crowded buckets if too few of their shingles recur in any of them.
+    """Take members out of crowded buckets if too few of their shingles recur in the crowd.
 
-    Pages that share a long template but differ otherwise fill buckets without ever linking. Counting
+    Pages of one template, or heavily edited copies, fill buckets without ever linking. Counting
     shingles proves that in linear time, where comparing them would take quadratic time.
     """
     is_crowded = F.col("size") > similarity.block_weight // MEMBER_WEIGHT
@@ -197,17 +199,12 @@ def _without_loners(buckets: DataFrame, details: DataFrame, similarity: Similari
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         .where("holders = 1")
-        .select("doc_id", F.lit(-1).alias("recurring"), F.lit(None).alias("set_size"))
     )
-    loners = (
-        private.union(crowd.select("doc_id", "set_size", "set_size"))
-        .groupBy("doc_id")
-        .agg((F.sum("recurring") < F.floor(F.min("set_size") * similarity.threshold)).alias("alone"))
-        .where("alone")
-        .select(F.col("doc_id").alias("loner"))
-    )
-    is_loner = is_crowded & (F.col("doc_id") == F.col("loner"))
-    return buckets.join(broadcast_if_small(snapshot(loners)), is_loner, "left_anti")
+    balance = crowd.select("doc_id", "set_size").union(private.select("doc_id", F.lit(-1)))
+    recurring = balance.groupBy("doc_id").agg(F.sum("set_size").alias("recurring"))
+    least_union = F.expr("n_shingles + greatest(smallest_set - recurring, 0)")
+    is_loner = is_crowded & (F.col("recurring") < F.floor(least_union * similarity.threshold))
+    return buckets.join(as_lookup(recurring), "doc_id", "left").where(~is_loner).drop("recurring")
 
 
 def _confirmed_links(members: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,7 +224,7 @@ def _confirmed_links(members: DataFrame, details: DataFrame, similarity: Similar
 
     seat_schema = ", ".join(f"{name} {kind}" for name, kind in seats.dtypes)
     plausible = _map_tiles(seats.join(details.drop("shingles"), "doc_id"), screen, seat_schema)
-    return _map_tiles(plausible.join(details, "doc_id"), confirm, "one long, other long")
+    return _map_tiles(details.join(as_lookup(plausible), "doc_id"), confirm, "one long, other long")
 
 
 def _map_tiles(seats: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:

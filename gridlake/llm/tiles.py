@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.hyperminhash import may_reach
-from gridlake.runtime import ship_with_tasks
+from gridlake.runtime import as_lookup, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -47,7 +47,7 @@ def deal_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     own_block = F.when(is_probe, F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, resting))
     last_partner = F.when(is_probe, probing + resting).otherwise(probing) - 1
     return (
-        members.join(layout.where(probing > 0), "group")
+        members.join(as_lookup(layout.where(probing > 0)), "group")
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})

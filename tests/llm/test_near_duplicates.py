@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gridlake import runtime
-from gridlake.llm import hyperminhash, near_duplicates, queries, sql
+from gridlake.llm import components, hyperminhash, near_duplicates, queries, sql
 from gridlake.llm.components import connected_components
 from gridlake.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from gridlake.llm.tiles import MEMBER_WEIGHT, TILE_KEY
@@ -67,7 +67,8 @@ def test_no_link_is_lost_in_loose_groups_chains_and_short_texts(
     spark, monkeypatch, setting, is_huge
 ):
     if is_huge:
-        monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
+        for module in (runtime, components):
+            monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", -1)
         setting("spark.sql.autoBroadcastJoinThreshold", -1)
     base = prose("base", 200)
     loose = [edited(base, n, 2 + n % 5) for n in range(200)]
@@ -85,10 +86,12 @@ def test_no_link_is_lost_in_loose_groups_chains_and_short_texts(
 def test_huge_groups_of_copies_and_of_one_template_take_linear_work(spark, tile_sizes):
     close = [edited(prose("base", 300), n, 1) for n in range(1500)]
     templated = [f"{prose('template', 140)} {prose(n, 45)}" for n in range(1500)]
-    rows = list(enumerate(close + templated + ["The same."] * 1500))
+    mangled = [f"{prose('other', 140)} {prose(-n - 1, 20)}" for n in range(1500)]
+    rows = list(enumerate(close + templated + mangled + ["The same."] * 1500))
     found = rows_of(find_near_duplicates(documents(spark, rows), SMALL_TILES).orderBy("doc_id"))
-    assert [row[2] for row in found] == [0] * 1500 + [*range(1500, 3000)] + [3000] * 1500
-    assert max(tile_sizes) < 60 and sum(tile_sizes) < 10 * len(rows)
+    assert [row[2] for row in found] == [0] * 1500 + [*range(1500, 4500)] + [4500] * 1500
+    # Two blocks of 20 make a tile, and dealing by hash lets the fullest exceed that somewhat.
+    assert max(tile_sizes) < 2 * 40 and sum(tile_sizes) < 10 * len(rows)
 
 
 def test_odd_rows_get_their_components_and_one_row_of_each_stays(spark):
