@@ -39,8 +39,9 @@ def gas_in_time_order(lake) -> list[float]:
 
 
 def files_by_month(table) -> dict[int, set[str]]:
-    files = table.spark.table(table.name).select("yyyymm", "_metadata.file_name").collect()
-    return {month: {name for other, name in files if other == month} for month, _ in files}
+    files = table.spark.table(table.name).select("yyyymm", "_metadata.file_name")
+    by_month = files.groupBy("yyyymm").agg(F.collect_set("file_name"))
+    return {month: set(names) for month, names in by_month.collect()}
 
 
 def assert_gold_is_current(lake) -> None:
