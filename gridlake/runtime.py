@@ -22,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# This many rows of a few numbers make a broadcast of a few dozen megabytes.
+# This many rows of two numbers make a broadcast of a few dozen megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
 _snapshot_folder: ContextVar[str | None] = ContextVar("snapshot_folder", default=None)
@@ -69,11 +69,14 @@ def snapshot(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives lost executors and tells the planner the true size. Unlike
     after ``checkpoint()``, later steps can still prune columns and push filters down.
     """
-    spark = rows.sparkSession
-    parent = _snapshot_folder.get()
-    folder = f"{parent}/{uuid.uuid4().hex[:12]}" if parent else scratch_folder(spark, "snapshot")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(_new_snapshot_folder(rows.sparkSession), rows)
+
+
+def final_snapshot(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A :func:`snapshot` of what ``compute`` returns. Those that it takes on the way are removed."""
+    folder = _new_snapshot_folder(spark)
+    with temporary_snapshots(spark):
+        return _stored_in(folder, compute())
 
 
 @contextmanager
@@ -101,7 +104,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def is_small(stored: DataFrame) -> bool:
     """Whether stored rows of a few numbers each are few enough to be broadcast."""
-    return stored.count() <= MAX_BROADCAST_ROWS
+    return stored.count() * max(len(stored.columns) / 2, 1) <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -143,6 +146,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _new_snapshot_folder(spark: SparkSession) -> str:
+    parent = _snapshot_folder.get()
+    return f"{parent}/{uuid.uuid4().hex[:12]}" if parent else scratch_folder(spark, "snapshot")
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="gridlake-", ignore_cleanup_errors=True)
