@@ -49,5 +49,5 @@ def shedding_risk(
 
 
 def unusual_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days that break their grid's joint pattern although no single measure is extreme."""
+    """Every day, ranked by how far it breaks its grid's joint pattern with no extreme measure."""
     return rank_unusual_days(reading_history(spark, data_dir))

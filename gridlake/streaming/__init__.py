@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 No reading is ever too late, so nothing here uses a watermark. State that stays small (per grid,
-month or file name) lives in Spark's state store; state that grows with the readings lives in
-tables. Each job works off what is waiting and returns, or with ``every="30 seconds"`` keeps
-polling in the background and returns its running query.
+month or file name) lives in Spark's state store; state that grows with the readings or the notices
+lives in tables. Each job works off what is waiting and returns, or with ``every="30 seconds"``
+keeps polling in the background and returns its running query.
 """

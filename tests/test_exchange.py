@@ -13,6 +13,7 @@ from gridlake.plans.exports import export_in_parts, read_time_range
 from gridlake.sources.csv_tables import read_csv, write_csv
 from gridlake.sources.database import Database
 from gridlake.sources.inbox import Inbox
+from gridlake.sources.senders import SingleGrid
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import awkward_history, csv_text, frame, put_file, raw, reading, record
 
@@ -143,7 +144,7 @@ def test_rows_and_files_share_bronze_and_a_repeated_load_adds_nothing(spark, lak
     for _ in range(2):
         layers.append_rows(frame(spark, "raw_readings", [raw(1, "2024", gas="1")]), "one load")
     put_file(tmp_path, "a.csv", csv_text(record("2024", gas="20"), record("2025", gas="300")))
-    layers.append_files(lake, Inbox(spark, str(tmp_path)), "a.csv")
+    layers.append_files(lake, Inbox(spark, str(tmp_path), SingleGrid(1)), "a.csv")
     assert database.count(layers.tables.bronze) == 3
     assert_same_rows(database.read(layers.tables.silver, "datetime").select("gas"), [(1.0,), (300.0,)])
 
