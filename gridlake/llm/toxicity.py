@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gridlake.llm.batches import Batches, flat_words, small_batches
 from gridlake.llm.columns import whole_text
 from gridlake.llm.logistic import SparseRows, fit_logistic, sigmoid
+from gridlake.llm.sampling import bounded_sample
 from gridlake.runtime import ship_with_tasks, snapshot, temporary_snapshots
 
 ship_with_tasks(__name__)
@@ -138,16 +139,14 @@ def counterfactuals(
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+    usable = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return texts.join(F.broadcast(bounded_sample(usable, max_examples)), "doc_id").drop("doc_id")
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:

@@ -9,9 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridlake.llm import queries, toxicity
 from gridlake.llm.logistic import SparseRows, fit_logistic, sigmoid
+from gridlake.llm.sampling import bounded_sample
 from gridlake.sources.datasets import read_dataset
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
@@ -106,3 +108,10 @@ def test_the_fit_ends_where_the_gradient_vanishes():
     weights = fit_logistic(sparse, targets, row_weights, ridge)
     gradient = dense.T @ (row_weights * (sigmoid(dense @ weights) - targets)) + ridge * weights
     assert np.abs(gradient).max() < 0.01
+
+
+def test_a_bounded_sample_is_the_distinct_rows_with_the_smallest_hashes(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 20000) AS id")
+    expected = rows.distinct().orderBy(F.xxhash64("id")).limit(300)
+    assert_same_rows(bounded_sample(rows, 300), expected)
+    assert bounded_sample(rows, 20_001).count() == 20_001
