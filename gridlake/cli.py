@@ -228,7 +228,7 @@ ARGUMENTS = {
     "name": {"choices": REPORT_NAMES, "metavar": "name", "help": "one of: %(choices)s"},
     "batch_ids": {"type": int, "nargs": "+", "help": "the loads; a file's is its file_id"},
     "--file-mb": {"type": int, "default": 128, "help": "the size that files are to have"},
-    "--months": {"type": int, "nargs": "+", "metavar": "YYYYMM", "help": "of silver (default: all)"},
+    "--months": {"type": int, "nargs": "+", "metavar": "YYYYMM", "help": "only these of silver"},
     "--parts": {"type": int, "default": 3},
     "--strict": {"action": "store_true", "help": "apply the strict rules"},
     "--database": {"action": "store_true", "help": "the layers are in a JDBC database"},

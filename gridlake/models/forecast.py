@@ -70,7 +70,7 @@ def demand_hours(readings: DataFrame) -> DataFrame:
 
 
 def backtest_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the hours before ``cutoff`` and forecast those from then on that have a baseline."""
+    """Learn from the hours before ``cutoff`` and forecast the later ones that have a baseline."""
     hours, start = snapshot(demand_hours(readings)), F.col("hour_start")
     model = DemandModel.fit(hours.where(start < wall_clock(cutoff)))
     recent = hours.where(start >= wall_clock(cutoff - timedelta(days=LOOKBACK_DAYS)))

@@ -63,8 +63,8 @@ def rank_unusual_days(readings: DataFrame) -> DataFrame:
     """Score every day of every grid, and rank each grid's most unusual combinations first.
 
     ``score`` is the distance from the grid's normal day in the features that the day has, and
-    ``leading_feature`` adds most to it. A day that ``is_extreme`` in a single feature, or ``is_thin``
-    in hours, is no such find and ranks after all others. ``is_unusual`` marks a distance that fewer
+    ``leading_feature`` adds most to it. A day that ``is_extreme`` in one feature, or ``is_thin`` in
+    hours, is no such find and ranks after all others. ``is_unusual`` marks a distance that fewer
     than 1% of normal days would reach.
     """
     scored = daily_features(readings).groupBy(GRID).applyInPandas(_score_grid, _SCORED)
@@ -88,7 +88,8 @@ def _score_grid(days: pd.DataFrame) -> pd.DataFrame:
     contributions = np.zeros_like(z)
     for known in np.unique(is_known, axis=0):
         cells = np.ix_((is_known == known).all(axis=1), known)
-        contributions[cells] = z[cells] * np.linalg.solve(pattern[np.ix_(known, known)], z[cells].T).T
+        contributions[cells] = z[cells] * (z[cells] @ np.linalg.inv(pattern[np.ix_(known, known)]))
+    leading = np.array(FEATURES)[contributions.argmax(axis=1)]
     squared = np.maximum(contributions.sum(axis=1), 0)
     # That a day sheds at all may be rare, but is no break of the pattern.
     given_shedding = squared - z[:, HAS_SHEDDING] ** 2
@@ -99,7 +100,7 @@ def _score_grid(days: pd.DataFrame) -> pd.DataFrame:
         is_extreme=is_extreme,
         is_thin=is_thin,
         max_abs_z=max_abs_z,
-        leading_feature=np.where(squared > 0, np.array(FEATURES)[contributions.argmax(axis=1)], None),
+        leading_feature=np.where(squared > 0, leading, None),
     )
 
 

@@ -34,7 +34,7 @@ class UnknownColumn(NamedTuple):
 
 
 def unknown_fields(bronze: DataFrame) -> DataFrame:
-    """A row per record and unknown column, adding ``column_no``, ``name``, ``value``, ``repeat``."""
+    """A row per unknown field, with its ``column_no``, ``name``, ``value`` and ``repeat``."""
 
     def is_earlier_twin(field: Column) -> Column:
         return (field["name"] == F.col("name")) & (field.column_no < F.col("column_no"))

@@ -90,7 +90,8 @@ def validate_batches(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 def strict_silver_rows(bronze: DataFrame, rejected: DataFrame) -> DataFrame:
     """The typed rows of all batches but ``rejected``, stamped with one ``loaded_at``."""
     checked = {name: required(F.col(name), name) for name in REQUIRED_COLUMNS}
-    return strict_readings(bronze, rejected).withColumns({**checked, "loaded_at": F.localtimestamp()})
+    readings = strict_readings(bronze, rejected)
+    return readings.withColumns({**checked, "loaded_at": F.localtimestamp()})
 
 
 def recreate_strict_silver(lake: Lakehouse, bronze: DataFrame, rejected: DataFrame) -> None:

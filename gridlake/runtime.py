@@ -73,7 +73,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
 
 
 def final_snapshot(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """A :func:`snapshot` of what ``compute`` returns. Those that it takes on the way are removed."""
+    """A :func:`snapshot` of what ``compute`` returns. Those taken on the way are removed."""
     folder = _new_snapshot_folder(spark)
     with temporary_snapshots(spark):
         return _stored_in(folder, compute())

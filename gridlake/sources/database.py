@@ -1,7 +1,7 @@
 """Tables in a relational database, read and written over JDBC in parallel.
 
-A task that is lost between its commit and its report is run again, and then its rows are there twice.
-So tasks write only to a staging table, which is checked and mended, and then published in a single
+A task that is lost between its commit and its report is run again, and leaves its rows twice. So
+tasks write only to a staging table, which is checked and mended, and then published in a single
 transaction. That needs a database that can roll back a ``DROP TABLE``, such as PostgreSQL.
 """
 
@@ -116,12 +116,12 @@ class Database:
             if is_new:
                 self._create(execute, table, staged[table])
             elif replacing:
-                column, value = replacing
-                execute(f"DELETE FROM {self._quoted(table)} WHERE {self._quoted(column)} = {value:d}")
+                column, value = self._quoted(replacing[0]), replacing[1]
+                execute(f"DELETE FROM {self._quoted(table)} WHERE {column} = {value:d}")
             self._publish(execute, table, staged[table])
 
     def overwrite(self, table: str, rows: DataFrame, required: Sequence[str] = ()) -> None:
-        """Replace rows and schema, with ``required`` columns NOT NULL. A failure changes nothing."""
+        """Replace rows and schema, or on failure nothing. ``required`` columns become NOT NULL."""
         self.overwrite_all({table: rows}, required)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame], required: Sequence[str] = ()) -> None:

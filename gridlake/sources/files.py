@@ -1,8 +1,8 @@
 """List, read and move files as rows. Every ``filepath`` is relative to a root folder.
 
-Executors do all of it, through Arrow's file systems. Spark's own file sources won't do for an inbox:
-they list it where the application starts, pass over empty files and names like ``_a.csv``, ``.a.csv``
-or ``a._COPYING_``, and fail on a name with a colon.
+Executors do all of it, through Arrow's file systems. Spark's own file sources won't do for an
+inbox: they list it where the application starts, pass over empty files and names like ``_a.csv``,
+``.a.csv`` or ``a._COPYING_``, and fail on a name with a colon.
 """
 
 from __future__ import annotations
@@ -120,23 +120,29 @@ def fetch_lines(
     return _for_each(blocks.repartition(tasks, *place), root, read, place, added)
 
 
-def move_files(moves: DataFrame, root: str) -> DataFrame:
+def move_files(moves: DataFrame, root: str, *, displace: bool = False) -> DataFrame:
     """Move each ``filepath`` to ``target`` when evaluated, and add its ``final_path``.
 
-    If ``target`` is taken, the file goes to ``spare_target`` and replaces what lies there. No two
-    rows may have the same target. A repeated task finds its files moved and reports the same places.
+    No file is overwritten. If ``target`` is taken, the new file goes to ``spare_target``, or with
+    ``displace`` the old one does. No two rows may share a target. A repeated task finds its files
+    moved and reports the same places.
     """
 
     def move(filesystem: fs.FileSystem, filepath: str, target: str, spare_target: str) -> tuple:
+        def put(source: str, place: str) -> None:
+            filesystem.create_dir(posixpath.dirname(place))
+            filesystem.move(source, place)
+
         waiting, taken, diverted = (
             info.type != fs.FileType.NotFound
             for info in filesystem.get_file_info([filepath, target, spare_target])
         )
-        if not waiting or filepath == target:
-            return (spare_target if diverted else target,)
-        end = spare_target if taken else target
-        filesystem.create_dir(posixpath.dirname(end))
-        filesystem.move(filepath, end)
+        if not waiting or (taken and diverted) or filepath == target:
+            return (spare_target if diverted and not displace else target,)
+        if taken and displace:
+            put(target, spare_target)
+        end = spare_target if taken and not displace else target
+        put(filepath, end)
         return (end,)
 
     spread = moves.repartition(parallelism(moves.sparkSession), "filepath")

@@ -53,30 +53,27 @@ class Inbox:
         files = list_files(self.spark, root, location.removeprefix(root))
         return files.where(F.col("filepath").endswith(".csv"))
 
-    def read(self, path: str | None = None, after: int = 0) -> tuple[DataFrame, DataFrame]:
-        """The :meth:`waiting` files with their senders, any new ids above ``after``; and records."""
-        files = self.senders.identify(self.waiting(path), after)
+    def read(self, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`waiting` files with their senders, and their records."""
+        files = self.senders.identify(self.waiting(path))
         return files, self.records(files)
 
     def records(self, files: DataFrame) -> DataFrame:
         """The records of listed and stored ``files``, each with the columns of its file."""
         return csv_records(files, self.root, self.block_bytes, self.max_record_bytes)
 
-    def archive(self, files: DataFrame, *, replace: bool = False) -> DataFrame:
+    def archive(self, files: DataFrame, load_id: str = "file", replace: bool = False) -> DataFrame:
         """Move files to the archive as ``filename`` when evaluated, giving their ``final_path``.
 
-        Of files with one name, the lowest ``file_id`` gets it, if it is free or may be replaced.
-        Any other file goes into a subfolder named after its id.
+        Of files with one name the lowest ``file_id`` gets it, if it is free or with ``replace``.
+        Any other file, and one that is replaced, goes into a subfolder named after load and id.
         """
-        folder, subfolder = F.lit(self.processed), F.expr("'file-' || file_id")
+        folder, subfolder = F.lit(self.processed), F.concat_ws("-", F.lit(load_id), "file_id")
         own_place = F.concat_ws("/", folder, subfolder, "filename")
         has_claim = F.col("file_id") == F.col("claimant")
         target = F.when(has_claim, F.concat_ws("/", folder, "filename")).otherwise(own_place)
         claims = files.groupBy("filename").agg(F.min("file_id").alias("claimant"))
         moves = files.join(snapshot(claims), "filename").select(
-            "file_id",
-            "filepath",
-            target.alias("target"),
-            (target if replace else own_place).alias("spare_target"),
+            "file_id", "filepath", target.alias("target"), own_place.alias("spare_target")
         )
-        return move_files(moves, self.root).select("file_id", "final_path")
+        return move_files(moves, self.root, displace=replace).select("file_id", "final_path")

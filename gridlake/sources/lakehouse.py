@@ -109,7 +109,7 @@ class Lakehouse:
         ]
 
     def last_file_id(self) -> int:
-        """The highest id of a recorded file. Only if the ledger is lost are the records searched."""
+        """The highest id of a recorded file. Records are searched only if the ledger is lost."""
         last = self.ledger.last_file_id
         if last is None and self.file_status.exists():
             last = self.file_status.read().agg(F.max("file_id")).first()[0]

@@ -13,7 +13,7 @@ _FILE_ID, _DELIVERY = "last_file_id", "last_delivery"
 
 @dataclass(frozen=True)
 class Ledger:
-    """The highest ``file_id`` and ``delivery`` so far, and the last finished load of each series."""
+    """The highest ``file_id`` and ``delivery``, and the last finished load of each series."""
 
     marks: Marks
 

@@ -212,7 +212,7 @@ class Table:
         self.recover()
 
     def recover(self) -> None:
-        """After a stop, finish the overwrite, rewrite or merge whose rows were completely stored."""
+        """After a stop, finish the overwrite, rewrite or merge whose rows were all stored."""
         if self._draft.exists() and not self.exists():
             self._adopt_draft()
         if self._pending.exists():
@@ -317,7 +317,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _dealt_out(self, rows: DataFrame, files: Mapping[int, int] | None) -> DataFrame:
-        """Bring the rows of each file together. This takes one shuffle and no sample of the rows."""
+        """Bring the rows of each file together. This takes one shuffle and no sampling."""
         layout = self.layout
         if files:
             numbers = (list(accumulate(files.values())), list(files.values()))

@@ -114,14 +114,11 @@ def notice_outcomes(lake: Lakehouse) -> DataFrame:
     """
     was_loaded = F.col("status") == LOADED
     logged = lake.notice_log.read()
-    loads = logged.where(was_loaded).groupBy("filepath")
-    came_late = F.isnull("status") & (F.col("loading")[LOAD] < F.col(LOAD))
-    settled = logged.join(
-        loads.agg(F.max(F.struct(LOAD, *_VERDICT)).alias("loading")).hint("rebalance"),
-        "filepath",
-        "left",
-    ).withColumns(
-        {name: F.when(came_late, F.col("loading")[name]).otherwise(F.col(name)) for name in _VERDICT}
+    latest = F.max(F.struct(LOAD, *_VERDICT)).alias("loading")
+    loadings, loading = logged.where(was_loaded).groupBy("filepath").agg(latest), F.col("loading")
+    came_late = F.isnull("status") & (loading[LOAD] < F.col(LOAD))
+    settled = logged.join(snapshot(loadings), "filepath", "left").withColumns(
+        {name: F.when(came_late, loading[name]).otherwise(F.col(name)) for name in _VERDICT}
     )
     notices = first_per_key(settled, ["notice_id"], [was_loaded.desc(), LOAD])
     firsts = (
@@ -156,7 +153,8 @@ def track_file_names(
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        notices = snapshot(with_decoded_notice(first_per_key(batch, ["notice_id"], ["published_at"])))
+        distinct = first_per_key(batch, ["notice_id"], ["published_at"])
+        notices = snapshot(with_decoded_notice(distinct))
         if lake.seen_notices.exists():
             seen = lake.seen_notices.read_days(Days.around(notices, "published_at"))
             earlier = seen.where(F.col(LOAD) != load_id)
@@ -170,7 +168,7 @@ def track_file_names(
 
 
 def _count_names(lake: Lakehouse, notices: DataFrame, load_id: str) -> None:
-    """Add new notices to ``file_names``, except where a stopped attempt at this load has done so."""
+    """Add new notices to ``file_names``, except where a stopped attempt has done so."""
     fresh = notices.selectExpr(
         "filename",
         "filepath",

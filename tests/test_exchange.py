@@ -136,17 +136,19 @@ def test_a_failed_overwrite_keeps_all_old_tables(spark, database):
         with pytest.raises(Exception, match=error):
             database.overwrite_all(new, required=["id"])
     assert (database.count("kept_a"), database.count("kept_b")) == (2, 3)
-    assert len(database._query("SELECT 1 AS n FROM sys.systables WHERE tablename LIKE 'kept%'")) == 2
+    names = database._query("SELECT tablename FROM sys.systables WHERE tablename LIKE 'kept%'")
+    assert_same_rows(names, [("kept_a",), ("kept_b",)])
 
 
-def test_rows_and_files_share_bronze_and_a_repeated_load_adds_nothing(spark, lake, database, tmp_path):
+def test_rows_and_files_share_bronze_and_a_retry_adds_nothing(spark, lake, database, tmp_path):
     layers = DatabaseLayers(database, DatabaseTables().with_prefix("shared_"))
     for _ in range(2):
         layers.append_rows(frame(spark, "raw_readings", [raw(1, "2024", gas="1")]), "one load")
     put_file(tmp_path, "a.csv", csv_text(record("2024", gas="20"), record("2025", gas="300")))
     layers.append_files(lake, Inbox(spark, str(tmp_path), SingleGrid(1)), "a.csv")
     assert database.count(layers.tables.bronze) == 3
-    assert_same_rows(database.read(layers.tables.silver, "datetime").select("gas"), [(1.0,), (300.0,)])
+    silver = database.read(layers.tables.silver, "datetime")
+    assert_same_rows(silver.select("gas"), [(1.0,), (300.0,)])
 
 
 def test_the_strict_path_replaces_all_layers_in_the_database(spark, lake, database, tmp_path):
