@@ -1,14 +1,13 @@
 """Find short benchmark items inside long documents, with built-in Spark functions only.
 
-An item has leaked into a document that holds ``threshold`` or more of its word shingles. The Jaccard
-similarity of such a pair is close to 0, so signatures of one length can't find it. Instead:
-
-1. Items are partitioned by size, in powers of two. Each partition has its own signature length and
-   number of required matches, chosen so that it misses no leak, or fewer than ``max_miss_rate``.
-2. An item's signature is its smallest shingle hashes. The largest of these in a partition is that
-   partition's cutoff, which falls as items grow.
-3. A document's sketch is all its hashes up to the cutoffs, so it grows with the document and covers
-   the signature of any item inside it. Sketches are joined to signatures.
+An item has leaked into a document that holds ``threshold`` or more of its word shingles. Such a
+pair's Jaccard similarity is close to 0, so signatures of one length can't find it. Instead:
+
+1. Items are partitioned by size, in powers of two. Each partition has its own signature length,
+   chosen so that it misses no leak or, for large items, fewer than ``max_miss_rate``.
+2. An item's signature is that many of its smallest shingle hashes.
+3. A document's sketch is all its hashes up to the largest in any signature. So it grows with the
+   document, and covers the signature of any item inside it. Sketches are joined to signatures.
 4. Pairs with enough matches are verified by counting the shingles, as text, that they really share.
 
 Words are runs of letters and digits, so case, punctuation and spacing don't hide a leak. An item of
@@ -74,7 +73,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
-    The columns are ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles``, ``containment``.
+    Beside the two ids stand ``item_shingles``, ``shared_shingles`` and their ratio ``containment``.
     """
     if not 0 < containment.threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -107,7 +106,7 @@ def _item_shingles(benchmark: DataFrame, containment: Containment) -> DataFrame:
     length = F.least(lengths[F.length(F.bin(size)) - 1], size)
     threshold = Fraction(containment.threshold).limit_denominator(1_000_000)
     needed = F.ceil(size * threshold.numerator / threshold.denominator)
-    certain_matches = needed - (size - length)
+    matches = F.greatest(needed - (size - length), F.least(needed, F.lit(WANTED_MATCHES)))
     return (
         benchmark.where("item_id IS NOT NULL")
         .select("item_id", lower_words("text", LETTERS_OR_DIGITS).alias("words"))
@@ -117,7 +116,7 @@ def _item_shingles(benchmark: DataFrame, containment: Containment) -> DataFrame:
         .withColumns(
             {
                 "in_signature": F.row_number().over(of_item.orderBy("hash", "shingle")) <= length,
-                "needed_matches": F.greatest(certain_matches, F.least(needed, F.lit(WANTED_MATCHES))),
+                "needed_matches": matches,
                 "needed_shingles": needed,
             }
         )

@@ -73,10 +73,9 @@ class BottomK:
         """
         part, whole = _or_empty(part), _or_empty(whole)
         reach = F.coalesce(F.get(whole, self.k - 1), F.lit(LARGEST_HASH))
-        return let(
-            let(reach, lambda limit: F.filter(part, lambda value: value <= limit)),
-            lambda sample: F.when((F.size(sample) > 0) | (F.size(part) == 0), _share(sample, whole)),
-        )
+        reached = let(reach, lambda limit: F.filter(part, lambda value: value <= limit))
+        can_tell = (F.size(part) == 0) | (F.get(part, 0) <= reach)
+        return F.when(can_tell, let(reached, lambda sample: _share(sample, whole)))
 
     def distinct_shingles(self, fingerprint: Column) -> Column:
         """An unbiased estimate, from the share of all hashes that lie below the k-th smallest."""

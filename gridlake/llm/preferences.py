@@ -37,7 +37,7 @@ class ChatTemplate(NamedTuple):
 
 
 def turns_of(pairs: DataFrame) -> DataFrame:
-    """Turn rows from rows of ``pair_id`` and arrays ``chosen`` and ``rejected`` of role and text."""
+    """A row per turn of each ``pair_id``'s arrays ``chosen`` and ``rejected`` of role and text."""
     sides = pairs.selectExpr("pair_id", "stack(2, 'chosen', chosen, 'rejected', rejected)")
     turns = sides.toDF("pair_id", "side", "turns").select("*", F.posexplode("turns"))
     return turns.select("pair_id", "side", F.col("pos").alias("turn"), "col.role", "col.text")

@@ -1,7 +1,7 @@
 """Tokenizer files, and cutting texts where a tokenizer is sure to cut them too.
 
-Most of a corpus is the same words over and over. Texts are therefore cut into pieces, such as a word
-with the space before it, and the tokenizer sees each distinct piece of a window of text only once.
+Most of a corpus is the same words over and over. Texts are therefore cut into pieces, such as a
+word with the space before it, and the tokenizer sees each distinct piece of a window only once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 WINDOW_BYTES = 32 * 1024**2
 SENTENCE_MARKS = ".,;:!?"
-# Latin and Cyrillic letters that every version of Unicode counts as such, and that NFC leaves alone.
+# Latin and Cyrillic letters that are such in every version of Unicode, and that NFC leaves alone.
 SMALL_LETTERS, CAPITALS = "a-zß-öø-ÿа-я", "A-ZÀ-ÖØ-ÞА-Я"
 
 # The split pattern of vocabularies with word ends, which drops all white space.

@@ -17,7 +17,9 @@ def compare(spark, pairs: list[tuple]) -> list[tuple]:
     one, other = F.col("one"), F.col("other")
     texts = spark.createDataFrame(pairs, "one string, other string")
     estimates = texts.withColumns({"one": SKETCH.of(one), "other": SKETCH.of(other)}).select(
-        SKETCH.resemblance(one, other), SKETCH.containment(one, other), SKETCH.distinct_shingles(one)
+        SKETCH.resemblance(one, other),
+        SKETCH.containment(one, other),
+        SKETCH.distinct_shingles(one),
     )
     assert_is_native(estimates)
     return rows_of(estimates)

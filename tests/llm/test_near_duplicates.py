@@ -111,7 +111,7 @@ def test_an_empty_table_has_no_duplicates(spark):
 def test_components_of_long_chains_and_random_links(spark):
     rng = random.Random(2)
     chain = rng.sample(range(1000, 1200), 200)
-    links = [*zip(chain, chain[1:]), *((rng.randrange(400), rng.randrange(400)) for _ in range(220))]
+    links = [*zip(chain, chain[1:]), *(rng.choices(range(400), k=2) for _ in range(220))]
     found = connected_components(spark.createDataFrame([*links, (5, None)], "a long, b long"))
     assert_same_rows(found, [pair for pair in roots_by_hand(links).items() if pair[0] != pair[1]])
 
@@ -122,8 +122,8 @@ def test_estimates_are_unbiased_and_chance_matches_are_deducted():
     def sketches(shared: int) -> tuple:
         first = rng.integers(0, 2**64, size, np.uint64)
         own = rng.integers(0, 2**64, (4000, size - shared), np.uint64)
-        sets = [np.sort(first), *(np.sort(np.append(rng.permutation(first)[:shared], o)) for o in own)]
-        registers = hyperminhash.sketch(sets)
+        sets = [first, *(np.append(rng.permutation(first)[:shared], rest) for rest in own)]
+        registers = hyperminhash.sketch(list(map(np.sort, sets)))
         return registers[0], registers[1:], size, np.full(len(own), size)
 
     assert hyperminhash.estimate_jaccard(*sketches(2000))[0].mean() == pytest.approx(0.5, abs=0.02)

@@ -62,7 +62,8 @@ def test_nulls_ties_repeats_and_forged_marks(spark):
     rows += [(1, None, 1, "user", "lost"), (1, "other", 1, "user", "lost")]
     first, last = format_preferences(turns(spark, rows), SHORT).orderBy("part").collect()
     assert first.prompt == "<s>unknown:</s><s>user:a</s><s>user:b< /s>< s></s>"
-    assert (learned(first, "chosen"), learned(first, "rejected")) == ([f"{LONG_TEXT}</s>"], ["</s>"])
+    assert learned(first, "chosen") == [f"{LONG_TEXT}</s>"]
+    assert learned(first, "rejected") == ["</s>"]
     assert (last.prompt, last.chosen, last.usable) == ("", "<s>user:late</s>", False)
 
 

@@ -42,7 +42,8 @@ def findings(spark, seeds: range):
         )
         path = pick([".env", "app/main.py", "web", None, "tests/fixtures.py"])
         is_live = is_secret and path != "tests/fixtures.py"
-        rows.append((path, f"{prose(seed, 3)} {lead}", candidate, pick(["", '" w1', None]), is_live))
+        before, after = f"{prose(seed, 3)} {lead}", pick(["", '" w1', None])
+        rows.append((path, before, candidate, after, is_live))
     return spark.createDataFrame(rows, FINDINGS)
 
 

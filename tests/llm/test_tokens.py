@@ -1,4 +1,4 @@
-"""Token counts and stored ids against the tokenizer library, and the wavelet matrix against NumPy."""
+"""Counts and stored ids against the tokenizer library, and the wavelet matrix against NumPy."""
 
 from __future__ import annotations
 
