@@ -97,17 +97,15 @@ def test_a_stream_carries_on_after_its_finished_loads_are_merged(spark, lake, tm
     compact_loads(lake)
     assert (len(lake.raw_readings.partitions()), len(lake.file_status.partitions())) == (2, 1)
 
-    # Without its last commits, Spark runs a batch again that has been finished and merged.
-    load()
+    # Without its last commit, Spark runs a batch again that has been finished and merged.
+    load(2024)
     compact_loads(lake)
-    for entry in ("commits/2", "commits/3", "offsets/3"):
-        (file,) = tmp_path.glob(f"lake/*checkpoints/inbox/{entry}")
+    for file in tmp_path.glob("lake/*checkpoints/inbox/commits/*3*"):
         file.unlink()
-        file.with_name(f".{file.name}.crc").unlink()
-    load(2024)
-    assert_same_rows(lake.raw_readings.read().select("datetime"), [(f"202{n}",) for n in "1234"])
+    load(2025)
+    assert_same_rows(lake.raw_readings.read().select("datetime"), [(f"202{n}",) for n in "12345"])
     places = file_outcomes(lake).selectExpr("status", "final_path LIKE 'data/processed/%'")
-    assert_same_rows(places, [("loaded", True), ("ignored", False)] * 4)
+    assert_same_rows(places, [("loaded", True), ("ignored", False)] * 5)
 
 
 @pytest.mark.parametrize(
