@@ -29,8 +29,6 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 UNREADABLE = "unreadable"
 INVALID_ROWS = "invalid_rows"
 
-_RECORD_IDS = (DELIVERY, "file_id", "record_no", GRID)
-
 
 class CheckedFiles(NamedTuple):
     """Each file with its ``status`` and ``rows_appended``, and the rows of those that passed."""
@@ -47,29 +45,22 @@ def identify_files(
     return inbox.senders.identify(listed, lake.last_file_id()).withColumn(DELIVERY, delivery)
 
 
-def check_by_header(inbox: Inbox, files: DataFrame, *, reject_junk: bool = True) -> CheckedFiles:
+def check_by_header(inbox: Inbox, files: DataFrame) -> CheckedFiles:
     """Bind the records of identified ``files`` by each file's own header.
 
     A file keeps its first record for each time text, and its unknown columns in ``extra_fields``.
-    It fails whole if it has no time column or, with ``reject_junk``, a kept junk measure.
+    It fails whole if it has no time column or a kept junk measure.
     """
-    fault = F.when(~F.array_contains("header", TIME), NO_TIME_COLUMN)
-    if reject_junk:
-        fault = fault.when((F.col("record_no") > 0) & has_junk(MEASURES), JUNK_MEASURE)
-
-    def without_repeats(records: DataFrame) -> DataFrame:
-        marked = records.withColumn("is_header", F.col("record_no") == 0)
-        kept = first_per_key(marked, ["file_id", "is_header", TIME], ["record_no"])
-        return kept.drop("is_header")
-
-    columns = [*by_header(), extra_fields().alias(EXTRA_FIELDS)]
-    return _check(inbox, files, columns, fault, without_repeats)
+    is_junk = (F.col("record_no") > 0) & has_junk(MEASURES)
+    fault = F.when(~F.array_contains("header", TIME), NO_TIME_COLUMN).when(is_junk, JUNK_MEASURE)
+    return _check(files, _bound_by_header(inbox, files), fault, _without_repeats)
 
 
 def check_by_position(inbox: Inbox, files: DataFrame) -> CheckedFiles:
     """Bind fields in table order and keep every record. One of another width fails its file."""
     ragged = (F.col("record_no") > 0) & (F.size("fields") != len(READING_COLUMNS))
-    return _check(inbox, files, by_position(), F.when(ragged, WRONG_FIELD_COUNT), lambda rows: rows)
+    records = _bound(inbox, files, by_position())
+    return _check(files, records, F.when(ragged, WRONG_FIELD_COUNT), lambda rows: rows)
 
 
 def append_rows(lake: Lakehouse, rows: DataFrame) -> None:
@@ -83,7 +74,9 @@ def append_files(
     """Add the waiting files, or those at ``path``, as one delivery. Returns each file's status."""
     with temporary_snapshots(lake.spark):
         files = identify_files(lake, inbox, inbox.waiting(path), is_new_delivery=True)
-        return _store(lake, check_by_header(inbox, files, reject_junk=reject_junk))
+        if reject_junk:
+            return _store(lake, check_by_header(inbox, files))
+        return _append_in_one_pass(lake, inbox, files)
 
 
 def replace_with_files(lake: Lakehouse, inbox: Inbox, path: str | None = None) -> DataFrame:
@@ -109,23 +102,53 @@ def _store(lake: Lakehouse, checked: CheckedFiles) -> DataFrame:
     return record_files(lake, checked.status, load_id)
 
 
+def _append_in_one_pass(lake: Lakehouse, inbox: Inbox, files: DataFrame) -> DataFrame:
+    """Where the header alone decides, only files that gave no row are read again, to see why."""
+    load_id, records = new_load_id(), _bound_by_header(inbox, files)
+    timed = records.where(F.array_contains("header", TIME))
+    lake.raw_readings.write_load(_stamped(_without_repeats(_data_of(timed))), load_id)
+
+    stored = lake.raw_readings.read_load(load_id)
+    counts = stored.groupBy("file_id").agg(F.count("*").alias("rows_appended"))
+    counted = snapshot(files.join(counts, "file_id", "left"))
+    loaded = counted.where("rows_appended > 0").withColumn("status", F.lit(LOADED))
+    others = check_by_header(inbox, counted.where("rows_appended IS NULL").drop("rows_appended"))
+    return record_files(lake, others.status.unionByName(loaded), load_id)
+
+
+def _bound(inbox: Inbox, files: DataFrame, columns: list[Column]) -> DataFrame:
+    records = inbox.records(files.where("file_id IS NOT NULL"))
+    return records.select(DELIVERY, "file_id", "record_no", GRID, "header", "fields", *columns)
+
+
+def _bound_by_header(inbox: Inbox, files: DataFrame) -> DataFrame:
+    return _bound(inbox, files, [*by_header(), extra_fields().alias(EXTRA_FIELDS)])
+
+
+def _without_repeats(records: DataFrame) -> DataFrame:
+    marked = records.withColumn("is_header", F.col("record_no") == 0)
+    return first_per_key(marked, ["file_id", "is_header", TIME], ["record_no"]).drop("is_header")
+
+
+def _data_of(records: DataFrame) -> DataFrame:
+    return records.where("record_no > 0").drop("header", "fields")
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "file_id AS batch_id", "localtimestamp() AS received_at")
+
+
 def _check(
-    inbox: Inbox,
-    files: DataFrame,
-    columns: list[Column],
-    fault: Column,
-    keep: Callable[[DataFrame], DataFrame],
+    files: DataFrame, records: DataFrame, fault: Column, keep: Callable[[DataFrame], DataFrame]
 ) -> CheckedFiles:
     """Judge each file by the ``fault`` of the records to ``keep``, then read those that passed.
 
     Judging carries only a few columns and stores one row per file, so records are written once, to
     their table. A file that exists has at least its header record; one without a verdict is gone.
     """
-    records = inbox.records(files.where("file_id IS NOT NULL"))
-    bound = records.select(*_RECORD_IDS, "header", "fields", *columns)
     fault = F.when(F.isnull("header"), UNREADABLE).otherwise(fault)
     verdicts = (
-        keep(bound.withColumn("fault", fault))
+        keep(records.withColumn("fault", fault))
         .groupBy("file_id")
         .agg(F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records"))
     )
@@ -142,7 +165,5 @@ def _check(
         .drop("fault", "records")
     )
     rejected = broadcast_if_small(outcomes.where(~passed).select("file_id"))
-    data = bound.where("record_no > 0").drop("header", "fields")
-    rows = keep(data.join(rejected, "file_id", "left_anti"))
-    stamps = {"batch_id": F.col("file_id"), "received_at": F.localtimestamp()}
-    return CheckedFiles(outcomes, rows.withColumns(stamps))
+    rows = keep(_data_of(records).join(rejected, "file_id", "left_anti"))
+    return CheckedFiles(outcomes, _stamped(rows))

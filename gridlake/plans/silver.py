@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from enum import Enum
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,16 +68,21 @@ def silver_rows(
 def rebuild_silver(lake: Lakehouse, bronze: DataFrame, *, fail_on_faults: bool = False) -> LeftOut:
     """Overwrite silver with one reading per grid and time of ``bronze``.
 
-    All rows are validated first, and those that fail become the new quarantine. Silver is touched
-    only once that is stored; with ``fail_on_faults``, only if it is empty.
+    Every row is validated, and those that fail become the new quarantine. Silver is replaced only
+    after that is stored; with ``fail_on_faults``, only if it is empty.
     """
-    bronze = bronze.drop(LOAD)
-    lake.quarantine.overwrite(unusable_rows(bronze).withColumn(LOAD, F.lit(REBUILD)))
-    if any(left_out := _count_faults(lake, REBUILD)) and fail_on_faults:
-        raise ValueError(f"Bronze has unusable rows, {left_out}: see {lake.quarantine.name}")
-    lake.readings.overwrite(silver_rows(bronze))
+    rows = bronze.drop(LOAD)
+
+    @cache
+    def set_faults_aside() -> LeftOut:
+        lake.quarantine.overwrite(unusable_rows(rows).withColumn(LOAD, F.lit(REBUILD)))
+        if any(left_out := _count_faults(lake, REBUILD)) and fail_on_faults:
+            raise ValueError(f"Bronze has unusable rows, {left_out}: see {lake.quarantine.name}")
+        return left_out
+
+    lake.readings.overwrite(silver_rows(rows), only_after=set_faults_aside)
     lake.forget_merges()
-    return left_out
+    return set_faults_aside()
 
 
 def validate_batches(lake: Lakehouse, bronze: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ except :meth:`Table.append` can be repeated after a failure with the same result
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from gridlake.runtime import parallelism, qualified
+from gridlake.runtime import concurrently, parallelism, qualified
 from gridlake.sources.layouts import (
     DAY_INDEX,
     FIRST_LOAD,
@@ -143,14 +143,18 @@ class Table:
         """Add ``rows``. Columns bind by name, and those that ``rows`` lacks are null."""
         self._insert(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole."""
-        if not self.exists():
+    def overwrite(self, rows: DataFrame, only_after: Callable[[], object] | None = None) -> None:
+        """Replace both rows and schema. If writing ``rows`` fails, the old table stays whole.
+
+        The table changes ``only_after`` that job has succeeded, which runs while rows are drafted.
+        """
+        if not (self.exists() or only_after):
             _drop(self._draft, self._pending)
             self._insert(rows)
             return
         _drop(self._draft)
-        self._draft._insert(rows)
+        concurrently(self.spark, lambda: self._draft._insert(rows), *filter(None, [only_after]))
+        self._draft._set_property("approved", "true")
         _drop(self._pending, self)
         self._adopt_draft()
 
@@ -213,7 +217,7 @@ class Table:
 
     def recover(self) -> None:
         """After a stop, finish the overwrite, rewrite or merge whose rows were all stored."""
-        if self._draft.exists() and not self.exists():
+        if self._draft.exists() and not self.exists() and self._draft._property("approved"):
             self._adopt_draft()
         if self._pending.exists():
             self._apply_pending()

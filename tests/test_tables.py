@@ -40,6 +40,14 @@ def test_overwrite_replaces_rows_and_schema_or_nothing(spark, lake, layout):
     assert not lake.gold.table("numbers_draft").exists()
 
 
+def test_a_draft_whose_condition_failed_is_never_adopted(spark, lake):
+    table = lake.gold.table("numbers")
+    with pytest.raises(ZeroDivisionError):
+        table.overwrite(spark.range(2), only_after=lambda: 1 / 0)
+    table.recover()
+    assert not table.exists()
+
+
 def test_an_overwrite_that_stopped_between_two_versions_is_finished(spark, lake, stop_once):
     table = lake.gold.table("numbers", BY_KEY)
     table.overwrite(spark.range(2))
