@@ -4,7 +4,9 @@
 2. Bands of registers put similar sketches into the same buckets.
 3. Each member of a bucket is compared with the bucket's first document. That connects even a huge
    group of close copies in linear time.
-4. Where a bucket still spans several components, the members outside its largest one are compared
+4. Crowded buckets are thinned: members that can only link through a rare shingle move to a small
+   bucket of its holders. That takes pages of one template apart in linear time.
+5. Where a bucket still spans several components, the members outside its largest one are compared
    with all others, so that no link is lost. No bucket is capped; large ones are cut into
    :mod:`tiles <gridlake.llm.tiles>`.
 
@@ -32,11 +34,20 @@ from gridlake.llm.batches import Batches, list_array, map_texts, sorted_groups
 from gridlake.llm.columns import unused_name
 from gridlake.llm.components import connected_components
 from gridlake.llm.hyperminhash import band_keys, banding_for, shingle_sets, sketch
-from gridlake.llm.tiles import BLOCK_WEIGHT, MEMBER_WEIGHT, TILE_KEY, Tile, deal_into_tiles
-from gridlake.runtime import as_lookup, broadcast_if_small, ship_with_tasks, snapshot
+from gridlake.llm.tiles import BLOCK_WEIGHT, TILE_KEY, Tile, deal_into_tiles
+from gridlake.runtime import (
+    as_lookup,
+    broadcast_if_small,
+    final_snapshot,
+    ship_with_tasks,
+    snapshot,
+)
 
 ship_with_tasks(__name__)
 
+# In a bucket of more members, counting their shingles costs less than comparing them.
+CROWD = 32
+
 SUMMARY_SCHEMA = "doc_id long, n_shingles long, set_digest binary, bands array<long>"
 DETAIL_SCHEMA = (
     "doc_id long, set_size long, bands array<long>, registers array<short>, shingles array<long>"
@@ -62,28 +73,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     The component is named by the smallest id that links reach, and that document is the one kept.
     """
-    summaries = snapshot(_sketched(docs, similarity, SUMMARY_SCHEMA))
-    linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = snapshot(_equal_sets(linkable))
-    originals = linkable.join(broadcast_if_small(copies), ["doc_id", "set_digest"], "left_anti")
-    buckets = snapshot(_shared_buckets(originals))
-    suspects = as_lookup(buckets.select("doc_id").distinct())
-    suspect_texts = docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi")
-    details = snapshot(_sketched(suspect_texts, similarity, DETAIL_SCHEMA))
-
-    first_links = _confirmed_links(_around_firsts(buckets), details, similarity)
-    first_roots = connected_components(first_links.union(copies.select("doc_id", "original")))
-    unsettled = _without_loners(buckets.where("size > 2 AND doc_id > first"), details, similarity)
-    labelled = snapshot(_relabelled(unsettled.withColumn("label", F.col("doc_id")), first_roots))
-    roots = connected_components(_confirmed_links(_across_labels(labelled), details, similarity))
-
-    rows = summaries.select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
-    return _relabelled(_relabelled(rows, first_roots), roots).select(
-        "doc_id",
-        "n_shingles",
-        F.col("label").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.col("label")).alias("kept"),
-    )
+    return final_snapshot(docs.sparkSession, lambda: _search(docs, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,6 +97,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(repeated.where(F.col(rank) == 1).drop(rank))
 
 
+def _search(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    summaries = snapshot(_sketched(docs, similarity, SUMMARY_SCHEMA))
+    linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies = snapshot(_equal_sets(linkable))
+    originals = linkable.join(broadcast_if_small(copies), ["doc_id", "set_digest"], "left_anti")
+    buckets = snapshot(_shared_buckets(originals))
+    suspects = as_lookup(buckets.select("doc_id").distinct())
+    suspect_texts = docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi")
+    details = snapshot(_sketched(suspect_texts, similarity, DETAIL_SCHEMA))
+
+    first_links = _confirmed_links(_around_firsts(buckets), details, similarity)
+    first_roots = connected_components(first_links.union(copies.select("doc_id", "original")))
+    unsettled = _thinned(buckets.where("size > 2 AND doc_id > first"), details, similarity)
+    labelled = snapshot(_relabelled(unsettled.withColumn("label", F.col("doc_id")), first_roots))
+    roots = connected_components(_confirmed_links(_across_labels(labelled), details, similarity))
+
+    rows = summaries.select("doc_id", "n_shingles", F.col("doc_id").alias("label"))
+    return _relabelled(_relabelled(rows, first_roots), roots).select(
+        "doc_id",
+        "n_shingles",
+        F.col("label").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("label")).alias("kept"),
+    )
+
+
 def _sketched(docs: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
     banding = banding_for(similarity.threshold, similarity.max_miss_rate)
     names = [field.split()[0] for field in schema.split(",")]
@@ -184,27 +199,35 @@ def _across_labels(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(buckets: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take members out of crowded buckets if too few of their shingles recur in the crowd.
+def _thinned(buckets: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move members of crowded buckets into small ones, without parting any similar pair.
 
-    Pages of one template, or heavily edited copies, fill buckets without ever linking. Counting
-    shingles proves that in linear time, where comparing them would take quadratic time.
+    Pages of one template, or heavily edited copies, crowd a bucket without linking to most of it.
+    If the shingles that are common in the crowd can't bring a member to the threshold, any partner
+    shares a rare one. So it may leave, once the holders of each rare shingle are a bucket too.
     """
-    is_crowded = F.col("size") > similarity.block_weight // MEMBER_WEIGHT
+    is_crowded, columns = F.col("size") > CROWD, ["bucket", "doc_id", "n_shingles", "band"]
     if buckets.where(is_crowded).isEmpty():
-        return buckets
-    crowd = details.join(buckets.where(is_crowded).select("doc_id"), "doc_id", "left_semi")
-    private = (
-        crowd.select("doc_id", F.explode("shingles").alias("shingle"))
+        return buckets.select(columns)
+    crowd = as_lookup(buckets.where(is_crowded).select("doc_id").distinct())
+    held = details.join(crowd, "doc_id").select(
+        "doc_id", F.col("set_size").alias("n_shingles"), F.explode("shingles").alias("shingle")
+    )
+    common = as_lookup(held.groupBy("shingle").count().where(F.col("count") > CROWD).drop("count"))
+    shares = held.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_common"))
+    least_union = F.expr("n_shingles + greatest(smallest_set - n_common, 0)")
+    may_suffice = F.col("n_common") >= F.floor(least_union * similarity.threshold)
+    staying = buckets.join(as_lookup(shares), "doc_id", "left").where(~is_crowded | may_suffice)
+    holders = (
+        held.join(common, "shingle", "left_anti")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        .where("holders = 1")
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("holders"))
+        .where(F.size("holders") > 1)
+        .select("holders")
+        .distinct()
     )
-    balance = crowd.select("doc_id", "set_size").union(private.select("doc_id", F.lit(-1)))
-    recurring = balance.groupBy("doc_id").agg(F.sum("set_size").alias("recurring"))
-    least_union = F.expr("n_shingles + greatest(smallest_set - recurring, 0)")
-    is_loner = is_crowded & (F.col("recurring") < F.floor(least_union * similarity.threshold))
-    return buckets.join(as_lookup(recurring), "doc_id", "left").where(~is_loner).drop("recurring")
+    small = holders.select(F.xxhash64("holders"), F.inline("holders"), F.lit(0))
+    return staying.select(columns).union(small)
 
 
 def _confirmed_links(members: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:

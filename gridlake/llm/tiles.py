@@ -1,9 +1,9 @@
 """Comparing the members of groups of any size, in tiles that each fit a task.
 
 Some members of a group are *probes*. A probe has to be compared with every other member, while the
-rest need no comparing among themselves. Probes and the rest are dealt into blocks of bounded weight,
-and a tile holds a block of probes with itself or with one later block. Pairs exist only in a tile's
-memory: it gives back at most one row per member.
+rest need no comparing among themselves. Probes and the rest are dealt into blocks of bounded
+weight, and a tile holds a block of probes with itself or with one later block. Pairs exist only in
+a tile's memory: it gives back at most one row per member.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 # A member weighs its shingles plus a fixed share, so a block has about 512 members or 8 MB at most.
 BLOCK_WEIGHT = 2**20
 MEMBER_WEIGHT = 2048
+FINEST_SPLIT = 8
 TILE_KEY = ("group", "low", "high")
 
 
@@ -34,14 +35,16 @@ def deal_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     member's ``block``, and the tile's two blocks ``low`` and ``high``.
     """
 
-    def blocks_of(chosen: Column) -> Column:
-        weight = F.when(chosen, F.col("n_shingles") + MEMBER_WEIGHT).otherwise(0)
-        return F.ceil(F.sum(weight) / block_weight)
+    def weight_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("n_shingles") + MEMBER_WEIGHT).otherwise(0))
 
     is_probe, block, other = F.col("is_probe"), F.col("block"), F.col("other")
     probing, resting = F.col("probing"), F.col("resting")
+    # Probes are repeated for each block of the rest, so the fewer they are, the finer it is cut.
+    finest = F.greatest(weight_of(is_probe), F.lit(block_weight / FINEST_SPLIT))
     layout = members.groupBy("group").agg(
-        blocks_of(is_probe).alias("probing"), blocks_of(~is_probe).alias("resting")
+        F.ceil(weight_of(is_probe) / block_weight).alias("probing"),
+        F.ceil(weight_of(~is_probe) / F.least(finest, F.lit(block_weight))).alias("resting"),
     )
     lot = F.xxhash64("doc_id")
     own_block = F.when(is_probe, F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, resting))

@@ -87,9 +87,11 @@ def test_huge_groups_of_copies_and_of_one_template_take_linear_work(spark, tile_
     close = [edited(prose("base", 300), n, 1) for n in range(1500)]
     templated = [f"{prose('template', 140)} {prose(n, 45)}" for n in range(1500)]
     mangled = [f"{prose('other', 140)} {prose(-n - 1, 20)}" for n in range(1500)]
-    rows = list(enumerate(close + templated + mangled + ["The same."] * 1500))
+    reposted = [f"{text} again" for text in templated]
+    rows = list(enumerate(close + templated + mangled + ["The same."] * 1500 + reposted))
     found = rows_of(find_near_duplicates(documents(spark, rows), SMALL_TILES).orderBy("doc_id"))
-    assert [row[2] for row in found] == [0] * 1500 + [*range(1500, 4500)] + [4500] * 1500
+    expected = [0] * 1500 + [*range(1500, 4500)] + [4500] * 1500 + [*range(1500, 3000)]
+    assert [row[2] for row in found] == expected
     # Two blocks of 20 make a tile, and dealing by hash lets the fullest exceed that somewhat.
     assert max(tile_sizes) < 2 * 40 and sum(tile_sizes) < 10 * len(rows)
 
