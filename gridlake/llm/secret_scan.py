@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.columns import whole_text
 from gridlake.llm.forests import train_forest
+from gridlake.llm.sampling import bounded_sample
 from gridlake.runtime import cached
 
 CHARS_BEFORE, CHARS_AFTER = 40, 20
@@ -57,7 +58,7 @@ CANDIDATE = f"{ASSIGNED_VALUE}|{MIXED_TOKEN}"
 
 
 class SecretForest(NamedTuple):
-    """A trained forest. ``votes`` is SQL text, so it can be stored and reviewed like any other."""
+    """A trained forest. ``votes`` is SQL text, so it can be stored and read like any other."""
 
     votes: str
 
@@ -80,14 +81,14 @@ def train_secret_forest(
     The fit sees at most ``max_examples`` distinct findings, chosen by hash. Those without a label
     are ignored. With no labels at all, the forest lets every candidate stand.
     """
-    columns = ["path", "before", "candidate", "after", "is_secret"]
-    labelled = findings.select(columns).where("is_secret IS NOT NULL").distinct()
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_examples)
+    labelled = findings.select("path", "before", "candidate", "after", "is_secret")
+    sample = bounded_sample(labelled.where("is_secret IS NOT NULL"), max_examples)
     label = F.col("is_secret").cast("boolean").cast("double").alias("label")
     with cached(sample.select(label, *_features())) as examples:
         if examples.isEmpty():
             return SecretForest("1")
-        return SecretForest(train_forest(examples, examples.columns[1:], "label", trees, depth, seed))
+        features = examples.drop("label").columns
+        return SecretForest(train_forest(examples, features, "label", trees, depth, seed))
 
 
 def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame:
@@ -95,15 +96,14 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
 
     Offsets count code points from 0, and ``end`` is exclusive. Labelled, they can train a forest.
     """
-    tokens, gaps, at = F.col("tokens"), F.col("gaps"), F.col("at")
-    text = F.col("text")
+    text, tokens, gaps, at = map(F.col, ("text", "tokens", "gaps", "at"))
+    texts = docs.select("doc_id", whole_text(path).alias("path"), whole_text().alias("text"))
     # Generating the matches, unlike selecting and filtering them, runs the pattern only once.
-    matched = docs.select("doc_id", whole_text(path).alias("path"), whole_text().alias("text")).select(
-        "*", F.explode(F.array(F.regexp_extract_all(text, F.lit(CANDIDATE), 0))).alias("tokens")
-    )
+    matches = F.explode(F.array(F.regexp_extract_all(text, F.lit(CANDIDATE), 0)))
     earlier = F.concat_ws("", F.get(gaps, at - 1), F.get(tokens, at - 1), gaps[at])
     found = (
-        matched.where(F.size(tokens) > 0)
+        texts.withColumn("tokens", matches)
+        .where(F.size(tokens) > 0)
         .withColumns({"text_hash": F.xxhash64(text), "gaps": F.split(text, CANDIDATE)})
         .select("*", F.posexplode(tokens).alias("at", "candidate"))
         .select(
