@@ -10,8 +10,8 @@
    with all others, so that no link is lost. No bucket is capped; large ones are cut into
    :mod:`tiles <gridlake.llm.tiles>`.
 
-A comparison first estimates the similarity from the registers. Shingle sets are shuffled only for
-documents that pass, and texts never are.
+A comparison first estimates the similarity from the registers. Only documents that pass bring their
+shingle sets into a tile.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows that share an id count as
 one document, which has the links of all their texts. A row without an id is compared with nothing:
