@@ -29,6 +29,9 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 UNREADABLE = "unreadable"
 INVALID_ROWS = "invalid_rows"
 
+# Tells files apart like their path, in far fewer bytes per record.
+FILE_KEY = [DELIVERY, "file_id"]
+
 
 class CheckedFiles(NamedTuple):
     """Each file with its ``status`` and ``rows_appended``, and the rows of those that passed."""
@@ -118,7 +121,7 @@ def _append_in_one_pass(lake: Lakehouse, inbox: Inbox, files: DataFrame) -> Data
 
 def _bound(inbox: Inbox, files: DataFrame, columns: list[Column]) -> DataFrame:
     records = inbox.records(files.where("file_id IS NOT NULL"))
-    return records.select(DELIVERY, "file_id", "record_no", GRID, "header", "fields", *columns)
+    return records.select(*FILE_KEY, "record_no", GRID, "header", "fields", *columns)
 
 
 def _bound_by_header(inbox: Inbox, files: DataFrame) -> DataFrame:
@@ -127,7 +130,9 @@ def _bound_by_header(inbox: Inbox, files: DataFrame) -> DataFrame:
 
 def _without_repeats(records: DataFrame) -> DataFrame:
     marked = records.withColumn("is_header", F.col("record_no") == 0)
-    return first_per_key(marked, ["file_id", "is_header", TIME], ["record_no"]).drop("is_header")
+    # Spark's sort is fastest when its first key has few ties, so the id leads.
+    keys = ["file_id", TIME, DELIVERY, "is_header"]
+    return first_per_key(marked, keys, ["record_no"]).drop("is_header")
 
 
 def _data_of(records: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def _check(
     fault = F.when(F.isnull("header"), UNREADABLE).otherwise(fault)
     verdicts = (
         keep(records.withColumn("fault", fault))
-        .groupBy("file_id")
+        .groupBy(FILE_KEY)
         .agg(F.max("fault").alias("fault"), F.expr("count_if(record_no > 0) AS records"))
     )
     status = (
@@ -159,11 +164,11 @@ def _check(
     )
     passed = F.col("status") == LOADED
     outcomes = snapshot(
-        files.join(verdicts, "file_id", "left")
+        files.join(verdicts, FILE_KEY, "left")
         .withColumn("status", status)
         .withColumn("rows_appended", F.when(passed, F.col("records")).otherwise(0))
         .drop("fault", "records")
     )
-    rejected = broadcast_if_small(outcomes.where(~passed).select("file_id"))
-    rows = keep(_data_of(records).join(rejected, "file_id", "left_anti"))
+    rejected = broadcast_if_small(outcomes.where(~passed).select(FILE_KEY))
+    rows = keep(_data_of(records).join(rejected, FILE_KEY, "left_anti"))
     return CheckedFiles(outcomes, _stamped(rows))

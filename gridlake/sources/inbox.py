@@ -74,6 +74,6 @@ class Inbox:
         target = F.when(has_claim, F.concat_ws("/", folder, "filename")).otherwise(own_place)
         claims = files.groupBy("filename").agg(F.min("file_id").alias("claimant"))
         moves = files.join(snapshot(claims), "filename").select(
-            "file_id", "filepath", target.alias("target"), own_place.alias("spare_target")
+            "filepath", target.alias("target"), own_place.alias("spare_target")
         )
-        return move_files(moves, self.root, displace=replace).select("file_id", "final_path")
+        return move_files(moves, self.root, displace=replace).select("filepath", "final_path")

@@ -216,7 +216,8 @@ def _files_to_load(lake: Lakehouse, inbox: Inbox, notices: DataFrame) -> DataFra
         named = named.where(is_inside(path, inbox.incoming))
     files = identify_files(lake, inbox, with_lengths(named, inbox.root))
     if lake.archived_files.exists() and not files.where(is_inside(path, inbox.processed)).isEmpty():
-        return files.join(lake.archived_files.read(), path == F.col("final_path"), "left_anti")
+        archived = lake.archived_files.read().selectExpr("final_path AS filepath")
+        return files.join(archived, "filepath", "left_anti")
     return files
 
 
