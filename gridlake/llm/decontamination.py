@@ -34,6 +34,7 @@ from gridlake.llm.columns import (
     shingle_texts,
     unused_name,
 )
+from gridlake.llm.probing import probe
 from gridlake.runtime import as_lookup, broadcast_if_small, snapshot
 
 SIZE_CLASSES = 32
@@ -129,10 +130,9 @@ def _candidates(texts: DataFrame, signatures: DataFrame, cutoffs: dict[int, int]
     def sketch(words: Column, width: int) -> Column:
         return F.filter(shingle_hashes(words, width), lambda value: value <= cutoffs[width])
 
-    index = broadcast_if_small(signatures.select("hash", "item_id", "needed_matches"))
+    sketches = texts.select("doc_id", F.explode(_at_widths(cutoffs, sketch)).alias("hash"))
     return (
-        texts.select("doc_id", F.explode(_at_widths(cutoffs, sketch)).alias("hash"))
-        .join(index, "hash")
+        probe(sketches, signatures.select("hash", "item_id", "needed_matches"))
         .groupBy("doc_id", "item_id", "needed_matches")
         .count()
         .where("count >= needed_matches")
@@ -149,13 +149,9 @@ def _verified(
         hashes, spelled = shingle_hashes(words, width), shingle_texts(words, width)
         return F.arrays_zip(hashes.alias("hash"), spelled.alias("shingle"))
 
-    found = (
-        texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", F.inline(_at_widths(widths, shingles)))
-        .join(broadcast_if_small(items.select("hash")), "hash", "left_semi")
-        .select("doc_id", "shingle")
-        .distinct()
-    )
+    suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
+    held = suspects.select("doc_id", F.inline(_at_widths(widths, shingles)))
+    found = probe(held, items.select("hash"), "left_semi").select("doc_id", "shingle").distinct()
     return (
         candidates.join(items, "item_id")
         .join(found, ["doc_id", "shingle"])

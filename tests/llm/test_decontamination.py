@@ -16,6 +16,7 @@ from gridlake.llm.decontamination import (
     find_leaks,
     signature_length,
 )
+from gridlake.llm.probing import may_match
 from tests.comparing import assert_matches_text, assert_same_rows
 from tests.llm.corpus import LONG_TEXT, assert_is_native, documents, edited, odd_rows, prose
 
@@ -92,3 +93,9 @@ def test_empty_tables_leak_nothing(spark):
     rows = [(1, "some words")]
     assert drop_contaminated(documents(spark, rows), benchmark_of(spark, [])).count() == 1
     assert drop_contaminated(documents(spark, []), benchmark_of(spark, rows)).isEmpty()
+
+
+def test_the_filter_for_large_benchmarks_passes_every_match_and_little_else(spark):
+    rows = spark.range(400_000).selectExpr("xxhash64(id) AS hash", "id < 200000 AS is_indexed")
+    passed = dict(may_match(rows, rows.where("is_indexed")).groupBy("is_indexed").count().collect())
+    assert passed[True] == 200_000 and passed.get(False, 0) < 200
