@@ -17,7 +17,7 @@ from gridlake.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Arrays with an entry per word or byte are many times the size of the text that they describe.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,6 +34,13 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
         part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+        give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and would keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_words(split_texts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:

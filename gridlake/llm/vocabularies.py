@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gridlake.llm.batches import Batches
+from gridlake.llm.batches import Batches, give_back_memory
 from gridlake.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -96,8 +96,8 @@ class Vocabulary(NamedTuple):
     ) -> Iterator[Pieces]:
         """Give each piece of each batch its value. ``compute`` sees a window's distinct pieces."""
         for window in _windows(batches):
-            pieces, bounds = zip(*(self._cut(batch["text"]) for batch in window))
-            shared = pa.chunked_array(pieces).unify_dictionaries().chunks
+            shared, bounds = self._cut_all(window)
+            give_back_memory()
             values = compute(shared[0].dictionary)
             for batch, coded, own_bounds in zip(window, shared, bounds, strict=True):
                 yield Pieces(batch, values.take(coded.indices), own_bounds)
@@ -112,6 +112,10 @@ class Vocabulary(NamedTuple):
         symbols, _ = codecs.charmap_decode(joined.as_buffer(), "strict", BYTE_SYMBOLS)
         return is_plain, symbols.split(BYTE_SYMBOLS[0]) if symbols else []
 
+    def _cut_all(self, window: list[pa.RecordBatch]) -> tuple[list[pa.DictionaryArray], tuple]:
+        pieces, bounds = zip(*(self._cut(batch["text"]) for batch in window))
+        return pa.chunked_array(pieces).unify_dictionaries().chunks, bounds
+
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         texts = texts.cast(pa.string())
         _, offsets, content = texts.buffers()
