@@ -36,8 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until sources have their target shares. Copies keep their id."""
-    rates = mixing.source_rates(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS))
-    return mixing.mix_sources(docs, rates)
+    return mixing.mix_sources(docs, queries.mix_rates(mixing.stored_sizes(docs)))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Tokens are summed per source, and each source gets a rate: its target over its size. A document is
 emitted ``floor(rate)`` times, and once more if a hash of its id falls below the rate's fraction.
-Texts are never grouped by source, so one source may hold any share of the corpus.
+Texts are never grouped by source, so one source may hold any share of the corpus. Chance can leave
+a source of few documents far from its target; :func:`with_closest_seeds` guards against that.
 
 A null source is a source of its own. A source without tokens or without a weight has rate 0. Empty
-texts have size 0 and follow their source's rate. Repeated rows all count, and rows with the same
-id, null included, share one draw.
+texts have size 0 and follow their source's rate. Repeated rows all count, and a source's rows with
+the same id, null included, share one draw.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from gridlake.runtime import snapshot
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 RATE_ROW_BYTES = 64
+TRIED_SEEDS = range(32)
 
 # Adds a ``weight`` to rows of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -47,6 +49,11 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     return weigh
 
 
+def stored_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words, so that planning a mix reads the texts once."""
+    return snapshot(docs.select("doc_id", "source", word_count().alias("size")))
+
+
 def source_rates(
     docs: DataFrame,
     weighting: Weighting,
@@ -70,20 +77,55 @@ def source_rates(
     return sources.withColumns({"target": target, "rate": rate})
 
 
+def with_closest_seeds(
+    docs: DataFrame, rates: DataFrame, size: Column, seeds: Sequence[int] = TRIED_SEEDS
+) -> DataFrame:
+    """The rates of the sources in ``docs``, each with the ``seed`` that best meets its target.
+
+    Of ``n`` seeds, the best misses by about ``1 / n`` of what one does. The smallest wins a tie. A
+    document's chance of a copy stays close to the fraction, unless it makes up much of its source.
+    """
+    if not seeds:
+        raise ValueError("Give at least one seed.")
+    rates = rates.drop("seed")
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed")))
+    return snapshot(
+        _with_rates(docs, rates, size, "inner")
+        .withColumn("seed", F.explode(F.lit(sorted(set(seeds)))))
+        .groupBy(*rates.columns, "seed")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*rates.columns)
+        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
+    )
+
+
 def plan_copies(docs: DataFrame, rates: DataFrame, size: Column, *, seed: int = 0) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, the columns of ``rates``, and the ``copies`` to emit."""
-    sized = docs.select("doc_id", size.alias("size"), F.col("source").alias("doc_source"))
-    joined = sized.join(_sized_hint(rates), F.col("doc_source").eqNullSafe(F.col("source")), "left")
-    return joined.drop("doc_source").withColumn("copies", _copies(F.col("rate"), seed))
+    """Per row: ``doc_id``, ``size``, the columns of ``rates``, and the ``copies`` to emit.
+
+    All sources draw with ``seed``, unless ``rates`` has a column of that name.
+    """
+    planned = _with_rates(docs, rates, size, "left")
+    return planned.withColumn("copies", _copies(F.col("rate"), _seed_of(rates, seed)))
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`plan_copies` says."""
-    source, rate, copy = map(unused_name, ("source", "rate", "copy"))
-    lookup = _sized_hint(rates).select(F.col("source").alias(source), F.col("rate").alias(rate))
-    joined = docs.join(lookup, F.col("source").eqNullSafe(F.col(source)))
-    repeats = F.array_repeat(F.lit(True), _copies(F.col(rate), seed).cast("int"))
-    return joined.withColumn(copy, F.explode(repeats)).drop(source, rate, copy)
+    source, rate, own_seed, copy = map(unused_name, ("source", "rate", "seed", "copy"))
+    lookup = _sized_hint(rates).select("source", "rate", _seed_of(rates, seed))
+    same_source = F.col("source").eqNullSafe(F.col(source))
+    joined = docs.join(lookup.toDF(source, rate, own_seed), same_source)
+    repeats = F.array_repeat(F.lit(True), _copies(F.col(rate), F.col(own_seed)).cast("int"))
+    return joined.withColumn(copy, F.explode(repeats)).drop(source, rate, own_seed, copy)
+
+
+def _with_rates(docs: DataFrame, rates: DataFrame, size: Column, how: str) -> DataFrame:
+    sized = docs.select("doc_id", size.alias("size"), F.col("source").alias("doc_source"))
+    same_source = F.col("doc_source").eqNullSafe(F.col("source"))
+    return sized.join(_sized_hint(rates), same_source, how).drop("doc_source")
+
+
+def _seed_of(rates: DataFrame, default: int) -> Column:
+    return F.col("seed") if "seed" in rates.columns else F.lit(default)
 
 
 def _tokens_per_weight(sources: DataFrame, budget_share: float, ceiling: Column) -> float:
@@ -102,8 +144,8 @@ def _tokens_per_weight(sources: DataFrame, budget_share: float, ceiling: Column)
         level = raised
 
 
-def _copies(rate: Column, seed: int) -> Column:
-    hashed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+def _copies(rate: Column, seed: Column) -> Column:
+    hashed = F.xxhash64(seed, F.col("doc_id").cast("long"))
     draw = F.shiftrightunsigned(hashed, 11) / float(2**53)
     return F.coalesce(F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"), F.lit(0))
 

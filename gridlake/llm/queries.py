@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm import mixing, pii, toxicity
-from gridlake.llm.columns import word_count
 from gridlake.llm.decontamination import find_leaks
 from gridlake.llm.near_duplicates import Similarity, find_near_duplicates
 from gridlake.llm.token_counts import count_tokens
 from gridlake.llm.token_store import write_tokens
 from gridlake.llm.vocabularies import Vocabulary
-from gridlake.runtime import scratch_folder, snapshot
+from gridlake.runtime import scratch_folder
 from gridlake.sources.datasets import read_dataset
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,11 +23,9 @@ CORE_KINDS = ("email", "ip", "card", "phone")
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's size and target, and the words that the mix takes."""
-    documents = read_dataset(spark, data_dir, "documents")
-    sized = snapshot(documents.select("doc_id", "source", word_count().alias("size")))
-    rates = mixing.source_rates(sized, mixing.cyclic_weights(SOURCE_WEIGHTS), size=F.col("size"))
+    sizes = mixing.stored_sizes(read_dataset(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = mixing.plan_copies(sized, rates, F.col("size"))
+    planned = mixing.plan_copies(sizes, mix_rates(sizes), F.col("size"))
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
@@ -81,6 +78,12 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_token_report(read_dataset(spark, data_dir, "documents"))
 
 
+def mix_rates(sizes: DataFrame) -> DataFrame:
+    """Each source's rate under ``SOURCE_WEIGHTS``, and the seed that best meets its target."""
+    rates = mixing.source_rates(sizes, mixing.cyclic_weights(SOURCE_WEIGHTS), size=F.col("size"))
+    return mixing.with_closest_seeds(sizes, rates, F.col("size"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier, trained on three quarters of the labels so that the rest can judge it."""
     labels = read_dataset(spark, data_dir, "labels").where(~_held_out())

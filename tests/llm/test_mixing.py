@@ -50,6 +50,30 @@ def test_the_query_reports_sizes_and_targets_and_repeats_itself(spark, data_root
     assert_same_rows(queries.source_mix(spark, folder), mix)
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark, data_root):
+    mix = queries.source_mix(spark, str(data_root / "sf0.01"))
+    for _, target, taken in rows_of(mix.groupBy("source", "target").sum("taken")):
+        assert taken == pytest.approx(target, rel=0.05)
+
+
+def test_each_source_is_emitted_with_the_seed_that_misses_least(spark):
+    rows = [(n, "word " * (n * n % 97), ("web", "books", None)[n % 3]) for n in range(60)]
+    docs, seeds = documents(spark, [*rows, rows[7], (None, "no id", "web")]), [3, 1, 4, 1]
+    rates = mixing.source_rates(docs, CYCLE)
+    targets = dict(rows_of(rates.select("source", "target")))
+
+    def misses(mixed) -> dict:
+        taken = dict(rows_of(mixed.groupBy("source").agg(F.sum(word_count()))))
+        return {source: abs(taken.get(source, 0) - target) for source, target in targets.items()}
+
+    tried = [misses(mixing.mix_sources(docs, rates, seed=seed)) for seed in set(seeds)]
+    seeded = mixing.with_closest_seeds(docs, rates, word_count(), seeds)
+    least = {source: min(missed[source] for missed in tried) for source in targets}
+    assert misses(mixing.mix_sources(docs, seeded)) == least
+    with pytest.raises(ValueError, match="seed"):
+        mixing.with_closest_seeds(docs, rates, word_count(), [])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [mixing.MAX_BROADCAST_BYTES, 0])
 def test_sources_get_their_targets_after_repeated_resharing(
     spark, monkeypatch, setting, broadcast_bytes
@@ -88,6 +112,7 @@ def test_another_seed_draws_other_documents(spark):
 def test_nothing_to_mix_gives_nothing(spark, rows):
     docs = documents(spark, rows)
     assert mixing.mix_sources(docs, mixing.source_rates(docs, CYCLE)).isEmpty()
+    assert mixing.mix_sources(docs, queries.mix_rates(mixing.stored_sizes(docs))).isEmpty()
 
 
 @pytest.mark.parametrize("cycle", [[], [1, -1], [math.nan]])
