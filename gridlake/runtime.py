@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # One load runs more generated classes than Spark keeps by default, so a stream would compile them
 # all again for each batch. Recording the call site of each column slows the building of plans.
+# A megabyte of compressed bronze takes about a second to parse, so it is worth a task of its own.
 RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 # This many rows of two numbers make a broadcast of a few dozen megabytes.
