@@ -48,16 +48,19 @@ def format_preferences(
 ) -> DataFrame:
     """Render rows of ``pair_id``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``.
 
-    Per ``pair_id`` and ``part``, the result has ``prompt_turns``, ``prompt``, ``chosen``,
-    ``chosen_mask``, ``rejected``, ``rejected_mask`` and ``usable``. Masks are spans of code points
-    in their completion. A row is usable if both completions have something to learn.
-
-    A pair is normally one row, part 0. A runaway conversation is cut every ``turns_per_part`` turn
-    numbers, so that no task gathers all of it; its parts in order make up the whole.
+    Per ``pair_id``, ``part`` and ``piece``, the result has ``prompt_turns``, ``prompt``,
+    ``chosen``, ``chosen_mask``, ``rejected``, ``rejected_mask`` and ``usable``. Masks are spans of
+    code points in their completion. A row is usable if both completions have something to learn.
+
+    A pair is normally one row, part 0 and piece 0. So that no task gathers all of a runaway
+    conversation, it is cut into a part every ``turns_per_part`` turn numbers. If repeated or
+    missing numbers still give a part more messages than two sides have turns, each turn of that
+    pair is cut into pieces by a hash, which then orders the messages with one number. Either way,
+    the rows in order of part and piece make up the whole.
     """
-    messages = _messages(turns)
-    in_both = F.col("chosen") & F.col("rejected")
-    forks = messages.groupBy("pair_id").agg(F.min(F.when(~in_both, F.col("turn"))).alias("fork"))
+    messages = _messages(turns).withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
+    cuts = F.col("cuts")
+    piece = F.col("turn") % turns_per_part * cuts + F.pmod(F.xxhash64("role", "text"), cuts)
     message = F.struct(
         "turn",
         "role",
@@ -66,8 +69,8 @@ def format_preferences(
         *SIDES,
     )
     parts = (
-        messages.join(snapshot(forks), "pair_id")
-        .groupBy("pair_id", F.expr(f"turn DIV {turns_per_part}").alias("part"))
+        messages.join(snapshot(_outlines(messages, len(SIDES) * turns_per_part)), "pair_id")
+        .groupBy("pair_id", "part", F.when(cuts > 1, piece).otherwise(0).alias("piece"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
 
@@ -79,6 +82,7 @@ def format_preferences(
     return parts.select(
         "pair_id",
         "part",
+        "piece",
         F.size(prompt).alias("prompt_turns"),
         _rendered(prompt, template).alias("prompt"),
         *completion("chosen"),
@@ -100,6 +104,17 @@ def _messages(turns: DataFrame) -> DataFrame:
     )
 
 
+def _outlines(messages: DataFrame, room: int) -> DataFrame:
+    """Per pair: the turn where its sides ``fork``, and the ``cuts`` that its fullest part needs."""
+    one_sided = F.when(~(F.col("chosen") & F.col("rejected")), F.col("turn"))
+    return (
+        messages.groupBy("pair_id", "part")
+        .agg(F.min(one_sided).alias("fork"), F.count("*").alias("size"))
+        .groupBy("pair_id")
+        .agg(F.min("fork").alias("fork"), F.ceil(F.max("size") / room).alias("cuts"))
+    )
+
+
 def _head_and_body(message: Column, template: ChatTemplate) -> tuple[Column, Column]:
     def defused(text: Column) -> Column:
         for mark in (template.opening, template.closing):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlake.llm.preferences import ChatTemplate, format_preferences, turns_of
@@ -48,7 +49,7 @@ def test_random_pairs_match_a_plain_loop(spark):
         common = max(n for n in lengths if chosen[:n] == rejected[:n])
         sides = [*rendered(chosen[common:]), *rendered(rejected[common:])]
         prompt, _ = rendered(chosen[:common])
-        expected.append((pair_id, 0, common, prompt, *sides, bool(sides[1] and sides[3])))
+        expected.append((pair_id, 0, 0, common, prompt, *sides, bool(sides[1] and sides[3])))
     schema = f"pair_id long, chosen {CONVERSATION}, rejected {CONVERSATION}"
     formatted = format_preferences(turns_of(spark.createDataFrame(pairs, schema)))
     assert_is_native(formatted)
@@ -78,5 +79,19 @@ def test_the_parts_of_a_runaway_conversation_make_up_the_whole(spark):
     assert [text for part in parts for text in learned(part, "chosen")] == learned(whole, "chosen")
 
 
+@pytest.mark.parametrize("crowded_turn", [1, None])
+def test_many_messages_with_one_number_are_cut_into_small_rows(spark, crowded_turn):
+    answers = [f"answer {n}" for n in range(2_000)]
+    rows = [(1, "chosen", crowded_turn, "assistant", text) for text in answers]
+    rows += both(1, -1, "system", "rules") + both(1, 0, "user", "ask") + both(2, 0, "user", "calm")
+    formatted = format_preferences(turns(spark, rows), SHORT, turns_per_part=25)
+    *pieces, calm = formatted.orderBy("pair_id", "part", "piece").collect()
+    assert max(len(piece.chosen_mask) for piece in pieces) <= 100
+    assert "".join(piece.prompt for piece in pieces) == "<s>system:rules</s><s>user:ask</s>"
+    found = [text.removesuffix("</s>") for piece in pieces for text in learned(piece, "chosen")]
+    assert sorted(found) == sorted(answers)
+    assert (calm.part, calm.piece, calm.prompt) == (0, 0, "<s>user:calm</s>")
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns(spark, [])).isEmpty()
