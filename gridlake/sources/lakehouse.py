@@ -26,11 +26,18 @@ class Lakehouse:
     name, so that several lakehouses can share a catalog.
 
     A repeated notice rewrites one of the ``name_buckets`` parts of ``file_names``. Choose about one
-    for each million names, before that table is first written.
+    for each million names, before that table is first written. Likewise, a grid's new reading
+    rewrites one of the ``grid_buckets`` parts of ``latest_readings``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", *, name_buckets: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        *,
+        name_buckets: int = 16,
+        grid_buckets: int = 16,
     ) -> None:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A prefix may hold letters, digits and underscores: {prefix!r}")
@@ -74,7 +81,9 @@ class Lakehouse:
         self.seen_notices = self.live.table(
             "seen_notices", Layout.by_month_and_day("published_at", by_load=True)
         )
-        self.latest_readings = self.live.table("latest_readings", Layout.by_hash(GRID, 1))
+        self.latest_readings = self.live.table(
+            "latest_readings", Layout.by_hash(GRID, grid_buckets)
+        )
         self.incidents = self.live.table(
             "shedding_incidents", Layout.by_month("incident_start", GRID, "incident_start")
         )

@@ -111,3 +111,17 @@ def test_a_polling_stream_picks_up_rows_while_it_runs(spark, lake, tmp_path):
     finally:
         query.stop()
     assert lake.monthly.read().first().avg_demand_mw == 1.5
+
+
+def test_one_new_reading_rewrites_one_part_of_the_board(spark, lake, tmp_path):
+    def deliver(rows: list[dict]) -> set[str]:
+        add_to_dataset(tmp_path, "raw_readings", rows)
+        monitors.track_latest_readings(lake, stream_dataset(spark, str(tmp_path), "raw_readings"))
+        return set(lake.latest_readings.read().inputFiles())
+
+    sample = INPUTS["raw_readings"][0]
+    before = deliver([sample | {"seq": grid, "grid_id": grid} for grid in range(40)])
+    after = deliver([sample | {"seq": 40, "grid_id": 7}])
+    assert len(before) > 8
+    assert len(before - after) == len(after - before) == 1
+    assert lake.latest_readings.read().count() == 40
