@@ -2,7 +2,8 @@
 
 The turns with which both conversations begin are rendered once, as the prompt. What follows in each
 is its completion, with a mask of the characters that the model is to learn: the assistant's texts
-and their end marks. Everything here is a built-in Spark function.
+and their end marks. The sides are compared by a 64-bit hash of each text, so texts are shuffled
+only to be put together. Everything here is a built-in Spark function.
 
 Turns are matched by their number. Repeated rows count once, different messages with one number are
 ordered by role and text, and messages without a number come last. A null text is empty, and a null
@@ -59,57 +60,54 @@ def format_preferences(
     the rows in order of part and piece make up the whole.
     """
     messages = _messages(turns).withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
-    cuts = F.col("cuts")
-    piece = F.col("turn") % turns_per_part * cuts + F.pmod(F.xxhash64("role", "text"), cuts)
-    message = F.struct(
-        "turn",
-        "role",
-        "text",
-        F.coalesce(F.col("turn") < F.col("fork"), F.lit(True)).alias("in_prompt"),
-        *SIDES,
-    )
+    outlines = snapshot(_outlines(messages, len(SIDES) * turns_per_part))
+    turn, cuts = F.col("turn"), F.col("cuts")
+    piece = turn % turns_per_part * cuts + F.pmod(F.xxhash64("role", "text"), cuts)
+    section = F.when(turn >= F.col("fork"), F.col("side")).otherwise("prompt")
+    message = F.struct("turn", "role", "text", section.alias("section"))
     parts = (
-        messages.join(snapshot(_outlines(messages, len(SIDES) * turns_per_part)), "pair_id")
+        messages.join(outlines, "pair_id")
         .groupBy("pair_id", "part", F.when(cuts > 1, piece).otherwise(0).alias("piece"))
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        .agg(F.sort_array(F.collect_set(message)).alias("messages"))
     )
 
+    def messages_of(name: str) -> Column:
+        return F.filter("messages", lambda each: each.section == name)
+
     def completion(side: str) -> list[Column]:
-        own = F.filter("messages", lambda each: each[side] & ~each.in_prompt)
+        own = messages_of(side)
         return [_rendered(own, template).alias(side), _mask(own, template).alias(f"{side}_mask")]
 
-    prompt = F.filter("messages", lambda each: each.in_prompt)
     return parts.select(
         "pair_id",
         "part",
         "piece",
-        F.size(prompt).alias("prompt_turns"),
-        _rendered(prompt, template).alias("prompt"),
+        F.size(messages_of("prompt")).alias("prompt_turns"),
+        _rendered(messages_of("prompt"), template).alias("prompt"),
         *completion("chosen"),
         *completion("rejected"),
     ).withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
 def _messages(turns: DataFrame) -> DataFrame:
-    """Each distinct message of a pair, and whether either side has it."""
-    return (
-        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-        .groupBy(
-            "pair_id",
-            F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            whole_text().alias("text"),
-        )
-        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in SIDES))
+    """The rows that belong to a side of a pair, without nulls."""
+    return turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+        "pair_id",
+        "side",
+        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        whole_text().alias("text"),
     )
 
 
 def _outlines(messages: DataFrame, room: int) -> DataFrame:
     """Per pair: the turn where its sides ``fork``, and the ``cuts`` that its fullest part needs."""
-    one_sided = F.when(~(F.col("chosen") & F.col("rejected")), F.col("turn"))
+    chosen, rejected = (F.bool_or(F.col("side") == side) for side in SIDES)
     return (
-        messages.groupBy("pair_id", "part")
-        .agg(F.min(one_sided).alias("fork"), F.count("*").alias("size"))
+        messages.groupBy("pair_id", "part", "turn", "role", F.xxhash64("text"))
+        .agg(F.when(~(chosen & rejected), F.col("turn")).alias("one_sided"))
+        .groupBy("pair_id", "part")
+        .agg(F.min("one_sided").alias("fork"), F.count("*").alias("size"))
         .groupBy("pair_id")
         .agg(F.min("fork").alias("fork"), F.ceil(F.max("size") / room).alias("cuts"))
     )
