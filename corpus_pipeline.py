@@ -18,6 +18,8 @@ from gridlake.llm.toxicity import drop_toxic
 from gridlake.runtime import snapshot
 from gridlake.sources.datasets import read_dataset
 
+TOKEN_FOLDER_SETTING = "spark.gridlake.tokens.dir"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's documents and labels."""
@@ -40,8 +42,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row as token ids, and report each one's place and checksum from the files."""
-    return queries.stored_token_report(docs)
+    """Store every row as token ids, and report each one's place and checksum from the files.
+
+    The shards go to the folder that ``spark.gridlake.tokens.dir`` names, which must be new. Without
+    that setting they go to a new folder ``tokens-*`` under ``spark.checkpoint.dir``.
+    """
+    return queries.stored_token_report(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
+from gridlake.llm.token_store import TokenStore
 from gridlake.runtime import snapshot
 from gridlake.sources.datasets import read_dataset
 from tests.comparing import assert_same_rows, rows_of
@@ -53,6 +55,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder), tables[-1])
 
 
+def test_shards_go_to_the_chosen_folder_and_never_replace_others(spark, tmp_path, setting):
+    folder = str(tmp_path / "shards")
+    setting(corpus_pipeline.TOKEN_FOLDER_SETTING, folder)
+    corpus_pipeline.write_token_shards(spark, documents(spark, CLEAN[:3]), str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.write_token_shards(spark, documents(spark, CLEAN[3:5]), str(tmp_path))
+    stored = TokenStore(spark, folder).documents().select("doc_id")
+    assert_same_rows(stored, [(100,), (101,), (102,)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "no words"])
 def test_nothing_to_train_on_gives_no_tokens(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).isEmpty()
